@@ -56,18 +56,19 @@ def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
 
 
 def _heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that fill more than one slice, with the number of salts that each needs.
+    """The keys that fill more than one slice, each with one salt per sampled row.
 
-    There are fewer such keys than slices. Fetching them fixes the list, so that both sides of the
-    join agree on it even when tasks are retried.
+    That is several salts per task, which evens out their random placement. There are fewer heavy
+    keys than slices. Fetching them fixes the list, so that both sides of the join agree on it even
+    when tasks are retried.
     """
     sample = sample_slices(rows.select(key))
     if sample is None:
         return None
     heavy = (
         sample.rows.groupBy(F.col(key).alias("_heavy_key"))
-        .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
-        .where(F.col(_SALTS) > 1)
+        .agg(F.count("*").alias(_SALTS))
+        .where(F.col(_SALTS) > sample.per_slice)
         .toArrow()
     )
     return rows.sparkSession.createDataFrame(heavy) if heavy.num_rows else None

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pointsmith.functions.measures import sums
 
 
-def fragments(events: DataFrame, key: str, moment: Column, gap: int, **measures: Column) -> DataFrame:
+def fragments(
+    events: DataFrame, /, key: str, moment: Column, gap: int, **measures: Column
+) -> DataFrame:
     """Reduce events to one span per key and stretch of ``gap + 1`` moments.
 
     The events of such a stretch always share a run. Reducing them before the shuffle leaves a key
@@ -38,7 +40,7 @@ def number_runs(spans: DataFrame, key: str, gap: int) -> DataFrame:
     return numbered.drop("_opens")
 
 
-def runs(events: DataFrame, key: str, moment: Column, gap: int, **measures: Column) -> DataFrame:
+def runs(events: DataFrame, /, key: str, moment: Column, gap: int, **measures: Column) -> DataFrame:
     """One span per maximal run of a key's events with no gap above ``gap``."""
     return (
         number_runs(fragments(events, key, moment, gap, **measures), key, gap)

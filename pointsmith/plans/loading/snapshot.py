@@ -32,8 +32,7 @@ def load_snapshot(
     with store.commit() as commit:
         for table, rows in incoming.items():
             commit.replace(table.name, rows)
-        if store.has(DECIDED):
-            commit.replace(DECIDED, store.read(DECIDED).limit(0))
+        commit.forget(DECIDED)
         measured = (column_statistics(commit.read(table.name), table) for table in incoming)
         commit.replace(STATISTICS, reduce(DataFrame.unionByName, measured))
         _require_primary_keys(commit.read(STATISTICS))

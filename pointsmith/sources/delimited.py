@@ -17,6 +17,8 @@ _DIALECT = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -38,7 +40,15 @@ def read_delimited(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     path = f"{folder}/{table.name}.csv"
     # Spark turns a quoted empty field into null as well, unless its null marker is another text.
     options = {**_DIALECT, "multiLine": True, "nullValue": uuid4().hex, "mode": "FAILFAST"}
-    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
+
+    def read_header() -> list[str]:
+        return [name.lower() for name in spark.read.options(**options).csv(path).columns]
+
+    # Left to detect the line ending itself, the parser rewrites line breaks inside fields.
+    header = read_header()
+    if header and header[-1].endswith("\r"):
+        options["lineSep"] = "\r\n"
+        header = read_header()
     if missing := [name for name in table.columns if name not in header]:
         raise ValueError(f"{path} lacks the columns {missing}")
     types = {field.name: field.type for field in table.fields}

@@ -50,6 +50,10 @@ class Store:
         self.notes: dict[str, Any] = record.get("notes", {})
         self._tables = {name: _Contents(**item) for name, item in record.get("tables", {}).items()}
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
@@ -145,6 +149,10 @@ class Commit:
         self._extend(table, contents)
         return _scan(self.store, table, StructType.fromJson(contents.schema), [folder])
 
+    def forget(self, table: str) -> None:
+        """Stop publishing the table, if there is one."""
+        self.tables.pop(table, None)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute an intermediate result once, for the several writes that depend on it."""
         return materialize(rows, "batch", self.store.spark)
@@ -183,9 +191,11 @@ def open_store(spark: SparkSession, output_dir: str | None, name: str) -> Store:
 def publish(
     rows: DataFrame, output_dir: str | None, table: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Replace ``table``, in a store of the same name, and return it as stored."""
+    """Make ``rows`` the only table of the store with the table's name, and return it as stored."""
     store = open_store(rows.sparkSession, output_dir, table)
     with store.commit() as commit:
+        for outdated in store.table_names:
+            commit.forget(outdated)
         commit.replace(table, rows, partition_by)
     return store.read(table)
 
