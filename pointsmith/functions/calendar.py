@@ -25,10 +25,9 @@ def weekday_code(moment: Column | str) -> Column:
 
 def day_period(moment: Column | str) -> Column:
     """The period of the day. An unknown time counts as the small hours."""
-    by_hour = [SMALL_HOURS] * 24
-    for period, (first, last) in DAYTIME_PERIODS.items():
-        by_hour[first : last + 1] = [period] * (last - first + 1)
-    return F.coalesce(F.get(F.lit(by_hour), F.hour(moment)), F.lit(SMALL_HOURS))
+    hour = F.hour(moment)
+    daytime = (F.when(hour.between(*hours), period) for period, hours in DAYTIME_PERIODS.items())
+    return F.coalesce(*daytime, F.lit(SMALL_HOURS))
 
 
 def month_start(day: Column | str) -> Column:

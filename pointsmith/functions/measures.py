@@ -31,14 +31,6 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def in_window(days: int | None) -> Column:
-    """Whether a row's ``age_days`` falls in a trailing window.
-
-    Future rows are in every window, undated ones only in the unbounded window (``None``).
-    """
-    return F.lit(True) if days is None else F.col("age_days") <= days
-
-
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division of non-negative numbers, rounded down."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -6,7 +6,7 @@ byte order, so no result depends on the order or the partitioning of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -23,15 +23,19 @@ def rank_by_count(within: Sequence[str], count: str, labels: Sequence[str]) -> C
     return F.row_number().over(ranking).cast("bigint")
 
 
-def commonest(count: str, labels: Sequence[str]) -> Column:
-    """An aggregate for the first row of the ranking, as a struct that holds its ``labels``."""
-    return F.min(F.struct((-F.col(count)).alias("negated_count"), *labels))
+def commonest(count: str, labels: Sequence[str], pick: str) -> Column:
+    """An aggregate for the label ``pick`` of the ranking's first row, without ranking the rest."""
+    return F.expr(f"min(struct(-{count}, {', '.join(labels)})).{pick}")
 
 
-def commonest_of(counts: Mapping[str | None, Column]) -> Column:
-    """The first of a fixed list of labels, each with its count in a column of its own."""
+def commonest_among(column: str, values: Sequence[str | None], weight: str, where: str) -> Column:
+    """An aggregate for the commonest of a fixed list of plain words, with one counter for each.
+
+    Only rows that meet the SQL condition ``where`` count, each with its ``weight``.
+    """
+    literals = ("CAST(NULL AS STRING)" if value is None else f"'{value}'" for value in values)
     candidates = (
-        F.struct((-count).alias("negated_count"), F.lit(label).cast("string").alias("label"))
-        for label, count in counts.items()
+        f"struct(-sum(if({where} AND {column} <=> {value}, {weight}, 0)), {value} AS label)"
+        for value in literals
     )
-    return F.least(*candidates)["label"]
+    return F.expr(f"least({', '.join(candidates)}).label")

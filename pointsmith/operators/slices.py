@@ -170,10 +170,13 @@ def _plus(inside: Column, carried: Column) -> Column:
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """The number of array elements that do not exceed ``value``, by binary search."""
     steps = [2**bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda count, step: F.when(
-            F.try_element_at(ascending, count + step) <= value, count + step
-        ).otherwise(count),
-    )
+
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            is_passed = F.try_element_at(ascending, count + step) <= sought
+            return F.when(is_passed, count + step).otherwise(count)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    # As the argument of a lambda, the value is computed once and not at every step.
+    return F.transform(F.array(value), search)[0]

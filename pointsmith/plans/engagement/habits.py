@@ -61,6 +61,6 @@ def attendance_streaks(
         F.sum("length").alias("days_attended"),
         F.count("*").alias("streaks"),
         F.max("length").alias("longest_streak"),
-        commonest("length", ["first_day"])["first_day"].alias("longest_start"),
+        commonest("length", ["first_day"], "first_day").alias("longest_start"),
         sum_where(is_current, "length").alias("current_streak"),
     )

@@ -1,11 +1,17 @@
-"""The profile as it stood on past dates, each knowing only the transactions dated up to it."""
+"""The profile as it stood on past dates, each knowing only the transactions dated up to it.
+
+The log is read and joined once for all dates. A transaction is counted on the first date by which
+it exists and on the few that have it in a window; lifetime figures are running totals over those
+*active* dates. Between a customer's active dates nothing happens to their profile except that it
+ages, so those rows are filled in last, from the active row before them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointsmith.clock import (
@@ -13,18 +19,24 @@ from pointsmith.clock import (
     PERIOD_CLOSE,
     PERIOD_START,
     RECENT_DAYS,
+    WINDOW_DAYS,
     month_ends,
     window_start,
 )
-from pointsmith.functions.measures import sums
+from pointsmith.functions.measures import sum_where
+from pointsmith.functions.timestamps import age_in_days
 from pointsmith.operators.products import with_products
-from pointsmith.plans.profile.facts import (
-    ACTIVITY_MEASURES,
-    activity_facts,
-    daily_activity,
-    usage_facts,
+from pointsmith.operators.ranking import commonest
+from pointsmith.plans.profile.facts import ACTIVITY_MEASURES, activity_facts, usage_facts
+from pointsmith.plans.profile.metrics import (
+    NO_PERIOD,
+    PLAIN,
+    habit_metrics,
+    profile_columns,
+    summary_metrics,
+    windowed_sums,
 )
-from pointsmith.plans.profile.metrics import AS_OF_DATE, behaviour_from_facts, profile_from_facts
+from pointsmith.plans.profile.snapshots import AS_OF_DATE
 from pointsmith.sources.scratch import materialize
 from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, Source, open_source
@@ -57,26 +69,26 @@ def profile_month_end_backfill(
 ) -> DataFrame:
     """Build the profile as it stood at every month end from ``first_date`` to ``last_date``.
 
-    The log is read and joined once, however many dates there are. Snapshots are published in
-    groups, and a restart builds only those that are missing; ``rebuild`` replaces the ones in the
-    range and leaves all others alone.
+    Snapshots are published in groups, and a restart builds only those that are missing.
+    ``rebuild`` replaces the ones in the range and leaves all others alone.
     """
     wanted = month_ends(first_date, last_date)
     if not wanted:
         raise ValueError(f"There is no month end from {first_date} to {last_date}.")
     store = open_store(spark, output_dir, HISTORY)
     finished = set() if rebuild else set(store.partitions(HISTORY))
-    pending = [datetime.combine(day, time_of_day) for day in wanted if str(day) not in finished]
+    pending = [day for day in wanted if day.isoformat() not in finished]
 
     if pending:
         tables = open_source(spark, source)
-        activity, usage = (materialize(facts, "facts") for facts in _daily_facts(tables, pending))
+        moments = [datetime.combine(day, time_of_day) for day in pending]
+        active = materialize(_active_profiles(tables, moments), "active-profiles")
+        registered = active.join(tables.customers, "customer_id", "left")
+        columns = profile_columns(age_in_days("registered_day", moments[0], F.col(AS_OF_DATE)), PLAIN)
         for start in range(0, len(pending), dates_per_commit):
-            moments = pending[start : start + dates_per_commit]
-            facts = _facts_per_date(activity, usage, moments)
-            profiles = profile_from_facts(*facts, tables.customers, moments[-1])
+            dates = pending[start : start + dates_per_commit]
+            profiles = _profiles_on(dates, registered).select(AS_OF_DATE, *columns)
             with store.commit() as commit:
-                dates = [moment.date() for moment in moments]
                 commit.replace_partitions(HISTORY, profiles, AS_OF_DATE, dates)
     return store.read(HISTORY).where(F.col(AS_OF_DATE).between(first_date, last_date))
 
@@ -97,8 +109,8 @@ def profile_snapshot_changes(
     if days_back < 1:
         raise ValueError("days_back must be at least 1.")
     moments = [as_of - timedelta(days=days_back), as_of]
-    facts = _facts_per_date(*_daily_facts(open_source(spark, source), moments), moments)
-    profiles = identified(behaviour_from_facts(*facts, as_of))
+    active = identified(_active_profiles(open_source(spark, source), moments))
+    profiles = _profiles_on([moment.date() for moment in moments], active)
 
     is_current = F.col(AS_OF_DATE) == as_of.date()
 
@@ -125,46 +137,95 @@ def profile_snapshot_changes(
     return store.read(CHANGES).where(is_current).drop(AS_OF_DATE)
 
 
-def _daily_facts(tables: Source, moments: Sequence[datetime]) -> tuple[DataFrame, DataFrame]:
-    """Activity and usage by day, as far as the profiles at the ascending ``moments`` need them."""
+def _active_profiles(tables: Source, moments: Sequence[datetime]) -> DataFrame:
+    """Each customer's profile on their active dates among the ascending ``moments``.
+
+    ``superseded_on`` is the customer's next active date, and ``first_product`` the product that
+    wins a window without activity.
+    """
     transactions = dated(tables.transactions, last=moments[-1].date())
     activity = activity_facts(transactions, window_start(moments[0], RECENT_DAYS))
     usage = usage_facts(with_products(identified(transactions), tables.lines, tables.products))
-    daily_usage = usage.groupBy("customer_id", "created_day", "product_name").agg(*sums("uses"))
-    return daily_activity(activity), daily_usage
-
-
-def _facts_per_date(
-    activity: DataFrame, usage: DataFrame, moments: Sequence[datetime]
-) -> tuple[DataFrame, DataFrame]:
-    return (
-        _repeat_per_date(activity, moments, [], ACTIVITY_MEASURES),
-        _repeat_per_date(usage, moments, ["product_name"], ["uses"]),
+    summaries = (
+        _on_active_dates(activity, moments)
+        .groupBy("customer_id", AS_OF_DATE)
+        .agg(
+            *summary_metrics(),
+            *habit_metrics(PLAIN),
+            *(sum_where(F.col("is_new"), name).alias(name) for name in ACTIVITY_MEASURES),
+        )
+    )
+    favourites = _favourites(_on_active_dates(usage, moments))
+
+    so_far = Window.partitionBy("customer_id").orderBy(AS_OF_DATE)
+    total = {name: F.sum(name).over(so_far) for name in ACTIVITY_MEASURES}
+    return summaries.join(favourites, ["customer_id", AS_OF_DATE], "left").withColumns(
+        {
+            "tx_life": total["transactions"],
+            "points_in_life": total["points_in"],
+            "points_out_life": total["points_out"],
+            "points_balance": F.when(total["scored"] > 0, total["points_in"] + total["points_out"]),
+            # Lifetime counts never fall, so the best standing ever reached is the best one now.
+            "top_product_life": F.min("best_standing").over(so_far)["product_name"],
+            "first_product": F.min("first_in_tie_order").over(so_far)["product_name"],
+            "superseded_on": F.lead(AS_OF_DATE).over(so_far),
+        }
     )
 
 
-def _repeat_per_date(
-    facts: DataFrame, moments: Sequence[datetime], labels: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Give the date of each of the ascending ``moments`` the facts that exist by then.
+def _on_active_dates(facts: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """Repeat each fact, with its age, for the dates it counts on. It ``is_new`` on the first."""
 
-    A fact is repeated as it is only for the few dates that have it in a window. For later dates it
-    adds just to lifetime figures, so it is summed with its like before it is repeated.
-    """
-    dates = F.array(*(F.lit(moment.date()) for moment in moments))
+    def position_after(limits: Iterable[date]) -> Column:
+        return F.expr(" + ".join(f"int(created_day >= DATE '{limit}')" for limit in limits)) + 1
+
+    dates = [moment.date() for moment in moments]
+    exists_from = position_after(day + timedelta(days=1) for day in dates)
+    too_old_from = position_after(window_start(moment, LONGEST_WINDOW) for moment in moments)
+    counted_on = F.slice(F.lit(dates), exists_from, F.greatest(too_old_from - exists_from, F.lit(1)))
+    return facts.select("*", F.posexplode(counted_on).alias("repeat", AS_OF_DATE)).withColumns(
+        {
+            "is_new": F.col("repeat") == 0,
+            "age_days": age_in_days("created_day", moments[0], F.col(AS_OF_DATE)),
+        }
+    )
 
-    def position_after(limits: Sequence[date]) -> Column:
-        return sum((F.col("created_day") >= limit).cast("int") for limit in limits) + 1
 
-    exists_from = position_after([moment.date() + timedelta(days=1) for moment in moments])
-    old_from = position_after([window_start(moment, LONGEST_WINDOW) for moment in moments])
-    in_a_window = facts.withColumn(
-        AS_OF_DATE, F.explode(F.slice(dates, exists_from, old_from - exists_from))
+def _favourites(usage: DataFrame) -> DataFrame:
+    """The leaders among the products that count on each of a customer's active dates."""
+    product_so_far = Window.partitionBy("customer_id", "product_name").orderBy(AS_OF_DATE)
+    return (
+        usage.groupBy("customer_id", AS_OF_DATE, "product_name")
+        .agg(*windowed_sums("uses", "uses"), sum_where(F.col("is_new"), "uses").alias("new_uses"))
+        .repartition("customer_id")
+        .withColumn("uses_life", F.sum("new_uses").over(product_so_far))
+        .groupBy("customer_id", AS_OF_DATE)
+        .agg(
+            F.min(F.struct(-F.col("uses_life"), "product_name")).alias("best_standing"),
+            F.min(F.struct("product_name")).alias("first_in_tie_order"),
+            *(
+                commonest(f"uses_d{days}", ["product_name"], "product_name").alias(f"leader_d{days}")
+                for days in WINDOW_DAYS
+            ),
+        )
     )
-    old = (
-        facts.groupBy("customer_id", *labels, old_from.alias("old_from"))
-        .agg(F.max("created_day").alias("created_day"), *sums(*measures))
-        .withColumn(AS_OF_DATE, F.explode(F.slice(dates, F.col("old_from"), len(moments))))
-        .drop("old_from")
+
+
+def _profiles_on(dates: Sequence[date], active_profiles: DataFrame) -> DataFrame:
+    """Carry each active profile forward to those of ``dates`` for which it is the latest."""
+    day, idle_days = F.col("day"), F.datediff("day", AS_OF_DATE)
+    when_idle = {"top_weekday_d28": PLAIN.no_weekday, "top_period_d28": NO_PERIOD} | {
+        f"{prefix}_d{days}": 0 for prefix in ("tx", "points_in", "points_out") for days in WINDOW_DAYS
+    }
+    is_idle = idle_days > 0
+    aged = {name: F.when(is_idle, value).otherwise(F.col(name)) for name, value in when_idle.items()}
+    winners = {
+        f"top_product_d{days}": F.expr(f"if(tx_d{days} > 0, leader_d{days}, first_product)")
+        for days in WINDOW_DAYS
+    }
+    return (
+        active_profiles.withColumn("day", F.explode(F.lit(list(dates))))
+        .where((idle_days >= 0) & F.coalesce(day < F.col("superseded_on"), F.lit(True)))
+        .withColumns(aged | {"days_since_last": F.col("days_since_last") + idle_days, AS_OF_DATE: day})
+        .withColumns(winners)
     )
-    return in_a_window.unionByName(old, allowMissingColumns=True)

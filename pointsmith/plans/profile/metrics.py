@@ -8,7 +8,7 @@ shuffle, so a customer with a third of the log costs each task only a few rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +16,14 @@ from pyspark.sql import functions as F
 
 from pointsmith.clock import RECENT_DAYS, WINDOWS, window_start
 from pointsmith.functions.calendar import DAY_PERIODS, WEEKDAY_CODES
-from pointsmith.functions.measures import in_window, sum_where
 from pointsmith.functions.programme import PLATFORM_FLAGS
 from pointsmith.functions.timestamps import age_in_days
 from pointsmith.operators.products import with_products
-from pointsmith.operators.ranking import commonest, commonest_of
+from pointsmith.operators.ranking import commonest, commonest_among
 from pointsmith.plans.profile.facts import activity_facts, usage_facts
 from pointsmith.sources.tables import Source
 from pointsmith.sources.transactions import identified
 
-AS_OF_DATE = "as_of_date"
-
 # The published period of a customer without recent activity.
 NO_PERIOD = "Sem Informação"
 
@@ -54,34 +51,13 @@ class ProfileOptions:
         return labels | {"category": "top_category"} if self.with_categories else labels
 
 
-def summary_metrics() -> list[Column]:
-    """Aggregates for :data:`SUMMARY_COLUMNS`, over activity facts with their ``age_days``."""
-    balance = F.when(F.sum("scored") > 0, F.sum("points_in") + F.sum("points_out"))
-    return [
-        *windowed_sums("transactions", "tx"),
-        F.min("age_days").alias("days_since_last"),
-        balance.alias("points_balance"),
-        *windowed_sums("points_in", "points_in"),
-        *windowed_sums("points_out", "points_out"),
-    ]
-
-
-def windowed_sums(measure: str, prefix: str) -> list[Column]:
-    """The sum of ``measure`` in each window, as ``<prefix>_life``, ``<prefix>_d56`` and so on."""
-    return [
-        sum_where(in_window(days), measure).alias(f"{prefix}_{window}")
-        for window, days in WINDOWS.items()
-    ]
-
-
-def engagement() -> Column:
-    """The recent share of a customer's transactions; null for a customer without any."""
-    return F.try_divide("tx_d28", "tx_life").alias("engagement_d28_life")
+PLAIN = ProfileOptions()
+WITH_CATEGORIES = ProfileOptions(with_categories=True, no_weekday="N/A")
+WITH_PLATFORMS = replace(WITH_CATEGORIES, with_platforms=True)
+ALL_CUSTOMERS = replace(WITH_CATEGORIES, all_customers=True)
 
 
-def build_profile(
-    tables: Source, as_of: datetime, options: ProfileOptions = ProfileOptions()
-) -> DataFrame:
+def build_profile(tables: Source, as_of: datetime, options: ProfileOptions = PLAIN) -> DataFrame:
     """The profile of the whole log, with ages measured to ``as_of``."""
     transactions = tables.transactions
     activity = activity_facts(transactions, window_start(as_of, RECENT_DAYS))
@@ -94,92 +70,104 @@ def profile_from_facts(
     usage: DataFrame,
     customers: DataFrame,
     as_of: datetime,
-    options: ProfileOptions = ProfileOptions(),
+    options: ProfileOptions = PLAIN,
 ) -> DataFrame:
-    """:func:`behaviour_from_facts` with each customer's tenure, in the published column order."""
-    behaviour = behaviour_from_facts(activity, usage, as_of, options)
+    """The profile of the given facts.
+
+    Transactions without a customer are summed in a row of their own, which has no favourite
+    product, weekday or period.
+    """
+    age = age_in_days("created_day", as_of)
+    behaviour = (
+        activity.withColumn("age_days", age)
+        .groupBy("customer_id")
+        .agg(*summary_metrics(), *habit_metrics(options))
+        .join(_top_products(usage.withColumn("age_days", age), options), "customer_id", "left")
+    )
     if options.all_customers:
-        never_active = F.col("tx_life").isNull()
+        balance = F.when(F.col("tx_life").isNull(), 0).otherwise(F.col("points_balance"))
         profile = (
             customers.join(behaviour, "customer_id", "left")
-            .withColumn("points_balance", F.when(never_active, 0).otherwise(F.col("points_balance")))
+            .withColumn("points_balance", balance)
             .fillna(0, [*COUNT_COLUMNS, *FLOW_COLUMNS])
             .fillna({"top_weekday_d28": options.no_weekday, "top_period_d28": NO_PERIOD})
         )
     else:
         profile = behaviour.join(customers, "customer_id", "left")
+    return profile.select(*profile_columns(age_in_days("registered_day", as_of), options))
+
+
+def profile_columns(tenure: Column, options: ProfileOptions) -> list[Column | str]:
+    """The published columns in their order, from a customer's metrics and registry row."""
+    prefixes = options.product_labels.values()
     flags = PLATFORM_FLAGS if options.with_platforms else ()
-    return profile.select(
-        *_profile_key(activity),
+    return [
+        "customer_id",
         *SUMMARY_COLUMNS,
-        _age(activity, "registered_day", as_of).alias("tenure_days"),
-        *(f"{prefix}_{window}" for window in WINDOWS for prefix in options.product_labels.values()),
+        tenure.alias("tenure_days"),
+        *(f"{prefix}_{window}" for window in WINDOWS for prefix in prefixes),
         "top_weekday_d28",
         "top_period_d28",
         engagement(),
         *(F.coalesce(flag, F.lit(0)).alias(flag) for flag in flags),
-    )
+    ]
 
 
-def behaviour_from_facts(
-    activity: DataFrame,
-    usage: DataFrame,
-    as_of: datetime,
-    options: ProfileOptions = ProfileOptions(),
-) -> DataFrame:
-    """All that the log says about each customer.
+def summary_metrics() -> list[Column]:
+    """Aggregates for :data:`SUMMARY_COLUMNS`, over activity facts with their ``age_days``."""
+    balance = F.when(F.sum("scored") > 0, F.sum("points_in") + F.sum("points_out"))
+    return [
+        *windowed_sums("transactions", "tx"),
+        F.min("age_days").alias("days_since_last"),
+        balance.alias("points_balance"),
+        *windowed_sums("points_in", "points_in"),
+        *windowed_sums("points_out", "points_out"),
+    ]
 
-    Facts with an ``as_of_date`` column give one row per such date and customer, aged to that date
-    at the time of day of ``as_of``. Transactions without a customer are summed in a row of their
-    own, which has no favourite product, weekday or period.
-    """
-    key = _profile_key(activity)
-    age = _age(activity, "created_day", as_of)
-    summary = (
-        activity.withColumn("age_days", age)
-        .groupBy(*key)
-        .agg(*summary_metrics(), *_habit_metrics(options.no_weekday))
-    )
-    favourites = top_products(usage.withColumn("age_days", age), key, options.product_labels)
-    return summary.join(favourites, key, "left")
 
+def habit_metrics(options: ProfileOptions) -> list[Column]:
+    """Aggregates for the busiest recent weekday and period, over the same facts."""
+    recent = _in_window(RECENT_DAYS)
+    has_habits = F.col("customer_id").isNotNull() & (F.min("age_days") <= RECENT_DAYS)
+
+    def busiest(column: str, values: Sequence[str | None], default: str) -> Column:
+        winner = commonest_among(column, values, weight="transactions", where=recent)
+        return F.coalesce(F.when(has_habits, winner), F.lit(default))
+
+    weekday = busiest("weekday_code", (None, *WEEKDAY_CODES), options.no_weekday)
+    period = busiest("day_period", DAY_PERIODS, NO_PERIOD)
+    return [weekday.alias("top_weekday_d28"), period.alias("top_period_d28")]
 
-def top_products(usage: DataFrame, key: Sequence[str], labels: dict[str, str]) -> DataFrame:
+
+def windowed_sums(measure: str, prefix: str) -> list[Column]:
+    """The sum of ``measure`` in each window, as ``<prefix>_life``, ``<prefix>_d56`` and so on."""
+    return [
+        F.expr(f"sum(if({_in_window(days)}, {measure}, 0)) AS {prefix}_{window}")
+        for window, days in WINDOWS.items()
+    ]
+
+
+def engagement() -> Column:
+    """The recent share of a customer's transactions; null for a customer without any."""
+    return F.try_divide("tx_d28", "tx_life").alias("engagement_d28_life")
+
+
+def _top_products(usage: DataFrame, options: ProfileOptions) -> DataFrame:
     """The most-used product of each window, from usage facts with their ``age_days``.
 
     Every product that the customer ever used competes in every window, so a window without
     activity still has a winner: the first product in tie order.
     """
-    counts = usage.groupBy(*key, *labels).agg(*windowed_sums("uses", "uses"))
+    labels = options.product_labels
+    counts = usage.groupBy("customer_id", *labels).agg(*windowed_sums("uses", "uses"))
     winners = (
-        commonest(f"uses_{window}", list(labels))[label].alias(f"{prefix}_{window}")
+        commonest(f"uses_{window}", list(labels), label).alias(f"{prefix}_{window}")
         for window in WINDOWS
         for label, prefix in labels.items()
     )
-    return counts.where(F.col("uses_life") > 0).groupBy(*key).agg(*winners)
-
-
-def _habit_metrics(no_weekday: str) -> list[Column]:
-    """Aggregates for the busiest recent weekday and period, with one counter per possible value."""
-    recent = in_window(RECENT_DAYS)
-    has_habits = F.col("customer_id").isNotNull() & (sum_where(recent, "transactions") > 0)
-
-    def busiest(column: str, values: Sequence[str | None], default: str) -> Column:
-        counts = {
-            value: sum_where(recent & F.col(column).eqNullSafe(value), "transactions")
-            for value in values
-        }
-        return F.coalesce(F.when(has_habits, commonest_of(counts)), F.lit(default))
-
-    return [
-        busiest("weekday_code", (None, *WEEKDAY_CODES), no_weekday).alias("top_weekday_d28"),
-        busiest("day_period", DAY_PERIODS, NO_PERIOD).alias("top_period_d28"),
-    ]
-
-
-def _profile_key(facts: DataFrame) -> list[str]:
-    return [column for column in (AS_OF_DATE, "customer_id") if column in facts.columns]
+    return counts.where(F.col("uses_life") > 0).groupBy("customer_id").agg(*winners)
 
 
-def _age(facts: DataFrame, day: str, as_of: datetime) -> Column:
-    return age_in_days(day, as_of, F.col(AS_OF_DATE) if AS_OF_DATE in facts.columns else None)
+def _in_window(days: int | None) -> str:
+    """The SQL condition of a window. Future rows meet all, undated ones only the unbounded one."""
+    return "true" if days is None else f"age_days <= {days}"

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.clock import PERIOD_CLOSE, utc_now
-from pointsmith.plans.profile.metrics import AS_OF_DATE, ProfileOptions, build_profile
+from pointsmith.plans.profile.metrics import (
+    ALL_CUSTOMERS,
+    PLAIN,
+    WITH_CATEGORIES,
+    WITH_PLATFORMS,
+    ProfileOptions,
+    build_profile,
+)
 from pointsmith.plans.profile.names import with_source_names
 from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, open_source
 
-PLAIN = ProfileOptions()
-WITH_CATEGORIES = ProfileOptions(with_categories=True, no_weekday="N/A")
-WITH_PLATFORMS = replace(WITH_CATEGORIES, with_platforms=True)
-ALL_CUSTOMERS = replace(WITH_CATEGORIES, all_customers=True)
+AS_OF_DATE = "as_of_date"
 
 
 def publish_profile(

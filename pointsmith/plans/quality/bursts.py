@@ -37,7 +37,7 @@ def burst_accounts(spark: SparkSession, source: Location, *, min_load: int = 10)
         .groupBy("customer_id")
         .agg(
             F.max("load").alias("peak_load"),
-            from_epoch_seconds(commonest("load", ["second"])["second"]).alias("peak_at"),
+            from_epoch_seconds(commonest("load", ["second"], "second")).alias("peak_at"),
             F.sum("transactions").alias("burst_transactions"),
             F.sum("points_in").alias("burst_points"),
         )

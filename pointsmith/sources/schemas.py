@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class Field(NamedTuple):
@@ -36,13 +35,14 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
-    def to_job_names(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """Rename the source's columns to the names used by jobs, keeping ``extra`` columns."""
-        return rows.select(*(F.col(field.name).alias(field.alias) for field in self.fields), *extra)
+    def to_job_names(self, rows: DataFrame) -> DataFrame:
+        """Select the source's columns under the names used by jobs."""
+        return rows.selectExpr(*(f"{field.name} AS {field.alias}" for field in self.fields))
 
     def to_source_names(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """The reverse of :meth:`to_job_names`."""
-        return rows.select(*(F.col(field.alias).alias(field.name) for field in self.fields), *extra)
+        """The reverse of :meth:`to_job_names`, keeping the ``extra`` columns as they are."""
+        renamed = (f"{field.alias} AS {field.name}" for field in self.fields)
+        return rows.selectExpr(*renamed, *extra)
 
 
 TRANSACTIONS = Table(

@@ -86,4 +86,4 @@ def _read_from_folder(store: Store, table: Table) -> DataFrame:
     if store.has(table.name):
         return store.read(table.name).select(*table.columns)
     path = store.folder.child(f"{table.name}.parquet")
-    return store.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+    return store.spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)

@@ -213,7 +213,7 @@ def _upsert_top_products(commit: Commit, uses: DataFrame) -> None:
         .agg(*sums("uses"))
         .groupBy("customer_id")
         .agg(
-            *(commonest("uses", _PRODUCT)[label].alias(label) for label in _PRODUCT),
+            *(commonest("uses", _PRODUCT, label).alias(label) for label in _PRODUCT),
             F.max("uses").alias("uses"),
             F.sum("uses").alias("total_uses"),
             F.collect_list(F.struct(*_PRODUCT, "uses")).alias("products"),
