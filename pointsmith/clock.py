@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
-# The last closed reporting period. Jobs called from Python report on it unless told otherwise,
-# so that a call gives the same answer tomorrow; the command line defaults to the current time.
+# The last closed reporting period, and the end of the change feeds that follow it. Jobs called from
+# Python report on these unless told otherwise, so that a call gives the same answer tomorrow. The
+# command line defaults to the current time.
 PERIOD_START = date(2024, 1, 1)
 PERIOD_CLOSE = datetime(2025, 6, 30, 18)
+FEEDS_CLOSE = PERIOD_CLOSE + timedelta(days=14)
 
 # The trailing windows of the profile, in days, and the one that counts as "recent".
 WINDOW_DAYS = (56, 28, 14, 7)

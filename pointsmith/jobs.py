@@ -25,12 +25,14 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         snapshots.customer_profile_with_categories,
         snapshots.customer_profile_with_platforms,
         snapshots.customer_profile_all_customers,
+        snapshots.customer_profile_source_names,
         history.profile_month_end_backfill,
         history.profile_snapshot_changes,
         refresh.profile_incremental_refresh,
         details.customer_summary,
         details.customer_attributes,
         details.product_usage_ranks,
+        details.customer_top_products,
         details.weekday_activity_ranks,
         details.period_activity_ranks,
         details.top_product_reliability,
@@ -74,6 +76,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         statements.running_balance_statement,
         statements.profile_at_redemption,
         statements.points_fifo_allocation,
+        statements.points_ageing,
         overdrafts.refused_redemptions,
         balances.points_liability_rollforward,
         balances.monthly_leaderboard,

@@ -2,7 +2,7 @@
 
 When Spark is going to broadcast the other side, a heavy key does no harm. Otherwise a sample finds
 the heavy keys; their rows are dealt over as many salt values as their size calls for, and only
-their single partner rows are copied.
+their partner rows are copied.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ _SALTS = "_salts"
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, *, spread_by: str) -> DataFrame:
-    """Join ``rows`` to the at most one row of ``table`` with their key.
+    """Join ``rows`` to a ``table`` that has one row per key, or far fewer than they do.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` is a column of ``rows``
     that varies within a key; salts derive from it, so a retried task deals rows the same way.
@@ -49,10 +49,22 @@ def attach_details(
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, with null as a key value like any other."""
+    """The rows, few per key, whose key occurs in ``wanted``. Null is a key like any other.
+
+    Narrowing a large table this way lets a small batch be joined to it without shuffling it.
+    """
     keys = wanted.select(*(F.col(column).alias(f"_wanted_{column}") for column in key))
     same_key = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in key]
-    return rows.join(keys, same_key, "left_semi")
+    return rows.join(keys if will_be_broadcast(keys) else keys.distinct(), same_key, "left_semi")
+
+
+def partition_by_key(rows: DataFrame, partitions: int, key: str, *, spread_by: str) -> DataFrame:
+    """Like ``repartition`` by ``key``, except that heavy keys are dealt over all partitions."""
+    heavy = _heavy_keys(rows, key)
+    if heavy is None:
+        return rows.repartition(partitions, key)
+    target = F.when(F.col(_SALTS).isNull(), F.col(key)).otherwise(F.col(spread_by))
+    return _with_salt_count(rows, heavy, key).repartition(partitions, target).drop(_SALTS)
 
 
 def _heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:

@@ -119,7 +119,8 @@ def cut_heavy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     if not heavy_keys:
         return whole
     cuts = F.sort_array(F.from_json(F.lit(encoded_cuts), ArrayType(sample.rows.schema)))
-    number = _count_up_to(cuts, cut_count, position)
+    # With a number known not to be null, a filter on having a slice tests only the key.
+    number = F.coalesce(_count_up_to(cuts, cut_count, position), F.lit(0))
     return rows.withColumn(SLICE, F.when(F.col(key).isin(heavy_keys), number))
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointsmith.functions.programme import is_item
@@ -66,15 +66,17 @@ def frequent_item_sets(
     )
 
 
-def item_takings(tables: Source, transactions: DataFrame) -> DataFrame:
-    """One row per line of ``transactions`` on which a known customer took a game item."""
-    return uses_of(tables.products.where(is_item()), identified(transactions), tables.lines)
+def item_baskets(tables: Source, transactions: DataFrame, **kinds: Column) -> DataFrame:
+    """The sets of game items that each collector took in ``transactions``.
 
-
-def item_baskets(tables: Source, transactions: DataFrame) -> DataFrame:
-    """The set of ``items`` of each customer who took any."""
-    by_customer = item_takings(tables, transactions).groupBy("customer_id")
-    return materialize(by_customer.agg(F.collect_set("product_id").alias("items")), "baskets")
+    There is one set per keyword, of the lines that meet its condition, or else all as ``items``.
+    """
+    sets = (
+        F.collect_set(F.when(condition, F.col("product_id"))).alias(name)
+        for name, condition in (kinds or {"items": F.lit(True)}).items()
+    )
+    takings = uses_of(tables.products.where(is_item()), identified(transactions), tables.lines)
+    return materialize(takings.groupBy("customer_id").agg(*sets), "baskets")
 
 
 def co_ownership(baskets: DataFrame, tables: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointsmith.clock import PERIOD_CLOSE
 from pointsmith.operators.products import join_catalogue
 from pointsmith.operators.ranking import rank_by_count
-from pointsmith.plans.items.baskets import co_ownership, item_baskets, item_takings
+from pointsmith.plans.items.baskets import co_ownership, item_baskets
 from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import dated
@@ -35,22 +35,20 @@ def item_recommendations(
     """
     tables = open_source(spark, source)
     cut_off = as_of.date() - timedelta(days=holdout_days)
-    baskets = item_baskets(tables, dated(tables.transactions, last=cut_off))
+    known = F.col("created_day") <= cut_off
+    transactions = dated(tables.transactions, last=as_of.date())
+    baskets = item_baskets(tables, transactions, items=known, held_out=~known)
+    baskets = baskets.where(F.size("items") > 0)
     chance = (F.col("customers_both") + F.col("popularity_b")) / (F.col("customers_a") + 1)
     model = co_ownership(baskets, tables).select("item_a", "item_b", chance.alias("chance"))
 
-    held_out = dated(tables.transactions, cut_off + timedelta(days=1), as_of.date())
-    pair = ["customer_id", "product_id"]
-    taken = item_takings(tables, held_out).select(*pair, F.lit(True).alias("hit")).distinct()
-
     store = open_store(spark, output_dir, "item_recommendations")
     with store.commit(cut_off=cut_off.isoformat()) as commit:
         commit.replace("model", model)
         commit.replace("recommendations", recommend(baskets, commit.read("model"), top))
-        outcomes = commit.read("recommendations").join(taken, pair, "left")
-        commit.replace(
-            "metrics", outcomes.agg(F.count("*").alias("recommended"), F.count("hit").alias("hits"))
-        )
+        outcomes = commit.read("recommendations").join(baskets, "customer_id")
+        hits = F.count_if(F.array_contains("held_out", F.col("product_id")))
+        commit.replace("metrics", outcomes.agg(F.count("*").alias("recommended"), hits.alias("hits")))
     return store.read("recommendations")
 
 

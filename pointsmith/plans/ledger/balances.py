@@ -89,7 +89,8 @@ def monthly_leaderboard(spark: SparkSession, source: Location, *, top: int = 10)
         *score, (F.col("population") - F.col("up_to") + 1).alias("place")
     )
     places = materialize(places, "monthly-places")
-    leaders = earnings.join(places.where(F.col("place") <= top), score)
+    # A month has no more leading scores than places, however many customers tie for them.
+    leaders = earnings.join(F.broadcast(places.where(F.col("place") <= top)), score)
 
     entry = ["month_start", "customer_id"]
     month_earlier = leaders.withColumn("month_start", F.add_months("month_start", -1))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.clock import WINDOW_DAYS
+from pointsmith.functions.calendar import month_start
 from pointsmith.functions.measures import credit, debit
 from pointsmith.functions.timestamps import day_start_seconds, from_epoch_seconds
 from pointsmith.operators.slices import over_keys, running_max, running_sum, total_sum
@@ -96,7 +97,7 @@ def points_fifo_allocation(spark: SparkSession, source: Location) -> DataFrame:
     walking along the axis finds them all, with no join between credits and redemptions. Points
     spent beyond all credits get a row with a null ``credit_id``.
     """
-    intervals = point_intervals(open_source(spark, source).transactions)
+    intervals = _point_intervals(open_source(spark, source).transactions)
     start, earned = F.col("start"), F.col("total_earned")
     intervals = materialize(intervals.where(start < F.col("total_spent")), "point-intervals")
 
@@ -127,7 +128,26 @@ def points_fifo_allocation(spark: SparkSession, source: Location) -> DataFrame:
     return paid.unionByName(unpaid, allowMissingColumns=True)
 
 
-def point_intervals(transactions: DataFrame) -> DataFrame:
+def points_ageing(spark: SparkSession, source: Location) -> DataFrame:
+    """Show how much of each month's earned points is still unspent, if the oldest are spent first.
+
+    This is what an expiry rule would cancel. Credits without a time fall in the null month.
+    """
+    earned = F.col("end") - F.col("start")
+    unspent = F.least(earned, F.greatest(F.col("end") - F.col("total_spent"), F.lit(0)))
+    return (
+        _point_intervals(open_source(spark, source).transactions)
+        .where("is_credit")
+        .groupBy(month_start("day").alias("earned_month"))
+        .agg(
+            F.sum(earned).alias("earned"),
+            F.sum(unspent).alias("unspent"),
+            F.count_distinct(F.when(unspent > 0, F.col("customer_id"))).alias("holders"),
+        )
+    )
+
+
+def _point_intervals(transactions: DataFrame) -> DataFrame:
     """Each credit and redemption as the range of the customer's earned or spent points it covers."""
     points = F.col("points")
     totals = over_keys(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pointsmith.functions.programme import connected_flags
 from pointsmith.functions.timestamps import time_of
 from pointsmith.operators.changes import newest_per_key
+from pointsmith.operators.joins import having_keys
 from pointsmith.operators.slices import cut_heavy_keys, next_value, over_slices, previous_value
 from pointsmith.plans.loading import TABLES_STORE
 from pointsmith.sources.schemas import CUSTOMER_DELIVERIES, CUSTOMERS
@@ -44,7 +45,7 @@ def apply_deliveries(commit: Commit, tables: Source) -> DataFrame:
         return CUSTOMER_DELIVERIES.to_source_names(newest)
 
     if CUSTOMER_DELIVERIES.key in current.columns:
-        touched = current.join(deliveries, CUSTOMERS.key, "left_semi")
+        touched = having_keys(current, deliveries, [CUSTOMERS.key])
         commit.upsert(CUSTOMERS.name, winners(touched), [CUSTOMERS.key])
     else:
         commit.replace(CUSTOMERS.name, winners(current))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pointsmith.functions.measures import sum_or_zero
 from pointsmith.plans.loading import TABLES_STORE
 from pointsmith.plans.loading.transactions import DECIDED
+from pointsmith.sources.buckets import Buckets
 from pointsmith.sources.delimited import write_delimited
-from pointsmith.sources.schemas import SNAPSHOT_TABLES, Table
+from pointsmith.sources.schemas import SNAPSHOT_TABLES, TRANSACTIONS, Table
 from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, open_source
 
@@ -19,19 +20,25 @@ STATISTICS = "column_statistics"
 
 
 def load_snapshot(
-    spark: SparkSession, source: Location, *, output_dir: str | None = None
+    spark: SparkSession, source: Location, *, output_dir: str | None = None, buckets: int = 0
 ) -> DataFrame:
     """Load the four tables into the store and publish the statistics of their columns.
 
     The tables are replaced together. If a column is missing, or a primary key is null or repeated,
     the job fails and the previous snapshot stays in place.
+
+    With ``buckets``, transactions and lines are stored in that many buckets by transaction. Their
+    join, the largest shuffle of the profile and of every product report, then needs none.
     """
     tables = open_source(spark, source)
     incoming = {table: tables.raw(table) for table in SNAPSHOT_TABLES}
     store = open_store(spark, output_dir, TABLES_STORE)
     with store.commit() as commit:
         for table, rows in incoming.items():
-            commit.replace(table.name, rows)
+            if buckets and TRANSACTIONS.key in table.columns:
+                commit.replace_bucketed(table.name, rows, Buckets(TRANSACTIONS.key, buckets))
+            else:
+                commit.replace(table.name, rows)
         commit.forget(DECIDED)
         measured = (column_statistics(commit.read(table.name), table) for table in incoming)
         commit.replace(STATISTICS, reduce(DataFrame.unionByName, measured))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.operators.changes import newest_per_key
-from pointsmith.operators.joins import look_up
+from pointsmith.operators.joins import having_keys, look_up
 from pointsmith.plans.loading import TABLES_STORE
 from pointsmith.sources.schemas import DELETE, LINES, TRANSACTION_FILES, TRANSACTIONS, Table
 from pointsmith.sources.scratch import materialize
@@ -128,8 +128,7 @@ def _store_with(tables: Source, output_dir: str | None, *needed: Table) -> Store
 def _with_status(parsed: DataFrame, stored_ids: DataFrame) -> DataFrame:
     sound = parsed.where(F.col("fault").isNull())
     first_lines = sound.groupBy("transaction_id").agg(F.min("line_id").alias("first_line"))
-    # Narrowing the stored ids first lets a small batch be checked without shuffling the log.
-    known = stored_ids.join(sound.select("transaction_id"), "transaction_id", "left_semi")
+    known = having_keys(stored_ids, sound, ["transaction_id"])
     new = first_lines.join(known, "transaction_id", "left_anti")
     status = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
@@ -164,5 +163,5 @@ def _apply_changes(commit: Commit, changes: DataFrame) -> None:
         F.col("place").isNull().alias("gone"),
     )
     commit.upsert(TRANSACTIONS.name, transactions, [TRANSACTIONS.key], remove="gone")
-    commit.upsert(LINES.name, lines, [TRANSACTIONS.key], remove="gone")
+    commit.upsert(LINES.name, lines, [TRANSACTIONS.key], remove="gone", spread_by=LINES.key)
     commit.upsert(DECIDED, newer.select("transaction_id", "change_id"), ["transaction_id"])

@@ -13,7 +13,7 @@ from pointsmith.functions.calendar import day_period, weekday_code
 from pointsmith.functions.programme import PLATFORM_FLAGS
 from pointsmith.functions.timestamps import age_in_days, time_of
 from pointsmith.operators.products import with_products
-from pointsmith.operators.ranking import rank_by_count
+from pointsmith.operators.ranking import commonest, rank_by_count
 from pointsmith.plans.profile.facts import activity_measures, usage_facts
 from pointsmith.plans.profile.metrics import engagement, summary_metrics, windowed_sums
 from pointsmith.sources.tables import Location, Source, open_source
@@ -58,6 +58,28 @@ def product_usage_ranks(
     return product_usage(open_source(spark, source), as_of, labels).withColumns(ranks)
 
 
+def customer_top_products(
+    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE
+) -> DataFrame:
+    """Give each customer's most-used product name per window, with its share of their lines.
+
+    Unlike the profile, this has no winner for a window in which the customer did nothing.
+    """
+    name = "product_name"
+    return (
+        identified(product_usage(open_source(spark, source), as_of, [name]))
+        .withColumnsRenamed({f"uses_{window}": window for window in WINDOWS})
+        .unpivot(["customer_id", name], list(WINDOWS), "window_name", "uses")
+        .where(F.col("uses") > 0)
+        .groupBy("customer_id", "window_name")
+        .agg(
+            commonest("uses", [name], name).alias(name),
+            F.max("uses").alias("uses"),
+            (F.max("uses") / F.sum("uses")).alias("share"),
+        )
+    )
+
+
 def weekday_activity_ranks(
     spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE
 ) -> DataFrame:

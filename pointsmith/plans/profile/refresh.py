@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.clock import LONGEST_WINDOW, PERIOD_CLOSE, RECENT_DAYS, window_start
+from pointsmith.clock import FEEDS_CLOSE, LONGEST_WINDOW, PERIOD_CLOSE, RECENT_DAYS, window_start
 from pointsmith.functions.measures import sums
 from pointsmith.functions.timestamps import day_of, wall_clock
 from pointsmith.operators.changes import JOURNAL, add_to_totals, record_changes, signed_rows
+from pointsmith.operators.joins import look_up
 from pointsmith.operators.products import join_catalogue, with_lines
 from pointsmith.plans.loading.customers import apply_deliveries
 from pointsmith.plans.profile.facts import ACTIVITY_KEY, activity_facts, daily_activity
@@ -43,7 +44,7 @@ def profile_incremental_refresh(
     source: Location,
     *,
     output_dir: str | None = None,
-    as_of: datetime = PERIOD_CLOSE + timedelta(days=14),
+    as_of: datetime = FEEDS_CLOSE,
     snapshot_as_of: datetime = PERIOD_CLOSE,
     publish_daily: bool = False,
 ) -> DataFrame:
@@ -96,9 +97,9 @@ class ProfileState:
     def originals(self, changed_since: date) -> DataFrame:
         """The snapshot's version of the transactions changed from that day on, in one scan."""
         changes = self.tables.changes.where(F.col("logged_at") >= _midnight(changed_since))
-        changed = changes.select("transaction_id")
+        changed = changes.select("transaction_id").distinct()
         products = (
-            self.tables.lines.join(changed, "transaction_id", "left_semi")
+            look_up(self.tables.lines, changed, "transaction_id", "left_semi", spread_by="line_id")
             .groupBy("transaction_id", "product_id")
             .agg(F.count("*").alias("uses"))
             .groupBy("transaction_id")
@@ -166,5 +167,5 @@ def _daily_usage(uses: DataFrame, started_at: datetime) -> DataFrame:
     return uses.groupBy("customer_id", "product_id", reachable).agg(*sums("uses"))
 
 
-def _midnight(day: date):
+def _midnight(day: date) -> Column:
     return wall_clock(datetime.combine(day, time.min))

@@ -50,7 +50,6 @@ def customer_profile(
     *,
     output_dir: str | None = None,
     as_of: datetime = PERIOD_CLOSE,
-    source_names: bool = False,
 ) -> DataFrame:
     """Turn the points log into one row of behaviour per customer.
 
@@ -58,8 +57,7 @@ def customer_profile(
     lifetime and the last 56, 28, 14 and 7 days; recency, tenure and balance; the busiest weekday
     and period of the last 28 days; and the share of all transactions that fall in those days.
     """
-    profile = publish_profile(spark, source, output_dir, as_of)
-    return with_source_names(profile) if source_names else profile
+    return publish_profile(spark, source, output_dir, as_of)
 
 
 def customer_profile_with_categories(
@@ -68,7 +66,6 @@ def customer_profile_with_categories(
     *,
     output_dir: str | None = None,
     as_of: datetime = PERIOD_CLOSE,
-    source_names: bool = False,
 ) -> DataFrame:
     """Build the profile with the category of each most-used product.
 
@@ -76,8 +73,7 @@ def customer_profile_with_categories(
     those of the plain profile.
     """
     table = "customer_profile_with_categories"
-    profile = publish_profile(spark, source, output_dir, as_of, WITH_CATEGORIES, table)
-    return with_source_names(profile) if source_names else profile
+    return publish_profile(spark, source, output_dir, as_of, WITH_CATEGORIES, table)
 
 
 def customer_profile_with_platforms(
@@ -105,3 +101,11 @@ def customer_profile_all_customers(
     """
     table = "customer_profile_all_customers"
     return publish_profile(spark, source, output_dir, as_of, ALL_CUSTOMERS, table)
+
+
+def customer_profile_source_names(
+    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, categories: bool = False
+) -> DataFrame:
+    """Give the profile, plain or with ``categories``, under its Portuguese column names."""
+    options = WITH_CATEGORIES if categories else PLAIN
+    return with_source_names(build_profile(open_source(spark, source), as_of, options))

@@ -1,6 +1,4 @@
-WITH frames(window_name, days) AS (
-    VALUES ('life', NULL), ('d56', 56), ('d28', 28), ('d14', 14), ('d7', 7)
-),
+WITH frames AS ($profile_windows),
 leaders AS (
     SELECT window_name, customer_id, product_name
     FROM product_rows JOIN frames ON days IS NULL OR age <= days

@@ -83,9 +83,9 @@ def _shared_attendances(tables: Source) -> DataFrame:
 
 def _met_twice(attendances: DataFrame) -> DataFrame:
     others = attendances.select("event", F.col("customer_id").alias("other_id"))
+    meeting = attendances.where("event_is_smaller")
     return (
-        attendances.where("event_is_smaller")
-        .join(others, "event")
+        look_up(others, meeting, "event", "inner", spread_by="other_id")
         .groupBy("customer_id", "other_id")
         .agg((F.min(_date("event")) < F.max(_date("event"))).alias("on_two_dates"))
         .where("on_two_dates")
@@ -97,9 +97,9 @@ def _groups(attendances: DataFrame) -> DataFrame:
     """The members of each ``group`` of two or more, with its size and its smallest member."""
     others = attendances.select("customer_id", F.col("event").alias("other"))
     group = F.struct(F.least("event", "other").alias("one"), F.greatest("event", "other").alias("two"))
+    joining = attendances.where(~F.col("event_is_smaller"))
     members = materialize(
-        attendances.where(~F.col("event_is_smaller"))
-        .join(others, "customer_id")
+        look_up(others, joining, "customer_id", "inner", spread_by="other")
         .where(_date("event") != _date("other"))
         .select("customer_id", group.alias("group"))
         .distinct(),

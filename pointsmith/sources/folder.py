@@ -11,9 +11,10 @@ class Folder:
     """A folder on a local, distributed or object store, reached through Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(given).toString()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"

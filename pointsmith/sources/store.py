@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pointsmith.operators.joins import look_up
+from pointsmith.sources.buckets import Buckets
 from pointsmith.sources.folder import Folder
 from pointsmith.sources.scratch import materialize, scratch_path
 
@@ -36,6 +39,9 @@ class _Contents(NamedTuple):
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    spread_by: str | None = None
+    # The key and number of the buckets of the first folder, if it has any.
+    buckets: tuple[str, int] | None = None
 
 
 class Store:
@@ -111,6 +117,12 @@ class Commit:
         folder = self._write(table, rows, partition_by)
         self.tables[table] = _Contents(rows.schema.jsonValue(), [folder])
 
+    def replace_bucketed(self, table: str, rows: DataFrame, buckets: Buckets) -> None:
+        """Make ``rows`` the whole table, laid out in buckets. Later writes keep that layout."""
+        folder = self._new_folder_name()
+        buckets.write(rows, self.store.folder.child(f"{table}/{folder}"))
+        self.tables[table] = _Contents(rows.schema.jsonValue(), [folder], buckets=buckets)
+
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Iterable[object]
     ) -> None:
@@ -126,24 +138,32 @@ class Commit:
         """Add ``rows`` to the table, and return them as written."""
         contents = self._contents(table, rows)
         if contents.upserts:
-            return self.upsert(table, rows, contents.key)
+            return self.upsert(table, rows, contents.key, spread_by=contents.spread_by)
         folder = self._write(table, rows)
         self._extend(table, contents._replace(folders=[*contents.folders, folder]))
         return _scan(self.store, table, rows.schema, [folder])
 
     def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], remove: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove: str | None = None,
+        spread_by: str | None = None,
     ) -> DataFrame:
         """Replace all stored rows of each key in ``rows``, writing only ``rows``; return those.
 
         ``remove`` names an extra boolean column. Rows where it is true clear their key without
-        taking its place. Null is a key value like any other.
+        taking its place. If one value of a single-column key can hold much of the table,
+        ``spread_by`` names a column that tells its rows apart. Null can be upserted as a key,
+        except with ``spread_by`` or in a bucketed table.
         """
         marked = rows.withColumnRenamed(remove, _REMOVED) if remove else rows
         contents = self._contents(table, marked.drop(_REMOVED))
         folder = self._write(table, marked.withColumn(_LAYER, F.lit(len(contents.upserts))))
         if remove or table in self.tables:
-            contents = contents._replace(key=list(key), upserts=[*contents.upserts, folder])
+            upserts = [*contents.upserts, folder]
+            contents = contents._replace(key=list(key), upserts=upserts, spread_by=spread_by)
         else:
             contents = contents._replace(folders=[folder])
         self._extend(table, contents)
@@ -179,7 +199,11 @@ class Commit:
 
     def _extend(self, table: str, contents: _Contents) -> None:
         self.tables[table] = contents
-        if len(contents.folders) + len(contents.upserts) > MAX_FOLDERS:
+        if len(contents.folders) + len(contents.upserts) <= MAX_FOLDERS:
+            return
+        if contents.buckets:
+            self.replace_bucketed(table, self.read(table), Buckets(*contents.buckets))
+        else:
             self.replace(table, self.read(table))
 
 
@@ -219,15 +243,42 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _read(store: Store, table: str, contents: _Contents) -> DataFrame:
     schema = StructType.fromJson(contents.schema)
-    base = _scan(store, table, schema, contents.folders)
+    if not contents.buckets:
+        parts = _with_upserts(store, table, contents, [_scan(store, table, schema, contents.folders)])
+        return reduce(DataFrame.unionByName, parts)
+
+    buckets, (first, *appended) = Buckets(*contents.buckets), contents.folders
+    parts = [buckets.read(store.spark, schema, store.folder.child(f"{table}/{first}"))]
+    if appended:
+        parts.append(_scan(store, table, schema, appended))
+    # Only the later, small parts are shuffled, into the partitioning that the first one has.
+    bucketed, *later = _with_upserts(store, table, contents, parts)
+    aligned = (part.repartition(buckets.number, buckets.key) for part in later)
+    return reduce(DataFrame.unionByName, aligned, bucketed)
+
+
+def _with_upserts(
+    store: Store, table: str, contents: _Contents, parts: list[DataFrame]
+) -> list[DataFrame]:
+    """``parts`` without the keys upserted since, and one more part with those keys' newest rows."""
     if not contents.upserts:
-        return base
-    marked = StructType(list(schema)).add(_LAYER, "integer").add(_REMOVED, "boolean")
+        return parts
+    columns = parts[0].columns
+    marked = StructType.fromJson(contents.schema).add(_LAYER, "integer").add(_REMOVED, "boolean")
     layers = _scan(store, table, marked, contents.upserts)
-    same_key = [base[column].eqNullSafe(layers[column]) for column in contents.key]
-    newest = (
-        layers.withColumn("_newest", F.max(_LAYER).over(Window.partitionBy(*contents.key)))
-        .where((F.col(_LAYER) == F.col("_newest")) & ~F.col(_REMOVED).eqNullSafe(True))
-        .select(*schema.names)
+
+    def untouched(part: DataFrame) -> DataFrame:
+        if contents.spread_by:
+            (key,) = contents.key
+            return look_up(part, layers.select(key), key, "left_anti", spread_by=contents.spread_by)
+        if contents.buckets:
+            # A null-safe comparison would hide the key, and so the buckets, from the planner.
+            return part.join(layers, list(contents.key), "left_anti")
+        same_key = [part[column].eqNullSafe(layers[column]) for column in contents.key]
+        return part.join(layers, same_key, "left_anti")
+
+    last_layer = F.max(_LAYER).over(Window.partitionBy(*contents.key))
+    newest = layers.withColumn("_is_newest", F.col(_LAYER) == last_layer).where(
+        F.col("_is_newest") & ~F.col(_REMOVED).eqNullSafe(True)
     )
-    return base.join(layers, same_key, "left_anti").unionByName(newest)
+    return [part.select(*columns) for part in (*map(untouched, parts), newest)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, cached_property, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,10 @@ _READERS_BY_PREFIX = {"csv:": read_delimited, "sqlite:": read_sqlite}
 
 @dataclass(frozen=True)
 class Source:
-    """The tables of one location. ``raw`` gives a table under the source's own column names."""
+    """The tables of one location. ``raw`` gives a table under the source's own column names.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     spark: SparkSession
     raw: Callable[[Table], DataFrame]
@@ -33,26 +36,26 @@ class Source:
     def read(self, table: Table) -> DataFrame:
         return table.to_job_names(self.raw(table))
 
-    @property
+    @cached_property
     def transactions(self) -> DataFrame:
         """The points log, with ``created_day`` and ``created_at`` parsed from its text."""
         return with_parsed_times(self.read(schemas.TRANSACTIONS))
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         return self.read(schemas.LINES)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         """The registered customers, with their ``registered_day``."""
         return self.read(schemas.CUSTOMERS).withColumn("registered_day", day_of("created_text"))
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         """The catalogue, without its long descriptions."""
         return self.read(schemas.PRODUCTS).drop("description")
 
-    @property
+    @cached_property
     def changes(self) -> DataFrame:
         return self.read(schemas.TRANSACTION_CHANGES)
 
@@ -77,9 +80,9 @@ def open_source(spark: SparkSession, location: Location) -> Source:
     path = str(location)
     for prefix, reader in _READERS_BY_PREFIX.items():
         if path.startswith(prefix):
-            return Source(spark, partial(reader, spark, path.removeprefix(prefix)))
+            return Source(spark, cache(partial(reader, spark, path.removeprefix(prefix))))
     store = Store(spark, path)
-    return Source(spark, partial(_read_from_folder, store), store)
+    return Source(spark, cache(partial(_read_from_folder, store)), store)
 
 
 def _read_from_folder(store: Store, table: Table) -> DataFrame:

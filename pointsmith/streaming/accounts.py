@@ -149,20 +149,24 @@ def start_top_product(
     waits for its transaction.
     """
     both = identified(transactions.select("transaction_id", "customer_id")).unionByName(
-        lines.select("transaction_id", "product_id").dropna(), allowMissingColumns=True
+        lines.select("line_id", "transaction_id", "product_id").dropna(subset="transaction_id"),
+        allowMissingColumns=True,
     )
 
     def match_lines(batch: DataFrame, commit: Commit) -> None:
-        commit.append(_OWNERS, identified(batch).select("transaction_id", "customer_id"))
         arrived = (
-            join_catalogue(batch, products, "left_semi", spread_by="transaction_id")
+            join_catalogue(batch, products, "left_semi", spread_by="line_id")
             .groupBy("transaction_id", "product_id")
             .agg(F.count("*").alias("uses"))
         )
-        unmatched = arrived.unionByName(store.read_or_empty(_WAITING, arrived))
+        owners = commit.append(_OWNERS, identified(batch).select("transaction_id", "customer_id"))
+        unmatched = arrived
+        if store.has(_OWNERS):
+            owners = owners.union(having_keys(store.read(_OWNERS), batch, ["transaction_id"]))
+            unmatched = arrived.union(store.read(_WAITING))
         is_waiting = F.col("customer_id").isNull()
         outcomes = commit.keep(
-            unmatched.join(commit.read(_OWNERS), "transaction_id", "left")
+            unmatched.join(owners, "transaction_id", "left")
             .withColumn("transaction_id", F.when(is_waiting, F.col("transaction_id")))
             .groupBy("customer_id", "transaction_id", "product_id")
             .agg(*sums("uses"))

@@ -16,14 +16,21 @@ from pointsmith.sources.schemas import INSERT, TRANSACTION_CHANGES, TRANSACTIONS
 from pointsmith.sources.store import Commit, Store, open_store
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import dated, identified
-from pointsmith.streaming.runner import BACKLOG_BATCHES, read_as_stream, start_into_store
+from pointsmith.streaming.runner import (
+    BACKLOG_BATCHES,
+    read_as_stream,
+    start_into_store,
+    state_partitions,
+)
 
 REPORT = "daily_report"
 HOURLY_USE = "hourly_use"
 WINDOWS = "windows"
 
+_COUNTED = "counted_changes"
 _DAILY_VISITS = "daily_visits"
 _WINDOW_DAYS = 7
+_REPORT_STATE_PARTITIONS = 4
 
 
 def stream_daily_report(
@@ -48,7 +55,9 @@ def start_daily_report(
     def replace_report(counts: DataFrame, commit: Commit) -> None:
         commit.replace(REPORT, with_running_total(counts))
 
-    return start_into_store(daily_counts(transactions), store, replace_report, interval, "complete")
+    counts = daily_counts(transactions)
+    with state_partitions(transactions.sparkSession, _REPORT_STATE_PARTITIONS):
+        return start_into_store(counts, store, replace_report, interval, "complete")
 
 
 def stream_category_activity(
@@ -69,17 +78,21 @@ def stream_category_activity(
 def start_category_activity(
     changes: DataFrame, products: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Redelivered changes are dropped first, which makes even the distinct counts additive."""
+    """Redelivered changes are dropped first, which makes even the distinct counts additive.
+
+    A change can come again at any time, so the ones counted are remembered in a table and not in
+    executor state, which without a watermark would never shrink.
+    """
     hour_start = from_epoch_seconds(F.floor(epoch_seconds(F.col("logged_at")) / 3600) * 3600)
-    inserts = (
-        changes.where(F.col("operation") == INSERT)
-        .select("change_id", hour_start.alias("hour_start"), F.col("lines.idproduto").alias("ids"))
-        .dropDuplicates(["change_id"])
+    inserts = changes.where(F.col("operation") == INSERT).select(
+        "change_id", hour_start.alias("hour_start"), F.col("lines.idproduto").alias("product_ids")
     )
     key = ["hour_start", "category"]
 
     def add_uses(batch: DataFrame, commit: Commit) -> None:
-        uses = commit.keep(batch).withColumn("product_id", F.explode_outer("ids"))
+        counted = having_keys(store.read_or_empty(_COUNTED, batch), batch, ["change_id"])
+        new = commit.append(_COUNTED, batch.distinct().exceptAll(counted))
+        uses = new.withColumn("product_id", F.explode_outer("product_ids"))
         increments = (
             join_catalogue(uses, products, "left", spread_by="change_id")
             .groupBy(*key)

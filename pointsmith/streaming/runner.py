@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pointsmith.sources.schemas import Table
@@ -61,6 +62,18 @@ def start_into_store(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Give a query started in the block this many state stores, not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def _lay_out(tables: Source, table: Table, store: Store, batches: int) -> str:
     name = f"replay_of_{table.name}"
     if name not in store.notes:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointsmith.clock import PERIOD_CLOSE, RECENT_DAYS, utc_now
 from pointsmith.functions.measures import sums
 from pointsmith.functions.timestamps import epoch_seconds, from_epoch_seconds
+from pointsmith.operators.joins import having_keys
 from pointsmith.operators.spans import fragments, number_runs
 from pointsmith.plans.engagement.habits import SESSION_GAP_SECONDS
 from pointsmith.sources.schemas import TRANSACTIONS
@@ -164,7 +165,7 @@ def _merge_spells(active_days: DataFrame, today: date, commit: Commit) -> None:
     spells = active_days.where(day <= today).select(
         "customer_id", day.alias("first_active"), day.alias("last_active")
     )
-    stored = store.read_or_empty(ALERTS, spells).join(spells, "customer_id", "left_semi")
+    stored = having_keys(store.read_or_empty(ALERTS, spells), spells, ["customer_id"])
     spans = spells.union(stored.select(*spells.columns)).withColumns(
         {"first": F.unix_date("first_active"), "last": F.unix_date("last_active")}
     )

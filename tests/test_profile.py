@@ -142,14 +142,16 @@ def test_the_all_customers_profile_follows_the_registry(spark, cases):
 
 
 @pytest.mark.parametrize(
-    ("job", "names"),
+    ("job", "categories", "names"),
     [
-        (snapshots.customer_profile, PLAIN_NAMES),
-        (snapshots.customer_profile_with_categories, CATEGORY_NAMES),
+        (snapshots.customer_profile, False, PLAIN_NAMES),
+        (snapshots.customer_profile_with_categories, True, CATEGORY_NAMES),
     ],
 )
-def test_source_names_cover_every_column_in_order(spark, cases, job, names):
-    assert job(spark, cases, source_names=True).columns == list(names.values())
+def test_source_names_rename_every_column_and_change_no_value(spark, cases, job, categories, names):
+    renamed = snapshots.customer_profile_source_names(spark, cases, categories=categories)
+    assert renamed.columns == list(names.values())
+    assert_matches_sql(renamed.toDF(*names), cases, statement_for(job))
 
 
 def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
