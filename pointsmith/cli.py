@@ -47,19 +47,20 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each keyword argument of the job as an option."""
     parameters, types = _keyword_parameters(job), get_type_hints(job)
-    parser.add_argument("--source", required=True, help="FOLDER, csv:FOLDER or sqlite:FILE")
-    parser.add_argument("--output-dir", required="output_dir" in parameters, help="where to publish")
-    parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print some rows")
+    readers = {datetime: _utc_time, date: date.fromisoformat, time: time.fromisoformat}
+    add = parser.add_argument
+    add("--source", required=True, help="FOLDER, csv:FOLDER or sqlite:FILE")
+    add("--output-dir", required="output_dir" in parameters, help="where to publish")
+    add("--show", type=int, default=0, metavar="ROWS", help="print some rows")
     for name, parameter in parameters.items():
         flag = f"--{name.replace('_', '-')}"
         if name == "as_of":
-            parser.add_argument(flag, type=_utc_time, default=utc_now(), help="default: now, in UTC")
+            add(flag, type=_utc_time, default=utc_now(), help="default: now, in UTC")
         elif types[name] is bool:
-            parser.add_argument(flag, action="store_true")
+            add(flag, action="store_true")
         elif name != "output_dir":
-            readers = {datetime: _utc_time, date: date.fromisoformat, time: time.fromisoformat}
             reader = readers.get(types[name], types[name])
-            parser.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
+            add(flag, type=reader, default=parameter.default, help="default: %(default)s")
 
 
 def _list_jobs() -> None:

@@ -30,7 +30,7 @@ def monthly_lifecycle_counts(
     first_date: date = PERIOD_START,
     as_of: datetime = PERIOD_CLOSE,
 ) -> DataFrame:
-    """Split each month's active customers into first-time, retained and returned; count the lapsed."""
+    """Count each month's first-time, retained, returned and lapsed customers."""
     previous = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
     away = F.col("months_away")
     counts = (

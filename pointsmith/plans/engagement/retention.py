@@ -59,13 +59,14 @@ def activation_funnel(
     def median_days_to(stage: str) -> Column:
         return F.median(F.datediff(stage, "registered_day"))
 
+    spends_after_return = F.col("spends") & (day >= F.col("returned_on"))
     return (
         _cohort_members(tables, as_of)
         .join(active_days, "customer_id", "left")
         .withColumn("earned_on", first_day(F.col("earns") & (day >= F.col("registered_day"))))
         .withColumn("returned_on", first_day(F.col("earns") & (day > F.col("earned_on"))))
         .groupBy("customer_id", "cohort_month", "registered_day", "earned_on", "returned_on")
-        .agg(F.min(F.when(F.col("spends") & (day >= F.col("returned_on")), day)).alias("redeemed_on"))
+        .agg(F.min(F.when(spends_after_return, day)).alias("redeemed_on"))
         .groupBy("cohort_month")
         .agg(
             F.count("*").alias("registered"),
@@ -96,8 +97,9 @@ def customer_survival_curve(
         .agg(F.count_if("gone").alias("churned"), F.count_if(~F.col("gone")).alias("censored"))
     )
     # There is one row per number of days here, so the two windows are small.
-    at_risk = F.sum(F.col("churned") + F.col("censored")).over(Window.orderBy(F.desc("lifetime_days")))
-    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(Window.orderBy("lifetime_days"))
+    longer, shorter = Window.orderBy(F.desc("lifetime_days")), Window.orderBy("lifetime_days")
+    at_risk = F.sum(F.col("churned") + F.col("censored")).over(longer)
+    survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(shorter)
     return lifetimes.withColumn("at_risk", at_risk).select(
         "lifetime_days", "at_risk", "churned", "censored", survival.alias("survival")
     )

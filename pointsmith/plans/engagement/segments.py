@@ -39,7 +39,7 @@ def rfm_segments(
         dated(identified(open_source(spark, source).transactions), last=as_of.date())
         .groupBy("customer_id")
         .agg(
-            F.datediff(F.lit(as_of.date()), F.max("created_day")).cast("bigint").alias("recency_days"),
+            _idle_days(as_of).alias("recency_days"),
             F.count("*").alias("frequency"),
             F.sum(credit()).alias("points_in"),
         ),
@@ -53,7 +53,11 @@ def rfm_segments(
     boundaries = _grade_boundaries(customers, merits).collect()
 
     def grade(name: str) -> Column:
-        reached = (F.when(merits[name] >= least, g) for score, g, least in boundaries if score == name)
+        reached = (
+            F.when(merits[name] >= least_merit, number)
+            for score, number, least_merit in boundaries
+            if score == name
+        )
         return F.array_max(F.array(F.lit(1), *reached)).cast("bigint")
 
     graded = customers.withColumns({name: grade(name) for name in merits})
@@ -75,26 +79,30 @@ def campaign_holdout_sample(
     held out. The draw is repeatable, and independent between campaigns.
     """
     tables = open_source(spark, source)
-    idle = (
+    bands = (
         dated(tables.transactions, last=as_of.date())
         .groupBy("customer_id")
-        .agg(F.datediff(F.lit(as_of.date()), F.max("created_day")).alias("idle_days"))
+        .agg(recency_band(_idle_days(as_of), _STRATUM_LIMITS).alias("band"))
     )
     lot = F.xxhash64(F.lit(campaign), "customer_id")
-    lots = tables.customers.join(idle, "customer_id", "left").select(
+    lots = tables.customers.join(bands, "customer_id", "left").select(
         "customer_id",
-        F.coalesce(recency_band(F.col("idle_days"), _STRATUM_LIMITS), F.lit("never")).alias("stratum"),
+        F.coalesce("band", F.lit("never")).alias("stratum"),
         lot.alias("lot"),
         F.shiftright(lot, 64 - _LOT_SLICE_BITS).alias(SLICE),
     )
-    drawn = over_slices(
-        lots, "stratum", ["lot", "customer_id"], place=running_sum(F.lit(1)), size=total_sum(F.lit(1))
-    )
+    counts = {"place": running_sum(F.lit(1)), "size": total_sum(F.lit(1))}
+    drawn = over_slices(lots, "stratum", ["lot", "customer_id"], **counts)
     holdout = (F.col("place") - 1) * 100 < F.col("size") * percent
     assignment = drawn.select("customer_id", "stratum", holdout.alias("holdout"))
     return publish(assignment, output_dir, "campaign_holdout")
 
 
+def _idle_days(as_of: datetime) -> Column:
+    """An aggregate for the whole days from a customer's last active day to the as-of date."""
+    return F.datediff(F.lit(as_of.date()), F.max("created_day")).cast("bigint")
+
+
 def _grade_boundaries(customers: DataFrame, merits: dict[str, Column]) -> DataFrame:
     """The least merit that earns each grade of each score."""
     values = customers.select(*(merit.alias(name) for name, merit in merits.items()))

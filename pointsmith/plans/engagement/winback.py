@@ -58,7 +58,7 @@ def winback_products(tables: Source) -> DataFrame:
 
 
 def bonus_and_ordinary_days(tables: Source, last_day: date) -> DataFrame:
-    """Transactions and points earned by customer, day and bonus; ``product_id`` is null for none."""
+    """Transactions and points earned by customer, day and bonus (a null ``product_id`` if none)."""
     bonus_lines = (
         join_catalogue(tables.lines, winback_products(tables), "left_semi", spread_by="line_id")
         .select("transaction_id", "product_id")

@@ -79,7 +79,7 @@ def approx_category_overlap(spark: SparkSession, source: Location) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("other.sketch", "sketch", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("other.sketch", "sketch"))
     return (
-        audiences.withColumn("earlier", F.collect_list(F.struct("category", "sketch")).over(earlier))
+        audiences.withColumn("earlier", F.collect_list(F.struct("*")).over(earlier))
         .withColumn("other", F.explode("earlier"))
         .select(
             F.col("other.category").alias("category_a"),

@@ -35,7 +35,7 @@ def approx_profile_quantiles(
         F.struct(
             F.lit(metric).alias("metric"),
             F.count(metric).alias("customers"),
-            F.percentile_approx(F.col(metric).cast("double"), fractions, _RANK_ACCURACY).alias("values"),
+            F.percentile_approx(metric, fractions, _RANK_ACCURACY).alias("values"),
         )
         for metric in METRICS
     )
@@ -50,7 +50,7 @@ def approx_profile_quantiles(
 
 
 def approx_heavy_customers(spark: SparkSession, source: Location) -> DataFrame:
-    """Find the accounts with 1% or more of a month's transactions, from a fixed number of counters."""
+    """Find the accounts with 1% or more of a month's transactions, using a few counters only."""
     leaders = F.call_function(
         "approx_top_k", F.col("customer_id"), F.lit(_MOST_REPORTED), F.lit(_COUNTERS)
     )

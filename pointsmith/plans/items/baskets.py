@@ -51,7 +51,7 @@ def frequent_item_sets(
     baskets = item_baskets(tables, tables.transactions)
     collectors = baskets.count()
     needed = max(min_customers, math.ceil(collectors * min_percent / 100))
-    # FP-growth takes a fraction and rounds the count up, so aim between two whole numbers.
+    # FP-growth takes a fraction and uses the ceiling of the count, so aim between whole numbers.
     support = min((needed - 0.5) / max(collectors, 1), 1.0)
     miner = FPGrowth(itemsCol="items", minSupport=support, numPartitions=shuffle_partitions(spark))
     return (

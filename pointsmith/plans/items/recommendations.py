@@ -47,8 +47,8 @@ def item_recommendations(
         commit.replace("model", model)
         commit.replace("recommendations", recommend(baskets, commit.read("model"), top))
         outcomes = commit.read("recommendations").join(baskets, "customer_id")
-        hits = F.count_if(F.array_contains("held_out", F.col("product_id")))
-        commit.replace("metrics", outcomes.agg(F.count("*").alias("recommended"), hits.alias("hits")))
+        hits = F.count_if(F.array_contains("held_out", F.col("product_id"))).alias("hits")
+        commit.replace("metrics", outcomes.agg(F.count("*").alias("recommended"), hits))
     return store.read("recommendations")
 
 

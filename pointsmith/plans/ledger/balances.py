@@ -33,10 +33,12 @@ def points_liability_rollforward(
     """
     month_before = (first_date.replace(day=1) - timedelta(days=1)).replace(day=1)
     day = F.col("created_day")
+    # Earlier and undated transactions all fall in the month before the first.
+    month = F.greatest(month_start(day), F.lit(month_before))
     flows = (
         identified(open_source(spark, source).transactions)
         .where(F.coalesce(day <= as_of.date(), F.lit(True)))
-        .groupBy("customer_id", F.greatest(month_start(day), F.lit(month_before)).alias("month_start"))
+        .groupBy("customer_id", month.alias("month_start"))
         .agg(F.sum(credit()).alias("earned"), F.sum(debit()).alias("spent"))
     )
 

@@ -148,7 +148,7 @@ def points_ageing(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _point_intervals(transactions: DataFrame) -> DataFrame:
-    """Each credit and redemption as the range of the customer's earned or spent points it covers."""
+    """Each credit and redemption as a range of its customer's earned or spent points."""
     points = F.col("points")
     totals = over_keys(
         ledger_entries(transactions.where(points != 0)),

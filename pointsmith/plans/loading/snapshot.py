@@ -57,8 +57,9 @@ def export_snapshot(spark: SparkSession, source: Location, export_dir: str) -> s
 def table_row_counts(spark: SparkSession, source: Location) -> DataFrame:
     """Count the rows of the four source tables, as a quick check of a delivery."""
     tables = open_source(spark, source)
+    row_count = F.count("*").alias("row_count")
     counts = (
-        tables.raw(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        tables.raw(table).agg(F.lit(table.name).alias("table_name"), row_count)
         for table in SNAPSHOT_TABLES
     )
     return reduce(DataFrame.unionByName, counts)

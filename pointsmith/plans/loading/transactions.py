@@ -34,7 +34,7 @@ def ingest_transaction_files(
     """
     tables = open_source(spark, source)
     store = _store_with(tables, output_dir, TRANSACTIONS)
-    stored_ids = store.read(TRANSACTIONS.name).select(F.col(TRANSACTIONS.key).alias("transaction_id"))
+    stored_ids = TRANSACTIONS.to_job_names(store.read(TRANSACTIONS.name)).select("transaction_id")
     parsed = materialize(parse_file_lines(tables.read(TRANSACTION_FILES)), "parsed-lines")
 
     rejected = parsed.where(F.col("fault").isin(*_REJECTED)).select(
@@ -147,16 +147,13 @@ def _with_status(parsed: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def _apply_changes(commit: Commit, changes: DataFrame) -> None:
     latest = newest_per_key(changes, "transaction_id", "change_id")
     decided = commit.store.read_or_empty(DECIDED, latest.select("transaction_id", "change_id"))
-    newer = materialize(
-        latest.join(decided.withColumnRenamed("change_id", "applied_id"), "transaction_id", "left")
-        .where(F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))),
-        "newer-changes",
-    )
+    applied = having_keys(decided, changes, ["transaction_id"]).toDF("transaction_id", "applied_id")
+    is_newer = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
+    newer = commit.keep(latest.join(applied, "transaction_id", "left").where(is_newer))
     deleted = F.col("operation") == DELETE
     transactions = TRANSACTIONS.to_source_names(newer.withColumn("gone", deleted), "gone")
-    lines = newer.select(
-        "transaction_id", F.posexplode_outer(F.when(~deleted, F.col("lines"))).alias("place", "line")
-    ).select(
+    each_line = F.posexplode_outer(F.when(~deleted, F.col("lines"))).alias("place", "line")
+    lines = newer.select("transaction_id", each_line).select(
         F.lit(None).cast("bigint").alias(LINES.key),
         F.col("transaction_id").alias(TRANSACTIONS.key),
         "line.*",

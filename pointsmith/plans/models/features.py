@@ -83,8 +83,8 @@ class Scaling:
     def apply(self, features: DataFrame) -> DataFrame:
         """Add the scaled features as the array ``vector``."""
         scaled = (
-            (F.log1p(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(FEATURES, self.means.tolist(), self.deviations.tolist())
+            (F.log1p(name) - float(mean)) / float(deviation) if deviation else F.lit(0.0)
+            for name, mean, deviation in zip(FEATURES, self.means, self.deviations)
         )
         return features.withColumn("vector", F.array(*scaled))
 

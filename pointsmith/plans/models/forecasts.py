@@ -1,4 +1,4 @@
-"""Forecasts four weeks ahead, each made 28 days before the as-of date and shown with the outcome."""
+"""Forecasts four weeks ahead, made 28 days before the as-of date and shown with the outcome."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ def future_points_forecast(
     the cut-off. The predictions are published with their test error.
     """
     cut_off = as_of.date() - timedelta(days=HORIZON_DAYS)
-    examples = examples_by_cut_off(open_source(spark, source).transactions, cut_off, training_periods)
+    transactions = open_source(spark, source).transactions
+    examples = examples_by_cut_off(transactions, cut_off, training_periods)
     examples = examples.withColumn("label", F.log1p("next_points"))
     is_test = F.col("cut_off") == cut_off
 
@@ -48,18 +49,13 @@ def future_points_forecast(
             "customer_id",
             F.col("points_in_d28").alias("previous_points"),
             F.col("next_points").alias("actual_points"),
-            predicted_points().alias("predicted_points"),
+            F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_points"),
         )
         commit.replace("predictions", predictions)
         commit.replace("metrics", _log_errors(commit.read("predictions")))
     return store.read("predictions")
 
 
-def predicted_points() -> Column:
-    """The points that the model's ``prediction`` stands for."""
-    return F.expm1(F.greatest("prediction", F.lit(0.0)))
-
-
 def daily_volume_forecast(
     spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, weeks: int = 52
 ) -> DataFrame:
@@ -93,7 +89,7 @@ def daily_volume_forecast(
         .fillna(0)
         .withColumn("week", F.ceil(F.datediff("report_date", F.lit(cut_off)) / 7))
         .withColumn("week_total", F.sum("actual").over(Window.partitionBy(week)))
-        .withColumn("known_total", F.when((week <= 0) & (F.col("week_total") > 0), F.col("week_total")))
+        .withColumn("known_total", F.when(week <= 0, F.nullifzero("week_total")))
         .select(
             "report_date",
             "day_period",

@@ -43,7 +43,7 @@ def profile_principal_components(
 
 
 def unusual_customers(
-    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, threshold: float = 20.0
+    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, threshold: float = 20
 ) -> DataFrame:
     """Score how unusual each customer's mix of features is, by squared Mahalanobis distance."""
     features = customer_features(open_source(spark, source).transactions, as_of.date())
@@ -60,7 +60,8 @@ def lookalike_customers(
 ) -> DataFrame:
     """Find the customers whose features are nearest to each customer's own, exactly."""
     features = customer_features(open_source(spark, source).transactions, as_of.date())
-    points = Scaling.fit(features).apply(features).select(F.col("customer_id").alias("id"), "vector")
+    scaled = Scaling.fit(features).apply(features)
+    points = scaled.select(F.col("customer_id").alias("id"), "vector")
     return nearest_neighbours(points, neighbours).withColumnRenamed("id", "customer_id")
 
 

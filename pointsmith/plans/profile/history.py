@@ -84,7 +84,8 @@ def profile_month_end_backfill(
         moments = [datetime.combine(day, time_of_day) for day in pending]
         active = materialize(_active_profiles(tables, moments), "active-profiles")
         registered = active.join(tables.customers, "customer_id", "left")
-        columns = profile_columns(age_in_days("registered_day", moments[0], F.col(AS_OF_DATE)), PLAIN)
+        tenure = age_in_days("registered_day", moments[0], F.col(AS_OF_DATE))
+        columns = profile_columns(tenure, PLAIN)
         for start in range(0, len(pending), dates_per_commit):
             dates = pending[start : start + dates_per_commit]
             profiles = _profiles_on(dates, registered).select(AS_OF_DATE, *columns)
@@ -182,7 +183,8 @@ def _on_active_dates(facts: DataFrame, moments: Sequence[datetime]) -> DataFrame
     dates = [moment.date() for moment in moments]
     exists_from = position_after(day + timedelta(days=1) for day in dates)
     too_old_from = position_after(window_start(moment, LONGEST_WINDOW) for moment in moments)
-    counted_on = F.slice(F.lit(dates), exists_from, F.greatest(too_old_from - exists_from, F.lit(1)))
+    repeats = F.greatest(too_old_from - exists_from, F.lit(1))
+    counted_on = F.slice(F.lit(dates), exists_from, repeats)
     return facts.select("*", F.posexplode(counted_on).alias("repeat", AS_OF_DATE)).withColumns(
         {
             "is_new": F.col("repeat") == 0,
@@ -194,6 +196,10 @@ def _on_active_dates(facts: DataFrame, moments: Sequence[datetime]) -> DataFrame
 def _favourites(usage: DataFrame) -> DataFrame:
     """The leaders among the products that count on each of a customer's active dates."""
     product_so_far = Window.partitionBy("customer_id", "product_name").orderBy(AS_OF_DATE)
+    leaders = (
+        commonest(f"uses_d{days}", ["product_name"], "product_name").alias(f"leader_d{days}")
+        for days in WINDOW_DAYS
+    )
     return (
         usage.groupBy("customer_id", AS_OF_DATE, "product_name")
         .agg(*windowed_sums("uses", "uses"), sum_where(F.col("is_new"), "uses").alias("new_uses"))
@@ -203,10 +209,7 @@ def _favourites(usage: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(-F.col("uses_life"), "product_name")).alias("best_standing"),
             F.min(F.struct("product_name")).alias("first_in_tie_order"),
-            *(
-                commonest(f"uses_d{days}", ["product_name"], "product_name").alias(f"leader_d{days}")
-                for days in WINDOW_DAYS
-            ),
+            *leaders,
         )
     )
 
@@ -214,11 +217,17 @@ def _favourites(usage: DataFrame) -> DataFrame:
 def _profiles_on(dates: Sequence[date], active_profiles: DataFrame) -> DataFrame:
     """Carry each active profile forward to those of ``dates`` for which it is the latest."""
     day, idle_days = F.col("day"), F.datediff("day", AS_OF_DATE)
-    when_idle = {"top_weekday_d28": PLAIN.no_weekday, "top_period_d28": NO_PERIOD} | {
-        f"{prefix}_d{days}": 0 for prefix in ("tx", "points_in", "points_out") for days in WINDOW_DAYS
+    when_idle = {
+        **{f"{name}_d{n}": 0 for name in ("tx", "points_in", "points_out") for n in WINDOW_DAYS},
+        "days_since_last": F.col("days_since_last") + idle_days,
+        "top_weekday_d28": PLAIN.no_weekday,
+        "top_period_d28": NO_PERIOD,
+        AS_OF_DATE: day,
+    }
+    aged = {
+        name: F.when(idle_days > 0, value).otherwise(F.col(name))
+        for name, value in when_idle.items()
     }
-    is_idle = idle_days > 0
-    aged = {name: F.when(is_idle, value).otherwise(F.col(name)) for name, value in when_idle.items()}
     winners = {
         f"top_product_d{days}": F.expr(f"if(tx_d{days} > 0, leader_d{days}, first_product)")
         for days in WINDOW_DAYS
@@ -226,6 +235,6 @@ def _profiles_on(dates: Sequence[date], active_profiles: DataFrame) -> DataFrame
     return (
         active_profiles.withColumn("day", F.explode(F.lit(list(dates))))
         .where((idle_days >= 0) & F.coalesce(day < F.col("superseded_on"), F.lit(True)))
-        .withColumns(aged | {"days_since_last": F.col("days_since_last") + idle_days, AS_OF_DATE: day})
+        .withColumns(aged)
         .withColumns(winners)
     )

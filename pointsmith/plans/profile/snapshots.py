@@ -104,7 +104,11 @@ def customer_profile_all_customers(
 
 
 def customer_profile_source_names(
-    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, categories: bool = False
+    spark: SparkSession,
+    source: Location,
+    *,
+    as_of: datetime = PERIOD_CLOSE,
+    categories: bool = False,
 ) -> DataFrame:
     """Give the profile, plain or with ``categories``, under its Portuguese column names."""
     options = WITH_CATEGORIES if categories else PLAIN

@@ -24,9 +24,8 @@ def burst_accounts(spark: SparkSession, source: Location, *, min_load: int = 10)
     second = F.col("second")
     own_day = F.floor(second / SECONDS_PER_DAY)
     days_served = F.sequence(own_day, F.floor((second + _LOOK_BACK_SECONDS) / SECONDS_PER_DAY))
-    last_minute = (
-        Window.partitionBy("customer_id", "day").orderBy(second).rangeBetween(-_LOOK_BACK_SECONDS, 0)
-    )
+    through_the_day = Window.partitionBy("customer_id", "day").orderBy(second)
+    last_minute = through_the_day.rangeBetween(-_LOOK_BACK_SECONDS, 0)
     return (
         timed(identified(open_source(spark, source).transactions))
         .groupBy("customer_id", second)

@@ -93,14 +93,17 @@ def change_lateness_report(spark: SparkSession, source: Location) -> DataFrame:
 
     The percentiles are exact, and a change that was delivered twice counts once.
     """
-    delay = epoch_seconds(F.col("logged_at")) - epoch_seconds(time_of("created_text"))
+    logged_at, delay = F.col("logged_at"), F.col("delay")
     inserts = (
         open_source(spark, source)
         .changes.where(F.col("operation") == INSERT)
-        .select("change_id", F.col("logged_at").cast("date").alias("log_date"), delay.alias("delay"))
+        .select(
+            "change_id",
+            logged_at.cast("date").alias("log_date"),
+            (epoch_seconds(logged_at) - epoch_seconds(time_of("created_text"))).alias("delay"),
+        )
         .distinct()
     )
-    delay = F.col("delay")
     counts = inserts.groupBy("log_date").agg(
         F.count("*").alias("inserts"),
         F.count_if(delay.isNull()).alias("untimed"),

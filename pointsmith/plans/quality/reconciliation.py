@@ -25,11 +25,12 @@ def balance_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
         F.sum("points").alias("ledger_points"), F.count("*").alias("transactions")
     )
     stored, summed = F.col("stored_points"), F.col("ledger_points")
+    difference = (stored - summed).alias("difference")
     return (
         tables.customers.join(ledger, "customer_id", "left")
         .fillna(0, ["ledger_points", "transactions"])
         .where(~stored.eqNullSafe(summed))
-        .select("customer_id", stored, summed, (stored - summed).alias("difference"), "transactions")
+        .select("customer_id", stored, summed, difference, "transactions")
     )
 
 
@@ -78,5 +79,6 @@ def double_posted_transactions(spark: SparkSession, source: Location) -> DataFra
     return (
         look_up(postings, timed, "posting", "inner", spread_by="transaction_id")
         .where(F.col("transaction_id") != F.col("original_id"))
-        .select("transaction_id", "original_id", "posting.customer_id", "posting.points", "postings")
+        .select("transaction_id", "original_id", "posting.*", "postings")
+        .drop("source_system", "created_text")
     )

@@ -27,7 +27,9 @@ from pointsmith.sources.tables import Location, Source, open_source
 from pointsmith.sources.transactions import identified, timed
 
 
-def linked_account_rings(spark: SparkSession, source: Location, *, crowd_size: int = 32) -> DataFrame:
+def linked_account_rings(
+    spark: SparkSession, source: Location, *, crowd_size: int = 32
+) -> DataFrame:
     """Group the accounts that are joined by chains of links, a sign of one person running many.
 
     Groups above ``crowd_size`` are handled as a whole instead of pair by pair. The setting moves
@@ -60,10 +62,8 @@ def _shared_attendances(tables: Source) -> DataFrame:
     takings = uses_of(
         tables.products.where(is_item()), timed(identified(tables.transactions)), tables.lines
     )
-    everyone = materialize(
-        takings.select("customer_id", F.struct("created_at", "product_id").alias("event")).distinct(),
-        "attendances",
-    )
+    event = F.struct("created_at", "product_id").alias("event")
+    everyone = materialize(takings.select("customer_id", event).distinct(), "attendances")
     events = everyone.groupBy("event").agg(F.count("*").alias("event_size"))
     shared_events = events.where(F.col("event_size") > 1)
     shared = look_up(everyone, shared_events, "event", "inner", spread_by="customer_id")
@@ -96,7 +96,7 @@ def _met_twice(attendances: DataFrame) -> DataFrame:
 def _groups(attendances: DataFrame) -> DataFrame:
     """The members of each ``group`` of two or more, with its size and its smallest member."""
     others = attendances.select("customer_id", F.col("event").alias("other"))
-    group = F.struct(F.least("event", "other").alias("one"), F.greatest("event", "other").alias("two"))
+    group = F.array(F.least("event", "other"), F.greatest("event", "other"))
     joining = attendances.where(~F.col("event_is_smaller"))
     members = materialize(
         look_up(others, joining, "customer_id", "inner", spread_by="other")
@@ -110,7 +110,8 @@ def _groups(attendances: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.min("customer_id").alias("founder"))
         .where(F.col("group_size") > 1)
     )
-    return materialize(look_up(members, groups, "group", "inner", spread_by="customer_id"), "groups")
+    sized = look_up(members, groups, "group", "inner", spread_by="customer_id")
+    return materialize(sized, "groups")
 
 
 def _pairs_in(small_groups: DataFrame) -> DataFrame:
@@ -119,12 +120,10 @@ def _pairs_in(small_groups: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other_id").alias("customer_id"), F.col("customer_id").alias("other_id"))
-    return (
-        pairs.where(F.col("customer_id") != F.col("other_id"))
-        .select(F.inline(F.array(F.struct("customer_id", "other_id"), reverse)))
-        .distinct()
-    )
+    one, other = F.col("customer_id"), F.col("other_id")
+    reverse = F.struct(other.alias("customer_id"), one.alias("other_id"))
+    directions = F.inline(F.array(F.struct(one, other), reverse))
+    return pairs.where(one != other).select(directions).distinct()
 
 
 def _links_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -133,38 +132,36 @@ def _links_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     Customers who belong to exactly the same crowds are of one *kind*, told by a 128-bit
     fingerprint. Kinds are matched with each other in the customers' place.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in "ab"))
-    kinds = materialize(crowds.groupBy("customer_id").agg(fingerprint.alias("kind")), "kinds")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low"))
+    kinds = materialize(crowds.groupBy("customer_id").agg(F.struct(*halves).alias("kind")), "kinds")
+    together = materialize(_kinds_in_one_crowd(crowds, kinds), "kinds")
+
+    reach = together.groupBy("kind").agg((F.sum("other_size") - 1).alias("links"))
+    inside = look_up(kinds, reach, "kind", "inner", spread_by="customer_id")
+    outside = _partners_outside_crowds(pairs, kinds, together)
+    both = inside.unionByName(outside, allowMissingColumns=True)
+    return both.groupBy("customer_id").agg(F.sum("links").alias("links"))
+
+
+def _kinds_in_one_crowd(crowds: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each ``kind`` with every ``other_kind`` that shares a crowd with it, itself included."""
     examples = kinds.groupBy("kind").agg(
-        F.min("customer_id").alias("customer_id"), F.count("*").alias("kind_size")
+        F.min("customer_id").alias("customer_id"), F.count("*").alias("size")
     )
-    present = crowds.join(examples, "customer_id").select("group", "kind", "kind_size")
-    neighbours = materialize(
-        present.select("group", "kind")
-        .join(present.withColumnRenamed("kind", "other_kind"), "group")
-        .select("kind", "other_kind", "kind_size")
-        .distinct(),
-        "kinds",
-    )
-    reach = neighbours.groupBy("kind").agg((F.sum("kind_size") - 1).alias("links"))
-    in_crowds = look_up(kinds, reach, "kind", "inner", spread_by="customer_id")
-    outside_crowds = (
-        look_up(pairs, kinds, "customer_id", "left", spread_by="other_id")
-        .transform(
-            look_up, kinds.toDF("other_id", "other_kind"), "other_id", "left", spread_by="customer_id"
-        )
-        .groupBy("customer_id", F.struct("kind", "other_kind").alias("kinds"))
-        .agg(F.count("*").alias("links"))
-        .transform(
-            look_up,
-            neighbours.select(F.struct("kind", "other_kind").alias("kinds")),
-            "kinds",
-            "left_anti",
-            spread_by="customer_id",
-        )
-    )
-    both = in_crowds.select("customer_id", "links").union(outside_crowds.select("customer_id", "links"))
-    return both.groupBy("customer_id").agg(F.sum("links").alias("links"))
+    present = crowds.join(examples, "customer_id").select("group", "kind", "size")
+    others = present.toDF("group", "other_kind", "other_size")
+    return present.join(others, "group").select("kind", "other_kind", "other_size").distinct()
+
+
+def _partners_outside_crowds(pairs: DataFrame, kinds: DataFrame, together: DataFrame) -> DataFrame:
+    """Counts of each customer's partners in ``pairs`` with whom they share no crowd."""
+    both_kinds = F.struct("kind", "other_kind").alias("kinds")
+    other_kinds = kinds.toDF("other_id", "other_kind")
+    pairs = look_up(pairs, kinds, "customer_id", "left", spread_by="other_id")
+    pairs = look_up(pairs, other_kinds, "other_id", "left", spread_by="customer_id")
+    counts = pairs.groupBy("customer_id", both_kinds).agg(F.count("*").alias("links"))
+    counted = together.select(both_kinds)
+    return look_up(counts, counted, "kinds", "left_anti", spread_by="customer_id")
 
 
 def _date(event: str) -> Column:

@@ -26,7 +26,8 @@ def daily_counts(transactions: DataFrame) -> DataFrame:
 
 def with_running_total(counts: DataFrame) -> DataFrame:
     """Add the transactions of each day and all earlier ones to :func:`daily_counts`."""
-    return counts.withColumn("cumulative_transactions", to_date_total("transactions", "report_date"))
+    so_far = to_date_total("transactions", "report_date")
+    return counts.withColumn("cumulative_transactions", so_far)
 
 
 def daily_cumulative_report(

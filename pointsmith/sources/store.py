@@ -128,7 +128,8 @@ class Commit:
     ) -> None:
         """Replace the partitions named by ``values``, even with no rows, and keep all others."""
         written = self._write(table, rows, column)
-        folders = {folder.partition("/")[2]: folder for folder in self._contents(table, rows).folders}
+        published = self._contents(table, rows).folders
+        folders = {folder.partition("/")[2]: folder for folder in published}
         for partition in (f"{column}={value}" for value in values):
             folders[partition] = f"{written}/{partition}"
             self.store.folder.make_folder(f"{table}/{written}/{partition}")
@@ -244,8 +245,8 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def _read(store: Store, table: str, contents: _Contents) -> DataFrame:
     schema = StructType.fromJson(contents.schema)
     if not contents.buckets:
-        parts = _with_upserts(store, table, contents, [_scan(store, table, schema, contents.folders)])
-        return reduce(DataFrame.unionByName, parts)
+        parts = [_scan(store, table, schema, contents.folders)]
+        return reduce(DataFrame.unionByName, _with_upserts(store, table, contents, parts))
 
     buckets, (first, *appended) = Buckets(*contents.buckets), contents.folders
     parts = [buckets.read(store.spark, schema, store.folder.child(f"{table}/{first}"))]

@@ -22,7 +22,9 @@ def identified(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("customer_id").isNotNull())
 
 
-def dated(transactions: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def dated(
+    transactions: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """The transactions that have a day, from ``first`` to ``last`` where those are given.
 
     Valid days sort like their text, so the range is tested on the raw column. That filter reaches

@@ -96,7 +96,8 @@ def stream_balances_from_changes(
     changes = read_as_stream(tables, TRANSACTION_CHANGES, store, batches)
     start_balances_from_changes(changes, tables.transactions, store).awaitTermination()
     balance = F.when(F.col("scored") > 0, F.col("points_in") + F.col("points_out"))
-    return store.read(BALANCES).select("customer_id", "transactions", balance.alias("points_balance"))
+    totals = store.read(BALANCES)
+    return totals.select("customer_id", "transactions", balance.alias("points_balance"))
 
 
 def start_balances_from_changes(
@@ -172,7 +173,8 @@ def start_top_product(
             .agg(*sums("uses"))
         )
         commit.replace(_WAITING, outcomes.where(is_waiting).select(*arrived.columns))
-        uses = join_catalogue(outcomes.where(~is_waiting), products, "inner", spread_by="customer_id")
+        matched = outcomes.where(~is_waiting)
+        uses = join_catalogue(matched, products, "inner", spread_by="customer_id")
         _upsert_top_products(commit, uses.select("customer_id", *_PRODUCT, "uses"))
 
     return start_into_store(both, store, match_lines, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pointsmith.functions.measures import credit, debit
+from pointsmith.functions.measures import credit, debit, sums
 from pointsmith.functions.timestamps import epoch_seconds, from_epoch_seconds
 from pointsmith.operators.changes import add_to_totals
 from pointsmith.operators.joins import having_keys
@@ -170,6 +170,7 @@ def _window_increments(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         .unionByName(newly_covered, allowMissingColumns=True)
         .fillna(0, list(measures))
         .groupBy("source_system", "first", "last")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(F.explode(F.sequence("first", "last")).alias("window_end"), "source_system", *measures)
+        .agg(*sums(*measures))
+        .withColumn("window_end", F.explode(F.sequence("first", "last")))
+        .select("window_end", "source_system", *measures)
     )

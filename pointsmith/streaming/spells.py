@@ -174,7 +174,8 @@ def _merge_spells(active_days: DataFrame, today: date, commit: Commit) -> None:
         number_runs(spans, "customer_id", RECENT_DAYS)
         .groupBy("customer_id", "run")
         .agg(F.min("first_active").alias("first_active"), F.max("last_active").alias("last_active"))
-        .withColumns({"alert_date": F.date_add("last_active", RECENT_DAYS), "returned_on": next_spell})
+        .withColumn("alert_date", F.date_add("last_active", RECENT_DAYS))
+        .withColumn("returned_on", next_spell)
         .drop("run")
     )
     commit.upsert(ALERTS, alerts, ["customer_id"])

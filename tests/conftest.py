@@ -51,7 +51,7 @@ def small() -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    """About four hundred thousand transactions: enough to judge estimates and models by."""
+    """About four hundred thousand transactions: enough to measure estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
