@@ -4,47 +4,50 @@ A refusal gives points back, so the replayed balance is the recorded balance plu
 refused before. It follows that only a redemption which takes the recorded balance to a new low
 below zero can be refused. Window functions find those candidates, and only they are replayed.
 
-Each decision depends on the ones before it. An account with too many candidates for one task is
-cut into slices all the same: they are replayed side by side from a guess of the points refused
-before them, and again where the guess made a difference. Every pass settles at least one more
-slice of each account, and usually all.
+Each decision depends on the ones before it, through one number: the points refused so far. An
+account with too many candidates for one task is cut into slices all the same. Replays that open
+with different numbers soon fall into step, so a slice can close in only a few ways. One parallel
+pass finds those, and a second tries them as the openings of the next slice; the true opening of
+every slice can then be looked up in turn. Should one be missing, further passes add it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointsmith.functions.measures import sum_where
 from pointsmith.operators.slices import SLICE, cut_heavy_keys, over_slices, running_sum
 from pointsmith.plans.ledger.statements import LEDGER_ORDER, ledger_entries
 from pointsmith.sources.scratch import materialize
 from pointsmith.sources.tables import Location, open_source
 
-# The points refused before each slice, by customer and slice number.
-_Openings = dict[tuple[int, int], int]
+# The first pass tries this many consecutive openings, which meets every remainder of a price step.
+_FIRST_OPENINGS = 100
 
+# A customer and a slice number.
+_Slice = tuple[int, int]
 
-class _Trial(NamedTuple):
-    """The outcome of replaying one slice from ``opening``."""
 
-    opening: int
-    refused: int
+class _Trials(NamedTuple):
+    """What is known of a slice: the points refused by its end, for each opening tried."""
+
+    closings: dict[int, int]
     deepest_deficit: int
-    least_shortfall: int | None
-    least_surplus: int | None
+    price_step: int
+
+    def knows(self, opening: int) -> bool:
+        return opening in self.closings or opening >= self.deepest_deficit
 
-    def holds_for(self, opening: int) -> bool:
-        """Whether another opening leads to the very same decisions."""
-        room_below = math.inf if self.least_surplus is None else self.least_surplus
-        room_above = math.inf if self.least_shortfall is None else self.least_shortfall
-        return -room_below <= opening - self.opening < room_above
+    def closing(self, opening: int) -> int:
+        """The closing if it is known, and else the least one that the slice's prices allow."""
+        steps = max(0, -((opening - self.deepest_deficit) // self.price_step))
+        return self.closings.get(opening, opening + steps * self.price_step)
 
 
 def refused_redemptions(spark: SparkSession, source: Location) -> DataFrame:
@@ -83,7 +86,7 @@ def _new_lows(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _replay(candidates: DataFrame, openings: _Openings) -> DataFrame:
+def _replay(candidates: DataFrame, openings: dict[_Slice, int]) -> DataFrame:
     """Add each candidate's ``shortfall``, which is positive if it is refused."""
     slice_column = SLICE
 
@@ -109,39 +112,66 @@ def _replay(candidates: DataFrame, openings: _Openings) -> DataFrame:
     )
 
 
-def _settle_openings(heavy_accounts: DataFrame) -> _Openings:
-    openings: _Openings = {}
-    trials: dict[tuple[int, int], _Trial] = {}
-    unsettled = heavy_accounts
+def _settle_openings(heavy_accounts: DataFrame) -> dict[_Slice, int]:
+    """The points refused before each slice."""
+    trials: dict[_Slice, _Trials] = {}
+    slices, wanted = heavy_accounts, None
     while True:
-        for customer, number, *outcome in _outcomes(_replay(unsettled, openings)).collect():
-            trials[customer, number] = _Trial(openings.get((customer, number), 0), *outcome)
-        openings, doubtful = _chain(trials)
-        if not doubtful:
+        for row in _try_openings(slices, wanted).collect():
+            known = _Trials({}, row.deepest_deficit, row.price_step)
+            known = trials.setdefault((row.customer_id, row.number), known)
+            known.closings.update(zip(row.openings, row.closings))
+        openings, wanted = _follow_accounts(trials)
+        if not wanted:
             return openings
-        unsettled = heavy_accounts.where(F.col(SLICE).isin(doubtful))
-
-
-def _outcomes(replayed: DataFrame) -> DataFrame:
-    shortfall = F.col("shortfall")
-    return replayed.groupBy("customer_id", SLICE).agg(
-        sum_where(shortfall > 0, -F.col("points")),
-        F.max("deficit"),
-        F.min(F.when(shortfall > 0, shortfall)),
-        F.min(F.when(shortfall <= 0, -shortfall)),
+        slices = heavy_accounts.where(F.col(SLICE).isin([number for _, number in wanted]))
+
+
+def _try_openings(slices: DataFrame, wanted: dict[_Slice, list[int]] | None) -> DataFrame:
+    """Replay each slice from all its ``wanted`` openings at once, or from a range of likely ones."""
+    order, first_openings = [(name, "ascending") for name in LEDGER_ORDER], _FIRST_OPENINGS
+
+    def close(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
+        customer, number = (part.as_py() for part in key)
+        rows = rows.sort_by(order, null_placement="at_start")
+        deficits, sizes = rows["deficit"].to_numpy(), -rows["points"].to_numpy()
+        likely = [0, *range(deficits[0], deficits[0] + first_openings)]
+        openings = likely if wanted is None else wanted.get((customer, number), [0])
+        refused = np.array(openings, dtype=np.int64)
+        for deficit, size in zip(deficits, sizes):
+            refused[refused < deficit] += size
+        outcome = {
+            "customer_id": customer,
+            "number": number,
+            "openings": openings,
+            "closings": refused,
+            "deepest_deficit": deficits.max(),
+            "price_step": np.gcd.reduce(sizes),
+        }
+        return pa.Table.from_pylist([outcome])
+
+    schema = (
+        f"customer_id {dict(slices.dtypes)['customer_id']}, number bigint, openings array<bigint>, "
+        "closings array<bigint>, deepest_deficit bigint, price_step bigint"
     )
+    return slices.groupBy("customer_id", SLICE).applyInArrow(close, schema)
+
 
+def _follow_accounts(
+    trials: dict[_Slice, _Trials],
+) -> tuple[dict[_Slice, int], dict[_Slice, list[int]]]:
+    """Pass the refused points along each account's slices, guessing where a closing is unknown.
 
-def _chain(trials: dict[tuple[int, int], _Trial]) -> tuple[_Openings, list[int]]:
-    """Pass the refused total along each account's slices; also list the slices to try again."""
-    openings: _Openings = {}
-    doubtful = []
-    refused: dict[int, int] = defaultdict(int)
-    for (customer, number), trial in sorted(trials.items()):
-        opening = openings[customer, number] = refused[customer]
-        if trial.holds_for(opening):
-            refused[customer] += trial.refused
-        else:
-            doubtful.append(number)
-            refused[customer] = max(opening, trial.opening + trial.refused, trial.deepest_deficit)
-    return openings, doubtful
+    Returns each slice's opening and, from an account's first guess on, the openings to try next.
+    """
+    openings, wanted = {}, {}
+    for _, account in groupby(sorted(trials), key=lambda key: key[0]):
+        refused, possible, is_certain = 0, (), True
+        for key in account:
+            known, openings[key] = trials[key], refused
+            is_certain = is_certain and known.knows(refused)
+            untried = [opening for opening in {refused, *possible} if not known.knows(opening)]
+            if untried and not is_certain:
+                wanted[key] = untried
+            refused, possible = known.closing(refused), known.closings.values()
+    return openings, wanted
