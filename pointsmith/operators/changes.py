@@ -77,6 +77,7 @@ def add_to_totals(
 ) -> None:
     """Add ``increments`` to a stored table of sums, removing keys whose ``count`` falls to zero."""
     measures = [column for column in increments.columns if column not in key]
-    stored = having_keys(commit.store.read_or_empty(table, increments), increments, key)
-    totals = stored.unionByName(increments).groupBy(*key).agg(*sums(*measures))
+    stored = commit.store.read_or_empty(table, increments)
+    touched = having_keys(stored, increments, key, nulls_match=True)
+    totals = touched.unionByName(increments).groupBy(*key).agg(*sums(*measures))
     commit.upsert(table, totals.withColumn("is_empty", F.col(count) == 0), key, remove="is_empty")

@@ -48,13 +48,16 @@ def attach_details(
     return joined.where(F.col("_matched") | F.col(_SALTS).isNull()).drop(_SALT, _SALTS, "_matched")
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows, few per key, whose key occurs in ``wanted``. Null is a key like any other.
+def having_keys(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], *, nulls_match: bool = False
+) -> DataFrame:
+    """The rows, few per key, whose key occurs in ``wanted``, however often.
 
     Narrowing a large table this way lets a small batch be joined to it without shuffling it.
     """
-    keys = wanted.select(*(F.col(column).alias(f"_wanted_{column}") for column in key))
-    same_key = [F.col(column).eqNullSafe(F.col(f"_wanted_{column}")) for column in key]
+    keys = wanted.selectExpr(*(f"{column} AS _wanted_{column}" for column in key))
+    equals = "<=>" if nulls_match else "="
+    same_key = [F.expr(f"{column} {equals} _wanted_{column}") for column in key]
     return rows.join(keys if will_be_broadcast(keys) else keys.distinct(), same_key, "left_semi")
 
 

@@ -47,12 +47,17 @@ class Calculation:
 
 def running_sum(value: Column) -> Calculation:
     """The sum of a non-null value up to and including each row."""
-    return Calculation(
-        inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_UP_TO_HERE)),
-        summary=lambda position: F.sum(value),
-        carried=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_BEFORE_HERE)),
-        combine=_plus,
-    )
+    return _running(F.sum, _plus, value)
+
+
+def running_min(value: Column) -> Calculation:
+    """The least non-null value up to and including each row."""
+    return _running(F.min, F.least, value)
+
+
+def running_max(value: Column) -> Calculation:
+    """The greatest non-null value up to and including each row."""
+    return _running(F.max, F.greatest, value)
 
 
 def total_sum(value: Column) -> Calculation:
@@ -67,16 +72,6 @@ def total_sum(value: Column) -> Calculation:
     )
 
 
-def running_max(value: Column) -> Calculation:
-    """The greatest non-null value up to and including each row."""
-    return Calculation(
-        inside=lambda rows: F.max(value).over(rows.rowsBetween(*_UP_TO_HERE)),
-        summary=lambda position: F.max(value),
-        carried=lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_BEFORE_HERE)),
-        combine=F.greatest,
-    )
-
-
 def previous_value(value: Column) -> Calculation:
     """A non-null value as it is on the row before; null on the key's first row."""
     return Calculation(
@@ -108,12 +103,13 @@ def cut_heavy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     sample = sample_slices(rows.select(key, *order))
     if sample is None:
         return whole
-    position = F.struct(key, *order)
+    # Keys of any type are told by their hash. A collision only cuts a key that had no need of it.
+    key_hash, position = F.xxhash64(key), F.struct(key, *order)
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     heavy_keys, cut_count, encoded_cuts = (
         sample.rows.withColumn("_place", place)
         .where(F.col("_place") % sample.per_slice == 0)
-        .agg(F.collect_set(key), F.count("*"), F.to_json(F.collect_list(position)))
+        .agg(F.collect_set(key_hash), F.count("*"), F.to_json(F.collect_list(position)))
         .first()
     )
     if not heavy_keys:
@@ -121,7 +117,7 @@ def cut_heavy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     cuts = F.sort_array(F.from_json(F.lit(encoded_cuts), ArrayType(sample.rows.schema)))
     # With a number known not to be null, a filter on having a slice tests only the key.
     number = F.coalesce(_count_up_to(cuts, cut_count, position), F.lit(0))
-    return rows.withColumn(SLICE, F.when(F.col(key).isin(heavy_keys), number))
+    return rows.withColumn(SLICE, F.when(key_hash.isin(heavy_keys), number))
 
 
 def over_slices(
@@ -164,6 +160,19 @@ def over_keys(
     return over_slices(cut_heavy_keys(rows, key, order), key, order, **calculations).drop(SLICE)
 
 
+def _running(
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    value: Column,
+) -> Calculation:
+    return Calculation(
+        inside=lambda rows: aggregate(value).over(rows.rowsBetween(*_UP_TO_HERE)),
+        summary=lambda position: aggregate(value),
+        carried=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(*_BEFORE_HERE)),
+        combine=combine,
+    )
+
+
 def _plus(inside: Column, carried: Column) -> Column:
     return inside + F.coalesce(carried, F.lit(0))
 

@@ -128,7 +128,7 @@ def _settle_openings(heavy_accounts: DataFrame) -> dict[_Slice, int]:
 
 
 def _try_openings(slices: DataFrame, wanted: dict[_Slice, list[int]] | None) -> DataFrame:
-    """Replay each slice from all its ``wanted`` openings at once, or from a range of likely ones."""
+    """Replay each slice from all its ``wanted`` openings at once, or from some likely ones."""
     order, first_openings = [(name, "ascending") for name in LEDGER_ORDER], _FIRST_OPENINGS
 
     def close(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:

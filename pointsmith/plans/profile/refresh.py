@@ -95,9 +95,13 @@ class ProfileState:
         return {day: rows for day, rows in logged if applied.get(day.isoformat()) != rows}
 
     def originals(self, changed_since: date) -> DataFrame:
-        """The snapshot's version of the transactions changed from that day on, in one scan."""
+        """The snapshot's version of the transactions changed from that day on, in one scan.
+
+        Each is needed only on its ``first_changed`` day; after that the journal knows it.
+        """
         changes = self.tables.changes.where(F.col("logged_at") >= _midnight(changed_since))
-        changed = changes.select("transaction_id").distinct()
+        first_changed = F.min("logged_at").cast("date").alias("first_changed")
+        changed = materialize(changes.groupBy("transaction_id").agg(first_changed), "changed")
         products = (
             look_up(self.tables.lines, changed, "transaction_id", "left_semi", spread_by="line_id")
             .groupBy("transaction_id", "product_id")
@@ -106,9 +110,9 @@ class ProfileState:
             .agg(F.collect_list(F.struct("product_id", "uses")).alias("products"))
         )
         originals = (
-            self.tables.transactions.join(changed, "transaction_id", "left_semi")
+            self.tables.transactions.join(changed, "transaction_id")
             .join(products, "transaction_id", "left")
-            .select("transaction_id", *_JOURNAL_FIELDS)
+            .select("transaction_id", "first_changed", *_JOURNAL_FIELDS)
         )
         return materialize(originals, "originals")
 
@@ -125,8 +129,9 @@ class ProfileState:
             (logged_at >= _midnight(day)) & (logged_at < _midnight(day + timedelta(days=1)))
         ).withColumn("products", products)
         applied = {**self.store.notes["applied_rows"], day.isoformat(): row_count}
+        needed = originals.where(F.col("first_changed") == day)
         with self.store.commit(applied_rows=applied) as commit:
-            record_changes(commit, batch, originals, _JOURNAL_FIELDS)
+            record_changes(commit, batch, needed, _JOURNAL_FIELDS)
 
     def publish(self, as_of: datetime) -> DataFrame:
         """Fold what is new into the rollups and the customers, and replace the stored profile."""

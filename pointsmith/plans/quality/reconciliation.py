@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.functions.measures import sum_or_zero
 from pointsmith.functions.timestamps import time_of
-from pointsmith.operators.joins import look_up
-from pointsmith.sources.scratch import materialize
+from pointsmith.operators.slices import over_keys, running_min, total_sum
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import identified
 
@@ -65,20 +64,17 @@ def double_posted_transactions(spark: SparkSession, source: Location) -> DataFra
 
     Only transactions with a customer and a time are compared, by their raw timestamp text.
     """
-    postings = identified(open_source(spark, source).transactions).select(
-        "transaction_id",
-        F.struct("customer_id", "points", "source_system", "created_text").alias("posting"),
+    number = F.col("transaction_id")
+    posting = F.struct("customer_id", "points", "source_system", "created_text").alias("posting")
+    grouped = over_keys(
+        identified(open_source(spark, source).transactions).select(number, posting),
+        "posting",
+        ["transaction_id"],
+        original_id=running_min(number),
+        postings=total_sum(F.lit(1)),
     )
-    repeated = (
-        postings.groupBy("posting")
-        .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("postings"))
-        .where(F.col("postings") > 1)
-    )
-    # Few postings are repeated, so their times are checked only now.
-    timed = materialize(repeated, "repeats").where(time_of("posting.created_text").isNotNull())
-    return (
-        look_up(postings, timed, "posting", "inner", spread_by="transaction_id")
-        .where(F.col("transaction_id") != F.col("original_id"))
-        .select("transaction_id", "original_id", "posting.*", "postings")
-        .drop("source_system", "created_text")
+    # Few rows are repeats, so only their times are parsed.
+    time_of_repeat = F.when(number > F.col("original_id"), time_of("posting.created_text"))
+    return grouped.where(time_of_repeat.isNotNull()).select(
+        number, "original_id", "posting.customer_id", "posting.points", "postings"
     )

@@ -16,6 +16,7 @@ from pointsmith.operators.changes import add_to_totals, record_changes, signed_r
 from pointsmith.operators.joins import having_keys
 from pointsmith.operators.products import join_catalogue
 from pointsmith.operators.ranking import commonest
+from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.plans.profile.facts import ACTIVITY_MEASURES, activity_measures
 from pointsmith.plans.profile.metrics import engagement, summary_metrics
 from pointsmith.sources.schemas import LINES, TRANSACTION_CHANGES, TRANSACTIONS
@@ -69,8 +70,8 @@ def start_customer_summary(
         arrived = commit.keep(_by_reachable_day(facts, as_of))
         days = arrived
         if store.has(SUMMARY):
-            stored = _stored_days(having_keys(store.read(SUMMARY), arrived, _CUSTOMER))
-            days = _by_reachable_day(stored.unionByName(arrived), as_of)
+            stored = having_keys(store.read(SUMMARY), arrived, _CUSTOMER, nulls_match=True)
+            days = _by_reachable_day(_stored_days(stored).unionByName(arrived), as_of)
         commit.upsert(SUMMARY, _summarise(days, as_of), _CUSTOMER)
         commit.notes["as_of"] = as_of.isoformat()
 
@@ -163,8 +164,10 @@ def start_top_product(
         owners = commit.append(_OWNERS, identified(batch).select("transaction_id", "customer_id"))
         unmatched = arrived
         if store.has(_OWNERS):
-            owners = owners.union(having_keys(store.read(_OWNERS), batch, ["transaction_id"]))
-            unmatched = arrived.union(store.read(_WAITING))
+            earlier = store.read(_OWNERS)
+            if will_be_broadcast(batch):
+                earlier = having_keys(earlier, batch, ["transaction_id"])
+            owners, unmatched = owners.union(earlier), arrived.union(store.read(_WAITING))
         is_waiting = F.col("customer_id").isNull()
         outcomes = commit.keep(
             unmatched.join(owners, "transaction_id", "left")

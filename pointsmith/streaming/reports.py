@@ -152,7 +152,7 @@ def _window_increments(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     backwards = Window.partitionBy(*visitor).orderBy(day.desc())
     next_counted = F.min(F.when(~F.col("is_new"), day)).over(backwards)
     newly_covered = (
-        having_keys(earlier, identified(arrived), visitor)
+        having_keys(earlier, identified(arrived), visitor, nulls_match=True)
         .select(*visitor, day, F.lit(False).alias("is_new"))
         .distinct()
         .union(identified(arrived).select(*visitor, day, F.lit(True)))

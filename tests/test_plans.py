@@ -58,7 +58,7 @@ def test_statement_shuffles_its_rows_once_and_rescans_only_heavy_customers(spark
     plan = plan_of(running_balance_statement(spark, small))
     of_rows = r"Exchange\nInput .*transaction_id.*\nArguments: hashpartitioning\((.*), \d+\)"
     assert re.findall(of_rows, plan) == ["customer_id, _slice"]
-    (of_heavy,) = re.findall(r"Condition : .*idcliente (?:=|IN).*", plan)
+    (of_heavy,) = re.findall(r"Condition : .*xxhash64\(idcliente.*", plan)
     assert "dtcriacao" not in of_heavy
 
 
