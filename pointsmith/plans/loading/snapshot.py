@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsmith.functions.measures import sum_or_zero
 from pointsmith.plans.loading import TABLES_STORE
 from pointsmith.plans.loading.transactions import DECIDED
 from pointsmith.sources.buckets import Buckets
 from pointsmith.sources.delimited import write_delimited
-from pointsmith.sources.schemas import SNAPSHOT_TABLES, TRANSACTIONS, Table
+from pointsmith.sources.schemas import SNAPSHOT_TABLES, TRANSACTIONS
 from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, open_source
 
@@ -40,8 +41,8 @@ def load_snapshot(
             else:
                 commit.replace(table.name, rows)
         commit.forget(DECIDED)
-        measured = (column_statistics(commit.read(table.name), table) for table in incoming)
-        commit.replace(STATISTICS, reduce(DataFrame.unionByName, measured))
+        measured = (_column_statistics(commit.read(table.name), table.name) for table in incoming)
+        commit.replace(STATISTICS, reduce(DataFrame.union, chain(*measured)).repartition(1))
         _require_primary_keys(commit.read(STATISTICS))
     return store.read(STATISTICS)
 
@@ -65,24 +66,28 @@ def table_row_counts(spark: SparkSession, source: Location) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def column_statistics(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per column, with its nulls, its distinct values and, for text, empties and bytes."""
-    types = dict(rows.dtypes)
-
-    def describe(name: str) -> Column:
-        is_text, unknown = types[name] == "string", F.lit(None).cast("bigint")
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            (F.count_if(F.octet_length(name) == 0) if is_text else unknown).alias("empty_count"),
-            (sum_or_zero(F.octet_length(name)) if is_text else unknown).alias("total_bytes"),
-        )
+def _column_statistics(rows: DataFrame, table: str) -> Iterator[DataFrame]:
+    """A row for each column, with its nulls, its distinct values and, for text, empties and bytes.
 
-    described = rows.agg(F.array(*map(describe, table.columns)).alias("columns"))
-    return described.select(F.inline("columns"))
+    Each column is scanned and counted by value on its own, which keeps the shuffled rows narrow.
+    """
+    of_text = {
+        "empty_count": "coalesce(sum(count) FILTER (WHERE value = ''), 0)",
+        "total_bytes": "coalesce(sum(count * octet_length(value)), 0)",
+    }
+    for name, kind in rows.dtypes:
+        values = rows.groupBy(F.col(name).alias("value")).count()
+        yield values.selectExpr(
+            f"'{table}' AS table_name",
+            f"'{name}' AS column_name",
+            "coalesce(sum(count), 0) AS row_count",
+            "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_count",
+            "count(value) AS distinct_count",
+            *(
+                f"{figure if kind == 'string' else 'bigint(NULL)'} AS {label}"
+                for label, figure in of_text.items()
+            ),
+        )
 
 
 def _require_primary_keys(statistics: DataFrame) -> None:

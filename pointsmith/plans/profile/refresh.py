@@ -84,8 +84,8 @@ class ProfileState:
         activity = activity_facts(transactions, window_start(as_of, RECENT_DAYS))
         uses = with_lines(identified(transactions), self.tables.lines).withColumn("uses", F.lit(1))
         with self.store.commit(started_at=as_of.isoformat(), applied_rows={}) as commit:
-            commit.replace(ACTIVITY, daily_activity(activity))
-            commit.replace(USAGE, _daily_usage(uses, as_of))
+            commit.replace(ACTIVITY, _by_customer(daily_activity(activity)))
+            commit.replace(USAGE, _by_customer(_daily_usage(uses, as_of)))
             self._write_profile(commit, self.tables.customers, as_of)
 
     def pending_days(self) -> dict[date, int]:
@@ -172,5 +172,10 @@ def _daily_usage(uses: DataFrame, started_at: datetime) -> DataFrame:
     return uses.groupBy("customer_id", "product_id", reachable).agg(*sums("uses"))
 
 
+def _by_customer(rollup: DataFrame) -> DataFrame:
+    """Put each customer's few rows together, so that every refresh sums them before it shuffles."""
+    return rollup.repartition("customer_id").sortWithinPartitions("customer_id")
+
+
 def _midnight(day: date) -> Column:
     return wall_clock(datetime.combine(day, time.min))
