@@ -6,9 +6,11 @@ depend on the order or the repetition of rows, and can be united and intersected
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointsmith.clock import LONGEST_WINDOW, PERIOD_CLOSE, PERIOD_START, WINDOW_DAYS
@@ -34,7 +36,7 @@ def approx_active_customers(
     earliest = first_date - timedelta(days=LONGEST_WINDOW - 1)
     daily = (
         dated(identified(open_source(spark, source).transactions), earliest, as_of.date())
-        .groupBy("created_day")
+        .groupBy(F.col("created_day").alias("report_date"))
         .agg(
             F.count("*").alias("transactions"),
             F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("customers"),
@@ -45,21 +47,21 @@ def approx_active_customers(
 
 
 def trailing_estimates(
-    daily: DataFrame, first_date: date, last_date: date, windows: tuple[int, ...]
+    daily: DataFrame, first_date: date, last_date: date, windows: Sequence[int]
 ) -> DataFrame:
-    """Transactions and estimated customers for any trailing ``windows``, from daily summaries."""
-    window_days = F.explode(F.lit(list(windows)).cast("array<bigint>"))
-    last_report = F.date_add("created_day", F.col("window_days").cast("int") - 1)
-    estimate = F.theta_sketch_estimate(F.theta_union_agg("customers", _SKETCH_BITS))
+    """Transactions and estimated customers for any trailing ``windows``, from daily summaries.
+
+    Days are first united into the longest block, such as a week, that all the windows consist of.
+    """
+    block = math.gcd(*windows)
     estimates = (
-        daily.withColumn("window_days", window_days)
-        .withColumn("report_date", F.explode(F.sequence("created_day", last_report)))
-        .groupBy("report_date", "window_days")
-        .agg(F.sum("transactions").alias("transactions"), estimate.alias("customers_estimate"))
+        _unite(_unite(daily, 1, [block]), block, windows)
+        .withColumn("customers_estimate", F.theta_sketch_estimate("customers"))
+        .drop("customers")
     )
     return (
         each_day(daily.sparkSession, first_date, last_date, "report_date")
-        .withColumn("window_days", window_days)
+        .withColumn("window_days", _each_of(windows))
         .join(estimates, ["report_date", "window_days"], "left")
         .fillna(0)
     )
@@ -88,3 +90,21 @@ def approx_category_overlap(spark: SparkSession, source: Location) -> DataFrame:
             F.least(both, either).alias("shared_estimate"),
         )
     )
+
+
+def _unite(summaries: DataFrame, days: int, windows: Sequence[int]) -> DataFrame:
+    """Unite summaries of the ``days`` up to each date into those of longer ``windows``."""
+    offsets = F.sequence(F.lit(0), F.col("window_days").cast("int") - days, F.lit(days))
+    return (
+        summaries.withColumn("window_days", _each_of(windows))
+        .withColumn("offset", F.explode(offsets))
+        .groupBy(F.date_add("report_date", "offset").alias("report_date"), "window_days")
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.theta_union_agg("customers", _SKETCH_BITS).alias("customers"),
+        )
+    )
+
+
+def _each_of(windows: Sequence[int]) -> Column:
+    return F.explode(F.lit(list(windows)).cast("array<bigint>"))

@@ -132,6 +132,7 @@ def balance_concentration(spark: SparkSession, source: Location) -> DataFrame:
     bands = (
         cumulative_histogram(balances, "everyone", "balance")
         .withColumn("band", F.explode(F.sequence(band_of(richer + 1), band_of(last_rank))))
+        .where(in_band > 0)
         .groupBy(band)
         .agg(
             F.sum(in_band).alias("holders"),

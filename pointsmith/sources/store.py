@@ -239,7 +239,7 @@ def _scan(store: Store, table: str, schema: StructType, folders: Sequence[str])
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).where(F.lit(False))
 
 
 def _read(store: Store, table: str, contents: _Contents) -> DataFrame:

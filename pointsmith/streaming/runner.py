@@ -75,10 +75,12 @@ def state_partitions(spark: SparkSession, number: int) -> Iterator[None]:
 
 
 def _lay_out(tables: Source, table: Table, store: Store, batches: int) -> str:
-    name = f"replay_of_{table.name}"
-    if name not in store.notes:
-        rows = tables.raw(table)
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        with store.commit() as commit:
-            writer.parquet(commit.attachment_path(name))
-    return store.folder.child(store.notes[name])
+    rows, replay, size_note = tables.raw(table), f"replay_of_{table.name}", f"rows_of_{table.name}"
+    size = rows.count()
+    if replay not in store.notes:
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(size / batches))
+        with store.commit(**{size_note: size}) as commit:
+            writer.parquet(commit.attachment_path(replay))
+    elif size != store.notes[size_note]:
+        raise ValueError(f"{table.name} has changed; only a folder of Parquet files is followed.")
+    return store.folder.child(store.notes[replay])

@@ -1,4 +1,4 @@
-"""The ledger jobs against a point-by-point replay of one large account that is often overdrawn."""
+"""The ledger jobs, mostly against a replay of one large account that is often overdrawn."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pytest
 
 from pointsmith.plans.ledger import overdrafts
+from pointsmith.plans.ledger.balances import balance_concentration
 from pointsmith.plans.ledger.statements import points_fifo_allocation
 from tests.builders import rows_of, transaction, write_tables
 
@@ -47,3 +48,9 @@ def test_the_nth_spent_point_is_the_nth_earned(spark, account):
     found = rows_of(points_fifo_allocation(spark, source), "redemption_id", "credit_id", "points")
     assert len(found) == len({row[:2] for row in found})
     assert {row[:2]: row[2] for row in found} == Counter(zip(spent, chain(earned, repeat(None))))
+
+
+def test_a_few_equal_holders_fill_only_their_own_bands(spark, tmp_path):
+    holders = [transaction(number, number, points) for number, points in enumerate((5, 5, 10, 0))]
+    bands = rows_of(balance_concentration(spark, write_tables(tmp_path, transactions=holders)))
+    assert bands == [(34, 1, 10, 10, 0.5), (67, 1, 5, 5, 0.75), (100, 1, 5, 5, 1.0)]

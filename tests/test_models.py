@@ -127,6 +127,12 @@ def test_up_to_five_kinds_of_customer_get_a_segment_each_however_rare(spark, tmp
     assert rows_of(sizes) == list(enumerate([3000, *[1] * len(rare)]))
 
 
+def test_two_customers_unlike_in_every_feature_make_two_segments(spark, tmp_path):
+    entries = [transaction(1, 1, 5), transaction(2, 1, 5), transaction(3, 2, -60, "2024-12-17")]
+    found = clusters.customer_clusters(spark, write_tables(tmp_path, transactions=entries))
+    assert rows_of(found) == [(1, 0, 0.0), (2, 1, 0.0)]
+
+
 def test_churn_weights_are_the_penalised_optimum(spark, tables):
     ids, points = scaled_features(tables, "2025-06-02", having="idle < 56")
     stayed = select(tables, "SELECT DISTINCT customer_id FROM history WHERE day > DATE '2025-06-02'")

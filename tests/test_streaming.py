@@ -77,6 +77,16 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     assert_matches_sql(report, small, statement_for(reports.stream_daily_report))
 
 
+def test_a_replayed_table_that_has_grown_is_refused(spark, tmp_path):
+    def report(*rows):
+        source = {TRANSACTIONS.name: spark.createDataFrame(rows, TRANSACTIONS.schema)}
+        return reports.stream_daily_report(spark, source, output_dir=str(tmp_path))
+
+    report(transaction(1))
+    with pytest.raises(ValueError, match="folder of Parquet files"):
+        report(transaction(1), transaction(2))
+
+
 def test_late_rows_bridge_and_extend_stored_sessions(spark, tmp_path):
     source = write_tables(tmp_path / "source")
 
