@@ -71,7 +71,10 @@ class Store:
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first commit."""
-        return self.read(table) if self.has(table) else _no_rows(self.spark, like.schema)
+        if self.has(table):
+            return self.read(table)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema)
+        return self.spark.range(1).select(*nulls).where(F.lit(False))
 
     def partitions(self, table: str) -> list[str]:
         """The values published so far with :meth:`Commit.replace_partitions`."""
@@ -79,16 +82,18 @@ class Store:
         return sorted(folder.rpartition("=")[2] for folder in folders)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions and of abandoned writes, which the tables no longer use."""
-        unused = []
-        for table, contents in self._tables.items():
-            used = {folder.partition("/")[0] for folder in (*contents.folders, *contents.upserts)}
-            unused += [
-                self.folder.child(f"{table}/{name}")
-                for name in self.folder.names(f"{table}/write=*")
-                if name not in used and name < _write_prefix(self.version + 1)
-            ]
-        return unused
+        """Folders of earlier versions and of abandoned writes, which are no longer in use."""
+        used = {note for note in self.notes.values() if isinstance(note, str)} | {
+            f"{table}/{folder.partition('/')[0]}"
+            for table, contents in self._tables.items()
+            for folder in (*contents.folders, *contents.upserts)
+        }
+        return [
+            self.folder.child(f"{owner}/{name}")
+            for owner in self.folder.names("*")
+            for name in self.folder.names(f"{owner}/write=*")
+            if f"{owner}/{name}" not in used and name < _write_prefix(self.version + 1)
+        ]
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
@@ -159,15 +164,13 @@ class Commit:
         ``spread_by`` names a column that tells its rows apart. Null can be upserted as a key,
         except with ``spread_by`` or in a bucketed table.
         """
+        if table not in self.tables:
+            return self.append(table, rows.where(~F.col(remove)).drop(remove) if remove else rows)
+        contents = self.tables[table]
         marked = rows.withColumnRenamed(remove, _REMOVED) if remove else rows
-        contents = self._contents(table, marked.drop(_REMOVED))
         folder = self._write(table, marked.withColumn(_LAYER, F.lit(len(contents.upserts))))
-        if remove or table in self.tables:
-            upserts = [*contents.upserts, folder]
-            contents = contents._replace(key=list(key), upserts=upserts, spread_by=spread_by)
-        else:
-            contents = contents._replace(folders=[folder])
-        self._extend(table, contents)
+        upserts = [*contents.upserts, folder]
+        self._extend(table, contents._replace(key=list(key), upserts=upserts, spread_by=spread_by))
         return _scan(self.store, table, StructType.fromJson(contents.schema), [folder])
 
     def forget(self, table: str) -> None:
@@ -230,18 +233,11 @@ def _write_prefix(version: int) -> str:
 
 
 def _scan(store: Store, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    if not folders:
-        return _no_rows(store.spark, schema)
     root = store.folder.child(table)
     reader = store.spark.read.schema(schema).option("basePath", root)
     return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))
-
-
 def _read(store: Store, table: str, contents: _Contents) -> DataFrame:
     schema = StructType.fromJson(contents.schema)
     if not contents.buckets:

@@ -45,7 +45,10 @@ def start_into_store(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get("batch_id", -1):
+        applied = store.notes.get("batch_id", -1)
+        if batch_id < applied:
+            raise RuntimeError(f"The checkpoint is at batch {batch_id}, its store at {applied}.")
+        if batch_id > applied:
             with store.commit(batch_id=batch_id) as commit:
                 apply_batch(batch, commit)
         else:

@@ -83,7 +83,7 @@ def stream_lapse_alerts(
     store = open_store(spark, output_dir, "live_lapse_alerts")
     transactions = read_as_stream(open_source(spark, source), TRANSACTIONS, store, batches)
     start_lapse_alerts(transactions, store, lambda: as_of).awaitTermination()
-    if store.notes["today"] != as_of.date().isoformat():
+    if store.has(ALERTS) and store.notes["today"] != as_of.date().isoformat():
         with store.commit() as commit:
             _merge_spells(store.read(_POSTDATED), as_of.date(), commit)
     return due_alerts(store, as_of.date())

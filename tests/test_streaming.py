@@ -7,7 +7,7 @@ from functools import partial
 from unittest.mock import patch
 
 import pytest
-
+from pyspark.errors import StreamingQueryException
 from pointsmith.jobs import SUBJECTS
 from pointsmith.plans.profile.details import customer_summary
 from pointsmith.sources.folder import Folder
@@ -77,6 +77,21 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     assert_matches_sql(report, small, statement_for(reports.stream_daily_report))
 
 
+def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, awkward, tmp_path):
+    with Store(spark, tmp_path / "live_daily_report").commit(batch_id=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="its store at 5"):
+        reports.stream_daily_report(spark, awkward, output_dir=str(tmp_path))
+
+
+@pytest.mark.parametrize("job", SUBJECTS["streaming"], ids=lambda job: job.__name__)
+def test_compaction_between_batches_changes_no_result(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("pointsmith.sources.store.MAX_FOLDERS", 2)
+    for part in range(4):
+        add_rows(tmp_path, **{name: rows[part::4] for name, rows in awkward_rows(seed=5).items()})
+    assert_matches_sql(job(spark, tmp_path, batches=4), tmp_path, statement_for(job))
+
+
 def test_a_replayed_table_that_has_grown_is_refused(spark, tmp_path):
     def report(*rows):
         source = {TRANSACTIONS.name: spark.createDataFrame(rows, TRANSACTIONS.schema)}
