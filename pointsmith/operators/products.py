@@ -38,8 +38,8 @@ def with_products(transactions: DataFrame, lines: DataFrame, products: DataFrame
 def uses_of(products: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per line that names one of ``products`` and belongs to one of ``transactions``.
 
-    Lines of other products are dropped before the join on the transaction.
+    The planner moves the semi-join down to the lines, so those of other products are not shuffled.
     """
-    wanted = join_catalogue(lines, products, "left_semi", spread_by="line_id")
-    matched = with_lines(transactions, wanted, "inner")
-    return join_catalogue(matched, products, "inner", spread_by="line_id")
+    matched = with_lines(transactions, lines, "inner")
+    wanted = join_catalogue(matched, products, "left_semi", spread_by="line_id")
+    return join_catalogue(wanted, products, "inner", spread_by="line_id")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointsmith.functions.measures import credit, debit, sums
 from pointsmith.functions.timestamps import epoch_seconds, from_epoch_seconds
+from pointsmith.operators.calendars import near_days_of
 from pointsmith.operators.changes import add_to_totals
 from pointsmith.operators.joins import having_keys
 from pointsmith.operators.products import join_catalogue
@@ -90,9 +91,12 @@ def start_category_activity(
     key = ["hour_start", "category"]
 
     def add_uses(batch: DataFrame, commit: Commit) -> None:
-        counted = having_keys(store.read_or_empty(_COUNTED, batch), batch, ["change_id"])
-        new = commit.append(_COUNTED, batch.distinct().exceptAll(counted))
-        uses = new.withColumn("product_id", F.explode_outer("product_ids"))
+        new = batch.distinct()
+        if store.has(_COUNTED):
+            day = F.col("hour_start").cast("date")
+            counted = near_days_of(store.read(_COUNTED), "hour_start", "hour_start", batch, day)
+            new = new.exceptAll(having_keys(counted, batch, ["change_id"]))
+        uses = commit.append(_COUNTED, new).withColumn("product_id", F.explode_outer("product_ids"))
         increments = (
             join_catalogue(uses, products, "left", spread_by="change_id")
             .groupBy(*key)
@@ -138,7 +142,8 @@ def start_sliding_activity(
         )
         earlier = store.read_or_empty(_DAILY_VISITS, visits)
         arrived = commit.append(_DAILY_VISITS, visits)
-        increments = _window_increments(arrived, earlier)
+        nearby = near_days_of(earlier, "day", "day", arrived, F.col("day"), _WINDOW_DAYS - 1)
+        increments = _window_increments(arrived, nearby)
         add_to_totals(commit, WINDOWS, increments, ["window_end", "source_system"], "transactions")
 
     return start_into_store(transactions, store, add_to_windows, interval)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointsmith.clock import PERIOD_CLOSE, RECENT_DAYS, utc_now
 from pointsmith.functions.measures import sums
 from pointsmith.functions.timestamps import epoch_seconds, from_epoch_seconds
+from pointsmith.operators.calendars import near_days_of
 from pointsmith.operators.joins import having_keys
 from pointsmith.operators.spans import fragments, number_runs
 from pointsmith.plans.engagement.habits import SESSION_GAP_SECONDS
@@ -115,17 +116,17 @@ def due_alerts(store: Store, today: date) -> DataFrame:
 
 
 def _stored_sessions_near(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
-    """As spans, the stored sessions that end late enough for their customer's new rows to touch."""
-    earliest = arrived.groupBy("customer_id").agg(F.min("first").alias("earliest"))
-    spans = sessions.withColumns(
+    """As spans, the stored sessions of the batch's customers within a day of the batch's days."""
+    day = from_epoch_seconds(F.col("first")).cast("date")
+    nearby = near_days_of(sessions, "session_start", "session_end", arrived, day, margin=1)
+    spans = having_keys(nearby, arrived, ["customer_id"]).withColumns(
         {
             "first": epoch_seconds(F.col("session_start")),
             "last": epoch_seconds(F.col("session_end")),
             "is_new": F.lit(False),
         }
     )
-    within_reach = F.col("last") + SESSION_GAP_SECONDS >= F.col("earliest")
-    return spans.join(earliest, "customer_id").where(within_reach).select(*arrived.columns)
+    return spans.select(*arrived.columns)
 
 
 def _changed_sessions(spans: DataFrame) -> DataFrame:

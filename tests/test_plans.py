@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 
 import pytest
 
 from pointsmith.clock import FEEDS_CLOSE, PERIOD_CLOSE
+from pointsmith.operators.calendars import each_day, near_days_of
 from pointsmith.plans.ledger.statements import running_balance_statement
 from pointsmith.plans.loading.snapshot import load_snapshot
 from pointsmith.plans.loading.transactions import (
@@ -17,7 +19,9 @@ from pointsmith.plans.loading.transactions import (
 )
 from pointsmith.plans.profile.details import customer_summary, weekday_activity_ranks
 from pointsmith.plans.profile.metrics import build_profile
+from pointsmith.plans.quality.integrity import redeem_rule_violations
 from pointsmith.sources import store
+from pointsmith.sources.scratch import materialize
 from pointsmith.sources.tables import open_source
 from tests.builders import rows_of
 
@@ -54,6 +58,22 @@ def test_a_date_range_reaches_the_scan(spark, small):
     assert "GreaterThanOrEqual(dtcriacao,2025-06-03)" in plan_of(weekday_activity_ranks(spark, small))
 
 
+@pytest.mark.parametrize("name", ["small", "awkward"], ids=["plain", "salted"])
+def test_lines_of_other_products_are_dropped_before_the_shuffle(spark, request, name):
+    tree = plan_of(redeem_rule_violations(spark, request.getfixturevalue(name))).split("\n\n")[0]
+    assert tree.index("SortMergeJoin") < tree.rindex("- Exchange") < tree.index("Join LeftSemi")
+
+
+def test_a_batch_reads_only_the_stored_days_near_its_own(spark):
+    stored = materialize(each_day(spark, date(1970, 1, 1), date(2025, 12, 31), "day"), "days")
+    arrived = [date(1970, 1, 1), *(date(2025, 6, number) for number in range(2, 30, 3))]
+    batch = spark.createDataFrame([(day,) for day in arrived], "day date")
+    nearby = near_days_of(stored, "day", "day", batch, batch.day, margin=1)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(day", plan_of(nearby))
+    june = [date(2025, 6, number) for number in range(1, 31)]
+    assert [day for (day,) in rows_of(nearby)] == [date(1970, 1, 1), date(1970, 1, 2), *june]
+
+
 def test_statement_shuffles_its_rows_once_and_rescans_only_heavy_customers(spark, small):
     plan = plan_of(running_balance_statement(spark, small))
     of_rows = r"Exchange\nInput .*transaction_id.*\nArguments: hashpartitioning\((.*), \d+\)"
