@@ -31,7 +31,8 @@ class KdTree:
             pending.append((lower, balls[offsets < radii[balls]]))
             pending.append((upper, balls[offsets >= -radii[balls]]))
 
-    def _grow(self, points: np.ndarray, members: np.ndarray, leaf_size: int):
+    def _grow(self, points: np.ndarray, members: np.ndarray, leaf_size: int) -> int | tuple:
+        """A cell's number, or an axis, a cut, and the nodes below the cut and from it on."""
         own = points[members]
         if len(members) <= leaf_size or not (spread := np.ptp(own, axis=0)).any():
             self.cells.append(members)

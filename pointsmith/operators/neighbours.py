@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pointsmith.operators import kdtree
@@ -101,7 +101,8 @@ def _search(queries: DataFrame, targets: DataFrame, count: int) -> DataFrame:
             .append_column("distances", pa.array(list(distances), pa.list_(pa.float64())))
         )
 
-    def by_region(rows: DataFrame, *columns: str):
+    def by_region(rows: DataFrame, *columns: str) -> GroupedData:
+        # Fresh aliases keep the columns of the two sides apart when both derive from one frame.
         return rows.select(*(F.col(name).alias(name) for name in columns)).groupBy("region")
 
     schema = "region int, vector array<double>, ids array<bigint>, distances array<double>"

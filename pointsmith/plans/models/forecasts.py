@@ -21,6 +21,8 @@ from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import dated
 
+POINTS_STORE = "future_points_forecast"
+
 
 def future_points_forecast(
     spark: SparkSession,
@@ -41,7 +43,7 @@ def future_points_forecast(
     examples = examples.withColumn("label", F.log1p("next_points"))
     is_test = F.col("cut_off") == cut_off
 
-    store = open_store(spark, output_dir, "future_points_forecast")
+    store = open_store(spark, output_dir, POINTS_STORE)
     with store.commit(cut_off=cut_off.isoformat(), predictors=PREDICTORS) as commit:
         learner = LinearRegression(regParam=0.02, solver="normal")
         model = fit_and_save(learner, examples.where(~is_test), len(PREDICTORS), commit)
@@ -49,13 +51,18 @@ def future_points_forecast(
             "customer_id",
             F.col("points_in_d28").alias("previous_points"),
             F.col("next_points").alias("actual_points"),
-            F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_points"),
+            predicted_points(),
         )
         commit.replace("predictions", predictions)
         commit.replace("metrics", _log_errors(commit.read("predictions")))
     return store.read("predictions")
 
 
+def predicted_points() -> Column:
+    """The points that the model's logarithmic prediction stands for."""
+    return F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_points")
+
+
 def daily_volume_forecast(
     spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, weeks: int = 52
 ) -> DataFrame:

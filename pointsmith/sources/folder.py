@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -52,8 +54,8 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self.child(name))
 
-    def _locate(self, name: str):
+    def _locate(self, name: str) -> JavaObject:
         return self._hadoop_path(self.child(name))
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._locate(pattern)) or []

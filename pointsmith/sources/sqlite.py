@@ -8,7 +8,7 @@ from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.sources.schemas import Field, Table
@@ -57,7 +57,7 @@ def read_sqlite(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return texts.select(*(_typed(field, stored_types[field.name]) for field in table.fields))
 
 
-def _typed(field: Field, stored_type: str):
+def _typed(field: Field, stored_type: str) -> Column:
     text = F.col(field.name)
     text_id = field.alias.endswith("_id") and any(word in stored_type for word in _TEXT_TYPES)
     if field.type == "string" or text_id:

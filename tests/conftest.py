@@ -45,6 +45,12 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="session")
+def tiny() -> str:
+    """About four thousand transactions, of fewer than a hundred customers."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """About forty thousand transactions."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -12,14 +12,15 @@ import pytest
 
 from pointsmith.jobs import SUBJECTS
 from pointsmith.plans.items.recommendations import item_recommendations
-from pointsmith.plans.models import churn, clusters, forecasts, geometry, uplift
+from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, uplift
 from pointsmith.sources.store import Store
 from tests.awkward import awkward_rows
 from tests.builders import customer, line, product, rows_of, transaction, write_tables
-from tests.comparison import select
+from tests.comparison import assert_same_rows, select
 
+USERS_OF_SAVED_MODELS = (clusters.assign_saved_segments, outlook.customer_outlook)
 FITTED_JOBS = [
-    *(job for job in SUBJECTS["models"] if job is not clusters.assign_saved_segments),
+    *(job for job in SUBJECTS["models"] if job not in USERS_OF_SAVED_MODELS),
     item_recommendations,
 ]
 
@@ -191,6 +192,17 @@ def test_points_forecast_beats_the_last_period_and_a_constant(spark, medium, tmp
     assert metrics.error == pytest.approx(error(predicted))
 
 
+def test_saved_models_repeat_their_predictions_at_the_cut_off(spark, awkward, tmp_path):
+    output = {"output_dir": str(tmp_path)}
+    with pytest.raises(LookupError, match="No model"):
+        outlook.customer_outlook(spark, awkward, **output)
+    tested = churn.churn_scores(spark, awkward, **output).join(
+        forecasts.future_points_forecast(spark, awkward, **output), "customer_id"
+    )
+    found = outlook.customer_outlook(spark, awkward, **output, as_of=datetime(2025, 6, 2))
+    assert_same_rows(found.collect(), tested.select(*found.columns).collect())
+
+
 @pytest.mark.parametrize(("name", "margin"), [("small", 1.0), ("medium", 0.95)])
 def test_volume_forecast_beats_the_last_known_week(spark, request, name, margin):
     tables = request.getfixturevalue(name)

@@ -14,8 +14,10 @@ every_stated_job = pytest.mark.parametrize(
 
 
 @every_stated_job
-def test_on_realistic_tables(spark, small, job):
-    assert_matches_sql(job(spark, small), small, statement_for(job))
+@pytest.mark.parametrize("size", ["tiny", "small"])
+def test_on_realistic_tables(spark, request, size, job):
+    tables = request.getfixturevalue(size)
+    assert_matches_sql(job(spark, tables), tables, statement_for(job))
 
 
 @every_stated_job
