@@ -53,6 +53,9 @@ def profile_incremental_refresh(
     The first run starts from the snapshot's profile. Every run then applies the days of the log
     that are new, one commit per day, and publishes a profile equal to a full rebuild. A run that
     catches up on several days publishes once, or after each day with ``publish_daily``.
+
+    The source's transactions and lines must stay the snapshot that the first run saw, because a
+    change takes back the row that it finds there.
     """
     state = ProfileState(open_source(spark, source), open_store(spark, output_dir, "live_profile"))
     if not state.store.has(PROFILE):

@@ -58,7 +58,7 @@ def linked_account_rings(
 
 
 def _shared_attendances(tables: Source) -> DataFrame:
-    """Who attended which ``event``, where that could make a link, with the size of both ends."""
+    """Who attended which ``event``, where that could make a link, and which end is the smaller."""
     takings = uses_of(
         tables.products.where(is_item()), timed(identified(tables.transactions)), tables.lines
     )

@@ -81,7 +81,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     """Rows for all seven tables."""
     random = Random(seed)
     transactions = [_transaction(random, number) for number in range(1500)]
-    transactions += [transaction(2000 + n, HOT_CUSTOMER, -30, "2025-06-10 10:00") for n in range(150)]
+    copied = (HOT_CUSTOMER, -30, "2025-06-10 10:00")
+    transactions += [transaction(number, *copied) for number in range(2000, 2150)]
     transactions += [transaction(2200, 41, None, None), transaction(2201, 42, 2**40, "2025-06-03")]
     transactions += [transaction(2202, 43, -(2**40), "2025-06-02 23:59:59")]
     owners = (*range(1500), *(5,) * 900, *(None,) * 60, 9000, 9001, 2201)
@@ -156,18 +157,20 @@ def _group_redemptions(random: Random):
             yield who, f"2025-03-0{day} 20:00:00", "11"
     for who in range(165, 185):
         for day in random.sample(range(10, 20), random.choice((1, 2, 2, 2, 3))):
-            yield from ((member, f"2025-04-{day} 08:{who - 160:02d}", "13") for member in (who, who + 1))
+            moment = f"2025-04-{day} 08:{who - 160:02d}"
+            yield from ((member, moment, "13") for member in (who, who + 1))
 
 
 def _file_line(random: Random) -> str | None:
     numbers = ("5", "007", "-0", "", "+5", " 5", "5\n", "1.0", "٥", "-", str(2**63), str(-(2**63)))
+    headers = ("idtransacao", "idtransacao;a;b;c;d", "IdTransacao;1;1;;")
     return random.choice(
         (
             *[f"{random.randrange(1490, 1520)};3;10;{_timestamp(random) or ''};twitch"] * 2,
             *["8000;3;10;2025-01-01;twitch"] * 3,
             f"{random.choice(numbers)};;;;",
             f"8001;{random.choice(numbers)};{random.choice(numbers)};x;y",
-            random.choice((None, "", " ", "idtransacao", "idtransacao;a;b;c;d", "IdTransacao;1;1;;")),
+            random.choice((None, "", " ", *headers)),
             random.choice(("1,2,3,4,5", "1;2;3;4", "1;2;3;4;5;", ";;;;", '"1";2;3;4;5')),
         )
     )

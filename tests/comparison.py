@@ -43,8 +43,8 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) ->
     """The result has the statement's columns, types and rows, in any order."""
     with connect(folder) as database:
         expected = database.sql(statement)
-        types = {name: _SPARK_TYPES[str(kind)] for name, kind in zip(expected.columns, expected.types)}
-        assert dict(result.dtypes) == types
+        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert dict(result.dtypes) == dict(zip(expected.columns, types))
         assert_same_rows(result.select(*expected.columns).collect(), expected.fetchall())
 
 
@@ -58,7 +58,7 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in exact_first]
+    return [f"{item + 0.0:.6g}" if isinstance(item, float) else repr(item) for item in exact_first]
 
 
 def _close(found: object, wanted: object) -> bool:

@@ -45,11 +45,10 @@ def tables(request):
 
 
 def test_active_customers(spark, tables):
-    days = select(tables, "SELECT day, count(*), list(DISTINCT customer_id) FROM history GROUP BY day")
+    days = select(tables, "SELECT day, count(*), list(customer_id) FROM history GROUP BY day")
     found = rows_of(audiences.approx_active_customers(spark, tables))
-    assert [row[:2] for row in found] == [
-        (date(2024, 1, 1) + timedelta(days=n), window) for n in range(547) for window in (7, 14, 28, 56)
-    ]
+    dates = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(547)]
+    assert [row[:2] for row in found] == [(end, size) for end in dates for size in (7, 14, 28, 56)]
     for end, window, transactions, estimate in found:
         inside = [row for row in days if 0 <= (end - row[0]).days < window]
         customers = len(set().union(*(row[2] for row in inside)))
@@ -58,12 +57,13 @@ def test_active_customers(spark, tables):
 
 
 def test_daily_summaries_are_bounded_and_blind_to_repeats(spark, crowd, tmp_path):
-    repeated = write_tables(tmp_path / "source", transactions=crowd_rows()[::-1] + crowd_rows()[::2])
+    rows = crowd_rows()
+    repeated = write_tables(tmp_path / "source", transactions=rows[::-1] + rows[::2])
     once, twice = (
-        audiences.approx_active_customers(spark, source, output_dir=str(tmp_path)).drop("transactions")
+        audiences.approx_active_customers(spark, source, output_dir=str(tmp_path))
         for source in (crowd, repeated)
     )
-    assert rows_of(once) == rows_of(twice)
+    assert rows_of(once.drop("transactions")) == rows_of(twice.drop("transactions"))
     stored = Store(spark, tmp_path / "daily_customer_sketches").read("daily_customer_sketches")
     assert max(len(row.customers) for row in stored.collect()) <= 129 * 1024
 
@@ -87,7 +87,9 @@ def test_category_overlap(spark, tables):
 
 def test_profile_quantiles(spark, tables):
     columns = ", ".join(distributions.METRICS)
-    exact = select(tables, f"SELECT {columns} FROM ($customer_summary) WHERE customer_id IS NOT NULL")
+    exact = select(
+        tables, f"SELECT {columns} FROM ($customer_summary) WHERE customer_id IS NOT NULL"
+    )
     found = rows_of(distributions.approx_profile_quantiles(spark, tables))
     assert len({row[:2] for row in found}) == len(found) == 30
     for metric, percentile, customers, estimate in found:
@@ -143,7 +145,8 @@ def test_holdout_is_a_tenth_of_each_stratum_spread_evenly(spark, request, name):
 
 
 def test_holdout_depends_on_the_campaign_and_not_on_row_order(spark, awkward, tmp_path):
-    backwards = write_tables(tmp_path, **{name: rows[::-1] for name, rows in awkward_rows(seed=1).items()})
+    reversed_rows = {name: rows[::-1] for name, rows in awkward_rows(seed=1).items()}
+    backwards = write_tables(tmp_path, **reversed_rows)
     drawn = rows_of(campaign_holdout_sample(spark, awkward))
     assert rows_of(campaign_holdout_sample(spark, backwards)) == drawn
     assert rows_of(campaign_holdout_sample(spark, awkward, campaign="autumn")) != drawn

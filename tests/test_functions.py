@@ -50,8 +50,12 @@ def test_days_and_times_are_read_strictly(spark):
 
 
 def test_seconds_ignore_daylight_saving_and_cut_fractions_downwards(spark):
-    moments = [datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 500), datetime(1, 1, 2)]
-    moments.append(datetime(9999, 12, 30, 23, 59, 59, 999_999))
+    moments = [
+        datetime(1, 1, 2),
+        datetime(1969, 12, 31, 23, 59, 59, 500),
+        datetime(2025, 3, 9, 2, 30),
+        datetime(9999, 12, 30, 23, 59, 59, 999_999),
+    ]
     seconds = epoch_seconds(F.col("value"))
     found = evaluate(spark, moments, "timestamp_ntz", seconds, from_epoch_seconds(seconds))
     assert found == [
@@ -63,7 +67,8 @@ def test_seconds_ignore_daylight_saving_and_cut_fractions_downwards(spark):
 def test_periods_change_on_the_hour(spark):
     moments = [datetime(2025, 1, 1, hour, 59) for hour in (0, 6, 7, 12, 13, 18, 19, 23)]
     periods = evaluate(spark, [*moments, None], "timestamp_ntz", day_period("value"))
-    assert periods == ["Madrugada"] * 2 + ["Manhã"] * 2 + ["Tarde"] * 2 + ["Noite"] * 2 + ["Madrugada"]
+    assert periods[0:8:2] == periods[1:8:2] == ["Madrugada", "Manhã", "Tarde", "Noite"]
+    assert periods[8] == "Madrugada"
 
 
 def test_weekdays_start_on_sunday(spark):
@@ -76,7 +81,7 @@ def test_recency_bands(spark):
     assert bands == ["d7", "d7", "d28", "d28", "lapsed", None]
 
 
-@given(st.dates(date(2000, 1, 1), date(2100, 1, 1)), st.sampled_from((0, 1, 86_399)), st.integers(1, 99))
+@given(st.dates(min_value=date(2000, 1, 1)), st.sampled_from((0, 1, 86_399)), st.integers(1, 99))
 def test_window_starts_at_the_oldest_day_that_is_young_enough(day, seconds, days):
     def midnight(of):
         return datetime(of.year, of.month, of.day)

@@ -62,7 +62,8 @@ def test_a_broken_primary_key_publishes_nothing(spark, tmp_path, second_id):
 
 def test_ingest_appends_and_quarantines_each_line_once(spark, tmp_path, stored):
     # Made-up file lines, some of them broken on purpose.
-    texts = ["idtransacao;a;b;c;d", "1;1;1;;", "2;5;9;soon;x", "02;6;9;;", "3;x;1;;", "4,1,1,,", None]
+    header = ";".join(TRANSACTIONS.columns)
+    texts = [header, "1;1;1;;", "2;5;9;soon;x", "02;6;9;;", "3;x;1;;", "4,1,1,,", None]
     source = write_tables(
         tmp_path / "source",
         transactions=[transaction(1)],
@@ -76,7 +77,8 @@ def test_ingest_appends_and_quarantines_each_line_once(spark, tmp_path, stored):
 
     add_rows(source, file_lines=[(10, "b.csv", "5;7;1;;")])
     assert rows_of(ingest().where("status = 'accepted'"), "line_id") == [(10,)]
-    assert rows_of(stored(TRANSACTIONS.name), "idtransacao", "idcliente") == [(1, 1), (2, 5), (5, 7)]
+    owners = rows_of(stored(TRANSACTIONS.name), "idtransacao", "idcliente")
+    assert owners == [(1, 1), (2, 5), (5, 7)]
     assert rows_of(stored(QUARANTINE)) == [
         (4, "a.csv", "3;x;1;;", "bad_number"),
         (5, "a.csv", "4,1,1,,", "bad_shape"),
@@ -99,7 +101,8 @@ def test_merge_replaces_lines_and_never_revives_a_deleted_transaction(spark, tmp
     add_rows(source, changes=[change(9, "I", transaction(1), "c")])
     merged = rows_of(merge(), "transaction_id", "customer_id", "change_id")
     assert merged == [(2, 9, 11), (3, 1, None)]
-    assert rows_of(stored(LINES.name), "idtransacao", "idproduto") == [(2, "a"), (2, "b"), (3, "old")]
+    lines = rows_of(stored(LINES.name), "idtransacao", "idproduto")
+    assert lines == [(2, "a"), (2, "b"), (3, "old")]
 
 
 @pytest.mark.parametrize(
@@ -132,7 +135,8 @@ def test_a_rerun_adds_no_platform_periods(spark, awkward, tmp_path):
 
 
 def test_cleaned_transactions_are_stored_by_month(spark, tmp_path, stored):
-    source = write_tables(tmp_path / "source", transactions=[transaction(1), transaction(2, created="")])
+    transactions = [transaction(1), transaction(2, created="")]
+    source = write_tables(tmp_path / "source", transactions=transactions)
     for _ in range(2):
         clean_transactions(spark, source, output_dir=str(tmp_path))
     table = stored("clean_transactions", "clean_transactions")

@@ -95,7 +95,8 @@ def test_unusual_customers(spark, tables):
 def test_lookalikes_are_the_true_nearest(spark, as_if_large, tables):
     ids, points = scaled_features(tables)
     found = np.array(rows_of(geometry.lookalike_customers(spark, tables))).reshape(len(ids), 5, 4)
-    for own_id, point, (owners, ranks, others, distances) in zip(ids, points, found.transpose(0, 2, 1)):
+    for own_id, point, listed in zip(ids, points, found):
+        owners, ranks, others, distances = listed.T
         everyone = np.linalg.norm(points - point, axis=1)
         assert set(owners) == {own_id} and list(ranks) == [1, 2, 3, 4, 5]
         assert len(set(others) - {own_id}) == 5
@@ -123,7 +124,8 @@ def test_clusters_are_converged_near_the_best_and_reusable(spark, tables, tmp_pa
 @pytest.mark.parametrize("rare", [(2, 3, 1000, 10**9), (2,)])
 def test_up_to_five_kinds_of_customer_get_a_segment_each_however_rare(spark, tmp_path, rare):
     earned = [*[1] * 3000, *rare]
-    source = write_tables(tmp_path, transactions=[transaction(n, n, p) for n, p in enumerate(earned)])
+    transactions = [transaction(number, number, points) for number, points in enumerate(earned)]
+    source = write_tables(tmp_path, transactions=transactions)
     sizes = clusters.customer_clusters(spark, source).groupBy("segment").count()
     assert rows_of(sizes) == list(enumerate([3000, *[1] * len(rare)]))
 
@@ -136,7 +138,7 @@ def test_two_customers_unlike_in_every_feature_make_two_segments(spark, tmp_path
 
 def test_churn_weights_are_the_penalised_optimum(spark, tables):
     ids, points = scaled_features(tables, "2025-06-02", having="idle < 56")
-    stayed = select(tables, "SELECT DISTINCT customer_id FROM history WHERE day > DATE '2025-06-02'")
+    stayed = select(tables, "SELECT customer_id FROM history WHERE day > DATE '2025-06-02'")
     labels = ~np.isin(ids, stayed)
     design, penalty = np.c_[points, np.ones(len(ids))], np.diag([0.01] * 5 + [0])
     weights = np.zeros(6)
@@ -148,7 +150,8 @@ def test_churn_weights_are_the_penalised_optimum(spark, tables):
 
     found = churn.churn_drivers(spark, tables).collect()
     terms = ("tx_life", "tx_d28", "recency", "points_in", "points_out", "intercept")
-    assert {row.term: row.coefficient for row in found} == pytest.approx(dict(zip(terms, weights)), abs=1e-6)
+    expected = pytest.approx(dict(zip(terms, weights)), abs=1e-6)
+    assert {row.term: row.coefficient for row in found} == expected
     assert {row[2:] for row in found} == {(len(ids), labels.sum())}
 
 
@@ -156,8 +159,8 @@ def outcomes(tables):
     """Per recently active customer: recency, churn, and points before and after the cut-off."""
     rows = select(
         tables,
-        "SELECT customer_id, DATE '2025-06-02' - max(day) FILTER (age > 28) AS idle, min(age) > 28, "
-        "sum(greatest(points, 0) * (age BETWEEN 28 AND 56)::INTEGER), "
+        "SELECT customer_id, DATE '2025-06-02' - max(day) FILTER (age > 28) AS idle, "
+        "min(age) > 28, sum(greatest(points, 0) * (age BETWEEN 28 AND 56)::INTEGER), "
         "sum(greatest(points, 0) * (age < 28)::INTEGER) "
         "FROM history GROUP BY customer_id HAVING idle < 56",
     )
@@ -259,7 +262,7 @@ def test_recommendations_are_new_items_and_beat_popularity(spark, request, tmp_p
         (item_recommendations, ["customer_id", "product_id"], "score"),
     ],
 )
-def test_later_and_undated_rows_do_not_reach_a_prediction(spark, awkward, tmp_path, job, key, prediction):
+def test_later_and_undated_rows_reach_no_prediction(spark, awkward, tmp_path, job, key, prediction):
     rows = awkward_rows(seed=1)
     for number in range(5000, 5200):
         created = ("2025-06-03", "2025-06-30 20:00", "2025-6-1", None)[number % 4]

@@ -28,11 +28,11 @@ ROWS = 6000
 @pytest.fixture
 def skewed(spark):
     """Key 0 has half of the rows, and most of those share one moment or have none."""
-    number = F.col("id")
+    number, scattered = F.col("id"), F.pmod(F.hash("id"), 50)
     return spark.range(ROWS).select(
         number,
         F.when(number % 2 == 0, 0).otherwise(number % 301).alias("key"),
-        F.when(number % 3 == 0, 5).when(number % 3 == 1, F.pmod(F.hash(number), 50)).alias("moment"),
+        F.when(number % 3 == 0, 5).when(number % 3 == 1, scattered).alias("moment"),
         (F.pmod(F.hash(number, number), 21) - 10).alias("value"),
     )
 
@@ -44,11 +44,13 @@ def test_sliced_calculations_equal_plain_windows(skewed):
     pairs = {
         "sum": (slices.running_sum(value), F.sum(value).over(plain)),
         "total": (slices.total_sum(value), F.sum(value).over(Window.partitionBy("key"))),
+        "min": (slices.running_min(rare), F.min(rare).over(plain)),
         "max": (slices.running_max(rare), F.max(rare).over(plain)),
         "previous": (slices.previous_value(value), F.lag(value).over(plain)),
         "next": (slices.next_value(value), F.lead(value).over(plain)),
     }
-    found = slices.over_keys(skewed, "key", order, **{name: pair[0] for name, pair in pairs.items()})
+    calculations = {name: pair[0] for name, pair in pairs.items()}
+    found = slices.over_keys(skewed, "key", order, **calculations)
     expected = skewed.withColumns({name: pair[1] for name, pair in pairs.items()})
     assert rows_of(found, *expected.columns) == rows_of(expected)
 
@@ -64,7 +66,7 @@ def test_slices_are_even_where_rows_crowd_and_light_keys_stay_whole(skewed):
 @pytest.mark.parametrize("heavy_key", [0, 1000, None], ids=["known", "unknown", "null"])
 def test_salted_look_up_equals_a_plain_join(spark, skewed, how, heavy_key):
     rows = skewed.withColumn("key", F.when(F.col("key") == 0, heavy_key).otherwise(F.col("key")))
-    table = spark.range(200).select(F.col("id").alias("key"), F.col("id").cast("string").alias("name"))
+    table = spark.range(200).selectExpr("id AS key", "string(id) AS name")
     found = look_up(rows, table, "key", how, spread_by="id")
     assert rows_of(found) == rows_of(rows.join(table, "key", how), *found.columns)
 
@@ -110,7 +112,8 @@ def test_histogram_ranks_values_of_any_sign_and_size(spark):
 
 
 def test_runs_end_only_at_a_gap_above_the_limit(spark):
-    events = spark.createDataFrame([(1, at) for at in (-11, -1, 0, 0, 10, 21, 22, 33)], "k int, at int")
+    moments = (-11, -1, 0, 0, 10, 21, 22, 33)
+    events = spark.createDataFrame([(1, moment) for moment in moments], "k int, at int")
     found = runs(events, "k", F.col("at"), 10, events=F.lit(1))
     assert rows_of(found) == [(1, -11, 10, 5), (1, 21, 22, 2), (1, 33, 33, 1)]
 
@@ -130,7 +133,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 @given(st.integers(1, 600), st.integers(1, 30), st.integers(0, 2**32 - 1))
 def test_tree_search_equals_brute_force(size, grid, seed):
     random = np.random.default_rng(seed)
-    points, queries = random.integers(0, grid, (size, 3)).astype(float), random.random((50, 3)) * grid
+    points = random.integers(0, grid, (size, 3)).astype(float)
+    queries = random.random((50, 3)) * grid
     indexes, distances = kdtree.nearest(points, queries, 6)
     everything = np.linalg.norm(queries[:, None] - points[None], axis=2)
     assert np.allclose(np.sort(distances), np.sort(everything)[:, :6])
@@ -150,4 +154,5 @@ def test_neighbours_equal_brute_force_when_a_third_of_the_points_coincide(spark,
         lists[one].append(other)
         assert distance == pytest.approx(everything[one, other])
         assert distance == pytest.approx(np.sort(everything[one])[rank])
-    assert all(len(set(lists[one]) - {one}) == len(lists[one]) == min(5, size - 1) for one in range(size))
+    for one in range(size):
+        assert len(set(lists[one]) - {one}) == len(lists[one]) == min(5, size - 1)

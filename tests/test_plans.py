@@ -55,7 +55,8 @@ def test_summary_is_one_scan_and_one_shuffle(spark, small):
 
 
 def test_a_date_range_reaches_the_scan(spark, small):
-    assert "GreaterThanOrEqual(dtcriacao,2025-06-03)" in plan_of(weekday_activity_ranks(spark, small))
+    plan = plan_of(weekday_activity_ranks(spark, small))
+    assert "GreaterThanOrEqual(dtcriacao,2025-06-03)" in plan
 
 
 @pytest.mark.parametrize("name", ["small", "awkward"], ids=["plain", "salted"])

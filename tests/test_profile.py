@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from pointsmith.clock import FEEDS_CLOSE
 from pointsmith.plans.loading.customers import upsert_customers
 from pointsmith.plans.loading.snapshot import load_snapshot
 from pointsmith.plans.loading.transactions import merge_transaction_changes
@@ -77,7 +78,8 @@ def plain(spark, cases):
 def test_a_window_holds_28_dates_and_ignores_zones(plain):
     row = plain[EDGE]
     assert (row.tx_d56, row.tx_d28, row.tx_d14, row.engagement_d28_life) == (2, 1, 0, 0.5)
-    assert (row.points_balance, row.points_in_d56, row.points_in_d28, row.points_out_d28) == (6, 10, 0, -4)
+    assert (row.points_in_d56, row.points_in_d28, row.points_out_d28) == (10, 0, -4)
+    assert row.points_balance == 6
     assert (row.days_since_last, row.tenure_days) == (27.75, 10.75)
     assert (row.top_weekday_d28, row.top_period_d28) == ("2", "Manhã")
 
@@ -89,7 +91,8 @@ def test_a_window_holds_one_more_date_at_midnight(spark, cases):
 
 def test_future_rows_are_in_every_window(plain):
     row = plain[FUTURE]
-    assert (row.tx_d7, row.days_since_last, row.points_balance, row.top_weekday_d28) == (1, -5.25, 0, "0")
+    assert (row.tx_d7, row.days_since_last, row.top_weekday_d28) == (1, -5.25, "0")
+    assert row.points_balance == 0
 
 
 def test_undated_rows_count_only_for_the_lifetime_and_unknown_points_give_no_balance(plain):
@@ -162,7 +165,8 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tmp_path):
     add_rows(source, transactions=[transaction(2)])
     publish(datetime(2025, 7, 2, 18))
     stored = Store(spark, tmp_path / "customer_profile").read("customer_profile")
-    assert rows_of(stored, "as_of_date", "tx_life") == [(date(2025, 7, 1), 1), (date(2025, 7, 2), 2)]
+    counts = rows_of(stored, "as_of_date", "tx_life")
+    assert counts == [(date(2025, 7, 1), 1), (date(2025, 7, 2), 2)]
 
 
 def test_backfill_resumes_after_a_stop_and_rebuilds_single_dates(spark, tmp_path):
@@ -204,7 +208,8 @@ def test_refresh_resumes_after_a_stop_and_ignores_a_replayed_day(spark, awkward,
         refresh()
     state = ProfileState(open_source(spark, awkward), Store(spark, tmp_path / "live_profile"))
     assert sorted(state.pending_days()) == [date(2025, 7, 2), date(2025, 7, 3)]
-    assert_matches_sql(state.store.read(PROFILE), awkward, statement_for(snapshots.customer_profile))
+    of_snapshot = statement_for(snapshots.customer_profile)
+    assert_matches_sql(state.store.read(PROFILE), awkward, of_snapshot)
 
     state.apply_day(date(2025, 7, 1), 0, state.originals(date(2025, 7, 1)))
     statement = statement_for(profile_incremental_refresh)
@@ -224,7 +229,8 @@ def test_refresh_follows_moves_deletes_and_stale_changes_across_runs(spark, tmp_
     def refreshed(day):
         as_of = datetime(2025, 7, day)
         profile = profile_incremental_refresh(spark, source, output_dir=str(tmp_path), as_of=as_of)
-        return rows_of(profile, "customer_id", "points_balance", "days_since_last", "top_product_d7")
+        columns = ("customer_id", "points_balance", "days_since_last", "top_product_d7")
+        return rows_of(profile, *columns)
 
     assert refreshed(2) == [(1, 5, 488.0, "B"), (2, 1, 2.0, None), (3, 7, 2.0, "B")]
     add_rows(source, changes=[change(9, "U", transaction(2, 1)), change(11, "D", transaction(3))])
@@ -234,5 +240,5 @@ def test_refresh_follows_moves_deletes_and_stale_changes_across_runs(spark, tmp_
 def test_profile_of_the_maintained_tables_equals_the_refreshed_profile(spark, awkward, tmp_path):
     for job in (load_snapshot, merge_transaction_changes, upsert_customers):
         job(spark, awkward, output_dir=str(tmp_path))
-    rebuilt = snapshots.customer_profile(spark, tmp_path / "tables", as_of=datetime(2025, 7, 14, 18))
+    rebuilt = snapshots.customer_profile(spark, tmp_path / "tables", as_of=FEEDS_CLOSE)
     assert_matches_sql(rebuilt, awkward, statement_for(profile_incremental_refresh))

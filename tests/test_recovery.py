@@ -1,4 +1,4 @@
-"""Jobs give the same results when finished shuffle output keeps getting lost, as with an executor."""
+"""Jobs give the same results when shuffle output is lost, as it is with an executor."""
 
 from __future__ import annotations
 

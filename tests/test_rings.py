@@ -15,7 +15,11 @@ def test_either_method_gives_the_exact_rings(spark, awkward, crowd_size):
 
 
 def test_a_crowd_with_a_billion_links_is_counted_without_listing_them(spark, tmp_path):
-    drops = {"2025-01-01": range(40_000), "2025-02-01": range(50_000), "2025-03-01": range(30_000, 60_000)}
+    drops = {
+        "2025-01-01": range(40_000),
+        "2025-02-01": range(50_000),
+        "2025-03-01": range(30_000, 60_000),
+    }
     takings = [(owner, day) for day, owners in drops.items() for owner in owners]
     source = write_tables(
         tmp_path,

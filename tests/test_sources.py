@@ -53,7 +53,7 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path, pairs):
 
 
 @pytest.mark.parametrize("max_folders", [2, 32], ids=["compacted", "layered"])
-def test_upserts_replace_and_remove_all_rows_of_a_key(spark, tmp_path, pairs, monkeypatch, max_folders):
+def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, pairs, monkeypatch, max_folders):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
     store = Store(spark, tmp_path)
 
@@ -98,7 +98,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 
 
 def test_delimited_files_give_back_every_text(spark, tmp_path):
-    pieces = ("", " ", '"', ";", "\\", "\n", "\r", "\t", "\x00", "#", "é", "﻿", "\\N", "null")
+    pieces = ("", " ", '"', ";", "\\", "\n", "\r", "\t", "\x00", "#", "é", "\ufeff", "\\N", "null")
     texts = [None, *(a + b + c for a in pieces for b in pieces for c in pieces)]
     rows = spark.createDataFrame([(text, text, None, text) for text in texts], PRODUCTS.schema)
     write_delimited(rows, str(tmp_path), PRODUCTS)
@@ -128,7 +128,8 @@ def write_database(path: Path, tables, id_type: str) -> str:
             )
             database.execute(f"CREATE TABLE {table.name} ({columns})")
             marks = ", ".join("?" for _ in table.fields)
-            database.executemany(f"INSERT INTO {table.name} VALUES ({marks})", tables.raw(table).collect())
+            rows = tables.raw(table).collect()
+            database.executemany(f"INSERT INTO {table.name} VALUES ({marks})", rows)
     return f"sqlite:{path}"
 
 

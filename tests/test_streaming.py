@@ -33,9 +33,11 @@ from tests.comparison import assert_matches_sql
 @pytest.mark.parametrize("job", SUBJECTS["streaming"], ids=lambda job: job.__name__)
 def test_stops_before_and_after_a_commit_neither_lose_nor_double(spark, tmp_path, job):
     rows = awkward_rows(seed=3)
-    follows_changes = job in (accounts.stream_balances_from_changes, reports.stream_category_activity)
-    feeds = {name: rows.pop(name) for name in (["changes"] if follows_changes else ["transactions", "lines"])}
-    source = write_tables(tmp_path / "source", **rows, **{name: feed[0::3] for name, feed in feeds.items()})
+    of_changes = (accounts.stream_balances_from_changes, reports.stream_category_activity)
+    followed = ["changes"] if job in of_changes else ["transactions", "lines"]
+    feeds = {name: rows.pop(name) for name in followed}
+    source = write_tables(tmp_path / "source", **rows)
+    add_rows(source, **{name: feed[0::3] for name, feed in feeds.items()})
     run = partial(job, spark, source, output_dir=str(tmp_path), batches=1)
     assert_matches_sql(run(), source, statement_for(job))
 
@@ -67,7 +69,8 @@ def test_a_running_report_reopens_a_past_day(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(store.read(reports.REPORT)) == [(date(2024, 1, 1), 1, 1), (date(2025, 8, 1), 1, 2)]
+    reopened = [(date(2024, 1, 1), 1, 1), (date(2025, 8, 1), 1, 2)]
+    assert rows_of(store.read(reports.REPORT)) == reopened
 
 
 def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small, tmp_path):
@@ -108,7 +111,8 @@ def test_late_rows_bridge_and_extend_stored_sessions(spark, tmp_path):
     def sessions_after(*clocks):
         add_rows(source, transactions=[transaction(1, created=f"2025-06-01 {at}") for at in clocks])
         found = spells.stream_sessions(spark, source, output_dir=str(tmp_path), batches=1)
-        return [(f"{start:%H:%M}", f"{end:%H:%M}", size) for _, start, end, size, _ in rows_of(found)]
+        spans = rows_of(found, "session_start", "session_end", "transactions")
+        return [(f"{start:%H:%M}", f"{end:%H:%M}", size) for start, end, size in spans]
 
     assert sessions_after("10:00", "11:00") == [("10:00", "10:00", 1), ("11:00", "11:00", 1)]
     assert sessions_after("10:30") == [("10:00", "11:00", 3)]
@@ -116,8 +120,8 @@ def test_late_rows_bridge_and_extend_stored_sessions(spark, tmp_path):
 
 
 def test_alerts_fall_due_with_the_clock_and_are_withdrawn_by_late_rows(spark, tmp_path):
-    days = ("2025-01-01", "2025-02-10")
-    source = write_tables(tmp_path / "source", transactions=[transaction(1, created=day) for day in days])
+    visits = [transaction(0, created="2025-01-01"), transaction(1, created="2025-02-10")]
+    source = write_tables(tmp_path / "source", transactions=visits)
 
     def alerts_on(month, day):
         as_of = datetime(2025, month, day)
@@ -143,7 +147,8 @@ def test_the_summary_moves_on_with_the_clock(spark, tmp_path):
         (datetime(2025, 8, 9, 6), []),
     ]:
         add_rows(source, transactions=arrivals)
-        assert rows_of(summarise(as_of=as_of)) == rows_of(customer_summary(spark, source, as_of=as_of))
+        rebuilt = customer_summary(spark, source, as_of=as_of)
+        assert rows_of(summarise(as_of=as_of)) == rows_of(rebuilt)
     with pytest.raises(ValueError, match="moved on"):
         summarise(as_of=datetime(2025, 1, 1))
 
