@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.operators.joins import attach_details, look_up
 from pointsmith.operators.sizing import estimated_bytes
+from pointsmith.sources.scratch import materialize
 
 # The catalogue does not grow with the log, so it is broadcast, but only up to this size.
 MAX_BROADCAST_CATALOGUE_BYTES = 16 * 1024 * 1024
@@ -17,6 +18,9 @@ def join_catalogue(rows: DataFrame, products: DataFrame, how: str, *, spread_by:
 
     One product holds most lines, so a catalogue too large to broadcast gets a salted join.
     """
+    if estimated_bytes(products) > MAX_BROADCAST_CATALOGUE_BYTES:
+        # A source without statistics, such as JDBC, counts as huge until it has been measured.
+        products = materialize(products, "catalogue")
     if estimated_bytes(products) <= MAX_BROADCAST_CATALOGUE_BYTES:
         return rows.join(F.broadcast(products), "product_id", how)
     return look_up(rows, products, "product_id", how, spread_by=spread_by)

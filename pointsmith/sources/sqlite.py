@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.sources.schemas import Field, Table
+from pointsmith.sources.scratch import materialize
 
 _ROWS_PER_FETCH = 50_000
 
@@ -54,7 +55,9 @@ def read_sqlite(spark: SparkSession, path: str, table: Table) -> DataFrame:
     texts = spark.range(tasks, numPartitions=tasks).mapInArrow(
         fetch, ", ".join(f"{name} string" for name in names)
     )
-    return texts.select(*(_typed(field, stored_types[field.name]) for field in table.fields))
+    typed = texts.select(*(_typed(field, stored_types[field.name]) for field in table.fields))
+    # The planner would take the table to be as small as the list of ranges, and broadcast it.
+    return materialize(typed, table.name)
 
 
 def _typed(field: Field, stored_type: str) -> Column:

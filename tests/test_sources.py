@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from pointsmith.operators.sizing import estimated_bytes
 from pointsmith.plans.profile.snapshots import customer_profile
 from pointsmith.sources import store as store_module
 from pointsmith.sources.delimited import read_delimited, write_delimited
@@ -141,6 +142,12 @@ def test_every_kind_of_location_gives_the_same_rows(spark, awkward, tmp_path):
             assert rows_of(open_source(spark, location).raw(table)) == rows_of(tables.raw(table))
 
 
+def test_the_planner_knows_the_size_of_a_database_table(spark, small, tmp_path):
+    location = write_database(tmp_path / "points.db", open_source(spark, small), "INTEGER")
+    lines = open_source(spark, location).lines
+    assert estimated_bytes(lines) > lines.count()
+
+
 def test_profile_of_a_database_with_text_ids(spark, awkward, tmp_path):
     location = write_database(tmp_path / "points.db", open_source(spark, awkward), "VARCHAR(36)")
     expected = customer_profile(spark, awkward)
