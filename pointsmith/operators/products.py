@@ -31,19 +31,26 @@ def with_lines(transactions: DataFrame, lines: DataFrame, how: str = "left") ->
     return attach_details(transactions, lines, "transaction_id", how, spread_by="line_id")
 
 
-def with_products(transactions: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every transaction with each of its lines and that line's product, null where one lacks.
+def with_products(
+    transactions: DataFrame, lines: DataFrame, products: DataFrame, how: str = "left"
+) -> DataFrame:
+    """Each transaction with each of its lines and that line's product.
 
-    Names are looked up after the join on the transaction, so they are never shuffled.
+    By default these are null where they lack; with ``how`` 'inner', such rows are left out. Names
+    are looked up after the join on the transaction, so they are never shuffled.
     """
-    return join_catalogue(with_lines(transactions, lines), products, "left", spread_by="line_id")
+    return join_catalogue(with_lines(transactions, lines, how), products, how, spread_by="line_id")
 
 
-def uses_of(products: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per line that names one of ``products`` and belongs to one of ``transactions``.
+def lines_of(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that name one of ``products``, which should be a small part of all lines.
 
-    The planner moves the semi-join down to the lines, so those of other products are not shuffled.
+    They are set aside first. Their true size then decides whether the log must be shuffled at all.
     """
-    matched = with_lines(transactions, lines, "inner")
-    wanted = join_catalogue(matched, products, "left_semi", spread_by="line_id")
-    return join_catalogue(wanted, products, "inner", spread_by="line_id")
+    wanted = join_catalogue(lines, products, "left_semi", spread_by="line_id")
+    return materialize(wanted.select("line_id", "transaction_id", "product_id"), "lines")
+
+
+def uses_of(products: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
+    """The :func:`lines_of` some ``products``, each with its transaction and product."""
+    return with_products(transactions, lines_of(products, lines), products, "inner")

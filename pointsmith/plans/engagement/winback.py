@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pointsmith.clock import PERIOD_CLOSE, RECENT_DAYS
 from pointsmith.functions.measures import credit, sum_or_zero, sum_where
 from pointsmith.functions.programme import WINBACK_CATEGORY
-from pointsmith.operators.products import join_catalogue
+from pointsmith.operators.products import lines_of
 from pointsmith.sources.tables import Location, Source, open_source
 from pointsmith.sources.transactions import dated, identified
 
@@ -59,11 +59,7 @@ def winback_products(tables: Source) -> DataFrame:
 
 def bonus_and_ordinary_days(tables: Source, last_day: date) -> DataFrame:
     """Transactions and points earned by customer, day and bonus (a null ``product_id`` if none)."""
-    bonus_lines = (
-        join_catalogue(tables.lines, winback_products(tables), "left_semi", spread_by="line_id")
-        .select("transaction_id", "product_id")
-        .distinct()
-    )
+    bonus_lines = lines_of(winback_products(tables), tables.lines).drop("line_id").distinct()
     return (
         dated(identified(tables.transactions), last=last_day)
         .join(bonus_lines, "transaction_id", "left")

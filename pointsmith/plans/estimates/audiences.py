@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.clock import LONGEST_WINDOW, PERIOD_CLOSE, PERIOD_START, WINDOW_DAYS
 from pointsmith.operators.calendars import each_day
-from pointsmith.operators.products import uses_of
+from pointsmith.operators.products import with_products
 from pointsmith.sources.store import publish
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import dated, identified
@@ -72,7 +72,7 @@ def approx_category_overlap(spark: SparkSession, source: Location) -> DataFrame:
     tables = open_source(spark, source)
     categorised = tables.products.where(F.col("category").isNotNull())
     audiences = (
-        uses_of(categorised, identified(tables.transactions), tables.lines)
+        with_products(identified(tables.transactions), tables.lines, categorised, "inner")
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointsmith.functions.measures import credit, debit, sum_or_zero
-from pointsmith.operators.products import uses_of, with_products
+from pointsmith.operators.products import with_products
 from pointsmith.operators.ranking import commonest_first, rank_by_count
 from pointsmith.sources.tables import Location, open_source
 
@@ -39,7 +39,7 @@ def top_products_overall(spark: SparkSession, source: Location, *, top: int = 10
     tables = open_source(spark, source)
     labels = ["product_name", "category"]
     return (
-        uses_of(tables.products, tables.transactions, tables.lines)
+        with_products(tables.transactions, tables.lines, tables.products, "inner")
         .groupBy(*labels)
         .agg(F.count("*").alias("uses"), F.count_distinct("transaction_id").alias("transactions"))
         .orderBy(*commonest_first("uses", labels))

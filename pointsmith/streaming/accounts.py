@@ -164,10 +164,8 @@ def start_top_product(
         owners = commit.append(_OWNERS, identified(batch).select("transaction_id", "customer_id"))
         unmatched = arrived
         if store.has(_OWNERS):
-            earlier = store.read(_OWNERS)
-            if will_be_broadcast(batch):
-                earlier = having_keys(earlier, batch, ["transaction_id"])
-            owners, unmatched = owners.union(earlier), arrived.union(store.read(_WAITING))
+            owners = owners.union(_owners_for(batch, store.read(_OWNERS)))
+            unmatched = arrived.union(store.read(_WAITING))
         is_waiting = F.col("customer_id").isNull()
         outcomes = commit.keep(
             unmatched.join(owners, "transaction_id", "left")
@@ -212,6 +210,13 @@ def _require_not_before_stored(store: Store, as_of: datetime) -> None:
         raise ValueError(f"The stored summary has moved on to {store.notes['as_of']}.")
 
 
+def _owners_for(batch: DataFrame, owners: DataFrame) -> DataFrame:
+    """The stored owners that the batch may need. As ids rise with time, old files are skipped."""
+    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    owners = owners.where(F.col("transaction_id").between(lowest, highest))
+    return having_keys(owners, batch, ["transaction_id"]) if will_be_broadcast(batch) else owners
+
+
 def _upsert_top_products(commit: Commit, uses: DataFrame) -> None:
     """Add ``uses`` to the per-product counts that each stored row carries, and pick again."""
     if commit.store.has(TOP_PRODUCTS):

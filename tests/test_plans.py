@@ -11,6 +11,7 @@ import pytest
 
 from pointsmith.clock import FEEDS_CLOSE, PERIOD_CLOSE
 from pointsmith.operators.calendars import each_day, near_days_of
+from pointsmith.operators.sizing import estimated_bytes
 from pointsmith.plans.ledger.statements import running_balance_statement
 from pointsmith.plans.loading.snapshot import load_snapshot
 from pointsmith.plans.loading.transactions import (
@@ -59,10 +60,10 @@ def test_a_date_range_reaches_the_scan(spark, small):
     assert "GreaterThanOrEqual(dtcriacao,2025-06-03)" in plan
 
 
-@pytest.mark.parametrize("name", ["small", "awkward"], ids=["plain", "salted"])
-def test_lines_of_other_products_are_dropped_before_the_shuffle(spark, request, name):
-    tree = plan_of(redeem_rule_violations(spark, request.getfixturevalue(name))).split("\n\n")[0]
-    assert tree.index("SortMergeJoin") < tree.rindex("- Exchange") < tree.index("Join LeftSemi")
+def test_the_log_is_not_shuffled_for_lines_that_are_few_enough_to_broadcast(spark, medium):
+    limit = estimated_bytes(open_source(spark, medium).lines) // 8
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert shuffles_of(redeem_rule_violations(spark, medium)) == []
 
 
 def test_a_batch_reads_only_the_stored_days_near_its_own(spark):
