@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -22,13 +25,25 @@ def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None)
 
     This cuts the lineage in a way that outlives any executor, and gives the planner the result's
     true size for the joins that follow. It is read back in ``spark``, by default its own session.
+    The shuffle files behind the table are of no further use, so Spark is told to free them.
     """
     spark = spark or frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    with _setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -105,7 +105,7 @@ class Store:
             "notes": commit.notes,
             "tables": {name: contents._asdict() for name, contents in commit.tables.items()},
         }
-        self.folder.create_text(f"_commits/{self.version + 1:010d}.json", json.dumps(record))
+        self.folder.create(f"_commits/{self.version + 1:010d}.json", json.dumps(record).encode())
         self.version, self.notes, self._tables = self.version + 1, commit.notes, commit.tables
 
 

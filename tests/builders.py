@@ -85,13 +85,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 @contextmanager
 def stopped_at_commit(number: int) -> Iterator[None]:
     """Make the block's nth commit fail after its files are written, and expect that failure."""
-    create_text, calls = Folder.create_text, iter(range(1, number))
+    create, calls = Folder.create, iter(range(1, number))
 
-    def failing(folder: Folder, name: str, text: str) -> None:
+    def failing(folder: Folder, name: str, content: bytes) -> None:
         if next(calls, None) is None:
             raise OSError("simulated stop")
-        create_text(folder, name, text)
+        create(folder, name, content)
 
-    with patch.object(Folder, "create_text", failing):
+    with patch.object(Folder, "create", failing):
         with pytest.raises(Exception, match="simulated stop"):
             yield

@@ -45,11 +45,11 @@ def test_stops_before_and_after_a_commit_neither_lose_nor_double(spark, tmp_path
     with stopped_at_commit(1):
         run()
 
-    def commit_and_stop(*arguments, commit=Folder.create_text):
+    def commit_and_stop(*arguments, commit=Folder.create):
         commit(*arguments)
         raise OSError("simulated stop")
 
-    with patch.object(Folder, "create_text", commit_and_stop):
+    with patch.object(Folder, "create", commit_and_stop):
         with pytest.raises(Exception, match="simulated stop"):
             run()
 
