@@ -27,6 +27,7 @@ MAX_LANGUAGES = 256
 _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = 256
 _OVERSAMPLING = 4
+_SPARE_BITS = 128
 
 
 def learn_languages(
@@ -95,6 +96,22 @@ def identify_languages(docs: DataFrame, model: CrossParser, *, text: str = "text
     return with_fields(docs, identify(text_or_empty(text)))
 
 
+def keep_known_languages(
+    docs: DataFrame, model: CrossParser, *, text: str = "text", max_bits_per_byte: float = 8.0
+) -> DataFrame:
+    """Drop the documents that are undetermined, or that no known language helps to compress.
+
+    A text of a few words is too short to judge, so each is allowed some bits on top of
+    ``max_bits_per_byte``. If no language is known, only texts without a letter go. All columns of
+    the other rows pass through unchanged, whatever their names.
+    """
+    if not model.specimens:
+        return docs.where(text_or_empty(text).rlike(_LETTER))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
+    excess = (F.col("bits_per_byte") - max_bits_per_byte) * F.octet_length("body")
+    return identify_languages(rows, model, text="body").where(excess <= _SPARE_BITS).select("row.*")
+
+
 class CrossParser:
     """A normalised specimen per language. Each worker builds the automata when it needs them."""
 

@@ -6,10 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.llm.byte_bpe import BytePairCodec, round_trip
-from pointsmith.llm.corpus import in_fold, read_documents, text_or_empty, tokenizer_file
+from pointsmith.llm.corpus import (
+    in_fold,
+    read_documents,
+    read_embeddings,
+    text_or_empty,
+    tokenizer_file,
+)
+from pointsmith.llm.embedding_dedup import near_duplicate_vectors
+from pointsmith.llm.jaccard_join import JaccardJoin
 from pointsmith.llm.language_id import identify_languages, learn_languages
+from pointsmith.llm.language_model import fit_language_model
 from pointsmith.llm.packing import cut_into_pieces, place_pieces
+from pointsmith.llm.secret_scan import KNOWN_SHAPES, find_secrets, spans_as_text, spans_of_kinds
+from pointsmith.llm.sharding import shuffle_into_shards
 from pointsmith.llm.token_counts import count_tokens
+from pointsmith.llm.vector_search import nearest_neighbours
+
+_BYTES_OF_AN_ID = 8
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets, and count and digest those of the three known shapes."""
+    spans, kinds = F.col("secrets"), [shape.kind for shape in KNOWN_SHAPES]
+    return find_secrets(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(spans_of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans_as_text(spans_of_kinds(spans, kinds)), 256).alias("base_sha256"),
+        spans_as_text(spans).alias("spans"),
+    )
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
@@ -24,6 +49,11 @@ def bpe_round_trip(spark: SparkSession, folder: str, *, tokenizers: str | None =
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a trigram model, with a seventh of them held out from learning."""
+    return fit_language_model(read_documents(spark, folder), ~in_fold("doc_id", 2, 7)).scores()
+
+
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out from learning."""
     docs = read_documents(spark, folder).withColumn("held_out", in_fold("doc_id", 2, 4))
@@ -31,6 +61,12 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find, among all embeddings, the 20 nearest to each one whose id is divisible by 20."""
+    rows = read_embeddings(spark, folder)
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), 20)
+
+
 def token_counts(
     spark: SparkSession, folder: str, *, tokenizers: str | None = None, limit: int = 1024
 ) -> DataFrame:
@@ -44,6 +80,34 @@ def token_counts(
     )
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that chains of cosines of 0.9 or more connect, and keep one of each."""
+    return near_duplicate_vectors(read_embeddings(spark, folder), 0.9)
+
+
+def shard_layout(spark: SparkSession, folder: str, *, shards: int = 24) -> DataFrame:
+    """Shuffle all documents into shards of equal row counts, and say what arrived where.
+
+    The counts are the only law of this layout. It is drawn anew for another number of shards, so
+    there is no ``grown_shard``. A null text has the size and checksum of an empty one.
+    """
+    text = text_or_empty("text").cast("binary")
+    return shuffle_into_shards(read_documents(spark, folder), shards).select(
+        "doc_id",
+        (F.length(text).cast("long") + _BYTES_OF_AN_ID).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that chains of 90% overlap of their three-word shingles connect."""
+    return JaccardJoin(read_documents(spark, folder), words=3, threshold=0.9).components()
+
+
 def packed_pieces(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and say where each piece lies."""
     path = tokenizer_file("word_bpe_49k.json", tokenizers)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,3 +42,18 @@ def documents(
 def with_clashing(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns under names that an operator uses for its own."""
     return rows.withColumns({name: F.lit("theirs") for name in names})
+
+
+def words_of(text: str | None) -> list[str]:
+    """The stretches between ASCII white space, with only A to Z in lower case."""
+    return [word.decode() for word in (text or "").encode().lower().split()]
+
+
+def smallest_reachable(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
+    """For each of the numbers below ``size``, the smallest that links lead to."""
+    labels = list(range(size))
+    for one, other in links:
+        kept, merged = sorted((labels[one], labels[other]))
+        if kept != merged:
+            labels = [kept if label == merged else label for label in labels]
+    return labels
