@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsmith.operators.sizing import sample_slices, will_be_broadcast
+from pointsmith.operators.sizing import heavy_keys, will_be_broadcast
 
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -24,7 +24,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str, *, spread_by:
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` is a column of ``rows``
     that varies within a key; salts derive from it, so a retried task deals rows the same way.
     """
-    heavy = None if will_be_broadcast(table) else _heavy_keys(rows, key)
+    heavy = None if will_be_broadcast(table) else heavy_keys(rows, key)
     if heavy is None:
         return rows.join(table, key, how)
     copies = _copy_per_salt(table, heavy, key).drop(_SALTS)
@@ -39,7 +39,7 @@ def attach_details(
     Adaptive execution cannot split the optional side of an outer join, so this does.
     """
     details = details.where(F.col(key).isNotNull())
-    heavy = None if will_be_broadcast(details) else _heavy_keys(details, key)
+    heavy = None if will_be_broadcast(details) else heavy_keys(details, key)
     if heavy is None:
         return rows.join(details, key, how)
     dealt = _deal(details, heavy, key, spread_by).withColumn("_matched", F.lit(True))
@@ -63,35 +63,17 @@ def having_keys(
 
 def partition_by_key(rows: DataFrame, partitions: int, key: str, *, spread_by: str) -> DataFrame:
     """Like ``repartition`` by ``key``, except that heavy keys are dealt over all partitions."""
-    heavy = _heavy_keys(rows, key)
+    heavy = heavy_keys(rows, key)
     if heavy is None:
         return rows.repartition(partitions, key)
     target = F.when(F.col(_SALTS).isNull(), F.col(key)).otherwise(F.col(spread_by))
     return _with_salt_count(rows, heavy, key).repartition(partitions, target).drop(_SALTS)
 
 
-def _heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys that fill more than one slice, each with one salt per sampled row.
-
-    That is several salts per task, which evens out their random placement. There are fewer heavy
-    keys than slices. Fetching them fixes the list, so that both sides of the join agree on it even
-    when tasks are retried.
-    """
-    sample = sample_slices(rows.select(key))
-    if sample is None:
-        return None
-    heavy = (
-        sample.rows.groupBy(F.col(key).alias("_heavy_key"))
-        .agg(F.count("*").alias(_SALTS))
-        .where(F.col(_SALTS) > sample.per_slice)
-        .toArrow()
-    )
-    return rows.sparkSession.createDataFrame(heavy) if heavy.num_rows else None
-
-
 def _with_salt_count(rows: DataFrame, heavy: DataFrame, key: str) -> DataFrame:
     is_heavy = F.col(key).eqNullSafe(F.col("_heavy_key"))
-    return rows.join(F.broadcast(heavy), is_heavy, "left").drop("_heavy_key")
+    listed = F.broadcast(heavy.toDF("_heavy_key", _SALTS))
+    return rows.join(listed, is_heavy, "left").drop("_heavy_key")
 
 
 def _deal(rows: DataFrame, heavy: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A key is split once it exceeds a slice: a quarter of an average shuffle partition, and never
 # fewer rows than this setting.
@@ -43,12 +46,42 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def sample_slices(rows: DataFrame) -> Sample | None:
     """Sample ``rows`` just densely enough to size slices; ``None`` if they all fit in one."""
-    spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    smallest, slices = _slice_limits(rows.sparkSession)
     total = rows.count()
     if total <= smallest:
         return None
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     slice_rows = max(total // slices, smallest)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     return Sample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)
+
+
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Each key that fills more than one slice, with several salts per slice; ``None`` if none does.
+
+    Several salts per task even out their random placement. One pass over the key column finds both
+    the total and the keys, which are fewer than the slices. Fetching them fixes the list, so that
+    both sides of a join agree on it even when tasks are retried.
+    """
+    smallest, slices = _slice_limits(rows.sparkSession)
+    per_slice = min(_SAMPLES_PER_SLICE, smallest)
+    largest = (
+        rows.select(F.col(key).alias("key"))
+        .sample(fraction=per_slice / smallest, seed=0)
+        .rollup("key")
+        .agg(F.count("*").alias("sampled"), F.grouping("key").alias("is_total"))
+        .where(F.col("sampled") > per_slice)
+        .orderBy(F.desc("is_total"), F.desc("sampled"))
+        .limit(slices + 1)
+        .toArrow()
+    )
+    sampled = largest["sampled"].to_numpy()
+    filled_slices = sampled[1:] / max(sampled[:1].sum() / slices, per_slice)
+    salts = np.ceil(filled_slices * per_slice).astype(np.int64)
+    heavy = pa.table({"key": largest["key"][1:], "salts": salts}).filter(filled_slices > 1)
+    return rows.sparkSession.createDataFrame(heavy) if heavy.num_rows else None
+
+
+def _slice_limits(spark: SparkSession) -> tuple[int, int]:
+    """The fewest rows of a slice, and the most slices."""
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    return smallest, min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
