@@ -13,13 +13,9 @@ every slice can then be looked up in turn. Should one be missing, further passes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-from typing import NamedTuple
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointsmith.operators.slices import SLICE, cut_heavy_keys, over_slices, running_sum
@@ -30,24 +26,10 @@ from pointsmith.sources.tables import Location, open_source
 # The first pass tries this many consecutive openings, which meets every remainder of a price step.
 _FIRST_OPENINGS = 100
 
-# A customer and a slice number.
-_Slice = tuple[int, int]
+# Appending to an array copies it, so a slice's decisions are listed in runs of this length.
+_RUN = 512
 
-
-class _Trials(NamedTuple):
-    """What is known of a slice: the points refused by its end, for each opening tried."""
-
-    closings: dict[int, int]
-    deepest_deficit: int
-    price_step: int
-
-    def knows(self, opening: int) -> bool:
-        return opening in self.closings or opening >= self.deepest_deficit
-
-    def closing(self, opening: int) -> int:
-        """The closing if it is known, and else the least one that the slice's prices allow."""
-        steps = max(0, -((opening - self.deepest_deficit) // self.price_step))
-        return self.closings.get(opening, opening + steps * self.price_step)
+_OF_SLICE = ["customer_id", SLICE]
 
 
 def refused_redemptions(spark: SparkSession, source: Location) -> DataFrame:
@@ -56,11 +38,13 @@ def refused_redemptions(spark: SparkSession, source: Location) -> DataFrame:
     A refused redemption leaves the balance as it was, so a later, smaller one may still pass.
     """
     candidates = materialize(_new_lows(open_source(spark, source).transactions), "new-lows")
+    entries = F.sort_array(F.collect_list(F.struct(*LEDGER_ORDER, "points", "deficit")))
     sliced = cut_heavy_keys(candidates, "customer_id", LEDGER_ORDER)
-    openings = _settle_openings(sliced.where(F.col(SLICE).isNotNull()))
+    slices = materialize(sliced.groupBy(*_OF_SLICE).agg(entries.alias("entries")), "slices")
+    openings = _settle_openings(slices.where(F.col(SLICE).isNotNull()))
     points, shortfall = F.col("points"), F.col("shortfall")
     return (
-        _replay(sliced, openings)
+        _replay(slices.join(openings, _OF_SLICE, "left").fillna(0, "opening"))
         .where(shortfall > 0)
         .withColumn("balance_before", -points - shortfall)
         .select("transaction_id", "customer_id", points, "balance_before", shortfall)
@@ -86,92 +70,87 @@ def _new_lows(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _replay(candidates: DataFrame, openings: dict[_Slice, int]) -> DataFrame:
-    """Add each candidate's ``shortfall``, which is positive if it is refused."""
-    slice_column = SLICE
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, refused = None, 0
-        for batch in batches:
-            columns = ("customer_id", slice_column, "points", "deficit")
-            shortfalls = []
-            for customer, number, points, deficit in zip(*(batch[c].to_pylist() for c in columns)):
-                if (customer, number) != current:
-                    current = (customer, number)
-                    refused = openings.get(current, 0)
-                shortfalls.append(deficit - refused)
-                if deficit > refused:
-                    refused -= points
-            yield batch.append_column("shortfall", pa.array(shortfalls, pa.int64()))
-
-    schema = candidates.withColumn("shortfall", F.col("deficit")).schema
+def _refused_after(refused: Column, entry: Column) -> Column:
+    return F.when(entry.deficit > refused, refused - entry.points).otherwise(refused)
+
+
+def _closing(opening: Column, entries: Column) -> Column:
+    return F.aggregate(entries, opening, _refused_after)
+
+
+def _with_openings(parts: str, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Generate each element of ``parts`` with its ``opening``, which the one before it leaves."""
+
+    def extend(openings: Column, part: Column) -> Column:
+        return F.concat(openings, F.array(step(F.element_at(openings, -1), part)))
+
+    openings = F.aggregate(F.slice(parts, 1, F.size(parts) - 1), F.array(first), extend)
+    return F.inline(F.arrays_zip(F.col(parts).alias("part"), openings.alias("opening")))
+
+
+def _replay(slices: DataFrame) -> DataFrame:
+    """Each candidate with its ``shortfall``, which is positive if it is refused."""
+    runs = f"transform(sequence(1, size(entries), {_RUN}), first -> slice(entries, first, {_RUN}))"
     return (
-        candidates.repartition("customer_id", SLICE)
-        .sortWithinPartitions("customer_id", SLICE, *LEDGER_ORDER)
-        .mapInArrow(decide, schema)
+        slices.withColumn("runs", F.expr(runs))
+        .select("customer_id", _with_openings("runs", F.col("opening"), _closing))
+        .select("customer_id", _with_openings("part", F.col("opening"), _refused_after))
+        .selectExpr("customer_id", "part.*", "part.deficit - opening AS shortfall")
     )
 
 
-def _settle_openings(heavy_accounts: DataFrame) -> dict[_Slice, int]:
-    """The points refused before each slice."""
-    trials: dict[_Slice, _Trials] = {}
-    slices, wanted = heavy_accounts, None
-    while True:
-        for row in _try_openings(slices, wanted).collect():
-            known = _Trials({}, row.deepest_deficit, row.price_step)
-            known = trials.setdefault((row.customer_id, row.number), known)
-            known.closings.update(zip(row.openings, row.closings))
-        openings, wanted = _follow_accounts(trials)
-        if not wanted:
-            return openings
-        slices = heavy_accounts.where(F.col(SLICE).isin([number for _, number in wanted]))
-
-
-def _try_openings(slices: DataFrame, wanted: dict[_Slice, list[int]] | None) -> DataFrame:
-    """Replay each slice from all its ``wanted`` openings at once, or from some likely ones."""
-    order, first_openings = [(name, "ascending") for name in LEDGER_ORDER], _FIRST_OPENINGS
-
-    def close(key: tuple[pa.Scalar, pa.Scalar], rows: pa.Table) -> pa.Table:
-        customer, number = (part.as_py() for part in key)
-        rows = rows.sort_by(order, null_placement="at_start")
-        deficits, sizes = rows["deficit"].to_numpy(), -rows["points"].to_numpy()
-        likely = [0, *range(deficits[0], deficits[0] + first_openings)]
-        openings = likely if wanted is None else wanted.get((customer, number), [0])
-        refused = np.array(openings, dtype=np.int64)
-        for deficit, size in zip(deficits, sizes):
-            refused[refused < deficit] += size
-        outcome = {
-            "customer_id": customer,
-            "number": number,
-            "openings": openings,
-            "closings": refused,
-            "deepest_deficit": deficits.max(),
-            "price_step": np.gcd.reduce(sizes),
-        }
-        return pa.Table.from_pylist([outcome])
-
-    schema = (
-        f"customer_id {dict(slices.dtypes)['customer_id']}, number bigint, openings array<bigint>, "
-        "closings array<bigint>, deepest_deficit bigint, price_step bigint"
+def _settle_openings(slices: DataFrame) -> DataFrame:
+    """The ``opening`` of each slice of the heavy accounts: the points refused before it."""
+    none = F.array().cast("array<long>")
+    likely = f"sequence(entries[0].deficit, entries[0].deficit + {_FIRST_OPENINGS - 1})"
+    trials = slices.select(
+        *_OF_SLICE,
+        F.array_max("entries.deficit").alias("deepest"),
+        (-F.array_max("entries.points")).alias("cheapest"),
+        none.alias("tried"),
+        none.alias("closings"),
+        F.lit(0).cast("long").alias("opening"),
+        F.array_prepend(F.expr(likely), F.lit(0).cast("long")).alias("wanted"),
     )
-    return slices.groupBy("customer_id", SLICE).applyInArrow(close, schema)
+    while not trials.where(F.size("wanted") > 0).isEmpty():
+        trials = materialize(_follow_accounts(_try_openings(trials, slices)), "trials")
+    return trials.select(*_OF_SLICE, "opening")
+
 
+def _try_openings(trials: DataFrame, slices: DataFrame) -> DataFrame:
+    """Replay the slices that have ``wanted`` openings, and note how they close."""
+    is_asked = F.size("wanted") > 0
+    closings = F.transform("wanted", lambda opening: _closing(opening, F.col("entries")))
+    extended = {"tried": F.concat("tried", "wanted"), "closings": F.concat("closings", closings)}
+    replayed = trials.where(is_asked).join(slices, _OF_SLICE).withColumns(extended)
+    return trials.where(~is_asked).unionByName(replayed.drop("entries"))
 
-def _follow_accounts(
-    trials: dict[_Slice, _Trials],
-) -> tuple[dict[_Slice, int], dict[_Slice, list[int]]]:
+
+def _follow_accounts(trials: DataFrame) -> DataFrame:
     """Pass the refused points along each account's slices, guessing where a closing is unknown.
 
-    Returns each slice's opening and, from an account's first guess on, the openings to try next.
+    From an account's first guess on, the ways in which the slice before can close are ``wanted``.
+    An account's list has one element per slice, and the number of slices has a fixed bound.
     """
-    openings, wanted = {}, {}
-    for _, account in groupby(sorted(trials), key=lambda key: key[0]):
-        refused, possible, is_certain = 0, (), True
-        for key in account:
-            known, openings[key] = trials[key], refused
-            is_certain = is_certain and known.knows(refused)
-            untried = [opening for opening in {refused, *possible} if not known.knows(opening)]
-            if untried and not is_certain:
-                wanted[key] = untried
-            refused, possible = known.closing(refused), known.closings.values()
-    return openings, wanted
+
+    def known_or_guessed(opening: Column, trial: Column) -> Column:
+        place = F.array_position(trial.tried, opening).cast("int")
+        guess = trial.deepest + F.pmod(opening - trial.deepest, trial.cheapest)
+        return F.coalesce(F.get(trial.closings, place - 1), F.greatest(opening, guess))
+
+    def is_known(opening: Column) -> Column:
+        return F.array_contains("tried", opening) | (opening >= F.col("deepest"))
+
+    trial = F.struct(SLICE, "deepest", "cheapest", "tried", "closings")
+    in_order = Window.partitionBy("customer_id").orderBy(SLICE)
+    possible = F.array_union(F.array("opening"), F.coalesce("closings_before", F.array()))
+    return (
+        trials.groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(trial)).alias("trials"))
+        .select("customer_id", _with_openings("trials", F.lit(0).cast("long"), known_or_guessed))
+        .select("customer_id", "part.*", "opening")
+        .withColumn("is_certain", F.bool_and(is_known(F.col("opening"))).over(in_order))
+        .withColumn("closings_before", F.lag("closings").over(in_order))
+        .withColumn("wanted", F.filter(possible, lambda one: ~(F.col("is_certain") | is_known(one))))
+        .drop("is_certain", "closings_before")
+    )
