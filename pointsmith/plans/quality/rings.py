@@ -26,6 +26,10 @@ from pointsmith.sources.scratch import materialize
 from pointsmith.sources.tables import Location, Source, open_source
 from pointsmith.sources.transactions import identified, timed
 
+# A block of a crowd's bitmap has this many 64-bit words.
+_WORDS = 8
+_BLOCKS_PER_STRIPE = 32
+
 
 def linked_account_rings(
     spark: SparkSession, source: Location, *, crowd_size: int = 32
@@ -130,38 +134,72 @@ def _links_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """Each customer's number of links: everyone in their crowds, and their other partners.
 
     Customers who belong to exactly the same crowds are of one *kind*, told by a 128-bit
-    fingerprint. Kinds are matched with each other in the customers' place.
+    fingerprint. Every customer has a seat, and a crowd is a bitmap of seats, cut into blocks. What a
+    kind reaches is the union of its crowds' bitmaps, so no pair within a crowd is ever a row.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low"))
-    kinds = materialize(crowds.groupBy("customer_id").agg(F.struct(*halves).alias("kind")), "kinds")
-    together = materialize(_kinds_in_one_crowd(crowds, kinds), "kinds")
+    # Seating customers by crowd and kind leaves each crowd few, full blocks.
+    seated = (
+        crowds.groupBy("customer_id")
+        .agg(F.struct(*halves).alias("kind"), F.min("founder").alias("founder"))
+        .orderBy("founder", "kind")
+        .select("customer_id", "kind", F.monotonically_increasing_id().alias("seat"))
+    )
+    seats = materialize(seated, "seats").withColumn("block", F.expr(f"seat DIV {64 * _WORDS}"))
+    reach = materialize(_reach_of_kinds(crowds, seats), "reach")
 
-    reach = together.groupBy("kind").agg((F.sum("other_size") - 1).alias("links"))
-    inside = look_up(kinds, reach, "kind", "inner", spread_by="customer_id")
-    outside = _partners_outside_crowds(pairs, kinds, together)
-    both = inside.unionByName(outside, allowMissingColumns=True)
+    reached = sum(F.bit_count(F.col("bitmap")[word]) for word in range(_WORDS))
+    counts = reach.groupBy("kind").agg((F.sum(reached) - 1).alias("links"))
+    inside = look_up(seats, counts, "kind", "inner", spread_by="customer_id")
+    both = inside.select("customer_id", "links").union(_partners_outside_crowds(pairs, seats, reach))
     return both.groupBy("customer_id").agg(F.sum("links").alias("links"))
 
 
-def _kinds_in_one_crowd(crowds: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Each ``kind`` with every ``other_kind`` that shares a crowd with it, itself included."""
-    examples = kinds.groupBy("kind").agg(
-        F.min("customer_id").alias("customer_id"), F.count("*").alias("size")
+def _reach_of_kinds(crowds: DataFrame, seats: DataFrame) -> DataFrame:
+    """For each ``kind`` and ``block`` of seats, the ``bitmap`` of those it shares a crowd with.
+
+    A crowd is split both ways: its blocks into stripes, and its kinds by salt.
+    """
+    words = range(_WORDS)
+    own_bits = (F.bit_or(F.when(_word_of_seat() == w, _bit_of_seat()).otherwise(0)) for w in words)
+    stripe = F.struct("group", F.expr(f"block DIV {_BLOCKS_PER_STRIPE} AS number"))
+    bitmaps = materialize(
+        look_up(crowds, seats, "customer_id", "inner", spread_by="group")
+        .groupBy(stripe.alias("stripe"), "block")
+        .agg(F.array(*own_bits).alias("bitmap")),
+        "bitmaps",
+    )
+    examples = seats.groupBy("kind").agg(F.min("customer_id").alias("customer_id"))
+    present = look_up(crowds, examples, "customer_id", "inner", spread_by="group")
+    stripes = bitmaps.select("stripe.group", "stripe").distinct()
+    visits = look_up(present, stripes, "group", "inner", spread_by="kind").select("kind", "stripe")
+    united = F.array(*(F.bit_or(F.col("bitmap")[word]) for word in words))
+    return (
+        look_up(materialize(visits, "visits"), bitmaps, "stripe", "inner", spread_by="kind")
+        .groupBy("kind", "block")
+        .agg(united.alias("bitmap"))
     )
-    present = crowds.join(examples, "customer_id").select("group", "kind", "size")
-    others = present.toDF("group", "other_kind", "other_size")
-    return present.join(others, "group").select("kind", "other_kind", "other_size").distinct()
 
 
-def _partners_outside_crowds(pairs: DataFrame, kinds: DataFrame, together: DataFrame) -> DataFrame:
-    """Counts of each customer's partners in ``pairs`` with whom they share no crowd."""
-    both_kinds = F.struct("kind", "other_kind").alias("kinds")
-    other_kinds = kinds.toDF("other_id", "other_kind")
+def _partners_outside_crowds(pairs: DataFrame, seats: DataFrame, reach: DataFrame) -> DataFrame:
+    """One link for each partner in ``pairs`` with whom the customer shares no crowd."""
+    kinds = seats.select("customer_id", "kind")
+    other_seats = seats.select(F.col("customer_id").alias("other_id"), "seat", "block")
     pairs = look_up(pairs, kinds, "customer_id", "left", spread_by="other_id")
-    pairs = look_up(pairs, other_kinds, "other_id", "left", spread_by="customer_id")
-    counts = pairs.groupBy("customer_id", both_kinds).agg(F.count("*").alias("links"))
-    counted = together.select(both_kinds)
-    return look_up(counts, counted, "kinds", "left_anti", spread_by="customer_id")
+    pairs = look_up(pairs, other_seats, "other_id", "left", spread_by="customer_id")
+    place = F.struct("kind", "block").alias("place")
+    placed = pairs.select("customer_id", "seat", place, F.struct("customer_id", "other_id").alias("pair"))
+    found = look_up(placed, reach.select(place, "bitmap"), "place", "left", spread_by="pair")
+    bit = F.col("bitmap")[_word_of_seat()].bitwiseAND(_bit_of_seat())
+    return found.where(F.coalesce(bit, F.lit(0)) == 0).select("customer_id", F.lit(1))
+
+
+def _word_of_seat() -> Column:
+    return F.expr(f"int(seat DIV 64 % {_WORDS})")
+
+
+def _bit_of_seat() -> Column:
+    return F.expr("shiftleft(1L, int(seat % 64))")
 
 
 def _date(event: str) -> Column:

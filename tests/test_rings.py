@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from pointsmith.plans.quality.rings import linked_account_rings
@@ -33,3 +34,19 @@ def test_a_crowd_with_a_billion_links_is_counted_without_listing_them(spark, tmp
         (0, 50_000, 39_999, 30_000),
         (0, 50_000, 49_999, 10_000),
     ]
+
+
+def test_crowds_that_overlap_in_every_way_equal_brute_force(spark, tmp_path):
+    attends = np.random.default_rng(0).random((2_500, 20)) < np.linspace(0.02, 0.4, 20)
+    takings = [(int(owner), f"2025-01-{event // 2 + 1:02} 1{event % 2}:00") for owner, event in np.argwhere(attends)]
+    source = write_tables(
+        tmp_path,
+        transactions=[transaction(n, owner, -5, when) for n, (owner, when) in enumerate(takings)],
+        lines=[line(number, number, "1") for number in range(len(takings))],
+        products=[product("1", "Sword", "item_lamina")],
+    )
+    by_date = attends.astype(np.float32).reshape(len(attends), 10, 2).transpose(1, 0, 2)
+    linked = sum((events @ events.T > 0).astype(np.int8) for events in by_date) >= 2
+    np.fill_diagonal(linked, False)
+    expected = [(owner, links) for owner, links in enumerate(linked.sum(axis=1)) if links]
+    assert rows_of(linked_account_rings(spark, source), "customer_id", "links") == expected
