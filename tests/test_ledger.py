@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain, repeat
+import re
+from collections import Counter, defaultdict, deque
+from datetime import date
+from itertools import chain, groupby, repeat
+from math import inf
 from random import Random
 from unittest.mock import patch
 
@@ -11,8 +14,10 @@ import pytest
 
 from pointsmith.plans.ledger import overdrafts
 from pointsmith.plans.ledger.balances import balance_concentration
+from pointsmith.plans.ledger.expiry import points_expiry_cost
 from pointsmith.plans.ledger.statements import points_fifo_allocation
 from tests.builders import rows_of, transaction, write_tables
+from tests.comparison import select
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -41,6 +46,67 @@ def test_refusals_equal_a_sequential_replay_after_few_passes(spark, account):
     assert passes.call_count <= 4
 
 
+def test_refusals_are_replayed_without_python(spark, tiny, capsys):
+    overdrafts.refused_redemptions(spark, tiny).explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def replayed_with_expiry(tables, rule, lifetime):
+    """The figures of each month, from a queue of credits per customer."""
+    today, months, losers = date(2025, 6, 30), defaultdict(Counter), defaultdict(set)
+    entries = select(
+        tables,
+        "SELECT customer_id, day, month, points FROM history WHERE points != 0 "
+        "ORDER BY customer_id, day, moment NULLS FIRST, transaction_id",
+    )
+    for owner, own_entries in groupby(entries, key=lambda entry: entry[0]):
+        credits = deque()
+        for _, day, month, points in [*own_entries, (owner, today, None, 0)]:
+            while credits and (day - credits[0][0]).days >= lifetime:
+                _, earned_in, left = credits.popleft()
+                months[earned_in]["expired"] += left
+                losers[earned_in].add(owner)
+            if points > 0:
+                credits.append((day, month, points))
+                months[month]["earned"] += points
+            while points < 0 and credits:
+                earned_on, earned_in, left = credits.popleft()
+                months[earned_in]["spent"] += min(left, -points)
+                if left > -points:
+                    credits.appendleft((earned_on, earned_in, left + points))
+                points = min(points + left, 0)
+            if month:
+                months[month]["uncovered"] -= min(points, 0)
+        for _, earned_in, left in credits:
+            months[earned_in]["unspent"] += left
+    for month, total in months.items():
+        fates = (total[fate] for fate in ("earned", "spent", "expired", "unspent"))
+        yield rule, month, *fates, len(losers[month]), total["uncovered"]
+
+
+@pytest.mark.parametrize("name", ["awkward", "odd", "empty"])
+def test_expiry_equals_a_queue_of_credits(spark, request, name):
+    tables, rules = request.getfixturevalue(name), {"d90": 90, "d180": 180, "d365": 365, "never": inf}
+    expected = [row for rule in rules.items() for row in replayed_with_expiry(tables, *rule)]
+    assert rows_of(points_expiry_cost(spark, tables)) == sorted(expected)
+
+
+def test_points_expire_at_the_start_of_their_last_day(spark, tmp_path):
+    entries = [
+        transaction(1, 1, 10, "2025-01-01 23:59:59"),
+        transaction(2, 1, -3, "2025-03-31 23:59:59"),
+        transaction(3, 1, -5, "2025-04-01 00:00:00"),
+        transaction(4, 1, 20, "2025-04-01 00:00:01"),
+        transaction(5, 1, 40, "2025-04-02 00:00:00"),
+    ]
+    found = points_expiry_cost(spark, write_tables(tmp_path, transactions=entries))
+    assert [row[2:] for row in rows_of(found.where("expiry_rule = 'd90'"))] == [
+        (10, 3, 7, 0, 1, 0),
+        (0, 0, 0, 0, 0, 0),
+        (60, 0, 20, 40, 1, 5),
+    ]
+
+
 def test_the_nth_spent_point_is_the_nth_earned(spark, account):
     points, source = account
     earned = [number for number, value in enumerate(points) for _ in range(value)]
