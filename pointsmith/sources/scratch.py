@@ -30,7 +30,7 @@ def materialize(frame: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or frame.sparkSession
     path = scratch_path(spark, label)
     with _setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
