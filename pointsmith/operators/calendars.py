@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
-from heapq import nlargest
-from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_MAX_RANGES = 8
-
 
 def each_day(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row per date from ``first`` to ``last``."""
@@ -30,33 +26,3 @@ def to_date_total(value: Column | str, period: str) -> Column:
     """The running total over a frame with one row per date or month, which one task can hold."""
     so_far = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(so_far)
-
-
-def near_days_of(
-    stored: DataFrame, first: str, last: str, batch: DataFrame, day: Column, margin: int = 0
-) -> DataFrame:
-    """Narrow ``stored`` to rows whose time span comes within ``margin`` days of the batch's days.
-
-    The filter compares the two columns with constants, so it skips whole files of a long history.
-    """
-    kind = dict(stored.dtypes)[first]
-
-    def midnight(number: int) -> str:
-        return f"CAST(date_from_unix_date({number}) AS {kind})"
-
-    overlaps = [
-        f"({last} >= {midnight(start)} AND {first} < {midnight(end + 1)})"
-        for start, end in _covering_ranges(batch, day, margin)
-    ]
-    return stored.where(" OR ".join(overlaps) or "false")
-
-
-def _covering_ranges(rows: DataFrame, day: Column, margin: int) -> list[tuple[int, int]]:
-    """A few ranges of days since 1970 that cover each row's ``day`` and ``margin`` days around it.
-
-    They are cut at the widest gaps, so that one stray date does not stretch a range over years.
-    """
-    days = sorted(number for (number,) in rows.select(F.unix_date(day)).distinct().collect())
-    gaps = nlargest(_MAX_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
-    edges = [*days[:1], *chain(*sorted(gaps)), *days[-1:]]
-    return [(first - margin, last + margin) for first, last in zip(edges[::2], edges[1::2])]

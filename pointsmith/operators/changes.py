@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.functions.measures import sums
 from pointsmith.operators.joins import having_keys
+from pointsmith.operators.ranges import near_keys_of, stored_rows_for
 from pointsmith.sources.schemas import DELETE
 from pointsmith.sources.store import Commit
 
@@ -29,8 +30,9 @@ def record_changes(
 
     A journal row has a transaction's ``fields`` ``before`` and ``after`` the batch, each null if
     the transaction does not exist then, and the store ``version`` that recorded it. ``originals``
-    are the transactions as they were before any change. A change counts only if it is newer than
-    all that the journal knows for its transaction, so a batch that comes again records nothing.
+    are the transactions as they were before any change; if they are stored in order of their id,
+    only those near the batch's are read. A change counts only if it is newer than all that the
+    journal knows for its transaction, so a batch that comes again records nothing.
     """
     row = F.struct(*fields)
     arrivals = changes.select(
@@ -39,11 +41,12 @@ def record_changes(
     known = originals.select(
         "transaction_id", F.lit(None).cast("bigint").alias("change_id"), row.alias("after")
     ).unionByName(commit.store.read_or_empty(JOURNAL, arrivals).select(*arrivals.columns))
+    nearby = known.where(near_keys_of(changes, "transaction_id"))
 
     # Ordering by a struct ranks the original's null change id lowest instead of ignoring it.
     state, order = F.struct("change_id", "after"), F.struct("change_id")
     entries = (
-        having_keys(known, arrivals, ["transaction_id"])
+        having_keys(nearby, arrivals, ["transaction_id"])
         .withColumn("arrived", F.lit(False))
         .unionByName(arrivals.withColumn("arrived", F.lit(True)))
         .groupBy("transaction_id")
@@ -60,7 +63,7 @@ def record_changes(
             F.lit(commit.store.version + 1).alias("version"),
         )
     )
-    return commit.append(JOURNAL, entries)
+    return commit.append(JOURNAL, entries, order_by="transaction_id")
 
 
 def signed_rows(entries: DataFrame) -> DataFrame:
@@ -77,7 +80,8 @@ def add_to_totals(
 ) -> None:
     """Add ``increments`` to a stored table of sums, removing keys whose ``count`` falls to zero."""
     measures = [column for column in increments.columns if column not in key]
-    stored = commit.store.read_or_empty(table, increments)
-    touched = having_keys(stored, increments, key, nulls_match=True)
-    totals = touched.unionByName(increments).groupBy(*key).agg(*sums(*measures))
+    if commit.store.has(table):
+        touched = stored_rows_for(commit.store, table, increments, key, nulls_match=True)
+        increments = touched.unionByName(increments)
+    totals = increments.groupBy(*key).agg(*sums(*measures))
     commit.upsert(table, totals.withColumn("is_empty", F.col(count) == 0), key, remove="is_empty")

@@ -36,6 +36,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str = ".") -> int:
+        """The bytes of all files under an entry."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:

@@ -5,6 +5,9 @@ folders making up each table. A job that stops half-way therefore leaves the pre
 readable, and the progress it notes (the last finished batch, say) can never disagree with its
 data. Nothing is overwritten or deleted; :meth:`Store.superseded_folders` tells a retention job
 what it may remove. A store has one writer at a time and any number of readers.
+
+A table that batches look things up in is kept in order of one column. A range of that column then
+selects a few row groups and pages of each folder, and the rest is never read.
 """
 
 from __future__ import annotations
@@ -25,9 +28,12 @@ from pointsmith.sources.buckets import Buckets
 from pointsmith.sources.folder import Folder
 from pointsmith.sources.scratch import materialize, scratch_path
 
-# A table made of more folders than this is rewritten as one, which keeps reading it cheap.
+# Beyond this many folders the newest, small ones of a table are merged, to keep reading it cheap.
 MAX_FOLDERS = 32
 
+# In an ordered table, the least that a range can select.
+_ROWS_PER_PAGE = 2_000
+
 _LAYER = "_layer"
 _REMOVED = "_removed"
 
@@ -42,6 +48,7 @@ class _Contents(NamedTuple):
     spread_by: str | None = None
     # The key and number of the buckets of the first folder, if it has any.
     buckets: tuple[str, int] | None = None
+    order_by: str | None = None
 
 
 class Store:
@@ -63,11 +70,15 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        """The table as committed. Later commits do not change the returned frame."""
+    def read(self, table: str, where: str = "true") -> DataFrame:
+        """The table as committed. Later commits do not change the returned frame.
+
+        The condition ``where`` is applied to every folder before upserts are resolved. Whatever
+        replaced a row that meets it must meet it too, as is so for any condition on the key.
+        """
         if not self.has(table):
             raise LookupError(f"No table {table!r} has been published in {self.folder.path}")
-        return _read(self, table, self._tables[table])
+        return _read(self, table, self._tables[table], where)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` before its first commit."""
@@ -122,6 +133,11 @@ class Commit:
         folder = self._write(table, rows, partition_by)
         self.tables[table] = _Contents(rows.schema.jsonValue(), [folder])
 
+    def replace_ordered(self, table: str, rows: DataFrame, order_by: str) -> None:
+        """Make ``rows`` the whole table, in order of a column. Later writes keep that order."""
+        folder = self._write(table, rows.orderBy(order_by), order_by=order_by)
+        self.tables[table] = _Contents(rows.schema.jsonValue(), [folder], order_by=order_by)
+
     def replace_bucketed(self, table: str, rows: DataFrame, buckets: Buckets) -> None:
         """Make ``rows`` the whole table, laid out in buckets. Later writes keep that layout."""
         folder = self._new_folder_name()
@@ -140,12 +156,12 @@ class Commit:
             self.store.folder.make_folder(f"{table}/{written}/{partition}")
         self.tables[table] = _Contents(rows.schema.jsonValue(), list(folders.values()))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
-        contents = self._contents(table, rows)
+    def append(self, table: str, rows: DataFrame, order_by: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, and return them as written. ``order_by`` is for a new one."""
+        contents = self._contents(table, rows, order_by)
         if contents.upserts:
             return self.upsert(table, rows, contents.key, spread_by=contents.spread_by)
-        folder = self._write(table, rows)
+        folder = self._write(table, rows, order_by=contents.order_by)
         self._extend(table, contents._replace(folders=[*contents.folders, folder]))
         return _scan(self.store, table, rows.schema, [folder])
 
@@ -162,13 +178,16 @@ class Commit:
         ``remove`` names an extra boolean column. Rows where it is true clear their key without
         taking its place. If one value of a single-column key can hold much of the table,
         ``spread_by`` names a column that tells its rows apart. Null can be upserted as a key,
-        except with ``spread_by`` or in a bucketed table.
+        except with ``spread_by`` or in a bucketed table. A new table is kept in order of the key's
+        first column.
         """
         if table not in self.tables:
-            return self.append(table, rows.where(~F.col(remove)).drop(remove) if remove else rows)
+            kept = rows.where(~F.col(remove)).drop(remove) if remove else rows
+            return self.append(table, kept, order_by=key[0])
         contents = self.tables[table]
         marked = rows.withColumnRenamed(remove, _REMOVED) if remove else rows
-        folder = self._write(table, marked.withColumn(_LAYER, F.lit(len(contents.upserts))))
+        layer = marked.withColumn(_LAYER, F.lit(len(contents.upserts)))
+        folder = self._write(table, layer, order_by=contents.order_by)
         upserts = [*contents.upserts, folder]
         self._extend(table, contents._replace(key=list(key), upserts=upserts, spread_by=spread_by))
         return _scan(self.store, table, StructType.fromJson(contents.schema), [folder])
@@ -181,34 +200,64 @@ class Commit:
         """Compute an intermediate result once, for the several writes that depend on it."""
         return materialize(rows, "batch", self.store.spark)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, where: str = "true") -> DataFrame:
         """The table as this commit would publish it, for checks and for derived tables."""
-        return _read(self.store, table, self.tables[table])
+        return _read(self.store, table, self.tables[table], where)
 
     def attachment_path(self, name: str) -> str:
         """A new path for something that is not a table, such as a model, noted under ``name``."""
         self.notes[name] = f"{name}/{self._new_folder_name()}"
         return self.store.folder.child(self.notes[name])
 
-    def _contents(self, table: str, rows: DataFrame) -> _Contents:
-        return self.tables.get(table) or _Contents(rows.schema.jsonValue())
+    def _contents(self, table: str, rows: DataFrame, order_by: str | None = None) -> _Contents:
+        return self.tables.get(table) or _Contents(rows.schema.jsonValue(), order_by=order_by)
 
     def _new_folder_name(self) -> str:
         return f"{_write_prefix(self.store.version + 1)}-{uuid4().hex[:12]}"
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self._new_folder_name()
-        rows.write.parquet(self.store.folder.child(f"{table}/{folder}"), partitionBy=partition_by)
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        order_by: str | None = None,
+    ) -> str:
+        folder, writer = self._new_folder_name(), rows.write
+        if order_by:
+            writer = rows.sortWithinPartitions(order_by).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(self.store.folder.child(f"{table}/{folder}"), partitionBy=partition_by)
         return folder
 
     def _extend(self, table: str, contents: _Contents) -> None:
         self.tables[table] = contents
-        if len(contents.folders) + len(contents.upserts) <= MAX_FOLDERS:
-            return
-        if contents.buckets:
+        # Under upserts, all appended folders together are the oldest part.
+        parts = [[folder] for folder in contents.upserts or contents.folders]
+        if contents.upserts:
+            parts.insert(0, contents.folders)
+        if len(parts) > MAX_FOLDERS:
+            sizes = [sum(self.store.folder.size(f"{table}/{name}") for name in part) for part in parts]
+            self._merge_newest(table, contents, _parts_to_keep(sizes))
+
+    def _merge_newest(self, table: str, contents: _Contents, kept: int) -> None:
+        def write(rows: DataFrame) -> str:
+            order_by = contents.order_by
+            evened = rows.orderBy(order_by) if order_by else rows.hint("rebalance")
+            return self._write(table, evened, order_by=order_by)
+
+        if not kept and contents.buckets:
             self.replace_bucketed(table, self.read(table), Buckets(*contents.buckets))
+        elif not kept:
+            self.tables[table] = contents._replace(folders=[write(self.read(table))], upserts=())
+        elif contents.upserts:
+            older, newest = contents.upserts[: kept - 1], contents.upserts[kept - 1 :]
+            merged = _last_per_key(_layers(self.store, table, contents, newest), contents.key)
+            folder = write(merged.withColumn(_LAYER, F.lit(len(older))))
+            self.tables[table] = contents._replace(upserts=[*older, folder])
         else:
-            self.replace(table, self.read(table))
+            schema = StructType.fromJson(contents.schema)
+            folder = write(_scan(self.store, table, schema, contents.folders[kept:]))
+            self.tables[table] = contents._replace(folders=[*contents.folders[:kept], folder])
 
 
 def open_store(spark: SparkSession, output_dir: str | None, name: str) -> Store:
@@ -238,31 +287,39 @@ def _scan(store: Store, table: str, schema: StructType, folders: Sequence[str])
     return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(*schema.names)
 
 
-def _read(store: Store, table: str, contents: _Contents) -> DataFrame:
+def _parts_to_keep(sizes: Sequence[int]) -> int:
+    """How many of the oldest parts a merge leaves alone: each that outweighs all newer ones.
+
+    A row is thus rewritten only when the folder it lies in doubles.
+    """
+    outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+    return min(next(outweighed, len(sizes)), len(sizes) - 2)
+
+
+def _read(store: Store, table: str, contents: _Contents, where: str) -> DataFrame:
     schema = StructType.fromJson(contents.schema)
     if not contents.buckets:
         parts = [_scan(store, table, schema, contents.folders)]
-        return reduce(DataFrame.unionByName, _with_upserts(store, table, contents, parts))
+        return reduce(DataFrame.unionByName, _with_upserts(store, table, contents, parts, where))
 
     buckets, (first, *appended) = Buckets(*contents.buckets), contents.folders
     parts = [buckets.read(store.spark, schema, store.folder.child(f"{table}/{first}"))]
     if appended:
         parts.append(_scan(store, table, schema, appended))
     # Only the later, small parts are shuffled, into the partitioning that the first one has.
-    bucketed, *later = _with_upserts(store, table, contents, parts)
+    bucketed, *later = _with_upserts(store, table, contents, parts, where)
     aligned = (part.repartition(buckets.number, buckets.key) for part in later)
     return reduce(DataFrame.unionByName, aligned, bucketed)
 
 
 def _with_upserts(
-    store: Store, table: str, contents: _Contents, parts: list[DataFrame]
+    store: Store, table: str, contents: _Contents, parts: list[DataFrame], where: str
 ) -> list[DataFrame]:
     """``parts`` without the keys upserted since, and one more part with those keys' newest rows."""
+    parts = [part.where(where) for part in parts]
     if not contents.upserts:
         return parts
-    columns = parts[0].columns
-    marked = StructType.fromJson(contents.schema).add(_LAYER, "integer").add(_REMOVED, "boolean")
-    layers = _scan(store, table, marked, contents.upserts)
+    layers = _layers(store, table, contents, contents.upserts).where(where)
 
     def untouched(part: DataFrame) -> DataFrame:
         if contents.spread_by:
@@ -274,8 +331,17 @@ def _with_upserts(
         same_key = [part[column].eqNullSafe(layers[column]) for column in contents.key]
         return part.join(layers, same_key, "left_anti")
 
-    last_layer = F.max(_LAYER).over(Window.partitionBy(*contents.key))
-    newest = layers.withColumn("_is_newest", F.col(_LAYER) == last_layer).where(
-        F.col("_is_newest") & ~F.col(_REMOVED).eqNullSafe(True)
-    )
-    return [part.select(*columns) for part in (*map(untouched, parts), newest)]
+    newest = _last_per_key(layers, contents.key) if len(contents.upserts) > 1 else layers
+    live = newest.where(~F.col(_REMOVED).eqNullSafe(True))
+    return [part.select(*parts[0].columns) for part in (*map(untouched, parts), live)]
+
+
+def _layers(store: Store, table: str, contents: _Contents, upserts: Sequence[str]) -> DataFrame:
+    marked = StructType.fromJson(contents.schema).add(_LAYER, "integer").add(_REMOVED, "boolean")
+    return _scan(store, table, marked, upserts)
+
+
+def _last_per_key(layers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last layer that has it, including the marks of removal."""
+    is_last = F.col(_LAYER) == F.max(_LAYER).over(Window.partitionBy(*key))
+    return layers.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")

@@ -15,8 +15,8 @@ from pointsmith.functions.timestamps import age_in_days
 from pointsmith.operators.changes import add_to_totals, record_changes, signed_rows
 from pointsmith.operators.joins import having_keys
 from pointsmith.operators.products import join_catalogue
+from pointsmith.operators.ranges import near_keys_of, stored_rows_for
 from pointsmith.operators.ranking import commonest
-from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.plans.profile.facts import ACTIVITY_MEASURES, activity_measures
 from pointsmith.plans.profile.metrics import engagement, summary_metrics
 from pointsmith.sources.schemas import LINES, TRANSACTION_CHANGES, TRANSACTIONS
@@ -29,9 +29,11 @@ SUMMARY = "summary"
 BALANCES = "balances"
 TOP_PRODUCTS = "top_products"
 
+_ORIGINALS = "original_transactions"
 _OWNERS = "transaction_owners"
 _WAITING = "waiting_lines"
 _CUSTOMER = ["customer_id"]
+_TRANSACTION = ["transaction_id"]
 _PRODUCT = ["product_name", "category"]
 
 
@@ -70,7 +72,7 @@ def start_customer_summary(
         arrived = commit.keep(_by_reachable_day(facts, as_of))
         days = arrived
         if store.has(SUMMARY):
-            stored = having_keys(store.read(SUMMARY), arrived, _CUSTOMER, nulls_match=True)
+            stored = stored_rows_for(store, SUMMARY, arrived, _CUSTOMER, nulls_match=True)
             days = _by_reachable_day(_stored_days(stored).unionByName(arrived), as_of)
         commit.upsert(SUMMARY, _summarise(days, as_of), _CUSTOMER)
         commit.notes["as_of"] = as_of.isoformat()
@@ -104,14 +106,23 @@ def stream_balances_from_changes(
 def start_balances_from_changes(
     changes: DataFrame, snapshot: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Start from the ``snapshot``'s totals, and add each change's new row less its old one."""
-    if not store.has(BALANCES):
-        facts = identified(snapshot).select("customer_id", *activity_measures())
+    """Start from the ``snapshot``'s totals, and add each change's new row less its old one.
+
+    The snapshot is read only once. Its owners and points are stored in order of transaction, so
+    that a batch reads just the ranges of ids that it names.
+    """
+    fields = ["customer_id", "points"]
+    if not store.has(_ORIGINALS):
         with store.commit() as commit:
-            commit.replace(BALANCES, facts.groupBy("customer_id").agg(*sums(*ACTIVITY_MEASURES)))
+            originals = snapshot.select("transaction_id", *fields)
+            commit.replace_ordered(_ORIGINALS, originals, "transaction_id")
+            if not store.has(BALANCES):
+                facts = identified(commit.read(_ORIGINALS)).select(*_CUSTOMER, *activity_measures())
+                totals = facts.groupBy("customer_id").agg(*sums(*ACTIVITY_MEASURES))
+                commit.replace_ordered(BALANCES, totals, "customer_id")
 
     def correct_balances(batch: DataFrame, commit: Commit) -> None:
-        entries = record_changes(commit, batch, snapshot, ["customer_id", "points"])
+        entries = record_changes(commit, batch, store.read(_ORIGINALS), fields)
         corrections = identified(signed_rows(entries)).select(
             "customer_id", *activity_measures(F.col("sign"))
         )
@@ -148,7 +159,7 @@ def start_top_product(
 
     A stream-to-stream join without a watermark would hold both logs in executor state for ever.
     Here each transaction's owner is appended to a narrow table, and a line is kept only while it
-    waits for its transaction.
+    waits for its transaction. Of both tables a batch reads and writes only its own ids.
     """
     both = identified(transactions.select("transaction_id", "customer_id")).unionByName(
         lines.select("line_id", "transaction_id", "product_id").dropna(subset="transaction_id"),
@@ -161,19 +172,23 @@ def start_top_product(
             .groupBy("transaction_id", "product_id")
             .agg(F.count("*").alias("uses"))
         )
-        owners = commit.append(_OWNERS, identified(batch).select("transaction_id", "customer_id"))
-        unmatched = arrived
+        owners = identified(batch).select("transaction_id", "customer_id")
+        owners = commit.append(_OWNERS, owners, order_by="transaction_id")
+        unmatched = arrived.withColumn("has_waited", F.lit(False))
         if store.has(_OWNERS):
-            owners = owners.union(_owners_for(batch, store.read(_OWNERS)))
-            unmatched = arrived.union(store.read(_WAITING))
+            nearby = near_keys_of(batch, "transaction_id")
+            owners = owners.union(having_keys(store.read(_OWNERS, nearby), batch, _TRANSACTION))
+            waiting = having_keys(store.read(_WAITING, nearby), batch, _TRANSACTION)
+            unmatched = unmatched.union(waiting.withColumn("has_waited", F.lit(True)))
         is_waiting = F.col("customer_id").isNull()
+        stored_id = F.when(is_waiting | F.col("has_waited"), F.col("transaction_id"))
         outcomes = commit.keep(
             unmatched.join(owners, "transaction_id", "left")
-            .withColumn("transaction_id", F.when(is_waiting, F.col("transaction_id")))
-            .groupBy("customer_id", "transaction_id", "product_id")
+            .groupBy("customer_id", stored_id.alias("transaction_id"), "product_id")
             .agg(*sums("uses"))
         )
-        commit.replace(_WAITING, outcomes.where(is_waiting).select(*arrived.columns))
+        changed = outcomes.dropna(subset="transaction_id").withColumn("is_matched", ~is_waiting)
+        commit.upsert(_WAITING, changed.drop("customer_id"), _TRANSACTION, remove="is_matched")
         matched = outcomes.where(~is_waiting)
         uses = join_catalogue(matched, products, "inner", spread_by="customer_id")
         _upsert_top_products(commit, uses.select("customer_id", *_PRODUCT, "uses"))
@@ -210,17 +225,10 @@ def _require_not_before_stored(store: Store, as_of: datetime) -> None:
         raise ValueError(f"The stored summary has moved on to {store.notes['as_of']}.")
 
 
-def _owners_for(batch: DataFrame, owners: DataFrame) -> DataFrame:
-    """The stored owners that the batch may need. As ids rise with time, old files are skipped."""
-    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    owners = owners.where(F.col("transaction_id").between(lowest, highest))
-    return having_keys(owners, batch, ["transaction_id"]) if will_be_broadcast(batch) else owners
-
-
 def _upsert_top_products(commit: Commit, uses: DataFrame) -> None:
     """Add ``uses`` to the per-product counts that each stored row carries, and pick again."""
     if commit.store.has(TOP_PRODUCTS):
-        stored = having_keys(commit.store.read(TOP_PRODUCTS), uses, _CUSTOMER)
+        stored = stored_rows_for(commit.store, TOP_PRODUCTS, uses, _CUSTOMER)
         uses = uses.unionByName(stored.select("customer_id", F.inline("products")))
     customers = (
         uses.groupBy("customer_id", *_PRODUCT)

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointsmith.functions.measures import credit, debit, sums
 from pointsmith.functions.timestamps import epoch_seconds, from_epoch_seconds
-from pointsmith.operators.calendars import near_days_of
 from pointsmith.operators.changes import add_to_totals
 from pointsmith.operators.joins import having_keys
 from pointsmith.operators.products import join_catalogue
+from pointsmith.operators.ranges import near_days_of, stored_rows_for
 from pointsmith.plans.reports.daily import daily_counts, with_running_total
 from pointsmith.sources.schemas import INSERT, TRANSACTION_CHANGES, TRANSACTIONS
 from pointsmith.sources.store import Commit, Store, open_store
@@ -93,10 +93,9 @@ def start_category_activity(
     def add_uses(batch: DataFrame, commit: Commit) -> None:
         new = batch.distinct()
         if store.has(_COUNTED):
-            day = F.col("hour_start").cast("date")
-            counted = near_days_of(store.read(_COUNTED), "hour_start", "hour_start", batch, day)
-            new = new.exceptAll(having_keys(counted, batch, ["change_id"]))
-        uses = commit.append(_COUNTED, new).withColumn("product_id", F.explode_outer("product_ids"))
+            new = new.exceptAll(stored_rows_for(store, _COUNTED, batch, ["change_id"]))
+        counted = commit.append(_COUNTED, new, order_by="change_id")
+        uses = counted.withColumn("product_id", F.explode_outer("product_ids"))
         increments = (
             join_catalogue(uses, products, "left", spread_by="change_id")
             .groupBy(*key)
@@ -141,8 +140,8 @@ def start_sliding_activity(
             )
         )
         earlier = store.read_or_empty(_DAILY_VISITS, visits)
-        arrived = commit.append(_DAILY_VISITS, visits)
-        nearby = near_days_of(earlier, "day", "day", arrived, F.col("day"), _WINDOW_DAYS - 1)
+        arrived = commit.append(_DAILY_VISITS, visits, order_by="day")
+        nearby = earlier.where(near_days_of(arrived, F.col("day"), "day", "day", _WINDOW_DAYS - 1))
         increments = _window_increments(arrived, nearby)
         add_to_totals(commit, WINDOWS, increments, ["window_end", "source_system"], "transactions")
 

@@ -9,13 +9,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pointsmith.sources.folder import Folder
 from pointsmith.sources.schemas import Table
 from pointsmith.sources.store import Commit, Store
 from pointsmith.sources.tables import Source
 
-# The number of batches in which a job works off the rows that it finds waiting.
+# The number of batches in which a job works off a small table.
 BACKLOG_BATCHES = 3
 
+# However long the history or the backlog, a batch takes no more than this, or else a single file.
+MAX_BATCH_BYTES_SETTING = "spark.pointsmith.maxBatchBytes"
+_DEFAULT_MAX_BATCH_BYTES = 16 << 30
+
 
 def read_as_stream(tables: Source, table: Table, store: Store, batches: int) -> DataFrame:
     """Stream a table with its declared schema, under the column names that jobs use.
@@ -24,10 +29,10 @@ def read_as_stream(tables: Source, table: Table, store: Store, batches: int) ->
     Any other table is first laid out as such a folder, once, beside the store.
     """
     folder = tables.landing_folder(table) or _lay_out(tables, table, store, batches)
-    waiting = len(tables.spark.read.schema(table.schema).parquet(folder).inputFiles())
-    reader = tables.spark.readStream.schema(table.schema)
-    if waiting:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(waiting / batches))
+    spark = tables.spark
+    most = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(_DEFAULT_MAX_BATCH_BYTES)))
+    limit = min(Folder(spark, folder).size() // batches + 1, most)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit)
     return table.to_job_names(reader.parquet(folder))
 
 

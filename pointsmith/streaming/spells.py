@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pointsmith.clock import PERIOD_CLOSE, RECENT_DAYS, utc_now
 from pointsmith.functions.measures import sums
 from pointsmith.functions.timestamps import epoch_seconds, from_epoch_seconds
-from pointsmith.operators.calendars import near_days_of
 from pointsmith.operators.joins import having_keys
+from pointsmith.operators.ranges import near_days_of, stored_rows_for
 from pointsmith.operators.spans import fragments, number_runs
 from pointsmith.plans.engagement.habits import SESSION_GAP_SECONDS
 from pointsmith.sources.schemas import TRANSACTIONS
@@ -44,7 +44,7 @@ def stream_sessions(
     store = open_store(spark, output_dir, "live_sessions")
     transactions = read_as_stream(open_source(spark, source), TRANSACTIONS, store, batches)
     start_sessions(transactions, store).awaitTermination()
-    return store.read(SESSIONS)
+    return store.read(SESSIONS).drop("first_day", "last_day")
 
 
 def start_sessions(
@@ -64,10 +64,9 @@ def start_sessions(
         spans = arrived.withColumn("is_new", F.lit(True))
         if store.has(SESSIONS):
             spans = commit.keep(spans)
-            spans = spans.unionByName(_stored_sessions_near(spans, store.read(SESSIONS)))
-        commit.upsert(
-            SESSIONS, _changed_sessions(spans), ["customer_id", "session_start"], remove="absorbed"
-        )
+            spans = spans.unionByName(_stored_sessions_near(spans, store))
+        key = ["first_day", "customer_id", "session_start"]
+        commit.upsert(SESSIONS, _changed_sessions(spans), key, remove="absorbed")
 
     return start_into_store(transactions, store, merge_sessions, interval)
 
@@ -115,10 +114,13 @@ def due_alerts(store: Store, today: date) -> DataFrame:
     return store.read(ALERTS).where(F.col("alert_date") <= today).drop("first_active")
 
 
-def _stored_sessions_near(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
-    """As spans, the stored sessions of the batch's customers within a day of the batch's days."""
+def _stored_sessions_near(arrived: DataFrame, store: Store) -> DataFrame:
+    """As spans, the stored sessions of the batch's customers within a day of the batch's days.
+
+    Sessions only grow, so whatever replaced a session near those days is near them too.
+    """
     day = from_epoch_seconds(F.col("first")).cast("date")
-    nearby = near_days_of(sessions, "session_start", "session_end", arrived, day, margin=1)
+    nearby = store.read(SESSIONS, near_days_of(arrived, day, "first_day", "last_day", margin=1))
     spans = having_keys(nearby, arrived, ["customer_id"]).withColumns(
         {
             "first": epoch_seconds(F.col("session_start")),
@@ -151,6 +153,8 @@ def _changed_sessions(spans: DataFrame) -> DataFrame:
             "points",
             (F.col("index") > 0).alias("absorbed"),
         )
+        .withColumn("first_day", F.col("session_start").cast("date"))
+        .withColumn("last_day", F.col("session_end").cast("date"))
     )
 
 
@@ -166,8 +170,10 @@ def _merge_spells(active_days: DataFrame, today: date, commit: Commit) -> None:
     spells = active_days.where(day <= today).select(
         "customer_id", day.alias("first_active"), day.alias("last_active")
     )
-    stored = having_keys(store.read_or_empty(ALERTS, spells), spells, ["customer_id"])
-    spans = spells.union(stored.select(*spells.columns)).withColumns(
+    if store.has(ALERTS):
+        stored = stored_rows_for(store, ALERTS, spells, ["customer_id"])
+        spells = spells.union(stored.select(*spells.columns))
+    spans = spells.withColumns(
         {"first": F.unix_date("first_active"), "last": F.unix_date("last_active")}
     )
     next_spell = F.lead("first_active").over(Window.partitionBy("customer_id").orderBy("run"))

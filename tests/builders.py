@@ -11,7 +11,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pointsmith.sources import schemas
 from pointsmith.sources.folder import Folder
@@ -95,3 +95,14 @@ def stopped_at_commit(number: int) -> Iterator[None]:
     with patch.object(Folder, "create", failing):
         with pytest.raises(Exception, match="simulated stop"):
             yield
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Give a list that, after the block, holds the rows which each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    counts += (context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

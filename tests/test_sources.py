@@ -73,6 +73,26 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, pairs, monkeypat
     assert rows_of(store.read("t")) == [(None, "g"), (1, "j"), (2, "h"), (2, "i"), (4, None)]
 
 
+@pytest.mark.parametrize("upserting", [False, True], ids=["appends", "upserts"])
+def test_forty_small_writes_never_rewrite_the_base(spark, tmp_path, upserting):
+    store = Store(spark, tmp_path)
+    with store.commit() as commit:
+        commit.replace("t", spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    base = set(store.read("t").inputFiles())
+    for number in range(40):
+        row = spark.sql(f"SELECT {number % 20}L AS id, {number}L AS value")
+        with store.commit() as commit:
+            if upserting:
+                commit.upsert("t", row.selectExpr("*", "value = 25 AS gone"), ["id"], remove="gone")
+            else:
+                commit.append("t", row)
+    files = set(store.read("t").inputFiles())
+    assert base < files and len(files - base) < 10
+    written = [value for (value,) in rows_of(store.read("t").where("value BETWEEN 0 AND 99"), "value")]
+    assert written == ([n for n in range(20, 40) if n != 25] if upserting else list(range(40)))
+    assert store.read("t").count() == (49_999 if upserting else 50_040)
+
+
 def test_only_the_named_partitions_are_replaced(spark, tmp_path, pairs):
     store = Store(spark, tmp_path)
     with store.commit() as commit:

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+
 from pointsmith.jobs import SUBJECTS
 from pointsmith.plans.profile.details import customer_summary
 from pointsmith.sources.folder import Folder
@@ -16,7 +17,7 @@ from pointsmith.sources.store import Store
 from pointsmith.sources.tables import open_source
 from pointsmith.statements import statement_for
 from pointsmith.streaming import accounts, reports, spells
-from pointsmith.streaming.runner import read_as_stream
+from pointsmith.streaming.runner import MAX_BATCH_BYTES_SETTING, read_as_stream
 from tests.awkward import awkward_rows
 from tests.builders import (
     add_rows,
@@ -80,6 +81,17 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     assert_matches_sql(report, small, statement_for(reports.stream_daily_report))
 
 
+def test_a_batch_is_bounded_in_bytes_however_much_is_waiting(spark, tmp_path):
+    for number in range(4):
+        add_rows(tmp_path, transactions=[transaction(number)])
+    spark.conf.set(MAX_BATCH_BYTES_SETTING, 100)
+    try:
+        reports.stream_daily_report(spark, tmp_path, output_dir=str(tmp_path), batches=1)
+    finally:
+        spark.conf.unset(MAX_BATCH_BYTES_SETTING)
+    assert Store(spark, tmp_path / "live_daily_report").notes["batch_id"] == 3
+
+
 def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, awkward, tmp_path):
     with Store(spark, tmp_path / "live_daily_report").commit(batch_id=5):
         pass
