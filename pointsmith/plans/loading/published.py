@@ -38,7 +38,9 @@ def clean_transactions(
         day_period("created_at").alias("day_period"),
         month_start("created_day").alias("created_month"),
     )
-    return publish(cleaned, output_dir, "clean_transactions", "created_month").drop("created_month")
+    # Without this, every task of an unordered log would write a file for every month.
+    by_month = cleaned.hint("rebalance", "created_month")
+    return publish(by_month, output_dir, "clean_transactions", "created_month").drop("created_month")
 
 
 def enriched_transactions(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsmith.operators.changes import newest_per_key
@@ -21,6 +21,7 @@ INGEST_REPORT = "ingest_report"
 
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _REJECTED = ("bad_shape", "bad_number")
+_CHANGE_BITS, _PLACE_BITS = 46, 16
 
 
 def ingest_transaction_files(
@@ -29,12 +30,13 @@ def ingest_transaction_files(
     """Validate raw file lines, append the new transactions and report each line's status.
 
     Malformed lines go to a quarantine table with their reason. A well-formed line is ``known`` if
-    its id is stored already, a ``repeat`` if an earlier line has its id, and else ``accepted``.
-    A rerun therefore finds all lines known and appends nothing.
+    its id is stored already or was cancelled by a merged change, a ``repeat`` if an earlier line
+    has its id, and else ``accepted``. A rerun therefore finds all lines known and appends nothing.
     """
     tables = open_source(spark, source)
     store = _store_with(tables, output_dir, TRANSACTIONS)
     stored_ids = TRANSACTIONS.to_job_names(store.read(TRANSACTIONS.name)).select("transaction_id")
+    stored_ids = stored_ids.union(store.read_or_empty(DECIDED, stored_ids).select("transaction_id"))
     parsed = materialize(parse_file_lines(tables.read(TRANSACTION_FILES)), "parsed-lines")
 
     rejected = parsed.where(F.col("fault").isin(*_REJECTED)).select(
@@ -94,8 +96,8 @@ def merge_transaction_changes(
     """Merge the change log into the stored transactions and lines, and list the result.
 
     For each transaction the change with the greatest number decides, whichever run brings it.
-    Only changed rows are written, and both tables move in one commit. Lines that come from the log
-    have no line id, as the source has not given them one.
+    Only changed rows are written, and both tables move in one commit. The log gives its lines no
+    id, so they get a negative one that follows from the change's number and their place in it.
     """
     tables = open_source(spark, source)
     store = _store_with(tables, output_dir, TRANSACTIONS, LINES)
@@ -153,8 +155,8 @@ def _apply_changes(commit: Commit, changes: DataFrame) -> None:
     deleted = F.col("operation") == DELETE
     transactions = TRANSACTIONS.to_source_names(newer.withColumn("gone", deleted), "gone")
     each_line = F.posexplode_outer(F.when(~deleted, F.col("lines"))).alias("place", "line")
-    lines = newer.select("transaction_id", each_line).select(
-        F.lit(None).cast("bigint").alias(LINES.key),
+    lines = newer.select("transaction_id", "change_id", each_line).select(
+        _logged_line_id(F.col("change_id"), F.col("place")).alias(LINES.key),
         F.col("transaction_id").alias(TRANSACTIONS.key),
         "line.*",
         F.col("place").isNull().alias("gone"),
@@ -162,3 +164,10 @@ def _apply_changes(commit: Commit, changes: DataFrame) -> None:
     commit.upsert(TRANSACTIONS.name, transactions, [TRANSACTIONS.key], remove="gone")
     commit.upsert(LINES.name, lines, [TRANSACTIONS.key], remove="gone", spread_by=LINES.key)
     commit.upsert(DECIDED, newer.select("transaction_id", "change_id"), ["transaction_id"])
+
+
+def _logged_line_id(change_id: Column, place: Column) -> Column:
+    """Both numbers packed into one below zero. The few too large for that are hashed, below all."""
+    fits = change_id.between(0, 2**_CHANGE_BITS - 1) & (place < 2**_PLACE_BITS)
+    hashed = F.shiftrightunsigned(F.xxhash64(change_id, place), 2) + 2**62
+    return -1 - F.when(fits, F.shiftleft(change_id, _PLACE_BITS) + place).otherwise(hashed)

@@ -44,7 +44,7 @@ def daily_report_restatement(
     """Correct the stored daily report from the change log, and list the days that moved.
 
     Only the changed transactions are counted again. Days left empty are removed from the report.
-    The changes applied are kept with it, so a rerun moves no day.
+    The changes applied are kept with it, so a rerun moves no day and gives the same list again.
     """
     tables = open_source(spark, source)
     store = open_store(spark, output_dir, REPORT)
@@ -52,6 +52,8 @@ def daily_report_restatement(
         if not store.has(REPORT):
             commit.replace(REPORT, with_running_total(daily_counts(tables.transactions)))
         entries = record_changes(commit, tables.changes, tables.transactions, ["created_text"])
+        if store.has(RESTATED_DAYS) and entries.isEmpty():
+            return store.read(RESTATED_DAYS)
         corrections = (
             dated(signed_rows(entries))
             .groupBy(F.col("created_day").alias("report_date"))

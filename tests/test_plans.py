@@ -5,14 +5,19 @@ from __future__ import annotations
 import re
 from contextlib import redirect_stdout
 from datetime import date
+from functools import partial
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointsmith.clock import FEEDS_CLOSE, PERIOD_CLOSE
-from pointsmith.operators.calendars import each_day, near_days_of
+from pointsmith.operators.calendars import each_day
+from pointsmith.operators.products import with_lines
+from pointsmith.operators.ranges import near_days_of, near_keys_of, stored_rows_for
 from pointsmith.operators.sizing import estimated_bytes
 from pointsmith.plans.ledger.statements import running_balance_statement
+from pointsmith.plans.loading.published import clean_transactions
 from pointsmith.plans.loading.snapshot import load_snapshot
 from pointsmith.plans.loading.transactions import (
     ingest_transaction_files,
@@ -24,7 +29,8 @@ from pointsmith.plans.quality.integrity import redeem_rule_violations
 from pointsmith.sources import store
 from pointsmith.sources.scratch import materialize
 from pointsmith.sources.tables import open_source
-from tests.builders import rows_of
+from pointsmith.streaming.accounts import stream_balances_from_changes
+from tests.builders import add_rows, change, rows_of, rows_read, transaction, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,12 +76,59 @@ def test_a_batch_reads_only_the_stored_days_near_its_own(spark):
     stored = materialize(each_day(spark, date(1970, 1, 1), date(2025, 12, 31), "day"), "days")
     arrived = [date(1970, 1, 1), *(date(2025, 6, number) for number in range(2, 30, 3))]
     batch = spark.createDataFrame([(day,) for day in arrived], "day date")
-    nearby = near_days_of(stored, "day", "day", batch, batch.day, margin=1)
+    nearby = stored.where(near_days_of(batch, batch.day, "day", "day", margin=1))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(day", plan_of(nearby))
     june = [date(2025, 6, number) for number in range(1, 31)]
     assert [day for (day,) in rows_of(nearby)] == [date(1970, 1, 1), date(1970, 1, 2), *june]
 
 
+def test_a_key_range_reaches_the_base_and_the_layers_of_a_stored_table(spark, tmp_path):
+    tables = store.Store(spark, tmp_path)
+    for step in (1, 2, 3):
+        with tables.commit() as commit:
+            rows = spark.range(0, 90_000, step, 1).withColumn("step", F.lit(step))
+            commit.upsert("t", rows, ["id"])
+    found = stored_rows_for(tables, "t", spark.range(50_001, 50_004), ["id"])
+    scans = re.findall(r"PushedFilters: (.*)", plan_of(found))
+    assert len(scans) == 3 and all("GreaterThanOrEqual(id,50001)" in scan for scan in scans)
+    assert rows_of(found) == [(50_001, 3), (50_002, 2), (50_003, 1)]
+
+
+def test_key_ranges_cover_scattered_extreme_and_null_keys(spark):
+    keys = [None, -(2**63), 2**63 - 1, *(number**3 for number in range(-40, 40))]
+    batch = spark.createDataFrame([(key,) for key in keys], "id long")
+    assert batch.where(near_keys_of(batch, "id")).count() == len(keys)
+    assert near_keys_of(batch.limit(0), "id") == "false"
+
+
+def test_a_batch_of_changes_reads_no_more_when_the_snapshot_grows_tenfold(spark, tmp_path):
+    def rows_read_by_one_batch(size):
+        snapshot = [transaction(number, number // 10) for number in range(size)]
+        source = write_tables(tmp_path / f"source-{size}", transactions=snapshot)
+        run = partial(stream_balances_from_changes, spark, source, output_dir=f"{source}/out")
+        run()
+        add_rows(source, changes=[change(n, "D", transaction(n)) for n in (5, 6, 29_000)])
+        with rows_read(spark) as read:
+            run()
+        return sum(read)
+
+    assert 0 < rows_read_by_one_batch(300_000) < 1.2 * rows_read_by_one_batch(30_000) < 20_000
+
+
+def test_heavy_keys_cost_a_join_one_more_pass_over_its_key_column(spark, small):
+    tables = open_source(spark, small)
+    with rows_read(spark) as read:
+        with_lines(tables.transactions, tables.lines)
+    assert sum(read) == tables.lines.count()
+
+
+def test_an_unordered_log_is_written_as_one_file_per_month(spark, tmp_path):
+    for part in range(4):
+        months = [transaction(10 * part + n, created=f"2025-0{n}-01") for n in (1, 2, 3)]
+        add_rows(tmp_path, transactions=months)
+    assert len(clean_transactions(spark, tmp_path).inputFiles()) == 3
+
+
 def test_statement_shuffles_its_rows_once_and_rescans_only_heavy_customers(spark, small):
     plan = plan_of(running_balance_statement(spark, small))
     of_rows = r"Exchange\nInput .*transaction_id.*\nArguments: hashpartitioning\((.*), \d+\)"
