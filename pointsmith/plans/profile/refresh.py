@@ -1,12 +1,15 @@
-"""Keeping a stored profile current from the feeds, without joining the whole log again.
+"""Keeping a stored profile current from the feeds, without reading the log again.
 
 The store holds, beside the profile:
 
-* ``activity`` and ``usage``, daily rollups from which the profile can be aged to any later time;
+* ``activity`` and ``usage``, from which the profile can be aged to any later time. They keep apart
+  only the days that a window can still reach, so a customer has few rows however long they stay;
+* ``active_days``, which tells a customer's recency when their last transaction is taken back;
+* ``originals``, the snapshot's transactions with their products, in order of id;
 * ``journal``, the net effect of every batch of changes applied so far;
 * the customers, each in their newest version.
 
-A batch only extends the journal, at a cost that follows its own size. Publishing folds the new
+A batch only extends the journal, and reads the originals near its own ids. Publishing folds the new
 journal entries into the rollups and recomputes the profile from those, since the windows move for
 every customer, changed or not.
 """
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 from pointsmith.clock import FEEDS_CLOSE, LONGEST_WINDOW, PERIOD_CLOSE, RECENT_DAYS, window_start
 from pointsmith.functions.measures import sums
 from pointsmith.functions.timestamps import day_of, wall_clock
-from pointsmith.operators.changes import JOURNAL, add_to_totals, record_changes, signed_rows
-from pointsmith.operators.joins import look_up
-from pointsmith.operators.products import join_catalogue, with_lines
+from pointsmith.operators.changes import JOURNAL, record_changes, signed_rows
+from pointsmith.operators.products import join_catalogue
+from pointsmith.operators.ranges import near_keys_of, stored_rows_for
 from pointsmith.plans.loading.customers import apply_deliveries
-from pointsmith.plans.profile.facts import ACTIVITY_KEY, activity_facts, daily_activity
+from pointsmith.plans.profile.facts import ACTIVITY_MEASURES, activity_facts
 from pointsmith.plans.profile.metrics import profile_from_facts
 from pointsmith.sources.scratch import materialize
 from pointsmith.sources.store import Commit, Store, open_store
@@ -35,8 +38,11 @@ from pointsmith.sources.transactions import identified, with_parsed_times
 PROFILE = "profile"
 ACTIVITY = "activity"
 USAGE = "usage"
+ACTIVE_DAYS = "active_days"
+ORIGINALS = "originals"
 
 _JOURNAL_FIELDS = ("customer_id", "points", "created_text", "products")
+_CUSTOMER = ["customer_id"]
 
 
 def profile_incremental_refresh(
@@ -50,21 +56,19 @@ def profile_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored profile up to date from the change log and the customer deliveries.
 
-    The first run starts from the snapshot's profile. Every run then applies the days of the log
-    that are new, one commit per day, and publishes a profile equal to a full rebuild. A run that
-    catches up on several days publishes once, or after each day with ``publish_daily``.
-
-    The source's transactions and lines must stay the snapshot that the first run saw, because a
-    change takes back the row that it finds there.
+    The first run starts from the snapshot's profile, and is the only one to read the transactions
+    and their lines. Every run applies the days of the log that are new, one commit per day, and
+    publishes a profile equal to a full rebuild. A run that catches up on several days publishes
+    once, or after each day with ``publish_daily``. The as-of time can only move forwards.
     """
     state = ProfileState(open_source(spark, source), open_store(spark, output_dir, "live_profile"))
-    if not state.store.has(PROFILE):
+    if not state.store.has(ORIGINALS):
         state.start(min(snapshot_as_of, as_of))
     if pending := state.pending_days():
         originals = state.originals(changed_since=min(pending))
         for day, row_count in sorted(pending.items()):
             state.apply_day(day, row_count, originals)
-            if publish_daily and state.started_at.date() < day < as_of.date():
+            if publish_daily and state.as_of.date() < day < as_of.date():
                 state.publish(datetime.combine(day, as_of.time()))
     return state.publish(as_of)
 
@@ -77,47 +81,60 @@ class ProfileState:
         self.store = store
 
     @property
-    def started_at(self) -> datetime:
-        """The earliest time that the rollups have enough detail for."""
-        return datetime.fromisoformat(self.store.notes["started_at"])
+    def as_of(self) -> datetime:
+        """The time of the stored profile, and the earliest that the rollups have detail for."""
+        return datetime.fromisoformat(self.store.notes["as_of"])
 
     def start(self, as_of: datetime) -> None:
-        """Roll up the snapshot and publish its profile."""
-        transactions = self.tables.transactions
-        activity = activity_facts(transactions, window_start(as_of, RECENT_DAYS))
-        uses = with_lines(identified(transactions), self.tables.lines).withColumn("uses", F.lit(1))
-        with self.store.commit(started_at=as_of.isoformat(), applied_rows={}) as commit:
-            commit.replace(ACTIVITY, _by_customer(daily_activity(activity)))
-            commit.replace(USAGE, _by_customer(_daily_usage(uses, as_of)))
+        """Store and roll up the snapshot, and publish its profile."""
+        products = (
+            self.tables.lines.groupBy("transaction_id", "product_id")
+            .agg(F.count("*").alias("uses"))
+            .groupBy("transaction_id")
+            .agg(F.collect_list(F.struct("product_id", "uses")).alias("products"))
+        )
+        joined = self.tables.transactions.join(products, "transaction_id", "left")
+        with self.store.commit(applied_rows={}) as commit:
+            commit.forget(JOURNAL)
+            originals = joined.select("transaction_id", *_JOURNAL_FIELDS)
+            commit.replace_ordered(ORIGINALS, originals, "transaction_id")
+            rows = with_parsed_times(commit.read(ORIGINALS)).withColumn("sign", F.lit(1))
+            commit.replace_ordered(ACTIVE_DAYS, _active_days(rows), "customer_id")
+            activity = _reachable_activity(_activity_of(rows, as_of), as_of)
+            commit.replace_ordered(ACTIVITY, activity, "customer_id")
+            commit.replace_ordered(USAGE, _reachable_usage(_uses_of(rows), as_of), "customer_id")
             self._write_profile(commit, self.tables.customers, as_of)
 
     def pending_days(self) -> dict[date, int]:
-        """The days of the log, with their row counts, that are new or have grown since applied."""
-        applied = self.store.notes["applied_rows"]
-        logged = self.tables.changes.groupBy(F.col("logged_at").cast("date")).count().collect()
-        return {day: rows for day, rows in logged if applied.get(day.isoformat()) != rows}
+        """The days of the log, with their row counts, that are new or have grown since applied.
+
+        The days before the last applied one are read only if the log's row count, which Parquet
+        knows without reading a row, shows that something was added to them.
+        """
+        applied, changes = self.store.notes["applied_rows"], self.tables.changes
+
+        def grown_days(rows: DataFrame) -> dict[date, int]:
+            logged = rows.groupBy(F.col("logged_at").cast("date")).count().collect()
+            return {day: count for day, count in logged if applied.get(str(day)) != count}
+
+        if applied:
+            since = _midnight(date.fromisoformat(max(applied)))
+            recent = grown_days(changes.where(F.col("logged_at") >= since))
+            known = applied | {str(day): count for day, count in recent.items()}
+            if sum(known.values()) == changes.count():
+                return recent
+        return grown_days(changes)
 
     def originals(self, changed_since: date) -> DataFrame:
-        """The snapshot's version of the transactions changed from that day on, in one scan.
+        """The snapshot's version of the transactions changed from that day on.
 
         Each is needed only on its ``first_changed`` day; after that the journal knows it.
         """
         changes = self.tables.changes.where(F.col("logged_at") >= _midnight(changed_since))
         first_changed = F.min("logged_at").cast("date").alias("first_changed")
         changed = materialize(changes.groupBy("transaction_id").agg(first_changed), "changed")
-        products = (
-            look_up(self.tables.lines, changed, "transaction_id", "left_semi", spread_by="line_id")
-            .groupBy("transaction_id", "product_id")
-            .agg(F.count("*").alias("uses"))
-            .groupBy("transaction_id")
-            .agg(F.collect_list(F.struct("product_id", "uses")).alias("products"))
-        )
-        originals = (
-            self.tables.transactions.join(changed, "transaction_id")
-            .join(products, "transaction_id", "left")
-            .select("transaction_id", "first_changed", *_JOURNAL_FIELDS)
-        )
-        return materialize(originals, "originals")
+        nearby = self.store.read(ORIGINALS, near_keys_of(changed, "transaction_id"))
+        return materialize(nearby.join(changed, "transaction_id"), "originals")
 
     def apply_day(self, day: date, row_count: int, originals: DataFrame) -> None:
         """Record one day of the change log. Applying a day again changes nothing."""
@@ -138,28 +155,34 @@ class ProfileState:
 
     def publish(self, as_of: datetime) -> DataFrame:
         """Fold what is new into the rollups and the customers, and replace the stored profile."""
-        if as_of < self.started_at:
-            raise ValueError(f"The stored rollups cannot be aged to before {self.started_at}.")
+        if as_of < self.as_of:
+            raise ValueError(f"The stored profile has moved on to {self.as_of}.")
         with self.store.commit() as commit:
             if self.store.version > self.store.notes["published_version"]:
-                self._fold_journal(commit)
+                self._fold_journal(commit, as_of)
             customers = apply_deliveries(commit, self.tables)
             self._write_profile(
                 commit, customers.withColumn("registered_day", day_of("created_text")), as_of
             )
         return self.store.read(PROFILE)
 
-    def _fold_journal(self, commit: Commit) -> None:
+    def _fold_journal(self, commit: Commit, as_of: datetime) -> None:
+        """Rewrite the rollups of the customers with new journal entries, and of no others."""
         is_new = F.col("version") > self.store.notes["published_version"]
-        rows = with_parsed_times(signed_rows(self.store.read(JOURNAL).where(is_new)))
-        activity = activity_facts(rows, window_start(self.started_at, RECENT_DAYS), F.col("sign"))
-        add_to_totals(commit, ACTIVITY, activity, ACTIVITY_KEY, count="transactions")
-        uses = (
-            identified(rows)
-            .select("customer_id", "created_day", "sign", F.inline_outer("products"))
-            .withColumn("uses", F.coalesce("uses", F.lit(1)) * F.col("sign"))
-        )
-        commit.append(USAGE, _daily_usage(uses, self.started_at))
+        rows = commit.keep(with_parsed_times(signed_rows(self.store.read(JOURNAL).where(is_new))))
+        commit.append(ACTIVE_DAYS, _active_days(rows))
+
+        def stored_and(facts: DataFrame, table: str) -> DataFrame:
+            stored = stored_rows_for(commit, table, rows, _CUSTOMER, nulls_match=True)
+            return stored.unionByName(facts)
+
+        activity = _reachable_activity(stored_and(_activity_of(rows, as_of), ACTIVITY), as_of)
+        taken_back = rows.where((F.col("sign") < 0) & ~_is_reachable(as_of))
+        activity = _with_true_recency(activity, taken_back, commit, as_of)
+        usage = _reachable_usage(stored_and(_uses_of(rows), USAGE), as_of)
+        for table, rollup, count in ((ACTIVITY, activity, "transactions"), (USAGE, usage, "uses")):
+            marked = rollup.withColumn("is_empty", F.col(count) == 0)
+            commit.upsert(table, marked, _CUSTOMER, remove="is_empty")
 
     def _write_profile(self, commit: Commit, customers: DataFrame, as_of: datetime) -> None:
         products = self.tables.products
@@ -168,16 +191,60 @@ class ProfileState:
         commit.notes.update(as_of=as_of.isoformat(), published_version=self.store.version + 1)
 
 
-def _daily_usage(uses: DataFrame, started_at: datetime) -> DataFrame:
-    """Uses by customer, product and day, without the days that no window can reach any more."""
+def _activity_of(rows: DataFrame, as_of: datetime) -> DataFrame:
+    return activity_facts(rows, window_start(as_of, RECENT_DAYS), F.col("sign"))
+
+
+def _uses_of(rows: DataFrame) -> DataFrame:
+    uses = (F.coalesce("uses", F.lit(1)) * F.col("sign")).alias("uses")
+    lines = identified(rows).select("*", F.inline_outer("products"))
+    return lines.select("customer_id", "product_id", "created_day", uses)
+
+
+def _active_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id", "created_day").agg(F.sum("sign").alias("transactions"))
+
+
+def _is_reachable(as_of: datetime) -> Column:
+    return (F.col("created_day") >= window_start(as_of, LONGEST_WINDOW)).eqNullSafe(True)
+
+
+def _reachable_activity(facts: DataFrame, as_of: datetime) -> DataFrame:
+    """Sum the facts. Those that no window can reach become one row, dated by the latest of them."""
     day = F.col("created_day")
-    reachable = F.when(day >= window_start(started_at, LONGEST_WINDOW), day).alias("created_day")
-    return uses.groupBy("customer_id", "product_id", reachable).agg(*sums("uses"))
+    habits = F.when(day >= window_start(as_of, RECENT_DAYS), F.struct("weekday_code", "day_period"))
+    return (
+        facts.groupBy("customer_id", F.when(_is_reachable(as_of), day), habits.alias("habits"))
+        .agg(F.max(day).alias("created_day"), *sums(*ACTIVITY_MEASURES))
+        .select("customer_id", "created_day", "habits.*", *ACTIVITY_MEASURES)
+    )
 
 
-def _by_customer(rollup: DataFrame) -> DataFrame:
-    """Put each customer's few rows together, so that every refresh sums them before it shuffles."""
-    return rollup.repartition("customer_id").sortWithinPartitions("customer_id")
+def _with_true_recency(
+    activity: DataFrame, taken_back: DataFrame, commit: Commit, as_of: datetime
+) -> DataFrame:
+    """Date the summed row anew for the customers who lost an old transaction, maybe their last."""
+    is_old = ~_is_reachable(as_of)
+    latest = (
+        stored_rows_for(commit, ACTIVE_DAYS, taken_back, _CUSTOMER, nulls_match=True)
+        .where(is_old)
+        .groupBy("customer_id", "created_day")
+        .agg(*sums("transactions"))
+        .groupBy(F.col("customer_id").alias("owner"))
+        .agg(F.expr("struct(max(if(transactions > 0, created_day, NULL)) AS day) AS latest"))
+    )
+    day = F.when(is_old & F.col("latest").isNotNull(), F.col("latest.day"))
+    return (
+        activity.join(latest, F.expr("customer_id <=> owner"), "left")
+        .withColumn("created_day", day.otherwise(F.col("created_day")))
+        .select(*activity.columns)
+    )
+
+
+def _reachable_usage(uses: DataFrame, as_of: datetime) -> DataFrame:
+    """Uses by customer, product and day, without the days that no window can reach any more."""
+    day = F.when(_is_reachable(as_of), F.col("created_day")).alias("created_day")
+    return uses.groupBy("customer_id", "product_id", day).agg(*sums("uses"))
 
 
 def _midnight(day: date) -> Column:
