@@ -30,13 +30,17 @@ def publish_profile(
     as_of: datetime | None = None,
     options: ProfileOptions = PLAIN,
     table: str = "customer_profile",
+    source_names: bool = False,
 ) -> DataFrame:
     """Write the snapshot for the date of ``as_of`` (by default now, in UTC) and return it.
 
-    A rerun replaces that snapshot and leaves those of other dates alone.
+    A rerun replaces that snapshot and leaves those of other dates alone. With ``source_names`` the
+    columns have their Portuguese names.
     """
     as_of = as_of or utc_now()
     profile = build_profile(open_source(spark, source), as_of, options)
+    if source_names:
+        profile = with_source_names(profile)
     store = open_store(spark, output_dir, table)
     with store.commit() as commit:
         snapshot = profile.withColumn(AS_OF_DATE, F.lit(as_of.date()))
@@ -107,9 +111,11 @@ def customer_profile_source_names(
     spark: SparkSession,
     source: Location,
     *,
+    output_dir: str | None = None,
     as_of: datetime = PERIOD_CLOSE,
     categories: bool = False,
 ) -> DataFrame:
-    """Give the profile, plain or with ``categories``, under its Portuguese column names."""
+    """Build the profile, plain or with ``categories``, under its Portuguese column names."""
     options = WITH_CATEGORIES if categories else PLAIN
-    return with_source_names(build_profile(open_source(spark, source), as_of, options))
+    table = "customer_profile_source_names" + "_with_categories" * categories
+    return publish_profile(spark, source, output_dir, as_of, options, table, source_names=True)

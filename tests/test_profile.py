@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import pairwise
+from math import ceil, log
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +17,15 @@ from pointsmith.plans.loading.customers import upsert_customers
 from pointsmith.plans.loading.snapshot import load_snapshot
 from pointsmith.plans.loading.transactions import merge_transaction_changes
 from pointsmith.plans.profile import history, snapshots
+from pointsmith.plans.profile.drift import profile_drift_report, stability_indices
 from pointsmith.plans.profile.names import CATEGORY_NAMES, PLAIN_NAMES
-from pointsmith.plans.profile.refresh import PROFILE, ProfileState, profile_incremental_refresh
+from pointsmith.plans.profile.refresh import (
+    ACTIVITY,
+    PROFILE,
+    ProfileState,
+    profile_incremental_refresh,
+)
+from pointsmith.sources.schemas import FEEDS, PRODUCTS
 from pointsmith.sources.store import Store
 from pointsmith.sources.tables import open_source
 from pointsmith.statements import statement_for
@@ -29,7 +40,7 @@ from tests.builders import (
     transaction,
     write_tables,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 EDGE, FUTURE, UNDATED, NO_CLOCK, TIED, NAMELESS, SPLIT, IDLE, STRANGER, SILENT = range(1, 11)
 
@@ -237,6 +248,69 @@ def test_refresh_follows_moves_deletes_and_stale_changes_across_runs(spark, tmp_
     assert refreshed(3) == [(1, 5, 489.0, "B"), (3, 7, 3.0, "B")]
 
 
+def test_refresh_keeps_few_rows_per_customer_and_never_reads_the_log_again(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(300)]
+    source = write_tables(
+        tmp_path / "source", transactions=[transaction(n, 1, 1, str(d)) for n, d in enumerate(days)]
+    )
+    profile_incremental_refresh(spark, source, output_dir=str(tmp_path))
+    assert Store(spark, tmp_path / "live_profile").read(ACTIVITY).count() == 1
+
+    add_rows(source, changes=[change(n, "D", transaction(n)) for n in (299, 298, 0)])
+    tables = open_source(spark, source)
+    without_log = {table.name: tables.raw(table) for table in (*FEEDS, PRODUCTS)}
+    profile = profile_incremental_refresh(spark, without_log, output_dir=str(tmp_path))
+    idle = (FEEDS_CLOSE.date() - days[297]).days + 0.75
+    assert rows_of(profile, "tx_life", "days_since_last") == [(297, idle)]
+
+
+def test_snapshots_under_the_source_names_are_kept_by_date(spark, tmp_path):
+    source, table = write_tables(tmp_path, transactions=[transaction(1)]), "customer_profile_source_names"
+    for day in (1, 2, 2):
+        as_of = datetime(2025, 7, day)
+        snapshots.customer_profile_source_names(spark, source, output_dir=source, as_of=as_of)
+    stored = Store(spark, tmp_path / table).read(table)
+    assert rows_of(stored, "as_of_date", "Saldo_Pontos") == [(date(2025, 7, d), 1) for d in (1, 2)]
+
+
+def stability_index(before, after):
+    known = sorted(value for value in before if isinstance(value, int | float))
+    cuts = [known[ceil(tenth * len(known) / 10) - 1] for tenth in range(1, 10) if known]
+
+    def shares(values):
+        bins = (bisect_left(cuts, v) if isinstance(v, int | float) else v for v in values)
+        return {name: count / len(values) for name, count in Counter(bins).items()}
+
+    earlier, later = shares(before), shares(after)
+    pairs = ([max(side.get(name, 0), 0.0001) for side in (earlier, later)] for name in earlier | later)
+    return sum((p - q) * log(p / q) for p, q in pairs) if before and after else None
+
+
+def test_drift_equals_binning_the_snapshots_by_hand(spark, as_if_large, tiny, tmp_path):
+    dates = {"first_date": date(2025, 3, 1), "output_dir": str(tmp_path)}
+    found = profile_drift_report(spark, tiny, **dates)
+    stored = Store(spark, tmp_path / "profile_history").read("profile_history")
+    by_date = defaultdict(list)
+    for row in stored.where("customer_id IS NOT NULL").collect():
+        by_date[row.as_of_date].append(row)
+    expected = []
+    for earlier, later in pairwise(sorted(by_date)):
+        for metric in stored.drop("as_of_date", "customer_id").columns:
+            before, after = ([row[metric] for row in by_date[day]] for day in (earlier, later))
+            expected.append((later, metric, len(before), len(after), stability_index(before, after)))
+    assert len(expected) == 3 * 26
+    assert_same_rows(found.collect(), expected)
+
+
+def test_drift_of_empty_equal_and_all_null_snapshots(spark):
+    values = {date(2025, 2, 28): [None], date(2025, 3, 31): [1, 2], date(2025, 4, 30): [1, 2]}
+    rows = [(day, value) for day, column in values.items() for value in column]
+    snapshot_rows = spark.createDataFrame(rows, "as_of_date date, balance long")
+    found = rows_of(stability_indices(snapshot_rows, date(2024, 12, 1), date(2025, 4, 30)))
+    total_shift = pytest.approx(stability_index([None], [1, 2]))
+    assert [row[2:] for row in found] == [(0, 0, None), (0, 1, None), (1, 2, total_shift), (2, 2, 0)]
+
+
 def test_profile_of_the_maintained_tables_equals_the_refreshed_profile(spark, awkward, tmp_path):
     for job in (load_snapshot, merge_transaction_changes, upsert_customers):
         job(spark, awkward, output_dir=str(tmp_path))
