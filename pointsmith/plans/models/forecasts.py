@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from pointsmith.clock import PERIOD_CLOSE
 from pointsmith.functions.calendar import DAY_PERIODS, day_period
-from pointsmith.operators.calendars import each_day
 from pointsmith.plans.models.training import (
     HORIZON_DAYS,
     PREDICTORS,
     examples_by_cut_off,
     fit_and_save,
 )
+from pointsmith.sources.scratch import materialize
 from pointsmith.sources.store import open_store
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import dated
@@ -30,16 +30,19 @@ def future_points_forecast(
     *,
     output_dir: str | None = None,
     as_of: datetime = PERIOD_CLOSE,
-    training_periods: int = 6,
 ) -> DataFrame:
     """Predict the points that each recently active customer earns in the next 28 days.
 
-    A ridge regression on ln(1 + points) is trained on earlier periods only, saved, and applied at
+    A ridge regression on ln(1 + points) is trained on all earlier periods, saved, and applied at
     the cut-off. The predictions are published with their test error.
+
+    A prediction is a typical outcome and not a mean, so the predictions add up to far too little.
+    The metrics have a ``budget`` that corrects their sum by how short it fell in earlier periods.
+    For means per customer, see ``customer_outlook``.
     """
     cut_off = as_of.date() - timedelta(days=HORIZON_DAYS)
     transactions = open_source(spark, source).transactions
-    examples = examples_by_cut_off(transactions, cut_off, training_periods)
+    examples = examples_by_cut_off(transactions, cut_off)
     examples = examples.withColumn("label", F.log1p("next_points"))
     is_test = F.col("cut_off") == cut_off
 
@@ -54,7 +57,8 @@ def future_points_forecast(
             predicted_points(),
         )
         commit.replace("predictions", predictions)
-        commit.replace("metrics", _log_errors(commit.read("predictions")))
+        shortfall = _typical_shortfall(model.transform(examples.where(~is_test)))
+        commit.replace("metrics", _test_metrics(commit.read("predictions"), shortfall))
     return store.read("predictions")
 
 
@@ -64,37 +68,46 @@ def predicted_points() -> Column:
 
 
 def daily_volume_forecast(
-    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, weeks: int = 52
+    spark: SparkSession, source: Location, *, as_of: datetime = PERIOD_CLOSE, half_life: int = 26
 ) -> DataFrame:
     """Forecast the transactions of each day and period, beside those of the last known week.
 
     The forecast is a weekly level times the share of the weekday and period. The level is where
-    the trend of weekly totals stands at the cut-off, and the share is its median over the past
-    ``weeks``, which outages and bursts do not move. Weeks without transactions are ignored.
+    the trend of weekly totals stands at the cut-off, and the share is a median, which outages and
+    bursts do not move. Both use every week that has transactions, with a weight that halves every
+    ``half_life`` weeks, so a stray date from decades ago has none to speak of.
     """
     cut_off = as_of.date() - timedelta(days=HORIZON_DAYS)
-    first_day = cut_off - timedelta(weeks=weeks, days=-1)
     counts = (
-        dated(open_source(spark, source).transactions, first_day, as_of.date())
+        dated(open_source(spark, source).transactions, last=as_of.date())
         .groupBy(
             F.col("created_day").alias("report_date"), day_period("created_at").alias("day_period")
         )
         .agg(F.count("*").alias("actual"))
     )
     # From here on there are four rows per date. Week 0 ends on the cut-off.
+    counts = materialize(counts, "daily-volume")
     week, total = F.col("week"), F.col("known_total")
+    active_weeks = counts.select(F.ceil(F.datediff("report_date", F.lit(cut_off)) / 7))
+    weeks = spark.range(HORIZON_DAYS // 7 + 1).toDF("week").union(active_weeks).distinct()
+    last_day = F.date_add(F.lit(cut_off), (7 * week).cast("int"))
     whole_history = Window.partitionBy()
     same_slot = Window.partitionBy(F.dayofweek("report_date"), "day_period")
-    level = F.coalesce(
-        F.regr_intercept(total, week).over(whole_history), F.avg(total).over(whole_history)
-    )
-    share = F.median(F.col("actual") / total).over(same_slot)
+    weight = F.when(total.isNotNull(), F.pow(2, week / half_life))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(*(F.sum(part).over(whole_history) for part in (weight * value, weight)))
+
+    # Adding one to the variance of the weeks flattens a trend that rests on next to nothing.
+    spread = mean(week * week) - mean(week) ** 2 + 1
+    level = mean(total) - mean(week) * (mean(week * total) - mean(week) * mean(total)) / spread
+    votes = F.coalesce(F.ceil(1e6 * weight), F.lit(0))
+    share = F.percentile(F.col("actual") / total, 0.5, votes).over(same_slot)
     return (
-        each_day(spark, first_day, as_of.date(), "report_date")
+        weeks.withColumn("report_date", F.explode(F.sequence(F.date_sub(last_day, 6), last_day)))
         .withColumn("day_period", F.explode(F.lit(list(DAY_PERIODS))))
         .join(counts, ["report_date", "day_period"], "left")
         .fillna(0)
-        .withColumn("week", F.ceil(F.datediff("report_date", F.lit(cut_off)) / 7))
         .withColumn("week_total", F.sum("actual").over(Window.partitionBy(week)))
         .withColumn("known_total", F.when(week <= 0, F.nullifzero("week_total")))
         .select(
@@ -108,7 +121,17 @@ def daily_volume_forecast(
     )
 
 
-def _log_errors(predictions: DataFrame) -> DataFrame:
+def _typical_shortfall(scored: DataFrame) -> float:
+    """Actual over predicted points, as the median period has it, which a booking error cannot move."""
+    periods = (
+        scored.select("cut_off", "next_points", predicted_points())
+        .groupBy("cut_off")
+        .agg(F.expr("try_divide(sum(next_points), sum(predicted_points)) AS ratio"), F.expr("count(*) AS size"))
+    )
+    return periods.agg(F.percentile("ratio", 0.5, F.col("size"))).first()[0] or 1.0
+
+
+def _test_metrics(predictions: DataFrame, shortfall: float) -> DataFrame:
     actual = F.log1p("actual_points")
 
     def error_of(column: str) -> Column:
@@ -119,4 +142,6 @@ def _log_errors(predictions: DataFrame) -> DataFrame:
         error_of("predicted_points").alias("error"),
         error_of("previous_points").alias("error_of_previous"),
         F.stddev_pop(actual).alias("error_of_constant"),
+        (F.sum("predicted_points") * shortfall).alias("budget"),
+        F.sum("actual_points").alias("actual_points"),
     )
