@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pointsmith.plans.engagement import habits, lifecycle, retention, segments, winback
 from pointsmith.plans.estimates import audiences, distributions
 from pointsmith.plans.items import baskets, recommendations
-from pointsmith.plans.ledger import balances, overdrafts, statements
+from pointsmith.plans.ledger import balances, expiry, overdrafts, statements
 from pointsmith.plans.loading import customers, published, snapshot, transactions
 from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, uplift
-from pointsmith.plans.profile import details, history, refresh, snapshots
+from pointsmith.plans.profile import details, drift, history, refresh, snapshots
 from pointsmith.plans.quality import bursts, integrity, reconciliation, rings
 from pointsmith.plans.reports import daily, dashboard, membership, volume
 from pointsmith.streaming import accounts, reports, spells
@@ -28,6 +28,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         snapshots.customer_profile_source_names,
         history.profile_month_end_backfill,
         history.profile_snapshot_changes,
+        drift.profile_drift_report,
         refresh.profile_incremental_refresh,
         details.customer_summary,
         details.customer_attributes,
@@ -77,6 +78,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         statements.profile_at_redemption,
         statements.points_fifo_allocation,
         statements.points_ageing,
+        expiry.points_expiry_cost,
         overdrafts.refused_redemptions,
         balances.points_liability_rollforward,
         balances.monthly_leaderboard,
@@ -116,6 +118,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         churn.churn_drivers,
         forecasts.future_points_forecast,
         outlook.customer_outlook,
+        outlook.score_with_saved_models,
         forecasts.daily_volume_forecast,
         uplift.winback_uplift,
     ),

@@ -45,22 +45,36 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """About four thousand transactions, of fewer than a hundred customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small() -> str:
     """About forty thousand transactions."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """About four hundred thousand transactions: enough to measure estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """The small tables with nulls, repeated rows and repeated keys, where the samples have them."""
+    if not Path(sample_tables("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables.")
+    return sample_tables("odd")
 
 
 @pytest.fixture(scope="session")

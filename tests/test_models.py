@@ -15,10 +15,10 @@ from pointsmith.plans.items.recommendations import item_recommendations
 from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, uplift
 from pointsmith.sources.store import Store
 from tests.awkward import awkward_rows
-from tests.builders import customer, line, product, rows_of, transaction, write_tables
+from tests.builders import add_rows, change, customer, line, product, rows_of, transaction, write_tables
 from tests.comparison import assert_same_rows, select
 
-USERS_OF_SAVED_MODELS = (clusters.assign_saved_segments, outlook.customer_outlook)
+USERS_OF_SAVED_MODELS = (clusters.assign_saved_segments, outlook.score_with_saved_models)
 FITTED_JOBS = [
     *(job for job in SUBJECTS["models"] if job not in USERS_OF_SAVED_MODELS),
     item_recommendations,
@@ -193,17 +193,70 @@ def test_points_forecast_beats_the_last_period_and_a_constant(spark, medium, tmp
     assert error(predicted) < min(error(previous), 0.95 * np.log1p(actual).std())
     metrics = Store(spark, tmp_path / "future_points_forecast").read("metrics").first()
     assert metrics.error == pytest.approx(error(predicted))
+    assert metrics.budget == pytest.approx(actual.sum(), rel=0.25)
 
 
-def test_saved_models_repeat_their_predictions_at_the_cut_off(spark, awkward, tmp_path):
-    output = {"output_dir": str(tmp_path)}
-    with pytest.raises(LookupError, match="No model"):
-        outlook.customer_outlook(spark, awkward, **output)
-    tested = churn.churn_scores(spark, awkward, **output).join(
-        forecasts.future_points_forecast(spark, awkward, **output), "customer_id"
+def test_the_outlook_is_calibrated_and_foresees_who_comes_back(spark, medium, tmp_path):
+    _, _, churned, _, earned = outcomes(medium)
+    found = outlook.customer_outlook(spark, medium, output_dir=str(tmp_path))
+    active = select(
+        medium,
+        "SELECT customer_id, DATE '2025-06-30' - max(day) AS idle, EXISTS (FROM transacoes_delta "
+        "WHERE operacao = 'I' AND idcliente = customer_id) FROM history GROUP BY 1 HAVING idle < 56",
     )
-    found = outlook.customer_outlook(spark, awkward, **output, as_of=datetime(2025, 6, 2))
-    assert_same_rows(found.collect(), tested.select(*found.columns).collect())
+    assert rows_of(found, "customer_id", "recency_days", "seen_since") == sorted(active)
+    _, _, seen, segments, risks, points = map(np.array, zip(*found.collect()))
+    assert set(segments) <= set(range(5))
+    assert abs(risks.mean() - churned.mean()) < 0.1
+    assert 0.65 < points.mean() / earned.mean() < 1.5 and points.min() >= 0
+    assert min(area_under_roc(points, seen), area_under_roc(-risks, seen)) >= 0.7
+    budget = Store(spark, tmp_path / outlook.STORE).read(outlook.BUDGET).first()
+    assert budget.expected_points == pytest.approx(points.sum())
+
+
+def test_saved_models_score_any_date_from_what_was_known_by_then(spark, tmp_path):
+    source, output = write_tables(tmp_path, **awkward_rows(seed=1)), {"output_dir": str(tmp_path)}
+    with pytest.raises(LookupError, match="No model"):
+        outlook.score_with_saved_models(spark, source, **output)
+    trained = outlook.customer_outlook(spark, source, **output).drop("seen_since").collect()
+    outlook.score_with_saved_models(spark, source, **output, as_of=datetime(2025, 6, 2))
+    later = [transaction(5000 + n, n, 99, ("2025-07-01", None)[n % 2]) for n in range(25)]
+    add_rows(source, transactions=later, changes=[change(5000, "I", transaction(6000, 3))])
+    again = outlook.score_with_saved_models(spark, source, **output)
+    assert_same_rows(again.drop("seen_since").collect(), trained)
+    store = Store(spark, tmp_path / outlook.STORE)
+    assert store.partitions(outlook.SCORES) == ["2025-06-02", "2025-06-30"]
+
+
+@pytest.mark.parametrize(
+    ("job", "prediction"),
+    [
+        (churn.churn_scores, "churn_probability"),
+        (forecasts.future_points_forecast, "predicted_points"),
+        (uplift.winback_uplift, "unaided_chance"),
+    ],
+)
+def test_outcomes_older_than_a_year_reach_the_model(spark, awkward, tmp_path, job, prediction):
+    rows = awkward_rows(seed=1)
+    for number in range(5000, 5400):
+        created = date(2023, 1, 1) + timedelta(days=number % 20 * 15)
+        rows["transactions"].append(transaction(number, number // 20 + 1000, 500, str(created)))
+
+    def total(source):
+        return job(spark, source).where("customer_id < 1000").agg({prediction: "sum"}).first()[0]
+
+    assert total(write_tables(tmp_path, **rows)) != pytest.approx(total(awkward), rel=1e-3)
+
+
+def test_volume_forecast_uses_old_weeks_but_is_not_bent_by_a_stray_date(spark, tmp_path):
+    def forecast_after(*days):
+        add_rows(tmp_path, transactions=[transaction(1, created=str(day)) for day in days])
+        return forecasts.daily_volume_forecast(spark, tmp_path).agg({"forecast": "sum"}).first()[0]
+
+    weekly = [date(2025, 6, 2) - timedelta(weeks=back) for back in range(60)]
+    assert forecast_after(*weekly) == pytest.approx(4)
+    assert forecast_after(*[date(1970, 1, 1)] * 50) == pytest.approx(4)
+    assert forecast_after(*weekly[55:] * 3) < 3.9
 
 
 @pytest.mark.parametrize(("name", "margin"), [("small", 1.0), ("medium", 0.95)])
@@ -278,7 +331,7 @@ def test_later_and_undated_rows_reach_no_prediction(spark, awkward, tmp_path, jo
 def test_uplift_recovers_planted_effects(spark, tmp_path):
     # Made-up lapses: one in ten returns each week, or four in ten after a gold bonus by e-mail.
     random, days, bonuses = Random(0), [], []
-    for owner in range(1500):
+    for owner in range(3000):
         day = date(2024, 6, 1) + timedelta(days=random.randrange(60))
         while day <= date(2025, 6, 30):
             days.append((owner, day))
@@ -296,14 +349,16 @@ def test_uplift_recovers_planted_effects(spark, tmp_path):
         transactions=[transaction(n, owner, 1, str(day)) for n, (owner, day) in enumerate(days)],
         lines=[line(number, number, offer) for number, offer in bonuses],
         products=[product(offer, offer, "retorno") for offer in ("gold", "tin")],
-        customers=[customer(owner, flags=(1, 0, owner % 2, 0, 0)) for owner in range(1500)],
+        customers=[customer(owner, flags=(1, 0, owner % 2, 0, 0)) for owner in range(3000)],
     )
-    found = uplift.winback_uplift(spark, source).toPandas()
+    found = uplift.winback_uplift(spark, source, output_dir=source).toPandas()
     groups = found.groupby(["product_id", found.customer_id % 2])
     planted = {("gold", 1): 0.9**4 - 0.6**4, ("gold", 0): 0, ("tin", 1): 0, ("tin", 0): 0}
-    assert groups.uplift.mean().to_dict() == pytest.approx(planted, abs=0.1)
+    assert groups.uplift.mean().to_dict() == pytest.approx(planted, abs=0.05)
     assert found.unaided_chance.mean() == pytest.approx(1 - 0.9**4, abs=0.05)
     assert groups.recommended.mean()["gold", 1] > 0.95
+    for arm in Store(spark, tmp_path / "winback_uplift").read("metrics").collect():
+        assert abs(arm.expected_returns - arm.actual_returns) < 3 * arm.expected_returns**0.5
 
 
 @pytest.mark.parametrize("job", FITTED_JOBS, ids=lambda job: job.__name__)

@@ -14,7 +14,7 @@ every_stated_job = pytest.mark.parametrize(
 
 
 @every_stated_job
-@pytest.mark.parametrize("size", ["tiny", "small"])
+@pytest.mark.parametrize("size", ["tiny", "small", "odd"])
 def test_on_realistic_tables(spark, request, size, job):
     tables = request.getfixturevalue(size)
     assert_matches_sql(job(spark, tables), tables, statement_for(job))
