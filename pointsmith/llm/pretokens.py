@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from pointsmith.llm import arrays
 
@@ -12,6 +15,11 @@ from pointsmith.llm import arrays
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _find_pretokens = regex.compile(SPLIT_PATTERN).findall
 
+# Whether a character new to Unicode is a letter depends on the age of one's tables. The few words
+# that have one are split by a tokenizer library's own engine, which is slower.
+_NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
+_SPLITTER = Split(Regex(SPLIT_PATTERN), "isolated")
+
 # The first UTF-8 bytes of all control and white-space characters.
 _MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -23,7 +31,10 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
     cut there first, so the pattern runs once per distinct word instead of once per occurrence.
     """
     words_of_texts, words = arrays.code_lists(_cut_before_words(texts))
-    matches = list(map(_find_pretokens, arrays.python_values(words.cast(pa.string()))))
+    words = words.cast(pa.string())
+    matches = list(map(_find_pretokens, arrays.python_values(words)))
+    for place in pc.indices_nonzero(pc.match_substring_regex(words, _NEW_CHARACTER)).to_pylist():
+        matches[place] = [piece for piece, _ in _SPLITTER.pre_tokenize_str(words[place].as_py())]
     pretokens_of_words, pretokens = arrays.code_lists(pa.array(matches, pa.list_(pa.string())))
     return arrays.substitute(words_of_texts, pretokens_of_words), pretokens.cast(pa.binary())
 

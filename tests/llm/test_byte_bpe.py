@@ -60,6 +60,12 @@ def test_codec_equals_the_library(codec, library, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_characters_from_all_over_unicode_split_as_in_the_library(codec, library):
+    points = [point for point in range(0, 0x40000, 23) if not 0xD800 <= point < 0xE000]
+    text = " ".join(f"{chr(point)}'s" for point in points)
+    assert codec.encode(pa.array([text]))[0].as_py() == library.encode_ordinary(text)
+
+
 def test_equal_ranks_merge_leftmost_first():
     assert merge_bytes(b"aaa", {b"a": 0, b"aa": 1}) == [1, 0]
 
