@@ -43,7 +43,7 @@ def points_expiry_cost(
 def replay_with_expiry(
     transactions: DataFrame, today: date, lifetimes: Sequence[int | None]
 ) -> DataFrame:
-    """One row per rule and month. Points expire at the start of the day that ends their lifetime."""
+    """One row per rule and month. Points expire as the day that ends their lifetime begins."""
     rules = (
         F.struct(
             F.lit(f"d{days}" if days else "never").alias("expiry_rule"),
@@ -129,9 +129,8 @@ def _step(
     due: Column, is_redemption: bool, day: Column, earned: Column, asked: Column, bound: Column
 ) -> Column:
     """Steps sort by when they are due, and a day's expiry comes before its redemptions."""
-    return F.struct(due, F.lit(is_redemption), day, earned, asked, bound).cast(
-        "struct<due: int, is_redemption: boolean, day: date, earned: long, asked: long, bound: long>"
-    )
+    fields = "due int, is_redemption boolean, day date, earned long, asked long, bound long"
+    return F.struct(due, F.lit(is_redemption), day, earned, asked, bound).cast(f"struct<{fields}>")
 
 
 def _advance(positions: Column, step: Column) -> Column:

@@ -144,6 +144,7 @@ def _follow_accounts(trials: DataFrame) -> DataFrame:
     trial = F.struct(SLICE, "deepest", "cheapest", "tried", "closings")
     in_order = Window.partitionBy("customer_id").orderBy(SLICE)
     possible = F.array_union(F.array("opening"), F.coalesce("closings_before", F.array()))
+    untried = F.filter(possible, lambda opening: ~is_known(opening))
     return (
         trials.groupBy("customer_id")
         .agg(F.sort_array(F.collect_list(trial)).alias("trials"))
@@ -151,6 +152,6 @@ def _follow_accounts(trials: DataFrame) -> DataFrame:
         .select("customer_id", "part.*", "opening")
         .withColumn("is_certain", F.bool_and(is_known(F.col("opening"))).over(in_order))
         .withColumn("closings_before", F.lag("closings").over(in_order))
-        .withColumn("wanted", F.filter(possible, lambda one: ~(F.col("is_certain") | is_known(one))))
+        .withColumn("wanted", F.when(F.col("is_certain"), F.array()).otherwise(untried))
         .drop("is_certain", "closings_before")
     )

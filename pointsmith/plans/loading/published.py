@@ -39,8 +39,8 @@ def clean_transactions(
         month_start("created_day").alias("created_month"),
     )
     # Without this, every task of an unordered log would write a file for every month.
-    by_month = cleaned.hint("rebalance", "created_month")
-    return publish(by_month, output_dir, "clean_transactions", "created_month").drop("created_month")
+    monthly = cleaned.hint("rebalance", "created_month")
+    return publish(monthly, output_dir, "clean_transactions", "created_month").drop("created_month")
 
 
 def enriched_transactions(

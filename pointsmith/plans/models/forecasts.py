@@ -122,11 +122,12 @@ def daily_volume_forecast(
 
 
 def _typical_shortfall(scored: DataFrame) -> float:
-    """Actual over predicted points, as the median period has it, which a booking error cannot move."""
+    """Actual over predicted points in the median period, which a booking error cannot move."""
+    ratio = F.try_divide(F.sum("next_points"), F.sum("predicted_points"))
     periods = (
         scored.select("cut_off", "next_points", predicted_points())
         .groupBy("cut_off")
-        .agg(F.expr("try_divide(sum(next_points), sum(predicted_points)) AS ratio"), F.expr("count(*) AS size"))
+        .agg(ratio.alias("ratio"), F.count("*").alias("size"))
     )
     return periods.agg(F.percentile("ratio", 0.5, F.col("size"))).first()[0] or 1.0
 

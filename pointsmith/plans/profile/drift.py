@@ -76,7 +76,8 @@ def stability_indices(snapshots: DataFrame, first_date: date, last_date: date) -
             F.expr("sum((p - q) * ln(p / q)) AS psi"),
         )
     )
-    wanted = _grid(snapshots.sparkSession, month_ends(first_date, last_date)[1:], list(dict(metrics)))
+    dates = month_ends(first_date, last_date)[1:]
+    wanted = _grid(snapshots.sparkSession, dates, [name for name, _ in metrics])
     return wanted.join(indices, _SERIES, "left").fillna(0, ["customers_before", "customers"])
 
 

@@ -134,8 +134,8 @@ def _links_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """Each customer's number of links: everyone in their crowds, and their other partners.
 
     Customers who belong to exactly the same crowds are of one *kind*, told by a 128-bit
-    fingerprint. Every customer has a seat, and a crowd is a bitmap of seats, cut into blocks. What a
-    kind reaches is the union of its crowds' bitmaps, so no pair within a crowd is ever a row.
+    fingerprint. Every customer has a seat, and a crowd is a bitmap of seats, cut into blocks. What
+    a kind reaches is the union of its crowds' bitmaps, so no pair within a crowd is ever a row.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low"))
     # Seating customers by crowd and kind leaves each crowd few, full blocks.
@@ -151,7 +151,8 @@ def _links_with_crowds(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     reached = sum(F.bit_count(F.col("bitmap")[word]) for word in range(_WORDS))
     counts = reach.groupBy("kind").agg((F.sum(reached) - 1).alias("links"))
     inside = look_up(seats, counts, "kind", "inner", spread_by="customer_id")
-    both = inside.select("customer_id", "links").union(_partners_outside_crowds(pairs, seats, reach))
+    outside = _partners_outside_crowds(pairs, seats, reach)
+    both = inside.select("customer_id", "links").union(outside)
     return both.groupBy("customer_id").agg(F.sum("links").alias("links"))
 
 
@@ -188,7 +189,8 @@ def _partners_outside_crowds(pairs: DataFrame, seats: DataFrame, reach: DataFram
     pairs = look_up(pairs, kinds, "customer_id", "left", spread_by="other_id")
     pairs = look_up(pairs, other_seats, "other_id", "left", spread_by="customer_id")
     place = F.struct("kind", "block").alias("place")
-    placed = pairs.select("customer_id", "seat", place, F.struct("customer_id", "other_id").alias("pair"))
+    pair = F.struct("customer_id", "other_id").alias("pair")
+    placed = pairs.select("customer_id", "seat", place, pair)
     found = look_up(placed, reach.select(place, "bitmap"), "place", "left", spread_by="pair")
     bit = F.col("bitmap")[_word_of_seat()].bitwiseAND(_bit_of_seat())
     return found.where(F.coalesce(bit, F.lit(0)) == 0).select("customer_id", F.lit(1))

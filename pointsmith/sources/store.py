@@ -236,7 +236,8 @@ class Commit:
         if contents.upserts:
             parts.insert(0, contents.folders)
         if len(parts) > MAX_FOLDERS:
-            sizes = [sum(self.store.folder.size(f"{table}/{name}") for name in part) for part in parts]
+            size_of = self.store.folder.size
+            sizes = [sum(size_of(f"{table}/{folder}") for folder in part) for part in parts]
             self._merge_newest(table, contents, _parts_to_keep(sizes))
 
     def _merge_newest(self, table: str, contents: _Contents, kept: int) -> None:

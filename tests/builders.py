@@ -99,7 +99,7 @@ def stopped_at_commit(number: int) -> Iterator[None]:
 
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[list[int]]:
-    """Give a list that, after the block, holds the rows which each of its stages read from files."""
+    """Give a list that, after the block, holds how many stored rows each of its stages read."""
     context, counts = spark.sparkContext._jsc.sc(), []
     first_stage = context.dagScheduler().nextStageId()
     yield counts

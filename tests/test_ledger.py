@@ -86,7 +86,8 @@ def replayed_with_expiry(tables, rule, lifetime):
 
 @pytest.mark.parametrize("name", ["awkward", "odd", "empty"])
 def test_expiry_equals_a_queue_of_credits(spark, request, name):
-    tables, rules = request.getfixturevalue(name), {"d90": 90, "d180": 180, "d365": 365, "never": inf}
+    tables = request.getfixturevalue(name)
+    rules = {"d90": 90, "d180": 180, "d365": 365, "never": inf}
     expected = [row for rule in rules.items() for row in replayed_with_expiry(tables, *rule)]
     assert rows_of(points_expiry_cost(spark, tables)) == sorted(expected)
 

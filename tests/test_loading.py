@@ -118,7 +118,7 @@ def test_ingesting_again_does_not_revive_a_cancelled_transaction(spark, tmp_path
 
 
 def test_merged_lines_get_ids_of_their_own(spark, tmp_path, stored):
-    changes = [change(number, "I", transaction(n), "ab") for n, number in enumerate((0, 1, 2**62, -4))]
+    changes = [change(number, "I", transaction(number), "ab") for number in (0, 1, 2**62, -4)]
     source = write_tables(tmp_path / "source", lines=[line(0, 9, "old")], changes=changes)
     merge_transaction_changes(spark, source, output_dir=str(tmp_path))
     ids = [number for (number,) in rows_of(stored(LINES.name), LINES.key)]

@@ -15,7 +15,16 @@ from pointsmith.plans.items.recommendations import item_recommendations
 from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, uplift
 from pointsmith.sources.store import Store
 from tests.awkward import awkward_rows
-from tests.builders import add_rows, change, customer, line, product, rows_of, transaction, write_tables
+from tests.builders import (
+    add_rows,
+    change,
+    customer,
+    line,
+    product,
+    rows_of,
+    transaction,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, select
 
 USERS_OF_SAVED_MODELS = (clusters.assign_saved_segments, outlook.score_with_saved_models)
@@ -202,7 +211,8 @@ def test_the_outlook_is_calibrated_and_foresees_who_comes_back(spark, medium, tm
     active = select(
         medium,
         "SELECT customer_id, DATE '2025-06-30' - max(day) AS idle, EXISTS (FROM transacoes_delta "
-        "WHERE operacao = 'I' AND idcliente = customer_id) FROM history GROUP BY 1 HAVING idle < 56",
+        "WHERE operacao = 'I' AND idcliente = customer_id) "
+        "FROM history GROUP BY customer_id HAVING idle < 56",
     )
     assert rows_of(found, "customer_id", "recency_days", "seen_since") == sorted(active)
     _, _, seen, segments, risks, points = map(np.array, zip(*found.collect()))

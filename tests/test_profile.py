@@ -265,7 +265,8 @@ def test_refresh_keeps_few_rows_per_customer_and_never_reads_the_log_again(spark
 
 
 def test_snapshots_under_the_source_names_are_kept_by_date(spark, tmp_path):
-    source, table = write_tables(tmp_path, transactions=[transaction(1)]), "customer_profile_source_names"
+    source = write_tables(tmp_path, transactions=[transaction(1)])
+    table = "customer_profile_source_names"
     for day in (1, 2, 2):
         as_of = datetime(2025, 7, day)
         snapshots.customer_profile_source_names(spark, source, output_dir=source, as_of=as_of)
@@ -281,8 +282,8 @@ def stability_index(before, after):
         bins = (bisect_left(cuts, v) if isinstance(v, int | float) else v for v in values)
         return {name: count / len(values) for name, count in Counter(bins).items()}
 
-    earlier, later = shares(before), shares(after)
-    pairs = ([max(side.get(name, 0), 0.0001) for side in (earlier, later)] for name in earlier | later)
+    sides = shares(before), shares(after)
+    pairs = ([max(side.get(name, 0), 0.0001) for side in sides] for name in sides[0] | sides[1])
     return sum((p - q) * log(p / q) for p, q in pairs) if before and after else None
 
 
@@ -297,7 +298,8 @@ def test_drift_equals_binning_the_snapshots_by_hand(spark, as_if_large, tiny, tm
     for earlier, later in pairwise(sorted(by_date)):
         for metric in stored.drop("as_of_date", "customer_id").columns:
             before, after = ([row[metric] for row in by_date[day]] for day in (earlier, later))
-            expected.append((later, metric, len(before), len(after), stability_index(before, after)))
+            index = stability_index(before, after)
+            expected.append((later, metric, len(before), len(after), index))
     assert len(expected) == 3 * 26
     assert_same_rows(found.collect(), expected)
 
@@ -307,8 +309,8 @@ def test_drift_of_empty_equal_and_all_null_snapshots(spark):
     rows = [(day, value) for day, column in values.items() for value in column]
     snapshot_rows = spark.createDataFrame(rows, "as_of_date date, balance long")
     found = rows_of(stability_indices(snapshot_rows, date(2024, 12, 1), date(2025, 4, 30)))
-    total_shift = pytest.approx(stability_index([None], [1, 2]))
-    assert [row[2:] for row in found] == [(0, 0, None), (0, 1, None), (1, 2, total_shift), (2, 2, 0)]
+    shifted = pytest.approx(stability_index([None], [1, 2]))
+    assert [row[2:] for row in found] == [(0, 0, None), (0, 1, None), (1, 2, shifted), (2, 2, 0)]
 
 
 def test_profile_of_the_maintained_tables_equals_the_refreshed_profile(spark, awkward, tmp_path):

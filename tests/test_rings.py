@@ -38,7 +38,8 @@ def test_a_crowd_with_a_billion_links_is_counted_without_listing_them(spark, tmp
 
 def test_crowds_that_overlap_in_every_way_equal_brute_force(spark, tmp_path):
     attends = np.random.default_rng(0).random((2_500, 20)) < np.linspace(0.02, 0.4, 20)
-    takings = [(int(owner), f"2025-01-{event // 2 + 1:02} 1{event % 2}:00") for owner, event in np.argwhere(attends)]
+    times = [f"2025-01-{day:02} {hour}:00" for day in range(1, 11) for hour in (10, 11)]
+    takings = [(owner, times[event]) for owner, event in np.argwhere(attends).tolist()]
     source = write_tables(
         tmp_path,
         transactions=[transaction(n, owner, -5, when) for n, (owner, when) in enumerate(takings)],
