@@ -93,7 +93,8 @@ def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFr
     lists = F.explode(F.slice("description", 1, settings.listed_under))
     tiles = deal_into_tiles(described.withColumn("pivot", lists), "pivot", settings.block_rows)
     return tiles.groupBy("pivot", "low", "high").applyInArrow(
-        lambda tile: _link_in_tile(tile, threshold, settings), "node binary, root binary, links long"
+        lambda tile: _link_in_tile(tile, threshold, settings),
+        "node binary, root binary, links long",
     )
 
 
@@ -161,8 +162,9 @@ def _cosines(vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.nd
     rows = rescaled(vectors)
     squares = np.einsum("ij,ij->i", rows, rows)
     left, right = np.unique_inverse(ones), np.unique_inverse(others)
-    products = (rows[left.values] @ rows[right.values].T)[left.inverse_indices, right.inverse_indices]
-    return products / np.sqrt(squares[ones] * squares[others])
+    products = rows[left.values] @ rows[right.values].T
+    of_pairs = products[left.inverse_indices, right.inverse_indices]
+    return of_pairs / np.sqrt(squares[ones] * squares[others])
 
 
 def _component_roots(size: int, ends: np.ndarray, far_ends: np.ndarray) -> np.ndarray:

@@ -78,7 +78,7 @@ class CountedCorpus:
                 counts.append(Counts(*distinct, _unpack(own["counted"]), _unpack(own["retained"])))
             return function(block, counts)
 
-        answers = self.answers.selectExpr("block AS asker", "family", "shard", "counted", "retained")
+        answers = self.answers.withColumnRenamed("block", "asker")
         pairs = self.blocks.groupBy("block").cogroup(answers.groupBy("asker"))
         return pairs.applyInArrow(with_counts, schema)
 

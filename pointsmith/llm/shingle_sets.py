@@ -22,7 +22,9 @@ _FREQUENCY_KEY_BYTES = 4
 _HASH_BITS = 57
 
 
-def shingle_sets(docs: DataFrame, words: int, threshold: Fraction, key: str, text: str) -> DataFrame:
+def shingle_sets(
+    docs: DataFrame, words: int, threshold: Fraction, key: str, text: str
+) -> DataFrame:
     """Per document its ``key``, and its set's ``size`` and 128-bit digest, called ``node``.
 
     A shingle that no other document has cannot overlap, and comes first in the order. ``shared``

@@ -100,7 +100,7 @@ def _pattern_of_added_tokens(tokenizer: Tokenizer) -> str:
     settings = json.loads(tokenizer.to_str())
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     expected = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    eats_context = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    eats_context = any(t[option] for t in added for option in ("lstrip", "rstrip", "single_word"))
     if settings["normalizer"] or eats_context or not expected.items() <= splitter.items():
         raise ValueError("Counting by pre-tokens needs a plain byte-level tokenizer.")
     longest_first = sorted((token["content"] for token in added), key=len, reverse=True)

@@ -29,7 +29,10 @@ ODD_TEXTS = [
 
 
 def documents(
-    spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **more
+    spark: SparkSession,
+    texts: Sequence[str | None],
+    ids: Sequence[int | None] | None = None,
+    **more: Sequence,
 ) -> DataFrame:
     """A table of texts, numbered from 0 unless ``ids`` are given, with any further columns."""
     columns = {

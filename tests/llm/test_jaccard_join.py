@@ -6,10 +6,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from pointsmith.llm import queries
 from pointsmith.llm.jaccard_join import JaccardJoin, drop_near_copies
+from pointsmith.llm.statements import JACCARD_COMPONENTS
 from tests.llm.samples import ODD_TEXTS, documents, smallest_reachable, with_clashing, words_of
 
 
@@ -83,3 +85,10 @@ def test_empty_table(spark):
 def test_report_equals_all_pairs(spark, tiny, prose):
     report = sorted(map(tuple, queries.jaccard_components(spark, tiny).collect()))
     assert report == expected_components(prose, 3, 90)
+
+
+def test_report_equals_its_statement(spark, small):
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small}/documents.parquet").create_view("documents")
+        expected = database.sql(JACCARD_COMPONENTS).fetchall()
+    assert sorted(queries.jaccard_components(spark, small).collect()) == sorted(expected)

@@ -71,8 +71,8 @@ def test_scores_of_odd_rows_equal_plain_counting(spark, order):
 
 def test_weights_are_a_fixed_point_of_expectation_maximisation(spark):
     texts = chained_texts(200)
-    deleted = F.col("doc_id") < 50
-    model = fit_language_model(documents(spark, texts), F.lit(True), deleted=deleted, tolerance=1e-5)
+    docs, deleted = documents(spark, texts), F.col("doc_id") < 50
+    model = fit_language_model(docs, F.lit(True), deleted=deleted, tolerance=1e-5)
     retained, expected = PlainCounts(texts[50:]), defaultdict(float)
     for ngrams in (ngrams for text in texts[:50] for ngrams in retained.of(text)):
         bucket, estimates = retained.event(ngrams, model.vocabulary)
@@ -94,7 +94,7 @@ def test_weights_are_a_fixed_point_of_expectation_maximisation(spark):
 def test_without_training_rows_every_row_scores_zero(spark):
     docs = documents(spark, ["a b", "a b", None], [None, None, 1])
     rows = fit_language_model(docs, F.lit(None).cast("boolean")).scores().collect()
-    assert Counter(map(tuple, rows)) == {(None, True, 3, 0, 0, 0, 0): 2, (1, True, 1, 0, 0, 0, 0): 1}
+    assert Counter(rows) == {(None, True, 3, 0, 0, 0, 0): 2, (1, True, 1, 0, 0, 0, 0): 1}
 
 
 def test_empty_table(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
@@ -84,7 +84,8 @@ def test_search_of_odd_rows(spark):
 def test_pairs_that_only_just_reach_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(0)
     originals = directions(random.standard_normal((2_000, 64)))
-    above, below = at_cosine(originals[:1_000], 0.9001, random), at_cosine(originals[1_000:], 0.8999, random)
+    above = at_cosine(originals[:1_000], 0.9001, random)
+    below = at_cosine(originals[1_000:], 0.8999, random)
     rows = near_duplicate_vectors(embeddings(spark, np.vstack([originals, above, below]))).collect()
     links = np.array([row.n_links for row in sorted(rows)])
     assert links[:1_000].mean() >= 0.97
@@ -100,7 +101,8 @@ def test_crowds_and_chains_equal_brute_force_when_lists_are_tiled(spark, as_if_l
     matrix = random.permutation(np.array(vectors))
     linked = (matrix @ matrix.T >= 0.9) & ~np.eye(len(matrix), dtype=bool)
     labels = smallest_reachable(len(matrix), zip(*np.nonzero(linked)))
-    result = near_duplicate_vectors(embeddings(spark, matrix), settings=PivotSettings(block_rows=50))
+    small_tiles = PivotSettings(block_rows=50)
+    result = near_duplicate_vectors(embeddings(spark, matrix), settings=small_tiles)
     expected = [(n, linked[n].sum(), label, n == label) for n, label in enumerate(labels)]
     assert sorted(map(tuple, result.collect())) == expected
 
@@ -111,5 +113,5 @@ def test_deduplication_of_odd_rows(spark):
     rows = with_clashing(embeddings(spark, vectors, ids), "key", "node", "kept")
     expected = [(3, 3, 2, False), (None, 3, 2, False), (2, 3, 2, True), (2, 3, 2, True)]
     expected += [(alone, 0, alone, True) for alone in ids[4:]]
-    assert sorted(map(tuple, near_duplicate_vectors(rows).collect()), key=str) == sorted(expected, key=str)
+    assert Counter(near_duplicate_vectors(rows).collect()) == Counter(expected)
     assert near_duplicate_vectors(rows.limit(0)).collect() == []
