@@ -32,6 +32,8 @@ ALPHABETS = {
 _SYMBOL_CLASSES = ("[aeiou]", "[a-z&&[^aeiou]]", "[AEIOU]", "[A-Z&&[^AEIOU]]", "[^a-zA-Z]")
 # How the allowed error is divided. Most goes to the test that has most power on short tokens.
 _ERROR_SHARES = {"symbols": 0.1, "classes": 0.7, "runs": 0.1, "serial": 0.1}
+# A token may be a blob of megabytes, so its symbols become an array only this many at a time.
+_STRETCH = 1024
 _LEVELS_PER_HALVING = 16
 _SMALLEST_P_VALUE = 2.0**-64
 
@@ -54,28 +56,23 @@ def battery(token: Column, alphabet: Column) -> Column:
     Uniformity is tested by symbol and, because that has little power in a short token, also by
     class of symbol. The runs are those above and below the middle of the alphabet.
     """
-    size = F.length(alphabet)
-    standardised = F.transform(
-        F.split(token, ""),
-        lambda symbol: (F.instr(alphabet, symbol) - (size + 1) / 2) / F.sqrt((size**2 - 1) / 12),
-    )
+    pairs = F.octet_length(token) - 1
 
-    def neighbour_products(values: Column) -> Column:
-        pairs = F.size(values) - 1
-        return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: a * b)
+    def sums_by_stretch(data: Column) -> Column:
+        def sums_from(first: Column) -> Column:
+            return _neighbour_sums(F.substring(data, first, _STRETCH + 1).cast("string"), alphabet)
 
-    def p_values(products: Column) -> Column:
-        # In a random token the products, and their signs, have mean 0 and variance 1.
-        deviation = F.sqrt(F.size(products))
-        signs = F.transform(products, lambda product: F.signum(product))
+        return F.transform(F.sequence(F.lit(1), pairs, F.lit(_STRETCH)), sums_from)
+
+    def p_values(sums: Column) -> Column:
         return F.struct(
             _symbol_uniformity(token, alphabet).alias("symbols"),
             _class_uniformity(token, alphabet).alias("classes"),
-            _both_tails(array_sum(signs) / deviation).alias("runs"),
-            _both_tails(array_sum(products) / deviation).alias("serial"),
+            _both_tails(array_sum(sums.signs) / F.sqrt(pairs)).alias("runs"),
+            _both_tails(array_sum(sums.products) / F.sqrt(pairs)).alias("serial"),
         )
 
-    return let(let(standardised, neighbour_products), p_values)
+    return let(let(token.cast("binary"), sums_by_stretch), p_values)
 
 
 def p_value(token: Column) -> Column:
@@ -128,6 +125,28 @@ def _level(token: Column) -> Column:
     return F.floor(-_LEVELS_PER_HALVING * F.log2(p_value(token) + _SMALLEST_P_VALUE))
 
 
+def _neighbour_sums(symbols: Column, alphabet: Column) -> Column:
+    """The sums of the ``products`` of adjacent standardised values, and of their ``signs``.
+
+    In a random token each term of either sum has mean 0 and variance 1.
+    """
+    size = F.length(alphabet)
+    standardised = F.transform(
+        F.split(symbols, ""),
+        lambda symbol: (F.instr(alphabet, symbol) - (size + 1) / 2) / F.sqrt((size**2 - 1) / 12),
+    )
+
+    def multiply(values: Column) -> Column:
+        pairs = F.size(values) - 1
+        return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: a * b)
+
+    def add_up(products: Column) -> Column:
+        signs = F.transform(products, lambda product: F.signum(product))
+        return F.struct(array_sum(products).alias("products"), array_sum(signs).alias("signs"))
+
+    return let(let(standardised, multiply), add_up)
+
+
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
     length, size = F.octet_length(token), F.length(alphabet)
     squared_counts = F.transform(
@@ -141,7 +160,8 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
     def term(symbols: str) -> Column:
         share = F.regexp_count(alphabet, F.lit(symbols)) / F.length(alphabet)
         expected = share * F.octet_length(token)
-        return F.try_divide((F.regexp_count(token, F.lit(symbols)) - expected) ** 2, expected)
+        found = F.octet_length(token) - F.octet_length(F.regexp_replace(token, symbols, ""))
+        return F.try_divide((found - expected) ** 2, expected)
 
     terms = F.filter(F.array(*map(term, _SYMBOL_CLASSES)), lambda value: value.isNotNull())
     return let(terms, lambda known: _chi_squared_tail(array_sum(known), F.size(known) - 1))

@@ -39,6 +39,8 @@ KNOWN_SHAPES = (
 )
 ANY_KEY = Shape("random", "[A-Za-z0-9+/_-]{20,}", group=0, shortest=20)
 
+PLACEHOLDER = "[REDACTED]"
+
 
 def find_secrets(
     docs: DataFrame, *, text: str = "text", false_discovery_rate: float = 0.01
@@ -67,7 +69,7 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, *, text: str = "text", placeholder: str = "[REDACTED]", **options: float
+    docs: DataFrame, *, text: str = "text", placeholder: str = PLACEHOLDER, **options: float
 ) -> DataFrame:
     """Replace what :func:`find_secrets` finds, with one placeholder for spans that touch.
 
