@@ -13,7 +13,7 @@ from pointsmith.llm.corpus import read_documents, tokenizer_file
 from pointsmith.llm.jaccard_join import drop_near_copies
 from pointsmith.llm.language_id import keep_known_languages, learn_languages
 from pointsmith.llm.packing import cut_into_pieces, place_pieces
-from pointsmith.llm.secret_scan import redact_secrets
+from pointsmith.llm.secret_scan import PLACEHOLDER, redact_secrets
 from pointsmith.sources.scratch import materialize
 
 
@@ -29,7 +29,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder, and bring ``n_chars`` up to date. No document goes."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    new_length = F.when(F.col("text").contains(PLACEHOLDER), F.length("text"))
+    return redact_secrets(docs).withColumn("n_chars", new_length.otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
