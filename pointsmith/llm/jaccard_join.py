@@ -5,9 +5,9 @@ every set into segments. A candidate pair's overlap is counted in each fragment
 summed per pair.
 
 Candidates share a shingle among their rarest. To find components, each set is first tried against
-one leader per such shingle, which connects a group of near copies with as many pairs as it has
-members. Then every remaining candidate pair that could still join two components is tried. All
-filters are bounds, so none loses a link.
+the one leader that it most likely stems from, which connects a group of near copies with fewer
+pairs than it has members. Then every remaining candidate pair that could still join two components
+is tried. All filters are bounds, so none loses a link.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pointsmith.llm.linking import deal_into_tiles, with_component_ids
 from pointsmith.llm.shingle_sets import PARITY_WORDS, shingle_sets
 from pointsmith.operators.components import connected_components
-from pointsmith.operators.joins import look_up
+from pointsmith.operators.joins import having_keys, look_up
+from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.sources.scratch import materialize
 
 
@@ -89,6 +90,8 @@ class JaccardJoin:
         """Count each pair's overlap fragment by fragment, and keep those whose sum suffices."""
         ones = self._segments.toDF("one", "one_size", "fragment", "one_segment")
         others = self._segments.toDF("other", "other_size", "fragment", "other_segment")
+        if will_be_broadcast(pairs):
+            ones = having_keys(ones, pairs, ["one"])
         partial_overlap = F.size(F.array_intersect("one_segment", "other_segment"))
         return (
             look_up(pairs, others, "other", "inner", spread_by="one")
@@ -119,8 +122,8 @@ class JaccardJoin:
         return (
             look_up(postings, leaders, "shingle", "inner", spread_by="node")
             .where(F.expr("node != leader.node") & may_link)
-            .selectExpr("node AS one", "leader.node AS other")
-            .distinct()
+            .groupBy(F.col("node").alias("one"))
+            .agg(F.max("leader")["node"].alias("other"))
         )
 
     def _pairs_across(self, groups: DataFrame) -> DataFrame:
