@@ -50,5 +50,5 @@ def with_component_ids(members: DataFrame, components: DataFrame, key: str) -> D
         .where("members > 1")
         .drop("members")
     )
-    named = look_up(classed, smallest, "component", "left", spread_by=key)
+    named = look_up(classed, materialize(smallest, "names"), "component", "left", spread_by=key)
     return named.withColumn("component_id", F.coalesce("component_id", key)).drop("component")
