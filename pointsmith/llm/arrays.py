@@ -67,10 +67,10 @@ def substitute(lists: pa.ListArray, table: pa.ListArray) -> pa.ListArray:
     return as_lists(found.flatten(), list_offsets(found)[list_offsets(lists)])
 
 
-def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive slices of whole texts, each of about ``size`` bytes."""
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of whole texts, each of about :data:`PORTION_BYTES`."""
     starts = offsets_of(pc.binary_length(texts).to_numpy(zero_copy_only=False))[:-1]
-    cuts = np.flatnonzero(np.diff(starts // size)) + 1
+    cuts = np.flatnonzero(np.diff(starts // PORTION_BYTES)) + 1
     return (slice(first, end) for first, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
