@@ -11,7 +11,7 @@ from pointsmith.plans.estimates import audiences, distributions
 from pointsmith.plans.items import baskets, recommendations
 from pointsmith.plans.ledger import balances, expiry, overdrafts, statements
 from pointsmith.plans.loading import customers, published, snapshot, transactions
-from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, uplift
+from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, trial, uplift
 from pointsmith.plans.profile import details, drift, history, refresh, snapshots
 from pointsmith.plans.quality import bursts, integrity, reconciliation, rings
 from pointsmith.plans.reports import daily, dashboard, membership, volume
@@ -121,6 +121,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         outlook.score_with_saved_models,
         forecasts.daily_volume_forecast,
         uplift.winback_uplift,
+        trial.winback_trial_uplift,
     ),
     "streaming": (
         accounts.stream_customer_summary,

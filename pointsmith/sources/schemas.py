@@ -125,5 +125,18 @@ TRANSACTION_FILES = Table(
     ),
 )
 
+# A win-back trial: the lapsed customers drawn, each with the bonus that the lot gave them or none,
+# and their transactions from then on.
+TRIAL_DRAWS = Table(
+    "campanha_retorno",
+    (
+        Field("idcliente", "bigint", "customer_id"),
+        Field("rodada", "int", "wave"),
+        Field("dtsorteio", "timestamp_ntz", "drawn_at"),
+        Field("idproduto", "string", "product_id"),
+    ),
+)
+TRIAL_TRANSACTIONS = Table("transacoes_campanha", TRANSACTIONS.fields)
+
 SNAPSHOT_TABLES = (TRANSACTIONS, CUSTOMERS, LINES, PRODUCTS)
 FEEDS = (TRANSACTION_CHANGES, CUSTOMER_DELIVERIES, TRANSACTION_FILES)

@@ -24,6 +24,8 @@ TABLES = {
     "changes": schemas.TRANSACTION_CHANGES,
     "deliveries": schemas.CUSTOMER_DELIVERIES,
     "file_lines": schemas.TRANSACTION_FILES,
+    "draws": schemas.TRIAL_DRAWS,
+    "trial_transactions": schemas.TRIAL_TRANSACTIONS,
 }
 
 _ARROW_TYPES = {

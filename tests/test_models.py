@@ -12,7 +12,7 @@ import pytest
 
 from pointsmith.jobs import SUBJECTS
 from pointsmith.plans.items.recommendations import item_recommendations
-from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, uplift
+from pointsmith.plans.models import churn, clusters, forecasts, geometry, outlook, trial, uplift
 from pointsmith.sources.store import Store
 from tests.awkward import awkward_rows
 from tests.builders import (
@@ -371,6 +371,18 @@ def test_uplift_recovers_planted_effects(spark, tmp_path):
         assert abs(arm.expected_returns - arm.actual_returns) < 3 * arm.expected_returns**0.5
 
 
+def test_following_the_trial_model_beats_giving_everyone_the_same_bonus(spark, medium, tmp_path):
+    trial.winback_trial_uplift(spark, medium, output_dir=str(tmp_path))
+    groups = Store(spark, tmp_path / trial.STORE).read("metrics").dropna().toPandas()
+
+    def rate(chosen, column="return_rate"):
+        return np.average(chosen[column], weights=chosen.customers)
+
+    followed = groups[groups.recommended]
+    assert rate(followed) > max(rate(arm) for _, arm in groups.groupby("product_id")) + 0.05
+    assert rate(followed, "expected_rate") == pytest.approx(rate(followed), abs=0.06)
+
+
 @pytest.mark.parametrize("job", FITTED_JOBS, ids=lambda job: job.__name__)
 @pytest.mark.parametrize("customers", [0, 3])
 def test_too_little_to_learn_from_gives_finite_results(spark, tmp_path, job, customers):

@@ -88,7 +88,7 @@ def test_forty_small_writes_never_rewrite_the_base(spark, tmp_path, upserting):
                 commit.append("t", row)
     files = set(store.read("t").inputFiles())
     assert base < files and len(files - base) < 10
-    written = [value for (value,) in rows_of(store.read("t").where("value BETWEEN 0 AND 99"), "value")]
+    written = sorted(row.value for row in store.read("t").where("value BETWEEN 0 AND 99").collect())
     assert written == ([n for n in range(20, 40) if n != 25] if upserting else list(range(40)))
     assert store.read("t").count() == (49_999 if upserting else 50_040)
 
