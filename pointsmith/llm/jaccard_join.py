@@ -6,14 +6,16 @@ summed per pair.
 
 Candidates share a shingle among their rarest. To find components, each set is first tried against
 the one leader that it most likely stems from, which connects a group of near copies with fewer
-pairs than it has members. Then every remaining candidate pair that could still join two components
-is tried. All filters are bounds, so none loses a link.
+pairs than it has members. While a long list of sets is still divided, and that helps, this is
+repeated with leaders drawn at random. Then every candidate pair that could still join two
+components is tried. All filters are bounds, so none loses a link.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from pointsmith.operators.joins import having_keys, look_up
 from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.sources.scratch import materialize
 
+# Another round of leaders costs about as much as comparing each posting with so many blocks.
+_CROWDED_BLOCKS = 4
+
 
 class JaccardJoin:
     """Links documents whose sets of ``words``-word shingles reach a Jaccard ``threshold``.
@@ -62,13 +67,20 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per document its key, ``n_shingles``, and the smallest key that links lead to."""
-        tried = materialize(self._pairs_with_leaders(), "candidates")
-        groups = materialize(connected_components(self._linked(tried), "one", "other"), "groups")
-        across = self._pairs_across(groups).join(_either_way(tried), ["one", "other"], "left_anti")
-        remaining = materialize(across, "candidates")
-        if not remaining.isEmpty():
-            links = self._linked(remaining).select("one", "other").union(groups)
-            groups = connected_components(links, "one", "other")
+        alone = self._postings(self._sets, "node AS component")
+        groups = self._connect(self._pairs_with_leaders(alone, F.expr("rest / size")))
+        before = inf
+        for attempt in count():
+            contested = self._contested_postings(groups)
+            (rivals,) = contested.agg(F.avg("rivals")).first()
+            if not _CROWDED_BLOCKS * self._block_rows < (rivals or 0) < before / 2:
+                break
+            by_lot = self._pairs_with_leaders(contested, F.xxhash64(F.lit(attempt), "node"))
+            groups, before = self._connect(by_lot, groups), rivals
+        if rivals:
+            in_largest = F.expr("component = largest")
+            tiles = deal_into_tiles(contested, "shingle", self._block_rows, settled=in_largest)
+            groups = self._connect(self._pairs_in(tiles, "a.component != b.component"), groups)
         named = with_component_ids(self._documents.select("key", "size", "node"), groups, "key")
         return named.select(
             F.col("key").alias(self._key), F.col("size").alias("n_shingles"), "component_id"
@@ -83,9 +95,19 @@ class JaccardJoin:
 
         Unlike :meth:`components`, this grows with the square of a group of near copies.
         """
-        tiles = deal_into_tiles(self._postings("n_shared", "parity"), "shingle", self._block_rows)
+        postings = self._postings(self._sets, "n_shared", "parity")
+        tiles = deal_into_tiles(postings, "shingle", self._block_rows)
         return self._linked(materialize(self._pairs_in(tiles), "candidates"))
 
+    def _connect(self, candidates: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+        """Each linked ``node`` with its ``component``, from the candidates and earlier groups."""
+        pairs = materialize(candidates, "candidates")
+        if groups is not None and pairs.isEmpty():
+            return groups
+        links = self._linked(pairs).select("one", "other")
+        edges = links if groups is None else links.union(groups)
+        return materialize(connected_components(edges, "one", "other"), "groups")
+
     def _linked(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, and keep those whose sum suffices."""
         ones = self._segments.toDF("one", "one_size", "fragment", "one_segment")
@@ -105,49 +127,49 @@ class JaccardJoin:
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return overlap.cast("long") * (self._whole + self._part) >= sizes * self._part
 
-    def _postings(self, *columns: str, sets: DataFrame | None = None) -> DataFrame:
+    @staticmethod
+    def _postings(sets: DataFrame, *columns: str) -> DataFrame:
         """A row per set and shingle of its prefix, with the ``rest`` of the set from there on.
 
         Where a pair first meets, the smaller rest bounds its overlap.
         """
-        exploded = (self._sets if sets is None else sets).select(
-            "*", F.posexplode("prefix").alias("position", "shingle")
-        )
-        return exploded.selectExpr("shingle", "node", "size", "n_shared - position AS rest", *columns)
-
-    def _pairs_with_leaders(self) -> DataFrame:
-        postings = self._postings()
-        leaders = postings.groupBy("shingle").agg(_leader("size", "rest").alias("leader"))
-        may_link = self._suffices(F.least("rest", "leader.rest"), F.expr("size + leader.size"))
+        rows = sets.select("*", F.posexplode("prefix").alias("position", "shingle"))
+        return rows.selectExpr("shingle", "node", "size", "n_shared - position AS rest", *columns)
+
+    def _pairs_with_leaders(self, postings: DataFrame, merit: Column) -> DataFrame:
+        """Each set with the most promising of its lists' leaders, who have the greatest merit."""
+        standing = F.struct(merit.alias("merit"), "node", "component", "size", "rest")
+        leaders = postings.groupBy("shingle").agg(F.max(standing).alias("leader"))
+        bound, sizes = F.least("rest", "leader.rest"), F.expr("size + leader.size")
         return (
             look_up(postings, leaders, "shingle", "inner", spread_by="node")
-            .where(F.expr("node != leader.node") & may_link)
+            .where(F.expr("component != leader.component") & self._suffices(bound, sizes))
             .groupBy(F.col("node").alias("one"))
-            .agg(F.max("leader")["node"].alias("other"))
+            .agg(F.max(F.struct(bound / sizes, "leader.node"))["node"].alias("other"))
         )
 
-    def _pairs_across(self, groups: DataFrame) -> DataFrame:
-        """The candidate pairs whose sets are in different ``groups``."""
-        grouped = self._sets.join(groups, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        postings = self._postings("component", sets=grouped)
-        mixed_lists = (
-            postings.groupBy("shingle")
-            .agg(_leader("component").alias("leader"), F.expr("min(component) < max(component) AS mixed"))
-            .where("mixed")
-            .selectExpr("shingle", "leader.component AS leading")
-        )
-        contested = look_up(postings, mixed_lists, "shingle", "inner", spread_by="node").join(
-            self._sets.select("node", "n_shared", "parity"), "node"
-        )
-        tiles = deal_into_tiles(
-            materialize(contested, "postings"),
-            "shingle",
-            self._block_rows,
-            settled=F.expr("component = leading"),
+    def _contested_postings(self, groups: DataFrame) -> DataFrame:
+        """The postings of the lists that several components share.
+
+        Each has its list's ``largest`` component, and the mean number of ``rivals`` from other
+        components that a set has there.
+        """
+        grouped = self._sets.join(groups, "node", "left")
+        postings = self._postings(grouped, "coalesce(component, node) AS component")
+        divided_lists = (
+            postings.groupBy("shingle", "component")
+            .count()
+            .groupBy("shingle")
+            .agg(
+                F.expr("max(struct(count, component)).component AS largest"),
+                F.expr("sum(count) - sum(pow(count, 2)) / sum(count) AS rivals"),
+                F.expr("count(*) > 1 AS is_divided"),
+            )
+            .where("is_divided")
         )
-        return self._pairs_in(tiles, "a.component != b.component")
+        contested = look_up(postings, divided_lists, "shingle", "inner", spread_by="node")
+        described = contested.join(self._sets.select("node", "n_shared", "parity"), "node")
+        return materialize(described, "postings")
 
     def _pairs_in(self, tiles: DataFrame, *conditions: str) -> DataFrame:
         """The pairs within tiles that no bound on their overlap rules out.
@@ -189,15 +211,6 @@ def drop_near_copies(docs: DataFrame, *, key: str = "doc_id", **options) -> Data
     return contents.dropDuplicates(["key", "content"]).select("row.*")
 
 
-def _leader(*columns: str) -> Column:
-    """Of a list's sets, the one with least before this shingle: the likely origin of the others."""
-    return F.max(F.struct(F.expr("rest / size AS share"), "node", *columns))
-
-
-def _either_way(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-
-
 def _cut_into_segments(sets: DataFrame, fragments: int) -> DataFrame:
     """One row per set and fragment. The cuts divide the median set evenly."""
     quantiles = [
@@ -214,4 +227,5 @@ def _cut_into_segments(sets: DataFrame, fragments: int) -> DataFrame:
         F.expr(f"slice(shared, bounds[{first}] + 1, bounds[{end}] - bounds[{first}])")
         for first, end in pairwise(range(len(cuts) + 2))
     ]
-    return sets.withColumn("bounds", bounds).select("node", "size", F.posexplode(F.array(*segments)))
+    numbered = F.posexplode(F.array(*segments))
+    return sets.withColumn("bounds", bounds).select("node", "size", numbered)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -63,6 +64,18 @@ def test_no_link_is_lost_when_every_list_is_split(spark, as_if_large):
     assert {(row.one, row.other): row.jaccard for row in links} == pytest.approx(expected)
 
 
+def test_a_crowd_is_connected_with_few_pairs_even_if_its_first_leader_misleads(spark):
+    words = [f"w{number}" for number in range(100)]
+    crowd = [" ".join([*words, f"own{number}"]) for number in range(400)]
+    # These have few rare words and so lead the lists, but they lack too many to link.
+    decoys = [" ".join(words[:gap] + words[gap + 10 :]) for gap in range(0, 100, 10)]
+    join = JaccardJoin(documents(spark, crowd + decoys), words=1, threshold=0.9, block_rows=16)
+    with patch.object(join, "_linked", wraps=join._linked) as verified:
+        found = [row.component_id for row in sorted(join.components().collect())]
+    assert found == [0] * 400 + list(range(400, 410))
+    assert sum(call.args[0].count() for call in verified.call_args_list) < 3 * len(crowd)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     join = JaccardJoin(documents(spark, texts), words=1, threshold=0.9, fragments=1)
