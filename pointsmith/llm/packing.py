@@ -8,7 +8,7 @@ length. Nothing but the histogram, at most one row per length, is collected.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -99,7 +99,7 @@ def place_pieces(pieces: DataFrame, *, capacity: int = 2048, key: str = "doc_id"
     seats = broadcast_integers(pieces.sparkSession, plan, *_Seats._fields)
     own_seats = F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank")
     return (
-        _ranked_within_length(stored)
+        _ranked_within_length(stored, histogram)
         .join(seats, own_seats)
         .selectExpr(
             "row.*",
@@ -122,10 +122,13 @@ def _seats(fillings: Iterable[Filling]) -> Iterator[_Seats]:
         sequence += bins
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. One length may hold most, so all are salted."""
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
-    salted = pieces.withColumn("salt", F.pmod("order", F.lit(salts)))
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A length has salts in proportion to its pieces."""
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
+    per_salt = sum(histogram.values()) // all_salts + 1
+    salts = [histogram.get(n, 0) // per_salt + 1 for n in range(max(histogram, default=0) + 1)]
+    own_salts = F.from_json(F.lit(str(salts)), "array<int>")[F.col("length").cast("int")]
+    salted = pieces.withColumn("salt", F.pmod("order", own_salts))
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     counts = salted.groupBy("length", "salt").count()
     earlier = counts.select("length", "salt", (up_to_here - F.col("count")).alias("earlier"))
