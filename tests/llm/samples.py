@@ -25,6 +25,7 @@ ODD_TEXTS = [
     "12345 !!! ###",
     "ab" * 20_000,
     " ".join(f"word{number % 977} and" for number in range(30_000)),
+    ".a.b,c... it's. x.'s e.g., 1.5, end.\u0301 a.<|endoftext|>,",
 ]
 
 
