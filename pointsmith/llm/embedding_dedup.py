@@ -5,8 +5,10 @@ Vectors that lie close together see the same reference points as their nearest (
 and entered in the inverted lists of the first few. Two vectors of a list are candidates if their
 descriptions share enough pivots, and are linked if their cosine then reaches the threshold.
 
-Equal vectors are indexed once, and long lists are cut into tiles. A tile returns a row per linked
-vector, with its number of links and its local component, so no list of pairs is ever shuffled.
+Equal vectors are indexed once. Those within half the linking angle of a pivot are its *core*: they
+all link with each other, so a crowd of near copies is counted and not compared. Long lists are cut
+into tiles. A tile returns a row per linked vector, with its number of links and its local
+component, so no list of pairs is ever shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsmith.llm import arrays
+from pointsmith.llm.corpus import with_fields
 from pointsmith.llm.linking import deal_into_tiles, with_component_ids
 from pointsmith.llm.vectors import as_matrix, directions, is_usable, rescaled, usual_dimension
 from pointsmith.llm.workers import share
@@ -28,6 +31,8 @@ from pointsmith.operators.joins import look_up
 from pointsmith.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 256
+_NO_CORE = -1
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -82,20 +87,42 @@ def near_duplicate_vectors(
 
 
 def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     pivots = share(nodes.sparkSession, _choose_pivots(nodes, threshold, settings))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("description array<int>, core int")
     def describe(vectors: pa.Array) -> pa.Array:
-        nearest = _nearest_pivots(as_matrix(vectors), pivots.value, settings.described_by)
-        return arrays.as_lists(nearest.ravel(), nearest.shape[1] * np.arange(len(nearest) + 1))
-
-    described = materialize(nodes.withColumn("description", describe("vector")), "descriptions")
+        rows = directions(as_matrix(vectors))
+        nearest = _nearest_pivots(rows, pivots.value, settings.described_by)
+        closeness = np.einsum("ij,ij->i", rows, pivots.value[nearest[:, 0]])
+        in_core = closeness >= cos(acos(threshold) / 2) + _ROUNDING_MARGIN
+        descriptions = arrays.as_lists(nearest.ravel(), nearest.shape[1] * np.arange(len(rows) + 1))
+        fields = [descriptions, np.where(in_core, nearest[:, 0], _NO_CORE)]
+        return pa.StructArray.from_arrays(fields, ["description", "core"])
+
+    described = materialize(with_fields(nodes, describe("vector")), "descriptions")
     lists = F.explode(F.slice("description", 1, settings.listed_under))
-    tiles = deal_into_tiles(described.withColumn("pivot", lists), "pivot", settings.block_rows)
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(
+    postings = described.withColumn("pivot", lists)
+
+    # Both of these have at most a row per pivot.
+    in_core = F.col("core") != _NO_CORE
+    cores = described.where(in_core).groupBy("core")
+    cores = F.broadcast(cores.agg(F.min("node").alias("root"), F.sum("copies").alias("weight")))
+    shares = postings.where(in_core).groupBy("pivot", "core").count()
+    largest = shares.groupBy("pivot").agg(F.expr("max(struct(count, core)).core AS largest"))
+
+    tiles = deal_into_tiles(
+        postings.join(F.broadcast(materialize(largest, "cores")), "pivot", "left"),
+        "pivot",
+        settings.block_rows,
+        settled=F.expr("core <=> largest"),
+    )
+    compared = tiles.groupBy("pivot", "low", "high").applyInArrow(
         lambda tile: _link_in_tile(tile, threshold, settings),
         "node binary, root binary, links long",
     )
+    counted = described.join(cores, "core").selectExpr("node", "root", "weight - copies AS links")
+    return compared.union(counted.where("links > 0"))
 
 
 def _choose_pivots(nodes: DataFrame, threshold: float, settings: PivotSettings) -> np.ndarray:
@@ -122,7 +149,7 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.n
     nearest = np.empty((len(vectors), count), np.int32)
     for first in range(0, len(vectors), _ROWS_AT_ONCE):
         some = slice(first, first + _ROWS_AT_ONCE)
-        distances = -directions(vectors[some]) @ pivots.T
+        distances = -vectors[some] @ pivots.T
         closest = np.argpartition(distances, count - 1, axis=1)[:, :count]
         order = np.argsort(np.take_along_axis(distances, closest, axis=1), axis=1)
         nearest[some] = np.take_along_axis(closest, order, axis=1)
@@ -138,6 +165,8 @@ def _link_in_tile(tile: pa.Table, threshold: float, settings: PivotSettings) ->
     listed = descriptions[:, : settings.listed_under]
     lower = _shared_pivots(np.where(listed < pivot, listed, -1)[lows], listed[highs])
     is_candidate = (shared >= min(settings.min_shared, descriptions.shape[1])) & (lower == 0)
+    cores = tile["core"].to_numpy()
+    is_candidate &= (cores[lows, None] != cores[highs]) | (cores[highs] == _NO_CORE)
     in_lows, in_highs = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
 
     ones, others = lows[in_lows], highs[in_highs]

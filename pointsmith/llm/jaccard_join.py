@@ -27,7 +27,7 @@ from pointsmith.operators.joins import having_keys, look_up
 from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.sources.scratch import materialize
 
-# Another round of leaders costs about as much as comparing each posting with so many blocks.
+# Drawing leaders again costs about as much as comparing each posting with so many blocks.
 _CROWDED_BLOCKS = 4
 
 

@@ -96,6 +96,8 @@ def test_crowds_and_chains_equal_brute_force_when_lists_are_tiled(spark, as_if_l
     random = np.random.default_rng(1)
     vectors = list(directions(random.standard_normal((300, 32))))
     vectors += list(at_cosine(np.tile(vectors[0], (150, 1)), 0.99, random)) + [vectors[0]] * 20
+    vectors += list(at_cosine(np.tile(vectors[1], (60, 1)), 0.995, random))
+    vectors += list(at_cosine(np.tile(vectors[1], (120, 1)), 0.97, random))
     for _ in range(12):
         vectors += list(at_cosine(vectors[-1][None], 0.93, random))
     matrix = random.permutation(np.array(vectors))
