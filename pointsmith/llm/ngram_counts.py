@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -93,25 +94,32 @@ def count_ngrams(blocks: DataFrame, ngrams_of: NgramsOf, key_bytes: Sequence[int
     total = blocks.agg(F.sum(F.col("words") + F.col("documents"))).first()[0] or 1
     to_keep_busy = _SHARDS_PER_PARTITION * shuffle_partitions(blocks.sparkSession)
     shards = max(ceil(total / _LARGEST_SHARD), min(to_keep_busy, ceil(total / _SMALLEST_SHARD)))
+    answers = (
+        _count_family(blocks, ngrams_of, family, shards, width)
+        for family, width in enumerate(key_bytes)
+    )
+    return CountedCorpus(blocks, reduce(DataFrame.union, answers), ngrams_of)
+
+
+def _count_family(
+    blocks: DataFrame, ngrams_of: NgramsOf, family: int, shards: int, key_bytes: int
+) -> DataFrame:
+    """One exchange. Its shuffle files are freed before the next family's are written."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
                 block = WordBlock.of_row(batch, row)
-                for family, ngrams in enumerate(ngrams_of(block)):
-                    sender = {"block": number, "part": block.part.value, "family": family}
-                    yield _questions(sender, ngrams, shards, key_bytes[family])
-
-    def answer(questions: pa.Table) -> pa.Table:
-        return _answers(questions, key_bytes[questions["family"][0].as_py()])
+                sender = {"block": number, "part": block.part.value, "family": family}
+                yield _questions(sender, ngrams_of(block)[family], shards, key_bytes)
 
     schema = f"{_ADDRESS}, distinct_ngrams long, counted {_COUNTS}, retained {_COUNTS}"
     answers = (
         blocks.mapInArrow(ask, f"{_ADDRESS}, ngrams binary, counts {_COUNTS}")
-        .groupBy("family", "shard")
-        .applyInArrow(answer, schema)
+        .groupBy("shard")
+        .applyInArrow(lambda questions: _answers(questions, key_bytes), schema)
     )
-    return CountedCorpus(blocks, materialize(answers, "ngram-counts"), ngrams_of)
+    return materialize(answers, "ngram-counts")
 
 
 def _questions(sender: dict, ngrams: np.ndarray, shards: int, key_bytes: int) -> pa.RecordBatch:
