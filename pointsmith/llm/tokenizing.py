@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from contextlib import suppress
+from string import punctuation
 from struct import pack
 
 import numpy as np
@@ -13,11 +15,14 @@ import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
 from pointsmith.llm import arrays
+from pointsmith.llm.word_merges import WordMerger
 from pointsmith.llm.workers import WorkerCache
 
 _ENCODED_AT_ONCE = 2_000
-_CACHED_WORDS = 350_000
-_STOPS = ".,"
+_CACHED_WORDS = 200_000
+_LONGEST_PLAIN_WORD = 32
+# No letter in this range combines with another when a text is normalised.
+_LATIN_GREEK_CYRILLIC = range(0x530)
 _MIXED_WHITE_SPACE = " It's  a\tb,\n\n12 34 .\r\n- é\x0b's \x0c"
 
 
@@ -38,48 +43,76 @@ def encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
 
 
 class TextEncoder:
-    """Gives the token ids of texts.
+    """Gives the token ids of texts, as the library does.
 
-    A tokenizer that drops white space encodes each word on its own, so every distinct word is
-    encoded once and remembered. If it also parts a letter from a comma or full stop, those count
-    as words too, which saves a third of the distinct ones. Any other tokenizer gets whole texts.
+    A tokenizer that drops white space encodes each word on its own, so the distinct words of a
+    batch are encoded once: short ones of plain letters side by side, and the others by the library,
+    behind a cache. Each shortcut is taken only if the tokenizer, when probed, agrees with it.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._words: WorkerCache[str, bytes] = WorkerCache(_CACHED_WORDS)
-        whole, *words = self._packed_ids([_MIXED_WHITE_SPACE, *_MIXED_WHITE_SPACE.split()])
-        added = [token["content"] for token in json.loads(tokenizer.to_str())["added_tokens"]]
-        self.by_word = whole == b"".join(words) and all(token.split() == [token] for token in added)
-        splitter = tokenizer.pre_tokenizer
-        self._parts_stops = bool(splitter) and all(
-            len(splitter.pre_tokenize_str(f"a{stop}")) == 2 and stop not in "".join(added)
-            for stop in _STOPS
-        )
+        self._other_words: WorkerCache[str, bytes] = WorkerCache(_CACHED_WORDS)
+        settings = json.loads(tokenizer.to_str())
+        added = [token["content"] for token in settings["added_tokens"]]
+        drops_space = self._is_sum_of_parts(_MIXED_WHITE_SPACE, _MIXED_WHITE_SPACE.split())
+        self.by_word = drops_space and all(t.split() == [t] and not t.isalpha() for t in added)
+        self._ends_word = np.zeros(256, bool)
+        self._plain_word = None
+        if self.by_word and tokenizer.pre_tokenizer and not settings["model"].get("ignore_merges"):
+            for mark in set(punctuation) - set("".join(added)):
+                pretokens = tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}")
+                is_parted = len(pretokens) == 2 and self._is_sum_of_parts(f"a{mark}", ["a", mark])
+                self._ends_word[ord(mark)] = is_parted
+            with suppress(KeyError):
+                self._merger = WordMerger(settings["model"])
+                self._plain_word = self._pattern_of_plain_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
             return _id_lists(list(self._packed_ids(arrays.python_values(texts))))
-        if self._parts_stops:
-            texts = _with_blanks_before_stops(texts)
-        words_of_texts, words = arrays.code_lists(pc.ascii_split_whitespace(texts))
-        packed = self._words.values(arrays.python_values(words), self._packed_ids)
-        return arrays.substitute(words_of_texts, _id_lists(packed))
+        spaced = self._with_blanks_before_marks(texts)
+        words_of_texts, words = arrays.code_lists(pc.ascii_split_whitespace(spaced))
+        return arrays.substitute(words_of_texts, self._encode_words(words))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        def by_library(some: pa.Array) -> pa.ListArray:
+            return _id_lists(self._other_words.values(arrays.python_values(some), self._packed_ids))
+
+        if not self._plain_word:
+            return by_library(words)
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        plain = self._merger.encode(pc.utf8_lower(words.filter(is_plain)))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, by_library(words.filter(~is_plain))]).take(places)
+
+    def _with_blanks_before_marks(self, texts: pa.Array) -> pa.Array:
+        """Part punctuation from the ASCII letter before it, which leaves far more words plain."""
+        data, offsets = arrays.raw_bytes(texts)
+        marks = np.flatnonzero(self._ends_word.take(data))
+        before = data[marks - 1] | 0x20
+        cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
+        spaced = np.insert(data, cuts, ord(" "))
+        return arrays.as_binaries(spaced, offsets + np.searchsorted(cuts, offsets)).view("string")
+
+    def _pattern_of_plain_words(self) -> str | None:
+        """Words of the letters that the tokenizer does no more to than put in lower case."""
+        letters = [chr(point) for point in _LATIN_GREEK_CYRILLIC if chr(point).isalpha()]
+        probes = [f"{letter}in{letter}" for letter in letters]
+        merged = self._merger.encode(pc.utf8_lower(pa.array(probes))).to_pylist()
+        expected = encode_each(self._tokenizer, probes)
+        plain = [letter for letter, ids, true in zip(letters, merged, expected) if ids == true.ids]
+        return f"^[{''.join(plain)}]{{1,{_LONGEST_PLAIN_WORD}}}$" if plain else None
+
+    def _is_sum_of_parts(self, text: str, parts: list[str]) -> bool:
+        whole, *encoded_parts = self._packed_ids([text, *parts])
+        return whole == b"".join(encoded_parts)
 
     def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
         for encoding in encode_each(self._tokenizer, texts):
             yield pack(f"<{len(encoding)}I", *encoding.ids)
 
 
-def _with_blanks_before_stops(texts: pa.Array) -> pa.Array:
-    data, offsets = arrays.raw_bytes(texts)
-    stops = np.flatnonzero(np.logical_or.reduce([data == ord(stop) for stop in _STOPS]))
-    before = data[stops - 1]
-    cuts = stops[(before >= ord("a")) & (before <= ord("z"))]
-    spaced = np.insert(data, cuts, ord(" "))
-    return arrays.as_binaries(spaced, offsets + np.searchsorted(cuts, offsets)).view(pa.string())
-
-
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
     data, offsets = arrays.raw_bytes(pa.array(packed, pa.binary()))
     return arrays.as_lists(data.view("<u4"), offsets // 4)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import ceil
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -85,6 +87,18 @@ def test_texts_are_encoded_as_by_the_library(name, by_word):
     assert encoded.to_pylist() == library_ids(ODD_TEXTS, name)
 
 
+def test_every_shortcut_of_the_encoder_agrees_with_the_library(prose):
+    generator, latin = random.Random(0), "aaaeeinnrstAEé"
+    alphabets = [latin, latin + punctuation, [chr(point) for point in range(0x600)], "a"]
+    made_up = [
+        " ".join("".join(generator.choices(alphabet, k=size)) for size in (1, 2, 3, 5, 9, 32, 33))
+        for alphabet in alphabets * 500
+    ]
+    encoder = TextEncoder(load_tokenizer(tokenizer_file(TOKENIZER)))
+    for texts in (prose, made_up, ["1"], []):
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(texts)
+
+
 def test_sequences_hold_every_odd_document_whole(spark):
     docs = with_clashing(documents(spark, ODD_TEXTS), "length", "ids", "piece")
     pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER), capacity=64)
