@@ -97,19 +97,26 @@ def identify_languages(docs: DataFrame, model: CrossParser, *, text: str = "text
 
 
 def keep_known_languages(
-    docs: DataFrame, model: CrossParser, *, text: str = "text", max_bits_per_byte: float = 8.0
+    docs: DataFrame,
+    model: CrossParser,
+    *,
+    text: str = "text",
+    min_score: float = 0.5,
+    max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
-    """Drop the documents that are undetermined, or that no known language helps to compress.
+    """Drop the documents that are undetermined, ambiguous, or unlike every known language.
 
-    A text of a few words is too short to judge, so each is allowed some bits on top of
-    ``max_bits_per_byte``. If no language is known, only texts without a letter go. All columns of
-    the other rows pass through unchanged, whatever their names.
+    A text is unlike a language if that does not help to compress it. A few words are too little to
+    judge this by, so each text is allowed some bits on top of ``max_bits_per_byte``. If no language
+    is known, only texts without a letter go. All columns of the other rows pass through unchanged,
+    whatever their names.
     """
     if not model.specimens:
         return docs.where(text_or_empty(text).rlike(_LETTER))
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
     excess = (F.col("bits_per_byte") - max_bits_per_byte) * F.octet_length("body")
-    return identify_languages(rows, model, text="body").where(excess <= _SPARE_BITS).select("row.*")
+    is_known = (F.col("score") >= min_score) & (excess <= _SPARE_BITS)
+    return identify_languages(rows, model, text="body").where(is_known).select("row.*")
 
 
 class CrossParser:

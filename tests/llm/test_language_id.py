@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from pointsmith.llm import queries
 from pointsmith.llm.corpus import read_documents
-from pointsmith.llm.language_id import CrossParser, identify_languages, learn_languages
+from pointsmith.llm.language_id import (
+    CrossParser,
+    identify_languages,
+    keep_known_languages,
+    learn_languages,
+)
 from pointsmith.llm.suffix_automaton import PhraseParser
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing
 
@@ -78,3 +83,12 @@ def test_without_labels_every_text_is_undetermined(spark):
 def test_a_tie_goes_to_the_first_label():
     (result,) = CrossParser({"b": b"same", "a": b"same"}).identify(pa.array(["same"])).to_pylist()
     assert (result["lang_pred"], result["score"]) == ("a", 0.5)
+
+
+def test_only_texts_clearly_in_a_known_language_are_kept(spark, capsys):
+    model = CrossParser({"a": b"the cat sat o", "b": b"el gato o", "c": b"le chat o"})
+    docs = documents(spark, ["The cat.", "El gato", "o", "zqxj " * 20, "42", None])
+    kept = keep_known_languages(with_clashing(docs, "score", "row", "body"), model)
+    assert [(row.doc_id, row.score) for row in kept.collect()] == [(0, "theirs"), (1, "theirs")]
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
