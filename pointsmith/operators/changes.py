@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pointsmith.functions.measures import sums
 from pointsmith.operators.joins import having_keys
 from pointsmith.operators.ranges import near_keys_of, stored_rows_for
+from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.sources.schemas import DELETE
 from pointsmith.sources.store import Commit
 
@@ -41,12 +42,13 @@ def record_changes(
     known = originals.select(
         "transaction_id", F.lit(None).cast("bigint").alias("change_id"), row.alias("after")
     ).unionByName(commit.store.read_or_empty(JOURNAL, arrivals).select(*arrivals.columns))
-    nearby = known.where(near_keys_of(changes, "transaction_id"))
+    if not will_be_broadcast(known):
+        known = known.where(near_keys_of(changes, "transaction_id"))
 
     # Ordering by a struct ranks the original's null change id lowest instead of ignoring it.
     state, order = F.struct("change_id", "after"), F.struct("change_id")
     entries = (
-        having_keys(nearby, arrivals, ["transaction_id"])
+        having_keys(known, arrivals, ["transaction_id"])
         .withColumn("arrived", F.lit(False))
         .unionByName(arrivals.withColumn("arrived", F.lit(True)))
         .groupBy("transaction_id")

@@ -1,7 +1,8 @@
 """Conditions that narrow a large, ordered table to what a batch can need.
 
 They compare a column with constants, so they reach the Parquet scan and skip row groups and pages.
-They are only a first cut: they may pass more rows than the batch needs, but never fewer.
+They are only a first cut: they may pass more rows than the batch needs, but never fewer. Working
+them out takes two small jobs, which a table small enough to broadcast is not worth.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pointsmith.operators.joins import having_keys
+from pointsmith.operators.sizing import will_be_broadcast
 from pointsmith.sources.store import Commit, Store
 
 _MAX_DAY_RANGES = 8
@@ -58,8 +60,10 @@ def stored_rows_for(
     nulls_match: bool = False,
 ) -> DataFrame:
     """The rows that have one of the batch's keys, of a table in order of the key's first column."""
-    nearby = tables.read(table, near_keys_of(batch, key[0]))
-    return having_keys(nearby, batch, key, nulls_match=nulls_match)
+    stored = tables.read(table)
+    if not will_be_broadcast(stored):
+        stored = tables.read(table, near_keys_of(batch, key[0]))
+    return having_keys(stored, batch, key, nulls_match=nulls_match)
 
 
 def _covering(spans: Iterable[tuple[int, int]], most: int) -> list[tuple[int, int]]:

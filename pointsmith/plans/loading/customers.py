@@ -31,7 +31,7 @@ def upsert_customers(
 
 
 def apply_deliveries(commit: Commit, tables: Source) -> DataFrame:
-    """Write the customers that the deliveries touch, and return all customers as they then stand.
+    """Write the customers that the deliveries change, and return all as they then stand.
 
     A store without customers starts from those of the snapshot.
     """
@@ -46,7 +46,7 @@ def apply_deliveries(commit: Commit, tables: Source) -> DataFrame:
 
     if CUSTOMER_DELIVERIES.key in current.columns:
         touched = having_keys(current, deliveries, [CUSTOMERS.key])
-        commit.upsert(CUSTOMERS.name, winners(touched), [CUSTOMERS.key])
+        commit.upsert(CUSTOMERS.name, winners(touched).exceptAll(touched), [CUSTOMERS.key])
     else:
         commit.replace(CUSTOMERS.name, winners(current))
     customers = CUSTOMER_DELIVERIES.to_job_names(commit.read(CUSTOMERS.name))
