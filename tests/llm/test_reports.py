@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pointsmith.llm import queries
+from pointsmith.llm.__main__ import main
 from tests.comparison import assert_same_rows
 from tests.test_recovery import losing_shuffle_output
 
@@ -48,3 +49,13 @@ def test_a_report_has_its_columns_and_survives_lost_shuffle_output(spark, odd, r
     assert expected
     with losing_shuffle_output(spark, times=3, pause=0.4):
         assert_same_rows(report(spark, odd).collect(), expected)
+
+
+def test_the_command_line_lists_and_writes_reports(spark, tiny, tmp_path, monkeypatch, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    listing = capsys.readouterr().out
+    assert all(report.__name__ in listing for report in COLUMNS)
+    monkeypatch.setattr("pointsmith.llm.__main__.build_session", lambda name: spark)
+    main(["shard_layout", tiny, str(tmp_path / "layout")])
+    assert spark.read.parquet(str(tmp_path / "layout")).count() == 200
