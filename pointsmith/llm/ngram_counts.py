@@ -4,6 +4,11 @@ As a join of one row per occurrence this would shuffle many times the text. Here
 its own n-grams and sends each shard one row with their packed hashes and counts. The shard sums
 over all blocks and answers in the same order, so the answer needs no keys. However frequent an
 n-gram is, a block mentions it once, and no table of counts is ever broadcast or collected.
+
+With very many shards those rows would shrink to single n-grams, and the shard of a common word
+would hear from every block. Rows then travel through relays. A relay merges the questions of some
+blocks about one range of hashes, asks in their place, and hands the answers back. So the rows stay
+large and every group stays small, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +35,16 @@ NgramsOf = Callable[[WordBlock], Sequence[np.ndarray]]
 _LARGEST_SHARD = 1_000_000
 _SMALLEST_SHARD = 10_000
 _SHARDS_PER_PARTITION = 4
+# The most shards that one sender writes to. Relays begin at about 50 GB of text.
+_FAN_OUT = 8192
+_HASH_BYTES = 8
 
 # Most counts fit a byte. The byte's highest value says that the count is the next large one.
 _COUNTS = "struct<small: binary, large: array<long>>"
 _LARGE = 255
 _ADDRESS = "block long, part long, family long, shard long"
+_QUESTIONS = f"{_ADDRESS}, ngrams binary, counts {_COUNTS}"
+_ANSWERS = f"{_ADDRESS}, distinct_ngrams long, counted {_COUNTS}, retained {_COUNTS}"
 
 
 class Counts(NamedTuple):
@@ -49,6 +59,13 @@ class Counts(NamedTuple):
     retained: np.ndarray
 
 
+class _Hop(NamedTuple):
+    """One exchange: into how many ranges it cuts the hashes, and how much of each hash it sends."""
+
+    shards: int
+    key_bytes: int
+
+
 @dataclass(frozen=True)
 class CountedCorpus:
     blocks: DataFrame
@@ -95,61 +112,112 @@ def count_ngrams(blocks: DataFrame, ngrams_of: NgramsOf, key_bytes: Sequence[int
     to_keep_busy = _SHARDS_PER_PARTITION * shuffle_partitions(blocks.sparkSession)
     shards = max(ceil(total / _LARGEST_SHARD), min(to_keep_busy, ceil(total / _SMALLEST_SHARD)))
     answers = (
-        _count_family(blocks, ngrams_of, family, shards, width)
+        _count_family(blocks, ngrams_of, family, _route(shards, width))
         for family, width in enumerate(key_bytes)
     )
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), ngrams_of)
 
 
+def _route(shards: int, key_bytes: int) -> list[_Hop]:
+    """The fewest hops that reach so many shards. Relays need whole hashes to send them on."""
+    hops = max(ceil(log(shards, _FAN_OUT)), 1)
+    fan_out = ceil(shards ** (1 / hops))
+    to_relays = [_Hop(fan_out**hop, _HASH_BYTES) for hop in range(1, hops)]
+    return [*to_relays, _Hop(fan_out**hops, key_bytes)]
+
+
 def _count_family(
-    blocks: DataFrame, ngrams_of: NgramsOf, family: int, shards: int, key_bytes: int
+    blocks: DataFrame, ngrams_of: NgramsOf, family: int, route: Sequence[_Hop]
 ) -> DataFrame:
-    """One exchange. Its shuffle files are freed before the next family's are written."""
+    """One family's answers. Its shuffle files are freed before the next family's are written."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
                 block = WordBlock.of_row(batch, row)
                 sender = {"block": number, "part": block.part.value, "family": family}
-                yield _questions(sender, ngrams_of(block)[family], shards, key_bytes)
+                hashes, counts = np.unique(ngrams_of(block)[family], return_counts=True)
+                yield _questions(sender, hashes, counts * (block.part != Part.UNCOUNTED), route[0])
 
-    schema = f"{_ADDRESS}, distinct_ngrams long, counted {_COUNTS}, retained {_COUNTS}"
-    answers = (
-        blocks.mapInArrow(ask, f"{_ADDRESS}, ngrams binary, counts {_COUNTS}")
-        .groupBy("shard")
-        .applyInArrow(lambda questions: _answers(questions, key_bytes), schema)
-    )
-    return materialize(answers, "ngram-counts")
+    return _exchange(blocks.mapInArrow(ask, _QUESTIONS), route)
 
 
-def _questions(sender: dict, ngrams: np.ndarray, shards: int, key_bytes: int) -> pa.RecordBatch:
-    hashes, counts = np.unique(ngrams, return_counts=True)
-    targets, sizes = np.unique((hashes >> 32) * np.uint64(shards) >> 32, return_counts=True)
+def _exchange(questions: DataFrame, route: Sequence[_Hop]) -> DataFrame:
+    """The stored answer to each question, fetched over all hops of the route."""
+    hop, *onward = route
+    if not onward:
+        shards = questions.groupBy("shard")
+        answers = shards.applyInArrow(lambda rows: _summed(rows, hop.key_bytes), _ANSWERS)
+        return materialize(answers, "ngram-counts")
+
+    senders = F.pmod(F.xxhash64("block"), F.lit(route[-1].shards // hop.shards))
+    relay = (senders * hop.shards + F.col("shard")) * len(Part) + F.col("part")
+    relays = materialize(questions.withColumn("relay", relay), "ngram-questions").groupBy("relay")
+    merged = relays.applyInArrow(lambda rows: _passed_on(rows, onward[0]), _QUESTIONS)
+    replies = _exchange(merged, onward).groupBy("block")
+    return materialize(relays.cogroup(replies).applyInArrow(_passed_back, _ANSWERS), "ngram-counts")
+
+
+def _questions(sender: dict, hashes: np.ndarray, counts: np.ndarray, hop: _Hop) -> pa.RecordBatch:
+    targets, sizes = np.unique((hashes >> 32) * np.uint64(hop.shards) >> 32, return_counts=True)
     offsets = arrays.offsets_of(sizes)
-    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
+    keys = hashes.astype("<u8").view(np.uint8).reshape(-1, _HASH_BYTES)[:, : hop.key_bytes].ravel()
     return pa.record_batch(
         {name: np.full(len(targets), value) for name, value in sender.items()}
         | {
             "shard": targets.astype(np.int64),
-            "ngrams": arrays.as_binaries(keys, offsets * key_bytes),
-            "counts": _pack(counts * (sender["part"] != Part.UNCOUNTED), offsets),
+            "ngrams": arrays.as_binaries(keys, offsets * hop.key_bytes),
+            "counts": _pack(counts, offsets),
         }
     )
 
 
-def _answers(questions: pa.Table, key_bytes: int) -> pa.Table:
+def _keys_asked(questions: pa.Table, key_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, each mention's index among them, and each row's mentions."""
     data, byte_offsets = arrays.raw_bytes(questions["ngrams"].combine_chunks())
-    keys = np.pad(data.reshape(-1, key_bytes), [(0, 0), (0, 8 - key_bytes)]).view("<u8").ravel()
-    _, indices = np.unique(keys, return_inverse=True)
-    counts, sizes = _unpack(questions["counts"]), np.diff(byte_offsets) // key_bytes
+    keys = np.pad(data.reshape(-1, key_bytes), [(0, 0), (0, _HASH_BYTES - key_bytes)])
+    return *np.unique_inverse(keys.view("<u8").ravel()), np.diff(byte_offsets) // key_bytes
+
+
+def _summed(questions: pa.Table, key_bytes: int) -> pa.Table:
+    _, indices, sizes = _keys_asked(questions, key_bytes)
+    counts = _unpack(questions["counts"])
+    is_retained = np.repeat(questions["part"].to_numpy() == Part.RETAINED, sizes)
+    counted = np.bincount(indices, counts).astype(np.int64)
+    retained = np.bincount(indices, counts * is_retained).astype(np.int64)
+    return _answers(questions, indices, sizes, counted, retained, np.count_nonzero(counted))
+
+
+def _passed_on(questions: pa.Table, hop: _Hop) -> pa.Table:
+    hashes, indices, _ = _keys_asked(questions, _HASH_BYTES)
+    counts = np.bincount(indices, _unpack(questions["counts"])).astype(np.int64)
+    relay, part, family = (questions[name][0].as_py() for name in ("relay", "part", "family"))
+    sender = {"block": relay, "part": part, "family": family}
+    return pa.Table.from_batches([_questions(sender, hashes, counts, hop)])
+
+
+def _passed_back(questions: pa.Table, replies: pa.Table) -> pa.Table:
+    _, indices, sizes = _keys_asked(questions, _HASH_BYTES)
+    ordered, distinct = replies.sort_by("shard"), replies["distinct_ngrams"].to_numpy().sum()
+    counted, retained = _unpack(ordered["counted"]), _unpack(ordered["retained"])
+    return _answers(questions, indices, sizes, counted, retained, distinct)
+
+
+def _answers(
+    questions: pa.Table,
+    indices: np.ndarray,
+    sizes: np.ndarray,
+    counted: np.ndarray,
+    retained: np.ndarray,
+    distinct: int,
+) -> pa.Table:
+    """A row for each question. The first also carries the number of ``distinct`` n-grams."""
     from_deleted = questions["part"].to_numpy() == Part.DELETED
     deleted = np.repeat(from_deleted, sizes)
-    counted = np.bincount(indices, counts).astype(np.int64)
-    retained = np.bincount(indices, counts * ~deleted).astype(np.int64)
     return pa.table(
         {name: questions[name] for name in ("block", "part", "family", "shard")}
         | {
-            "distinct_ngrams": (np.arange(len(sizes)) == 0) * np.count_nonzero(counted),
+            "distinct_ngrams": (np.arange(len(sizes)) == 0) * distinct,
             "counted": _pack(counted[indices], arrays.offsets_of(sizes)),
             "retained": _pack(retained[indices[deleted]], arrays.offsets_of(sizes * from_deleted)),
         }
