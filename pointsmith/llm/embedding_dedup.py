@@ -7,14 +7,16 @@ descriptions share enough pivots, and are linked if their cosine then reaches th
 
 Equal vectors are indexed once. Those within half the linking angle of a pivot are its *core*: they
 all link with each other, so a crowd of near copies is counted and not compared. Long lists are cut
-into tiles. A tile returns a row per linked vector, with its number of links and its local
-component, so no list of pairs is ever shuffled.
+into tiles. The lists hold directions rounded to a byte per component, which bound every cosine, and
+whole vectors are fetched only for the entries that may have a link in their tile. A tile returns a
+row per linked vector, with its number of links and its local component, so no list of pairs is
+ever shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import acos, ceil, cos, sqrt
+from math import acos, asin, ceil, cos, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from pointsmith.sources.scratch import materialize
 _ROWS_AT_ONCE = 256
 _NO_CORE = -1
 _ROUNDING_MARGIN = 1e-9
+_TILE = ("pivot", "low", "high")
+_ENTRY = (*_TILE, "block", "node")
 
 
 @dataclass(frozen=True)
@@ -90,19 +94,20 @@ def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFr
     """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     pivots = share(nodes.sparkSession, _choose_pivots(nodes, threshold, settings))
 
-    @F.arrow_udf("description array<int>, core int")
+    @F.arrow_udf("description array<int>, core int, rounded binary")
     def describe(vectors: pa.Array) -> pa.Array:
         rows = directions(as_matrix(vectors))
         nearest = _nearest_pivots(rows, pivots.value, settings.described_by)
         closeness = np.einsum("ij,ij->i", rows, pivots.value[nearest[:, 0]])
         in_core = closeness >= cos(acos(threshold) / 2) + _ROUNDING_MARGIN
         descriptions = arrays.as_lists(nearest.ravel(), nearest.shape[1] * np.arange(len(rows) + 1))
-        fields = [descriptions, np.where(in_core, nearest[:, 0], _NO_CORE)]
-        return pa.StructArray.from_arrays(fields, ["description", "core"])
+        fields = [descriptions, np.where(in_core, nearest[:, 0], _NO_CORE), _rounded(rows)]
+        return pa.StructArray.from_arrays(fields, ["description", "core", "rounded"])
 
     described = materialize(with_fields(nodes, describe("vector")), "descriptions")
     lists = F.explode(F.slice("description", 1, settings.listed_under))
-    postings = described.withColumn("pivot", lists)
+    narrow = F.col("description").cast(f"array<{'short' if len(pivots.value) < 2**15 else 'int'}>")
+    postings = described.select("node", narrow, "core", "rounded", lists.alias("pivot"))
 
     # Both of these have at most a row per pivot.
     in_core = F.col("core") != _NO_CORE
@@ -117,7 +122,12 @@ def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFr
         settings.block_rows,
         settled=F.expr("core <=> largest"),
     )
-    compared = tiles.groupBy("pivot", "low", "high").applyInArrow(
+    promising = tiles.groupBy(*_TILE).applyInArrow(
+        lambda tile: _promising_entries(tile, threshold, settings),
+        "pivot int, low long, high long, block long, node binary",
+    )
+    with_vectors = materialize(promising, "entries").join(described.drop("rounded"), "node")
+    compared = with_vectors.groupBy(*_TILE).applyInArrow(
         lambda tile: _link_in_tile(tile, threshold, settings),
         "node binary, root binary, links long",
     )
@@ -156,8 +166,16 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.n
     return nearest
 
 
-def _link_in_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
-    pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
+def _rounded(vectors: np.ndarray) -> pa.Array:
+    """Each vector scaled to fill the range of a signed byte, and rounded."""
+    scaled = vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))
+    offsets = vectors.shape[1] * np.arange(len(vectors) + 1)
+    return arrays.as_binaries(np.rint(scaled).astype(np.int8).ravel(), offsets)
+
+
+def _candidates(tile: pa.Table, settings: PivotSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that share enough pivots, and that this tile is the one to compare."""
+    pivot, low, high = (tile[name][0].as_py() for name in _TILE)
     blocks, descriptions = tile["block"].to_numpy(), as_matrix(tile["description"]).astype(int)
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     shared = _shared_pivots(descriptions[lows], descriptions[highs])
@@ -168,13 +186,28 @@ def _link_in_tile(tile: pa.Table, threshold: float, settings: PivotSettings) ->
     cores = tile["core"].to_numpy()
     is_candidate &= (cores[lows, None] != cores[highs]) | (cores[highs] == _NO_CORE)
     in_lows, in_highs = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
+    return lows[in_lows], highs[in_highs]
 
-    ones, others = lows[in_lows], highs[in_highs]
+
+def _promising_entries(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
+    """The entries with a candidate whose cosine may reach the threshold, for all the rounding."""
+    data, _ = arrays.raw_bytes(tile["rounded"].combine_chunks())
+    rounded = data.view(np.int8).reshape(tile.num_rows, -1).astype(np.float64)
+    # Rounding moves each component by at most a half, and so turns a vector by at most this.
+    turn = asin(min(sqrt(rounded.shape[1]) / 2 / np.linalg.norm(rounded, axis=1).min(), 1))
+    lowest = cos(min(acos(threshold) + 2 * turn, pi)) - _ROUNDING_MARGIN
+    ones, others = _candidates(tile, settings)
+    may_link = _cosines(rounded, ones, others) >= lowest
+    return tile.select(_ENTRY).take(np.union1d(ones[may_link], others[may_link]))
+
+
+def _link_in_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
+    ones, others = _candidates(tile, settings)
     is_link = _cosines(as_matrix(tile["vector"]), ones, others) >= threshold
     ends = np.concatenate([ones[is_link], others[is_link]])
     far_ends = np.roll(ends, len(ends) // 2)
-    links = np.bincount(ends, tile["copies"].to_numpy()[far_ends], len(blocks)).astype(np.int64)
-    roots = tile["node"].take(_component_roots(len(blocks), ends, far_ends))
+    links = np.bincount(ends, tile["copies"].to_numpy()[far_ends], len(tile)).astype(np.int64)
+    roots = tile["node"].take(_component_roots(len(tile), ends, far_ends))
     return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
 
