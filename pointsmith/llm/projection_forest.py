@@ -35,8 +35,24 @@ class ProjectionForest:
                 self._cuts[tree, nodes : 2 * nodes] = cuts
             self._members[tree] = rows.reshape(leaves, -1)
 
+    @property
+    def leaves_per_tree(self) -> int:
+        return self._cuts.shape[1]
+
+    def home_leaves(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the leaf of the first tree that it reaches without crossing a plane."""
+        points, nodes = directions(queries).astype(np.float32), np.ones(len(queries), np.int32)
+        while nodes[0] < self.leaves_per_tree:
+            margins = np.einsum("ij,ij->i", self._normals[0, nodes], points) - self._cuts[0, nodes]
+            nodes = 2 * nodes + (margins > 0)
+        return nodes - self.leaves_per_tree
+
     def visit(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Again and again, for each query, the rows of its most promising unvisited leaf.
+        """Again and again, for each query, the rows of its most promising unvisited leaf."""
+        return (self._members[leaves] for leaves in self.best_leaves(queries))
+
+    def best_leaves(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Again and again, for each query, the tree and number of its most promising next leaf.
 
         A query has one priority queue for the branches of all trees. A branch costs the squared
         distances to the planes that must be crossed to enter it. The cheapest is taken and followed
@@ -60,7 +76,7 @@ class ProjectionForest:
                 branches[inner, queued[inner]] = tree[inner] * 2 * leaves + (node[inner] ^ 1)
                 costs[inner, queued[inner]] = cost[inner] + margins**2
                 queued[inner] += 1
-            yield self._members[tree, node - leaves]
+            yield tree, node - leaves
 
 
 def _on_one_sphere(vectors: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, with forests of random-projection trees.
 
-The rows are dealt into shards by their key, so no crowd of similar vectors can overload a task.
-Every shard indexes all its rows in a forest, and answers the queries block by block. The leaves
-that a query visits are reranked exactly, and Spark keeps the best answers of all shards.
+A first tree divides the rows into regions, and sends each query to those likely to hold its
+neighbours. A large region is dealt into shards by key, so no crowd of similar vectors can overload
+a task. Every shard indexes all its rows in a forest, and answers its queries block by block. The
+leaves that a query visits are reranked exactly, and Spark keeps the best answers of all shards.
 """
 
 from __future__ import annotations
@@ -10,17 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pointsmith.llm import arrays
 from pointsmith.llm.projection_forest import ProjectionForest
-from pointsmith.llm.vectors import as_matrix, is_usable, usual_dimension
-from pointsmith.llm.workers import ship_library
+from pointsmith.llm.vector_regions import assign_regions
+from pointsmith.llm.vectors import as_matrix, greatest, is_usable, usual_dimension
+from pointsmith.sources.scratch import materialize
 
 _QUERIES_AT_ONCE = 256
 _ANSWERS = pa.schema({"query_id": pa.int64(), "found": pa.int64(), "score": pa.float64()})
@@ -31,12 +32,14 @@ class ForestSettings:
     """The shape of the index and of its tasks.
 
     How many leaves a query visits is not a setting. Each task measures, on ``probes`` of its
-    queries against brute force, how many it takes to reach ``recall``.
+    queries against brute force, how many it takes to reach ``recall`` within its shard. The number
+    of regions is measured likewise, to hold the share ``region_recall`` of all true neighbours.
     """
 
     trees: int = 16
     leaf_rows: int = 64
     recall: float = 0.96
+    region_recall: float = 0.995
     probes: int = 64
     shard_rows: int = 16_384
     block_queries: int = 16_384
@@ -60,18 +63,48 @@ def nearest_neighbours(
     usual length. Of several with one key, the greatest vector counts. Other columns are ignored,
     and without rows or queries the result is empty.
     """
-    ship_library(rows.sparkSession)
     dimension = usual_dimension(rows, vector)
-    shards = max(ceil(rows.count() / settings.shard_rows), 1)
-    blocks = max(ceil(queries.count() / settings.block_queries), 1)
 
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+    def usable(side: DataFrame) -> DataFrame:
+        sound = side.where(F.col(key).isNotNull() & is_usable(vector, dimension))
+        by_key = sound.groupBy(F.col(key).cast("long").alias("key"))
+        return materialize(by_key.agg(F.max(vector).alias("vector")), "vectors")
+
+    answers = _answers_of_shards(usable(rows), usable(queries), neighbours, settings)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "found"))
+    ranked = answers.withColumn("rank", rank).where(F.col("rank") <= neighbours)
+    return ranked.select("query_id", "rank", F.col("found").alias(key), "score")
+
+
+def _answers_of_shards(
+    rows: DataFrame, queries: DataFrame, neighbours: int, settings: ForestSettings
+) -> DataFrame:
+    """Each query's nearest rows in every shard that it visits."""
+    if rows.isEmpty() or queries.isEmpty():
+        return rows.sparkSession.createDataFrame(_ANSWERS.empty_table())
+    placed, routed = assign_regions(
+        rows,
+        queries,
+        neighbours,
+        region_rows=settings.shard_rows,
+        recall=settings.region_recall,
+        seed=settings.seed,
+    )
+
+    def parts(side: DataFrame, name: str, size: int) -> DataFrame:
+        return side.groupBy("region").agg(F.ceil(F.count("*") / size).alias(name))
+
+    shards = parts(placed, "shard", settings.shard_rows)
+    blocks = parts(routed, "block", settings.block_queries)
+    # One row per region, with its numbers of shards and of blocks.
+    grid = F.broadcast(materialize(shards.join(blocks, "region"), "regions"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            side.where(F.col(key).isNotNull() & is_usable(vector, dimension))
-            .groupBy(F.col(key).cast("long").alias("key"))
-            .agg(F.max(vector).alias("vector"))
-            .withColumn(own, F.pmod(F.xxhash64("key"), F.lit(own_count)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+            side.join(grid, "region")
+            .withColumn(own, F.pmod(F.xxhash64("key"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .groupBy("region", "shard", "block")
         )
 
     def answer(indexed: pa.Table, asked: pa.Table) -> pa.Table:
@@ -80,12 +113,8 @@ def nearest_neighbours(
         found = _search(indexed.sort_by("key"), asked.sort_by("key"), neighbours, settings)
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=_ANSWERS)
 
-    indexed = dealt(rows, "shard", shards, "block", blocks).groupBy("shard", "block")
-    asked = dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-    answers = indexed.cogroup(asked).applyInArrow(answer, "query_id long, found long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "found"))
-    ranked = answers.withColumn("rank", rank).where(F.col("rank") <= neighbours)
-    return ranked.select("query_id", "rank", F.col("found").alias(key), "score")
+    tasks = dealt(placed, "shard", "block").cogroup(dealt(routed, "block", "shard"))
+    return tasks.applyInArrow(answer, "query_id long, found long, score double")
 
 
 def _search(
@@ -103,7 +132,7 @@ def _search(
         others = candidates[keys[candidates] != query_keys[query]]
         # Unlike a matrix product, this rounds equal vectors to equal scores.
         scores = np.einsum("ij,j->i", vectors.take(others, axis=0), queries[query])
-        best = _greatest(scores, neighbours)
+        best = greatest(scores, neighbours)
         return others[best], scores[best]
 
     probes = random.permutation(len(queries))[: settings.probes]
@@ -136,14 +165,6 @@ def _visits_for_recall(leaves: Iterator[np.ndarray], wanted: np.ndarray, recall:
     return visits
 
 
-def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the greatest scores, the earlier first on a tie."""
-    if len(scores) <= count:
-        return np.arange(len(scores))
-    contenders = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:count]]
-
-
 def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each row, how many rows before it are the same."""
     whole_rows = vectors.view(f"V{vectors.strides[0]}").ravel()

@@ -40,3 +40,11 @@ def directions(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length one."""
     rows = rescaled(matrix)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def greatest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the greatest scores, the earlier first on a tie."""
+    if len(scores) <= count:
+        return np.arange(len(scores))
+    contenders = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
+    return contenders[np.argsort(-scores[contenders], kind="stable")[:count]]

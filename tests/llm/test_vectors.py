@@ -13,6 +13,7 @@ import pytest
 from pointsmith.llm import queries
 from pointsmith.llm.embedding_dedup import PivotSettings, near_duplicate_vectors
 from pointsmith.llm.projection_forest import ProjectionForest
+from pointsmith.llm.vector_regions import assign_regions
 from pointsmith.llm.vector_search import ForestSettings, nearest_neighbours
 from pointsmith.llm.vectors import as_matrix, directions
 from tests.llm.samples import smallest_reachable, with_clashing
@@ -69,6 +70,29 @@ def test_the_forest_finds_clustered_neighbours_in_a_small_part_of_the_rows():
     assert np.mean([np.isin(own, rows) for own, rows in zip(clusters, seen)]) >= 0.95
 
 
+def test_queries_among_clustered_vectors_visit_few_regions(spark):
+    random = np.random.default_rng(0)
+    vectors = at_cosine(directions(random.standard_normal((640, 32))).repeat(20, 0), 0.97, random)
+    rows = embeddings(spark, vectors)
+    asked = rows.where("vec_id % 20 = 0")
+    sides = (side.toDF("key", "vector") for side in (rows, asked))
+    placed, routed = assign_regions(*sides, 10, region_rows=100, recall=0.995)
+    assert placed.select("region").distinct().count() == 128
+    assert routed.count() / asked.count() < 128 / 5
+    result = nearest_neighbours(rows, asked, 10, settings=ForestSettings(shard_rows=100))
+    assert recall(result, vectors, 10) >= 0.95
+
+
+def test_a_crowd_of_copies_and_tiny_regions_leave_no_query_short(spark):
+    random = np.random.default_rng(0)
+    vectors = directions(random.standard_normal((300, 8)))
+    vectors[::3] = vectors[0]
+    rows, settings = embeddings(spark, vectors), ForestSettings(shard_rows=4, region_recall=0)
+    result = nearest_neighbours(rows, rows, 20, settings=settings).collect()
+    assert Counter(row.query_id for row in result) == dict.fromkeys(range(300), 20)
+    assert [row.vec_id for row in sorted(result)[:20]] == list(range(3, 63, 3))
+
+
 def test_search_of_odd_rows(spark):
     vectors = [[1.0, 0.0]] * 5 + [[2.0, 0.0], [-1.0, 0.0], [9.0, 0.0], *UNUSABLE]
     ids = [4, 3, 2, 1, 1, 5, 5, None, *range(10, 10 + len(UNUSABLE))]
