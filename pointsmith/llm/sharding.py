@@ -9,6 +9,7 @@ functions.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from math import ceil, sqrt
 from typing import NamedTuple
@@ -18,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsmith.llm.literals import MAX_CONSTANT_ROWS, broadcast_integers
+from pointsmith.operators.sizing import shuffle_partitions
 
 _ROWS_PER_PART = 250_000
 _FEWEST_PARTS = 512
+_FEWEST_COPIES_TO_SPLIT = 100
 
 
 class Route(NamedTuple):
@@ -38,27 +41,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, seed: int = 0) -> DataF
     The shards' row counts are at most one apart. Parts and permutations come from a hash of the
     seed and the whole row, so neither the input's layout nor a retried task changes the result,
     and no source or text is a hot key. Nulls are values like any other. Rows that are equal in all
-    columns each get a slot, but tend to share a shard. No rows give no rows. All columns pass
-    through, except those named like the new ones, which are replaced.
+    columns each get a slot, and are spread over tasks and shards however many they are. No rows
+    give no rows. All columns pass through, except those named like the new ones, which are
+    replaced.
     """
     if not 1 <= shards <= MAX_CONSTANT_ROWS // _FEWEST_PARTS:
         raise ValueError(f"There must be 1 to {MAX_CONSTANT_ROWS // _FEWEST_PARTS} shards.")
     # The matrix and the list of cells are broadcast. These limits bound both at any scale.
-    groups = min(max(ceil(rows.count() / _ROWS_PER_PART), _FEWEST_PARTS), MAX_CONSTANT_ROWS)
+    total = rows.count()
+    groups = min(max(ceil(total / _ROWS_PER_PART), _FEWEST_PARTS), MAX_CONSTANT_ROWS)
     parts, cells = min(groups, MAX_CONSTANT_ROWS // shards), ceil(groups / shards)
-    drawn = (
-        rows.drop("shard", "slot")
-        .select(F.struct("*").alias("row"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), F.col("row").cast("string")))
-        .withColumn("part", _one_of(parts, "draw"))
-    )
-    part_sizes = dict(drawn.groupBy("part").count().collect())
+    drawn, part_sizes = _dealt_into_parts(rows.drop("shard", "slot"), total, parts, seed)
     matrix = list(draw_routes(part_sizes, shards, np.random.default_rng(seed)))
     routes = broadcast_integers(rows.sparkSession, matrix, *Route._fields)
 
-    rank = F.row_number().over(Window.partitionBy("part").orderBy("draw")).cast("long") - 1
+    # Equal rows have one draw. Their numbers within the part differ, so those are permuted.
+    in_part = Window.partitionBy("part")
+    numbered = drawn.withColumn("number", F.row_number().over(in_part.orderBy("draw")))
+    permuted = in_part.orderBy(F.xxhash64(F.lit(seed), "number", "part"))
+    ranked = numbered.withColumn("rank", F.row_number().over(permuted).cast("long") - 1)
     own_route = F.expr("part = route_part AND rank >= first_rank AND rank < end_rank")
-    dealt = _drawn_again(drawn.withColumn("rank", rank).join(routes, own_route), seed, cells)
+    dealt = _drawn_again(ranked.join(routes, own_route), seed, cells)
 
     # A shard is too large for one task, so it is permuted in cells. The second draw depends only
     # on a row's part and rank, so the cells' sizes follow from the matrix without reading a row.
@@ -81,6 +84,48 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _dealt_into_parts(
+    rows: DataFrame, total: int, parts: int, seed: int
+) -> tuple[DataFrame, Counter[int]]:
+    """Each ``row`` with its ``draw`` and ``part``, and the parts' sizes.
+
+    No hash can divide a crowd of equal rows. One that outnumbers a part is therefore reduced to one
+    row and a count, and written out again in several parts. There are fewer such crowds than parts.
+    """
+    drawn = (
+        rows.select(F.struct("*").alias("row"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), F.col("row").cast("string")))
+        .withColumn("part", _one_of(parts, "draw"))
+    )
+    most = max(ceil(total / parts), _FEWEST_COPIES_TO_SPLIT)
+    copies = drawn.groupBy("draw").count()
+    counted = copies.groupBy(_one_of(parts, "draw"), F.when(F.col("count") > most, F.col("draw")))
+    sizes: Counter[int] = Counter()
+    crowded = []
+    for part, draw, size in counted.agg(F.sum("count")).collect():
+        if draw is None:
+            sizes[part] = size
+        else:
+            crowded.append([draw])
+    if not crowded:
+        return drawn, sizes
+
+    # Different rows may print alike and so share a draw. Grouping by the row keeps them apart.
+    listed = broadcast_integers(rows.sparkSession, crowded, "draw")
+    crowds = drawn.join(listed, "draw").groupBy("draw", "row").count()
+    shares = crowds.selectExpr("*", f"explode(sequence(0, count - 1, {most})) AS earlier").select(
+        "row",
+        "draw",
+        ((_one_of(parts, "draw") + F.expr(f"earlier DIV {most}")) % parts).alias("part"),
+        F.least(F.col("count") - F.col("earlier"), F.lit(most)).alias("copies"),
+    )
+    sizes.update(dict(shares.groupBy("part").agg(F.sum("copies")).collect()))
+    apart = shares.repartition(shuffle_partitions(rows.sparkSession), "part")
+    restored = apart.selectExpr("*", "explode(sequence(1, copies))")
+    others = drawn.join(listed, "draw", "left_anti")
+    return others.unionByName(restored.select(*drawn.columns)), sizes
+
+
 def _drawn_again(routed: DataFrame, seed: int, cells: int) -> DataFrame:
     redrawn = routed.withColumn("draw", F.xxhash64(F.lit(seed), "route_part", "rank"))
     return redrawn.withColumn("cell", _one_of(cells, "draw"))

@@ -10,7 +10,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from pointsmith.llm import queries
+from pointsmith.llm import queries, sharding
 from pointsmith.llm.sharding import draw_routes, hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing
 
@@ -61,6 +61,19 @@ def test_the_shuffle_is_uniform_and_depends_only_on_rows_and_seed(spark):
     assert sorted(shuffle_into_shards(numbers, 6, seed=1).collect()) != rows
 
 
+def test_equal_rows_are_spread_over_parts_and_shards(spark):
+    # A null and the word for it print alike, and so have the same hash.
+    texts = [None] * 2_000 + ["null"] * 2_000 + [str(number) for number in range(2_000)] * 4
+    docs = documents(spark, texts).selectExpr("text", "map('source', 'web') AS tags")
+    _, sizes = sharding._dealt_into_parts(docs, len(texts), 64, 0)
+    assert sum(sizes.values()) == len(texts) and max(sizes.values()) < 4 * len(texts) / 64
+    rows = shuffle_into_shards(docs, 8).collect()
+    assert_exact_shards(rows, 8)
+    assert Counter(row.text for row in rows) == Counter(texts)
+    shards_met = {(row.text, row.shard) for row in rows if row.text not in (None, "null")}
+    assert len(shards_met) / 2_000 == pytest.approx(8 * (1 - (7 / 8) ** 4), abs=0.15)
+
+
 def test_odd_rows_all_arrive_in_the_files(spark, tmp_path):
     docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS))
     sharded = shuffle_into_shards(with_clashing(docs, "shard", "row", "part", "rank", "draw"), 5)
