@@ -4,6 +4,7 @@ Vectors that lie close together see the same reference points as their nearest (
 2008; Tellez, Chavez and Navarro, 2013). Each vector is described by its nearest pivots in order,
 and entered in the inverted lists of the first few. Two vectors of a list are candidates if their
 descriptions share enough pivots, and are linked if their cosine then reaches the threshold.
+How many lists and shared pivots that takes depends on the vectors, and is measured in every run.
 
 Equal vectors are indexed once. Those within half the linking angle of a pivot are its *core*: they
 all link with each other, so a crowd of near copies is counted and not compared. Long lists are cut
@@ -15,7 +16,7 @@ ever shuffled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import acos, asin, ceil, cos, pi, sqrt
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pointsmith.llm import arrays
 from pointsmith.llm.corpus import with_fields
 from pointsmith.llm.linking import deal_into_tiles, with_component_ids
+from pointsmith.llm.pivot_recall import draw_probes, measure_recalls, weakest_partners
 from pointsmith.llm.vectors import as_matrix, directions, is_usable, rescaled, usual_dimension
 from pointsmith.llm.workers import share
 from pointsmith.operators.components import connected_components
@@ -45,7 +47,10 @@ class PivotSettings:
 
     A vector is ``described_by`` so many pivots and ``listed_under`` the first of them. Candidates
     share ``min_shared``. Pivots come from a sample of the vectors that grows with the root of their
-    number, up to ``max_pivots``, and are all that is collected and broadcast.
+    number, up to ``max_pivots``. Only they and a bounded set of probes are collected and broadcast.
+
+    That is the narrowest index allowed. A run raises ``listed_under`` and lowers ``min_shared``
+    until the share ``recall`` of the probes' links is found, as checked against brute force.
     """
 
     described_by: int = 24
@@ -53,6 +58,7 @@ class PivotSettings:
     min_shared: int = 4
     max_pivots: int = 16_384
     block_rows: int = 512
+    recall: float = 0.99
 
 
 def near_duplicate_vectors(
@@ -65,10 +71,11 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Per row its key, ``n_links``, ``component_id`` (the smallest key reached) and ``kept``.
 
-    Links have a cosine of ``threshold`` or more in double precision; the index may miss a few that
-    only just reach it. A vector links with nothing if it is null, zero, not finite in every
-    component, or not of the usual length. Every row is a vector, also if it is repeated or its key
-    is null, and it is kept if its key is its component's. Other columns are ignored.
+    Links have a cosine of ``threshold`` or more in double precision; the index is widened until
+    its measured recall is that of the ``settings``. A vector links with nothing if it is null,
+    zero, not finite in every component, or not of the usual length. Every row is a vector, also if
+    it is repeated or its key is null, and it is kept if its key is its component's. Other columns
+    are ignored.
     """
     usable = F.when(is_usable(vector, usual_dimension(rows, vector)), F.col(vector))
     members = rows.select(F.col(key).alias("key"), usable.alias("vector"))
@@ -92,21 +99,10 @@ def near_duplicate_vectors(
 
 def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
-    pivots = share(nodes.sparkSession, _choose_pivots(nodes, threshold, settings))
-
-    @F.arrow_udf("description array<int>, core int, rounded binary")
-    def describe(vectors: pa.Array) -> pa.Array:
-        rows = directions(as_matrix(vectors))
-        nearest = _nearest_pivots(rows, pivots.value, settings.described_by)
-        closeness = np.einsum("ij,ij->i", rows, pivots.value[nearest[:, 0]])
-        in_core = closeness >= cos(acos(threshold) / 2) + _ROUNDING_MARGIN
-        descriptions = arrays.as_lists(nearest.ravel(), nearest.shape[1] * np.arange(len(rows) + 1))
-        fields = [descriptions, np.where(in_core, nearest[:, 0], _NO_CORE), _rounded(rows)]
-        return pa.StructArray.from_arrays(fields, ["description", "core", "rounded"])
-
-    described = materialize(with_fields(nodes, describe("vector")), "descriptions")
+    pivots = _choose_pivots(nodes, threshold, settings)
+    described, settings = _fit_index(nodes, pivots, threshold, settings)
     lists = F.explode(F.slice("description", 1, settings.listed_under))
-    narrow = F.col("description").cast(f"array<{'short' if len(pivots.value) < 2**15 else 'int'}>")
+    narrow = F.col("description").cast(f"array<{'short' if len(pivots) < 2**15 else 'int'}>")
     postings = described.select("node", narrow, "core", "rounded", lists.alias("pivot"))
 
     # Both of these have at most a row per pivot.
@@ -135,6 +131,48 @@ def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFr
     return compared.union(counted.where("links > 0"))
 
 
+def _fit_index(
+    nodes: DataFrame, pivots: np.ndarray, threshold: float, settings: PivotSettings
+) -> tuple[DataFrame, PivotSettings]:
+    """The described nodes, and the narrowest settings with which they reach the recall.
+
+    If listing whole descriptions falls short, half the pivots go, which makes every list longer.
+    At the latest that ends with each vector under all pivots, and every pair a candidate.
+    """
+    described = _describe(nodes, pivots, threshold, settings)
+    width = min(settings.described_by, len(pivots))
+    fewest_lists, most_shared = min(settings.listed_under, width), min(settings.min_shared, width)
+    if fewest_lists == len(pivots):
+        return described, settings
+    probes = draw_probes(described)
+    partners = _nearest_pivots(weakest_partners(probes.vectors, threshold), pivots, width)
+    recalls = measure_recalls(described, probes, partners, threshold, most_shared)
+    for lists in range(fewest_lists, width + 1):
+        enough = np.flatnonzero(recalls[lists - 1] >= settings.recall)
+        if len(enough):
+            return described, replace(settings, listed_under=lists, min_shared=int(enough[-1]))
+    return _fit_index(nodes, pivots[::2], threshold, settings)
+
+
+def _describe(
+    nodes: DataFrame, chosen: np.ndarray, threshold: float, settings: PivotSettings
+) -> DataFrame:
+    """The nodes with their ``description`` by the chosen pivots, ``core`` and ``rounded`` form."""
+    pivots = share(nodes.sparkSession, chosen)
+
+    @F.arrow_udf("description array<int>, core int, rounded binary")
+    def describe(vectors: pa.Array) -> pa.Array:
+        rows = directions(as_matrix(vectors))
+        nearest = _nearest_pivots(rows, pivots.value, settings.described_by)
+        closeness = np.einsum("ij,ij->i", rows, pivots.value[nearest[:, 0]])
+        in_core = closeness >= cos(acos(threshold) / 2) + _ROUNDING_MARGIN
+        descriptions = arrays.as_lists(nearest.ravel(), nearest.shape[1] * np.arange(len(rows) + 1))
+        fields = [descriptions, np.where(in_core, nearest[:, 0], _NO_CORE), _rounded(rows)]
+        return pa.StructArray.from_arrays(fields, ["description", "core", "rounded"])
+
+    return materialize(with_fields(nodes, describe("vector")), "descriptions")
+
+
 def _choose_pivots(nodes: DataFrame, threshold: float, settings: PivotSettings) -> np.ndarray:
     """Sampled directions that lie well apart.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pointsmith.llm import queries
+from pointsmith.llm import embedding_dedup, queries
 from pointsmith.llm.embedding_dedup import PivotSettings, near_duplicate_vectors
 from pointsmith.llm.projection_forest import ProjectionForest
 from pointsmith.llm.vector_regions import assign_regions
@@ -47,6 +47,19 @@ def at_cosine(vectors, cosine, random):
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def leaning(vectors, cosine):
+    """The directions with one more axis, with which all of them have the given cosine."""
+    return np.hstack([np.full((len(vectors), 1), cosine), np.sqrt(1 - cosine**2) * vectors])
+
+
+def link_recall(spark, vectors, **options):
+    rows = near_duplicate_vectors(embeddings(spark, vectors), **options).collect()
+    found = np.array([row.n_links for row in sorted(rows)])
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (found <= expected).all()
+    return found.sum() / expected.sum()
+
+
 def test_report_reaches_its_recall_on_vectors_without_structure(spark, medium):
     vectors = as_matrix(pq.read_table(f"{medium}/embeddings.parquet")["embedding"])
     assert recall(queries.nearest_embeddings(spark, medium), vectors, 20) >= 0.93
@@ -116,6 +129,24 @@ def test_pairs_that_only_just_reach_the_threshold_are_found_and_none_below(spark
     assert not links[1_000:2_000].any()
 
 
+def test_links_among_vectors_with_a_common_direction_survive_the_most_pivots(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    # As many pivots as a table of millions of such vectors gets.
+    pivots = leaning(directions(random.standard_normal((PivotSettings().max_pivots, 255))), 0.8)
+    monkeypatch.setattr(embedding_dedup, "_choose_pivots", lambda *_: pivots)
+    originals = directions(random.standard_normal((1_000, 255)))
+    partners = at_cosine(originals, (0.905 - 0.8**2) / (1 - 0.8**2), random)
+    assert link_recall(spark, leaning(np.vstack([originals, partners]), 0.8)) >= 0.97
+
+
+def test_links_are_found_when_whole_descriptions_are_too_short(spark):
+    random = np.random.default_rng(0)
+    originals = directions(random.standard_normal((500, 64)))
+    vectors = np.vstack([originals, at_cosine(originals, 0.9001, random)])
+    short = PivotSettings(described_by=2, listed_under=2, min_shared=2)
+    assert link_recall(spark, vectors, settings=short) >= 0.97
+
+
 def test_crowds_and_chains_equal_brute_force_when_lists_are_tiled(spark, as_if_large):
     random = np.random.default_rng(1)
     vectors = list(directions(random.standard_normal((300, 32))))
