@@ -38,6 +38,8 @@ KNOWN_SHAPES = (
     Shape("hex", "[0-9a-f]{24,}", group=0, shortest=24),
 )
 ANY_KEY = Shape("random", "[A-Za-z0-9+/_-]{20,}", group=0, shortest=20)
+# No encoding has both kinds of separator, so a key within a run that does has one kind or none.
+_SEPARATORS = ("+/", "_-")
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -50,20 +52,25 @@ def find_secrets(
     A span has a ``kind`` (assign, access, hex or random), a ``start`` and an exclusive ``end`` in
     code points, and a ``first_byte``. Spans of one kind never overlap; those of different kinds
     may, and all are listed. A long token is of kind random unless the tests dismiss it, at the
-    given ``false_discovery_rate`` among all tokens of like length in ``docs``.
+    given ``false_discovery_rate`` among all tokens of like length in ``docs``. A run that mixes
+    ``+/`` with ``-_``, as in a URL, has no encoding. Its long parts that have one are its tokens,
+    and those of them that are random and touch make one span.
 
     A null or empty text has no spans. Every row, repeated or not, gives one row. Other columns
     pass through, except one named ``secrets``, which is replaced.
     """
     whole = text_or_empty(text)
-    tokens = docs.select(F.explode(F.regexp_extract_all(whole, F.lit(ANY_KEY.pattern), 0)))
+    runs = docs.select(F.explode(F.regexp_extract_all(whole, F.lit(ANY_KEY.pattern), 0)))
+    run = F.col("col")
+    tokens = runs.select(F.explode(F.coalesce(_parts_if_mixed(run).secret, F.array(run))))
     levels = rejection_levels(tokens, "col", false_discovery_rate)
 
     def all_spans(body: Column) -> Column:
         known = (_spans(body, shape, order) for order, shape in enumerate(KNOWN_SHAPES))
-        others = _spans(body, ANY_KEY, len(KNOWN_SHAPES), lambda key: looks_random(key, levels))
-        ordered = F.sort_array(F.concat(*known, others))
-        return F.transform(ordered, lambda span: span.dropFields("order"))
+        candidates = F.flatten(F.transform(_spans(body, ANY_KEY), _tokens_of_run))
+        others = F.filter(candidates, lambda token: looks_random(token.secret, levels))
+        ordered = F.sort_array(F.concat(*known, let(F.sort_array(others), _merged)))
+        return F.transform(ordered, lambda span: span.dropFields("order", "secret"))
 
     return docs.withColumn("secrets", let(whole, all_spans))
 
@@ -94,9 +101,46 @@ def spans_as_text(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
-def _spans(
-    text: Column, shape: Shape, order: int, accept: Callable[[Column], Column] = F.isnotnull
-) -> Column:
+def _parts_if_mixed(run: Column) -> Column:
+    """The spans of the longest stretches with no separator, or with one kind; null if unmixed."""
+
+    def stretches(separators: str) -> Column:
+        pattern = f"[A-Za-z0-9{separators}]{{{ANY_KEY.shortest},}}"
+        found = _spans(run, ANY_KEY._replace(pattern=pattern))
+        return F.filter(found, lambda s: s.secret.rlike(f"[{separators}]")) if separators else found
+
+    has_one, has_other = (run.rlike(f"[{separators}]") for separators in _SEPARATORS)
+    return F.when(has_one & has_other, F.concat(*map(stretches, ("", *_SEPARATORS))))
+
+
+def _tokens_of_run(run: Column) -> Column:
+    """The span of a run, or those of its parts, placed in the whole text."""
+
+    def placed(part: Column) -> Column:
+        return (
+            part.withField("start", run.start + part.start)
+            .withField("end", run.start + part.end)
+            .withField("first_byte", run.first_byte + part.first_byte)
+        )
+
+    return F.coalesce(F.transform(_parts_if_mixed(run.secret), placed), F.array(run))
+
+
+def _merged(spans: Column) -> Column:
+    """Of spans sorted by start, one for each group that touch."""
+
+    def join_up(ends: Column) -> Column:
+        def gap_before(at: Column) -> Column:
+            return F.coalesce(F.get(spans, at).start > F.get(ends, at - 1), F.lit(True))
+
+        firsts = F.filter(spans, lambda _, at: gap_before(at))
+        lasts = F.filter(ends, lambda _, at: gap_before(at + 1))
+        return F.zip_with(firsts, lasts, lambda span, end: span.withField("end", end))
+
+    return let(F.sort_array(spans.end), join_up)
+
+
+def _spans(text: Column, shape: Shape, order: int = len(KNOWN_SHAPES)) -> Column:
     """No function gives the places of all matches, so they are summed from what lies between."""
 
     def locate(matches: Column) -> Column:
@@ -116,6 +160,7 @@ def _spans(
             match.end.alias("end"),
             F.lit(shape.kind).alias("kind"),
             (match.end_byte - F.length(match.secret)).alias("first_byte"),
+            match.secret.alias("secret"),
         )
 
     parts = F.arrays_zip(
@@ -124,7 +169,7 @@ def _spans(
         F.regexp_extract_all(text, F.lit(shape.pattern), shape.group).alias("secret"),
     )
     located = let(F.filter(parts, lambda part: part.whole.isNotNull()), locate)
-    kept = F.filter(located, lambda m: (F.length(m.secret) >= shape.shortest) & accept(m.secret))
+    kept = F.filter(located, lambda m: F.length(m.secret) >= shape.shortest)
     return F.when(text.rlike(shape.pattern), F.transform(kept, as_span)).otherwise(F.array())
 
 
