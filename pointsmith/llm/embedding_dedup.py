@@ -28,8 +28,8 @@ from pointsmith.llm import arrays
 from pointsmith.llm.corpus import with_fields
 from pointsmith.llm.linking import deal_into_tiles, with_component_ids
 from pointsmith.llm.pivot_recall import draw_probes, measure_recalls, weakest_partners
-from pointsmith.llm.vectors import as_matrix, directions, is_usable, rescaled, usual_dimension
-from pointsmith.llm.workers import share
+from pointsmith.llm.vectors import as_matrix, common_lengths, directions, is_usable, rescaled
+from pointsmith.llm.workers import share, ship_library
 from pointsmith.operators.components import connected_components
 from pointsmith.operators.joins import look_up
 from pointsmith.sources.scratch import materialize
@@ -39,6 +39,7 @@ _NO_CORE = -1
 _ROUNDING_MARGIN = 1e-9
 _TILE = ("pivot", "low", "high")
 _ENTRY = (*_TILE, "block", "node")
+_LINKS = "node binary, root binary, links long"
 
 
 @dataclass(frozen=True)
@@ -73,17 +74,17 @@ def near_duplicate_vectors(
 
     Links have a cosine of ``threshold`` or more in double precision; the index is widened until
     its measured recall is that of the ``settings``. A vector links with nothing if it is null,
-    zero, not finite in every component, or not of the usual length. Every row is a vector, also if
-    it is repeated or its key is null, and it is kept if its key is its component's. Other columns
-    are ignored.
+    zero or not finite in every component, and otherwise only with those of its own length. Every
+    row is a vector, also if it is repeated or its key is null, and it is kept if its key is its
+    component's. Other columns are ignored.
     """
-    usable = F.when(is_usable(vector, usual_dimension(rows, vector)), F.col(vector))
+    usable = F.when(is_usable(vector), F.col(vector))
     members = rows.select(F.col(key).alias("key"), usable.alias("vector"))
     digest = F.unhex(F.md5(F.col("vector").cast("string")))
     members = materialize(members.withColumn("node", digest), "vectors")
     copies = members.where("node IS NOT NULL").groupBy("node")
     nodes = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-    found = materialize(_link(materialize(nodes, "nodes"), threshold, settings), "links")
+    found = materialize(_link_by_length(materialize(nodes, "nodes"), threshold, settings), "links")
 
     among_copies = copies.agg((F.count("*") - 1).alias("links")).where("links > 0")
     all_links = found.select("node", "links").union(among_copies)
@@ -97,6 +98,19 @@ def near_duplicate_vectors(
     )
 
 
+def _link_by_length(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
+    """Each common length gets its own index. Within the rare ones, all pairs are compared."""
+    length, indexed = F.size("vector"), common_lengths(nodes, "vector", settings.block_rows)
+    rare = nodes.where(~length.isin(indexed)).withColumn("length", length).groupBy("length")
+    found = rare.applyInArrow(
+        lambda group: _link_pairs(group, *np.triu_indices(len(group), 1), threshold), _LINKS
+    )
+    ship_library(nodes.sparkSession)
+    for own in indexed:
+        found = found.union(_link(nodes.where(length == own), threshold, settings))
+    return found
+
+
 def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     pivots = _choose_pivots(nodes, threshold, settings)
@@ -124,8 +138,7 @@ def _link(nodes: DataFrame, threshold: float, settings: PivotSettings) -> DataFr
     )
     with_vectors = materialize(promising, "entries").join(described.drop("rounded"), "node")
     compared = with_vectors.groupBy(*_TILE).applyInArrow(
-        lambda tile: _link_in_tile(tile, threshold, settings),
-        "node binary, root binary, links long",
+        lambda tile: _link_in_tile(tile, threshold, settings), _LINKS
     )
     counted = described.join(cores, "core").selectExpr("node", "root", "weight - copies AS links")
     return compared.union(counted.where("links > 0"))
@@ -179,8 +192,6 @@ def _choose_pivots(nodes: DataFrame, threshold: float, settings: PivotSettings)
     Among many pivots from one crowd of near copies, its members would each see others as nearest.
     """
     total = nodes.count()
-    if not total:
-        return np.empty((0, 0))
     wanted = min(ceil(settings.listed_under * sqrt(total)), settings.max_pivots)
     thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(total)) < 2 * wanted)
     sample = directions(as_matrix(thinned.orderBy("node").limit(wanted).toArrow()["vector"]))
@@ -240,7 +251,10 @@ def _promising_entries(tile: pa.Table, threshold: float, settings: PivotSettings
 
 
 def _link_in_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.Table:
-    ones, others = _candidates(tile, settings)
+    return _link_pairs(tile, *_candidates(tile, settings), threshold)
+
+
+def _link_pairs(tile: pa.Table, ones: np.ndarray, others: np.ndarray, threshold: float) -> pa.Table:
     is_link = _cosines(as_matrix(tile["vector"]), ones, others) >= threshold
     ends = np.concatenate([ones[is_link], others[is_link]])
     far_ends = np.roll(ends, len(ends) // 2)

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from pointsmith.llm import arrays
 from pointsmith.llm.projection_forest import ProjectionForest
 from pointsmith.llm.vector_regions import assign_regions
-from pointsmith.llm.vectors import as_matrix, greatest, is_usable, usual_dimension
+from pointsmith.llm.vectors import as_matrix, common_lengths, greatest, is_usable
+from pointsmith.llm.workers import ship_library
 from pointsmith.sources.scratch import materialize
 
 _QUERIES_AT_ONCE = 256
+_REGION = ["length", "region"]
 _ANSWERS = pa.schema({"query_id": pa.int64(), "found": pa.int64(), "score": pa.float64()})
 
 
@@ -58,15 +60,14 @@ def nearest_neighbours(
     """Each query's nearest rows found: ``query_id``, ``rank`` from 1, their key and ``score``.
 
     The score is the inner product in double precision, and ties go to the smaller key. A query
-    never finds the row with its own key. Keys are integers. A row or query takes no part if its key
-    is null, or if its vector is null, zero, not finite in every component, or not of the rows'
-    usual length. Of several with one key, the greatest vector counts. Other columns are ignored,
-    and without rows or queries the result is empty.
+    is searched among the rows of its own length, and never finds the row with its own key. Keys are
+    integers. A row or query takes no part if its key is null, or if its vector is null, zero or not
+    finite in every component. Of several with one key, the greatest vector counts. Other columns
+    are ignored, and without rows or queries the result is empty.
     """
-    dimension = usual_dimension(rows, vector)
 
     def usable(side: DataFrame) -> DataFrame:
-        sound = side.where(F.col(key).isNotNull() & is_usable(vector, dimension))
+        sound = side.where(F.col(key).isNotNull() & is_usable(vector))
         by_key = sound.groupBy(F.col(key).cast("long").alias("key"))
         return materialize(by_key.agg(F.max(vector).alias("vector")), "vectors")
 
@@ -82,29 +83,23 @@ def _answers_of_shards(
     """Each query's nearest rows in every shard that it visits."""
     if rows.isEmpty() or queries.isEmpty():
         return rows.sparkSession.createDataFrame(_ANSWERS.empty_table())
-    placed, routed = assign_regions(
-        rows,
-        queries,
-        neighbours,
-        region_rows=settings.shard_rows,
-        recall=settings.region_recall,
-        seed=settings.seed,
-    )
+    ship_library(rows.sparkSession)
+    placed, routed = _regions_by_length(rows, queries, neighbours, settings)
 
     def parts(side: DataFrame, name: str, size: int) -> DataFrame:
-        return side.groupBy("region").agg(F.ceil(F.count("*") / size).alias(name))
+        return side.groupBy(*_REGION).agg(F.ceil(F.count("*") / size).alias(name))
 
     shards = parts(placed, "shard", settings.shard_rows)
     blocks = parts(routed, "block", settings.block_queries)
     # One row per region, with its numbers of shards and of blocks.
-    grid = F.broadcast(materialize(shards.join(blocks, "region"), "regions"))
+    grid = F.broadcast(materialize(shards.join(blocks, _REGION), "regions"))
 
     def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            side.join(grid, "region")
+            side.join(grid, _REGION)
             .withColumn(own, F.pmod(F.xxhash64("key"), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("region", "shard", "block")
+            .groupBy(*_REGION, "shard", "block")
         )
 
     def answer(indexed: pa.Table, asked: pa.Table) -> pa.Table:
@@ -117,6 +112,30 @@ def _answers_of_shards(
     return tasks.applyInArrow(answer, "query_id long, found long, score double")
 
 
+def _regions_by_length(
+    rows: DataFrame, queries: DataFrame, neighbours: int, settings: ForestSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their ``length`` and ``region``. A length that fits a shard is one region."""
+    length, divided = F.size("vector"), common_lengths(rows, "vector", settings.shard_rows)
+    placed, routed = (
+        side.where(~length.isin(divided)).withColumn("region", F.lit(0)) for side in (rows, queries)
+    )
+    for own in divided:
+        asked = queries.where(length == own)
+        if asked.isEmpty():
+            continue
+        own_rows, own_queries = assign_regions(
+            rows.where(length == own),
+            asked,
+            neighbours,
+            region_rows=settings.shard_rows,
+            recall=settings.region_recall,
+            seed=settings.seed,
+        )
+        placed, routed = placed.unionByName(own_rows), routed.unionByName(own_queries)
+    return placed.withColumn("length", length), routed.withColumn("length", length)
+
+
 def _search(
     indexed: pa.Table, asked: pa.Table, neighbours: int, settings: ForestSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -8,21 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def usual_dimension(rows: DataFrame, vector: str) -> int:
-    """The commonest length of the sound vectors, the greater on a tie, or 0 if there are none."""
-    lengths = rows.where(_is_sound(vector)).groupBy(F.size(vector).alias("length")).count()
-    return lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 0
+def common_lengths(rows: DataFrame, vector: str, more_than: int) -> list[int]:
+    """The lengths that more than so many of the vectors have."""
+    lengths = rows.groupBy(F.size(vector).alias("length")).count()
+    return sorted(row.length for row in lengths.where(F.col("count") > more_than).collect())
 
 
-def is_usable(vector: str, dimension: int) -> Column:
-    """Whether a vector has the given length and only finite components, not all of them zero."""
-    return F.coalesce((F.size(vector) == dimension) & _is_sound(vector), F.lit(False))
-
-
-def _is_sound(vector: str) -> Column:
+def is_usable(vector: str) -> Column:
+    """Whether a vector has only finite components, not all of them zero."""
     # Spark orders NaN above infinity.
     is_finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
-    return is_finite & F.exists(vector, lambda component: component != 0)
+    return F.coalesce(is_finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -18,7 +18,8 @@ from pointsmith.llm.vector_search import ForestSettings, nearest_neighbours
 from pointsmith.llm.vectors import as_matrix, directions
 from tests.llm.samples import smallest_reachable, with_clashing
 
-UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
+UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0]]
+LONGER = [1.0, 0.0, 0.0]
 
 
 def embeddings(spark, vectors, ids=None):
@@ -106,9 +107,22 @@ def test_a_crowd_of_copies_and_tiny_regions_leave_no_query_short(spark):
     assert [row.vec_id for row in sorted(result)[:20]] == list(range(3, 63, 3))
 
 
+def test_each_query_is_searched_among_the_vectors_of_its_own_length(spark):
+    random = np.random.default_rng(0)
+    groups = [random.standard_normal(shape) for shape in ((400, 8), (300, 6), (40, 3), (40, 4))]
+    ids = [1_000 * place + row for place, group in enumerate(groups) for row in range(len(group))]
+    rows = embeddings(spark, [vector for group in groups for vector in group], ids)
+    asked, settings = rows.where("vec_id % 20 = 0"), ForestSettings(shard_rows=200)
+    result = spark.createDataFrame(nearest_neighbours(rows, asked, 5, settings=settings).toArrow())
+    for place, group in enumerate(groups):
+        own = result.where(f"query_id DIV 1000 = {place}")
+        local = own.withColumns({key: own[key] - 1_000 * place for key in ("query_id", "vec_id")})
+        assert recall(local, group, 5) >= 0.93
+
+
 def test_search_of_odd_rows(spark):
-    vectors = [[1.0, 0.0]] * 5 + [[2.0, 0.0], [-1.0, 0.0], [9.0, 0.0], *UNUSABLE]
-    ids = [4, 3, 2, 1, 1, 5, 5, None, *range(10, 10 + len(UNUSABLE))]
+    vectors = [[1.0, 0.0]] * 5 + [[2.0, 0.0], [-1.0, 0.0], [9.0, 0.0], LONGER, *UNUSABLE]
+    ids = [4, 3, 2, 1, 1, 5, 5, None, 9, *range(10, 10 + len(UNUSABLE))]
     rows = with_clashing(embeddings(spark, vectors, ids), "key", "shard", "score", "rank")
     result = sorted(map(tuple, nearest_neighbours(rows, rows, 2).collect()))
     assert {row[0] for row in result} == {1, 2, 3, 4, 5}
@@ -164,11 +178,24 @@ def test_crowds_and_chains_equal_brute_force_when_lists_are_tiled(spark, as_if_l
     assert sorted(map(tuple, result.collect())) == expected
 
 
+def test_vectors_of_every_length_link_among_themselves(spark):
+    random = np.random.default_rng(0)
+    vectors = []
+    for shape in ((300, 64), (280, 48), (5, 40), (5, 32)):
+        originals = directions(random.standard_normal(shape))
+        for original, near in zip(originals, at_cosine(originals, 0.99, random)):
+            vectors += [original, original, near]
+    expected = [(n, 2, n - n % 3, n % 3 == 0) for n in range(len(vectors))]
+    result = near_duplicate_vectors(embeddings(spark, vectors))
+    assert sorted(map(tuple, result.collect())) == expected
+
+
 def test_deduplication_of_odd_rows(spark):
     vectors = [[1e200, 1e200], [1e-200, 1e-200], [1.0, 1.0], [1.0, 1.0], [1.0, -1.0], *UNUSABLE * 2]
     ids = [3, None, 2, 2, 1, *range(10, 10 + 2 * len(UNUSABLE))]
-    rows = with_clashing(embeddings(spark, vectors, ids), "key", "node", "kept")
+    rows = embeddings(spark, [*vectors, LONGER, LONGER], [*ids, 8, 9])
+    rows = with_clashing(rows, "key", "node", "kept")
     expected = [(3, 3, 2, False), (None, 3, 2, False), (2, 3, 2, True), (2, 3, 2, True)]
-    expected += [(alone, 0, alone, True) for alone in ids[4:]]
+    expected += [(alone, 0, alone, True) for alone in ids[4:]] + [(8, 1, 8, True), (9, 1, 8, False)]
     assert Counter(near_duplicate_vectors(rows).collect()) == Counter(expected)
     assert near_duplicate_vectors(rows.limit(0)).collect() == []
