@@ -27,9 +27,12 @@ _BYTES_OF_AN_ID = 8
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """List every document's secrets, and count and digest those of the three known shapes."""
+    """List every document's secrets, and count and digest those of the three known shapes.
+
+    A span is the whole match of its pattern, so that of an assignment starts at the name.
+    """
     spans, kinds = F.col("secrets"), [shape.kind for shape in KNOWN_SHAPES]
-    return find_secrets(read_documents(spark, folder)).select(
+    return find_secrets(read_documents(spark, folder), whole_matches=True).select(
         "doc_id",
         *(F.size(spans_of_kinds(spans, [kind])).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(spans_as_text(spans_of_kinds(spans, kinds)), 256).alias("base_sha256"),

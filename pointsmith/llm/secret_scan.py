@@ -45,7 +45,11 @@ PLACEHOLDER = "[REDACTED]"
 
 
 def find_secrets(
-    docs: DataFrame, *, text: str = "text", false_discovery_rate: float = 0.01
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    false_discovery_rate: float = 0.01,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the spans found in each whole text, by start and then in order of kind.
 
@@ -56,6 +60,8 @@ def find_secrets(
     ``+/`` with ``-_``, as in a URL, has no encoding. Its long parts that have one are its tokens,
     and those of them that are random and touch make one span.
 
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name instead.
+
     A null or empty text has no spans. Every row, repeated or not, gives one row. Other columns
     pass through, except one named ``secrets``, which is replaced.
     """
@@ -66,7 +72,9 @@ def find_secrets(
     levels = rejection_levels(tokens, "col", false_discovery_rate)
 
     def all_spans(body: Column) -> Column:
-        known = (_spans(body, shape, order) for order, shape in enumerate(KNOWN_SHAPES))
+        known = (
+            _spans(body, shape, order, whole_matches) for order, shape in enumerate(KNOWN_SHAPES)
+        )
         candidates = F.flatten(F.transform(_spans(body, ANY_KEY), _tokens_of_run))
         others = F.filter(candidates, lambda token: looks_random(token.secret, levels))
         ordered = F.sort_array(F.concat(*known, let(F.sort_array(others), _merged)))
@@ -140,7 +148,9 @@ def _merged(spans: Column) -> Column:
     return let(F.sort_array(spans.end), join_up)
 
 
-def _spans(text: Column, shape: Shape, order: int = len(KNOWN_SHAPES)) -> Column:
+def _spans(
+    text: Column, shape: Shape, order: int = len(KNOWN_SHAPES), whole_matches: bool = False
+) -> Column:
     """No function gives the places of all matches, so they are summed from what lies between."""
 
     def locate(matches: Column) -> Column:
@@ -149,17 +159,18 @@ def _spans(text: Column, shape: Shape, order: int = len(KNOWN_SHAPES)) -> Column
 
         return F.arrays_zip(
             matches.secret.alias("secret"),
+            (matches.whole if whole_matches else matches.secret).alias("covered"),
             ends(F.length).alias("end"),
             ends(F.octet_length).alias("end_byte"),
         )
 
     def as_span(match: Column) -> Column:
         return F.struct(
-            (match.end - F.length(match.secret)).alias("start"),
+            (match.end - F.length(match.covered)).alias("start"),
             F.lit(order).alias("order"),
             match.end.alias("end"),
             F.lit(shape.kind).alias("kind"),
-            (match.end_byte - F.length(match.secret)).alias("first_byte"),
+            (match.end_byte - F.length(match.covered)).alias("first_byte"),
             match.secret.alias("secret"),
         )
 
