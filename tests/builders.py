@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -11,6 +11,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsmith.sources import schemas
@@ -99,12 +100,34 @@ def stopped_at_commit(number: int) -> Iterator[None]:
             yield
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Give a list that, after the block, holds how many stored rows each of its stages read."""
+    return _per_stage(spark, lambda store, stage: stage.inputRecords())
+
+
+def rows_fetched(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`rows_read`, for the most shuffled rows that one task of each stage fetched."""
+
+    def largest(store, stage) -> int:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        metrics = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+        reads = (each.get().shuffleReadMetrics() for each in metrics if each.isDefined())
+        return max((read.recordsRead() for read in reads), default=0)
+
+    return _per_stage(spark, largest)
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, measure: Callable[..., int]) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []
     first_stage = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    counts += (context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    store, stages = context.statusStore(), range(first_stage, context.dagScheduler().nextStageId())
+    for number in stages:
+        try:
+            counts.append(measure(store, store.lastStageAttempt(number)))
+        except Py4JJavaError as error:
+            # Spark keeps about 900 stages. It forgets skipped ones first, and those read nothing.
+            if "No stage with id" not in str(error) or len(stages) > 500:
+                raise
