@@ -63,3 +63,12 @@ def test_large_bucketed_tables_are_joined_where_they_lie(spark, tmp_path):
     with rows_fetched(spark) as fetched:
         assert len(rows_of(joined, "line_id")) == ROWS
     assert max(fetched) == 0
+
+
+def test_drift_is_measured_in_bounded_tasks(spark, tmp_path):
+    with rows_fetched(spark) as fetched:
+        rows = JOBS["profile_drift_report"](spark, write_log(tmp_path)).collect()
+    june = {row.metric: row.psi for row in rows if str(row.as_of_date) == "2025-06-30"}
+    assert len(rows) == 442
+    assert june["tx_life"] == 0 < june["days_since_last"]
+    assert 0 < max(fetched) < MOST_FETCHED
