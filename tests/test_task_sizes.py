@@ -72,3 +72,11 @@ def test_drift_is_measured_in_bounded_tasks(spark, tmp_path):
     assert len(rows) == 442
     assert june["tx_life"] == 0 < june["days_since_last"]
     assert 0 < max(fetched) < MOST_FETCHED
+
+
+def test_past_profiles_are_built_in_bounded_tasks(spark, tmp_path):
+    with rows_fetched(spark) as fetched:
+        history = JOBS["profile_month_end_backfill"](spark, write_log(tmp_path))
+    rows = rows_of(history, "tx_d28", "tx_life", "top_product_life")
+    assert rows == [(0, ROWS, "chat"), (ROWS, ROWS, "chat")]
+    assert 0 < max(fetched) < MOST_FETCHED
