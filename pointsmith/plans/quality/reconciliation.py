@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pointsmith.functions.measures import sum_or_zero
 from pointsmith.functions.timestamps import time_of
+from pointsmith.operators.joins import attach_totals
 from pointsmith.operators.slices import over_keys, running_min, total_sum
 from pointsmith.sources.tables import Location, open_source
 from pointsmith.sources.transactions import identified
@@ -41,7 +42,10 @@ def line_value_reconciliation(spark: SparkSession, source: Location) -> DataFram
     tables = open_source(spark, source)
     value = F.col("quantity") * F.col("unit_value")
     priced = F.when(F.abs(value) < math.inf, value)
-    totals = tables.lines.groupBy("transaction_id").agg(
+    totals = attach_totals(
+        tables.transactions.select("transaction_id", "points"),
+        tables.lines,
+        "transaction_id",
         F.count("*").alias("line_count"),
         F.count_if(priced.isNull()).alias("unpriced_lines"),
         sum_or_zero(priced).alias("line_total"),
@@ -51,12 +55,7 @@ def line_value_reconciliation(spark: SparkSession, source: Location) -> DataFram
         .when(F.col("unpriced_lines") > 0, "unpriced")
         .when(F.abs(F.col("points") - F.col("line_total")) > LINE_VALUE_TOLERANCE, "mismatch")
     )
-    return (
-        tables.transactions.select("transaction_id", "points")
-        .join(totals, "transaction_id")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-    )
+    return totals.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def double_posted_transactions(spark: SparkSession, source: Location) -> DataFrame:

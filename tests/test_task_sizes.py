@@ -80,3 +80,19 @@ def test_past_profiles_are_built_in_bounded_tasks(spark, tmp_path):
     rows = rows_of(history, "tx_d28", "tx_life", "top_product_life")
     assert rows == [(0, ROWS, "chat"), (ROWS, ROWS, "chat")]
     assert 0 < max(fetched) < MOST_FETCHED
+
+
+@pytest.mark.parametrize("extra", [1, len(HEAVY_LINES)], ids=["even", "heavy"])
+def test_lines_are_reconciled_in_bounded_tasks(spark, tmp_path, extra):
+    transactions = [transaction(None), transaction(-1), transaction(5), transaction(6, points=None)]
+    lines = [*HEAVY_LINES[:extra], line(-1, None, "0"), line(-2, 5, "0", value=None)]
+    source = write_log(tmp_path, transactions, lines)
+    with rows_fetched(spark) as fetched:
+        rows = rows_of(JOBS["line_value_reconciliation"](spark, source))
+    assert rows == [
+        (0, 1, extra + 1, 0, extra + 1, "mismatch"),
+        (5, 1, 2, 1, 1, "unpriced"),
+        (5, 1, 2, 1, 1, "unpriced"),
+        (6, None, 1, 0, 1, "no_points"),
+    ]
+    assert 0 < max(fetched) < MOST_FETCHED
