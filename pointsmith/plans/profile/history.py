@@ -4,6 +4,9 @@ The log is read and joined once for all dates. A transaction is counted on the f
 it exists and on the few that have it in a window; lifetime figures are running totals over those
 *active* dates. Between a customer's active dates nothing happens to their profile except that it
 ages, so those rows are filled in last, from the active row before them.
+
+Profiles are wide and mostly zeros, so they take many times more room in memory than in a file or a
+shuffle. The tasks that sum and sort them are therefore counted from rows and not from bytes.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ from pointsmith.clock import (
 )
 from pointsmith.functions.measures import sum_where
 from pointsmith.functions.timestamps import age_in_days
+from pointsmith.operators.joins import gather_facts
 from pointsmith.operators.products import with_products
 from pointsmith.operators.ranking import commonest
+from pointsmith.operators.sizing import bounded_partitions, key_sizes
 from pointsmith.plans.profile.facts import ACTIVITY_MEASURES, activity_facts, usage_facts
 from pointsmith.plans.profile.metrics import (
     NO_PERIOD,
@@ -82,13 +87,17 @@ def profile_month_end_backfill(
     if pending:
         tables = open_source(spark, source)
         moments = [datetime.combine(day, time_of_day) for day in pending]
-        active = materialize(_active_profiles(tables, moments), "active-profiles")
-        registered = active.join(tables.customers, "customer_id", "left")
+        registry = tables.customers.select("customer_id", "registered_day").hint("merge")
+        active = _active_profiles(tables, moments).join(registry, "customer_id", "left")
+        active = materialize(active, "active-profiles")
+        customers = active.where(F.col("superseded_on").isNull()).count()
+        partitions = bounded_partitions(spark, customers * len(pending))
+        by_customer = active.repartition(partitions, "customer_id")
         tenure = age_in_days("registered_day", moments[0], F.col(AS_OF_DATE))
         columns = profile_columns(tenure, PLAIN)
         for start in range(0, len(pending), dates_per_commit):
             dates = pending[start : start + dates_per_commit]
-            profiles = _profiles_on(dates, registered).select(AS_OF_DATE, *columns)
+            profiles = _profiles_on(dates, by_customer).select(AS_OF_DATE, *columns)
             with store.commit() as commit:
                 commit.replace_partitions(HISTORY, profiles, AS_OF_DATE, dates)
     return store.read(HISTORY).where(F.col(AS_OF_DATE).between(first_date, last_date))
@@ -144,11 +153,12 @@ def _active_profiles(tables: Source, moments: Sequence[datetime]) -> DataFrame:
     ``superseded_on`` is the customer's next active date, and ``first_product`` the product that
     wins a window without activity.
     """
+    sizes = key_sizes(tables.transactions, "customer_id")
     transactions = dated(tables.transactions, last=moments[-1].date())
     activity = activity_facts(transactions, window_start(moments[0], RECENT_DAYS))
     usage = usage_facts(with_products(identified(transactions), tables.lines, tables.products))
     summaries = (
-        _on_active_dates(activity, moments)
+        _on_active_dates(gather_facts(activity, "customer_id", ACTIVITY_MEASURES, sizes), moments)
         .groupBy("customer_id", AS_OF_DATE)
         .agg(
             *summary_metrics(),
@@ -156,11 +166,17 @@ def _active_profiles(tables: Source, moments: Sequence[datetime]) -> DataFrame:
             *(sum_where(F.col("is_new"), name).alias(name) for name in ACTIVITY_MEASURES),
         )
     )
-    favourites = _favourites(_on_active_dates(usage, moments))
+    favourites = _favourites(_on_active_dates(_usage_by_customer(usage), moments))
+    key, partitions = ["customer_id", AS_OF_DATE], bounded_partitions(tables.spark, sizes.total)
+    profiles = (
+        summaries.repartition(partitions, *key)
+        .join(favourites.repartition(partitions, *key).hint("merge"), key, "left")
+        .repartition(partitions, "customer_id")
+    )
 
     so_far = Window.partitionBy("customer_id").orderBy(AS_OF_DATE)
     total = {name: F.sum(name).over(so_far) for name in ACTIVITY_MEASURES}
-    return summaries.join(favourites, ["customer_id", AS_OF_DATE], "left").withColumns(
+    return profiles.withColumns(
         {
             "tx_life": total["transactions"],
             "points_in_life": total["points_in"],
@@ -174,6 +190,12 @@ def _active_profiles(tables: Source, moments: Sequence[datetime]) -> DataFrame:
     )
 
 
+def _usage_by_customer(usage: DataFrame) -> DataFrame:
+    """Gather usage facts by their own sizes: a few transactions can hold most of the lines."""
+    stored = materialize(usage.drop("category"), "usage")
+    return gather_facts(stored, "customer_id", ["uses"], key_sizes(stored, "customer_id"))
+
+
 def _on_active_dates(facts: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     """Repeat each fact, with its age, for the dates it counts on. It ``is_new`` on the first."""
 
@@ -203,7 +225,6 @@ def _favourites(usage: DataFrame) -> DataFrame:
     return (
         usage.groupBy("customer_id", AS_OF_DATE, "product_name")
         .agg(*windowed_sums("uses", "uses"), sum_where(F.col("is_new"), "uses").alias("new_uses"))
-        .repartition("customer_id")
         .withColumn("uses_life", F.sum("new_uses").over(product_so_far))
         .groupBy("customer_id", AS_OF_DATE)
         .agg(

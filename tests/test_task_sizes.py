@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from pointsmith.jobs import JOBS
@@ -9,7 +11,7 @@ from pointsmith.operators.products import with_lines
 from pointsmith.operators.sizing import JOIN_TASK_ROWS_SETTING, MIN_SLICE_ROWS_SETTING
 from pointsmith.plans.loading.snapshot import load_snapshot
 from pointsmith.sources.tables import open_source
-from tests.builders import line, product, rows_fetched, rows_of, transaction, write_tables
+from tests.builders import customer, line, product, rows_fetched, rows_of, transaction, write_tables
 
 ROWS = 20_000
 TASK_ROWS = 1_000
@@ -37,6 +39,19 @@ def write_log(folder, more_transactions=(), more_lines=()):
     )
 
 
+def write_many_customers(folder):
+    """Each customer earns their id in points, once. Only customer 0 has many more transactions."""
+    buyers = [*range(ROWS), *[0] * (ROWS // 2)]
+    log = [transaction(at, buyer, buyer, "2025-05-31 10:00:00") for at, buyer in enumerate(buyers)]
+    return write_tables(
+        folder,
+        transactions=log,
+        lines=[line(number, number, "0") for number in range(len(log))],
+        customers=[customer(number, "2025-05-01") for number in range(ROWS)],
+        products=[product("0", "chat", "talk")],
+    )
+
+
 def test_top_products_are_counted_in_bounded_tasks(spark, tmp_path):
     with rows_fetched(spark) as fetched:
         rows = rows_of(JOBS["top_products_overall"](spark, write_log(tmp_path)))
@@ -82,6 +97,29 @@ def test_past_profiles_are_built_in_bounded_tasks(spark, tmp_path):
     assert 0 < max(fetched) < MOST_FETCHED
 
 
+def test_past_profiles_of_many_customers_are_built_in_bounded_tasks(spark, tmp_path):
+    source = write_many_customers(tmp_path)
+    with rows_fetched(spark) as fetched:
+        history = JOBS["profile_month_end_backfill"](spark, source, first_date=date(2025, 5, 1))
+    columns = ("customer_id", "tenure_days", "tx_life", "points_balance", "top_product_life")
+    assert rows_of(history, *columns) == [
+        (number, tenure, 1 if number else 1 + ROWS // 2, number, "chat")
+        for number in range(ROWS)
+        for tenure in (30.75, 60.75)
+    ]
+    assert 0 < max(fetched) < MOST_FETCHED
+
+
+def test_past_profiles_count_the_lines_of_a_heavy_transaction_in_bounded_tasks(spark, tmp_path):
+    lines = [line(ROWS + number, -1, "1") for number in range(ROWS // 2)]
+    source = write_log(tmp_path, [transaction(-1, customer=2)], [*lines, line(-1, -1, "0")])
+    with rows_fetched(spark) as fetched:
+        history = JOBS["profile_month_end_backfill"](spark, source, first_date=date(2025, 6, 1))
+    rows = rows_of(history, "customer_id", "tx_life", "top_product_life")
+    assert rows == [(1, ROWS, "chat"), (2, 1, "sword")]
+    assert 0 < max(fetched) < MOST_FETCHED
+
+
 @pytest.mark.parametrize("extra", [1, len(HEAVY_LINES)], ids=["even", "heavy"])
 def test_lines_are_reconciled_in_bounded_tasks(spark, tmp_path, extra):
     transactions = [transaction(None), transaction(-1), transaction(5), transaction(6, points=None)]
