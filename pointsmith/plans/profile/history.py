@@ -167,7 +167,8 @@ def _active_profiles(tables: Source, moments: Sequence[datetime]) -> DataFrame:
         )
     )
     favourites = _favourites(_on_active_dates(_usage_by_customer(usage), moments))
-    key, partitions = ["customer_id", AS_OF_DATE], bounded_partitions(tables.spark, sizes.total)
+    key = ["customer_id", AS_OF_DATE]
+    partitions = bounded_partitions(tables.spark, sizes.total * _most_repeats(moments))
     profiles = (
         summaries.repartition(partitions, *key)
         .join(favourites.repartition(partitions, *key).hint("merge"), key, "left")
@@ -190,6 +191,12 @@ def _active_profiles(tables: Source, moments: Sequence[datetime]) -> DataFrame:
     )
 
 
+def _most_repeats(moments: Sequence[datetime]) -> int:
+    """The most dates among ``moments`` that one transaction can count on."""
+    windows = [(window_start(moment, LONGEST_WINDOW), moment.date()) for moment in moments]
+    return max(sum(first <= day <= last for first, last in windows) for _, day in windows)
+
+
 def _usage_by_customer(usage: DataFrame) -> DataFrame:
     """Gather usage facts by their own sizes: a few transactions can hold most of the lines."""
     stored = materialize(usage.drop("category"), "usage")

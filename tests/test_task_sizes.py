@@ -89,6 +89,18 @@ def test_drift_is_measured_in_bounded_tasks(spark, tmp_path):
     assert 0 < max(fetched) < MOST_FETCHED
 
 
+def test_drift_of_many_customers_is_measured_in_bounded_tasks(spark, tmp_path):
+    log = [transaction(number, number, created="2025-05-31 10:00:00") for number in range(ROWS)]
+    lines = [line(number, number, "0") for number in range(ROWS)]
+    source = write_tables(tmp_path, transactions=log, lines=lines)
+    with rows_fetched(spark) as fetched:
+        rows = JOBS["profile_drift_report"](spark, source, first_date=date(2025, 5, 1)).collect()
+    june = {row.metric: row.psi for row in rows}
+    assert [(row.customers_before, row.customers) for row in rows] == [(ROWS, ROWS)] * 26
+    assert june["tx_life"] == 0 < june["days_since_last"]
+    assert 0 < max(fetched) < MOST_FETCHED
+
+
 def test_past_profiles_are_built_in_bounded_tasks(spark, tmp_path):
     with rows_fetched(spark) as fetched:
         history = JOBS["profile_month_end_backfill"](spark, write_log(tmp_path))
